@@ -1,0 +1,49 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may lack one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stowline-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared folder, grouped by application for easy housekeeping."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/stowline-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut lineage by writing the rows to the shared folder and reopening them.
+
+    Unlike ``checkpoint()``, a Parquet table lets later steps prune columns, and shows the planner
+    its real size instead of an estimate that multiplies with every join of a loop.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counting(
+    rows: DataFrame, purpose: str, **conditions: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize the rows and, in the same pass, count those that meet each condition."""
+    observation = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return materialize(rows.observe(observation, *counts), purpose), observation.get
