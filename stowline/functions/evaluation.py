@@ -1,4 +1,4 @@
-"""Ways to have Spark evaluate a costly expression once per row."""
+"""Ways to refer to a value: by any name, and without having Spark compute it twice."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def once(value: Column) -> Column:
     """The value as a top-level column that later filters refer to instead of repeating it.
 

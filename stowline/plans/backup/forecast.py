@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def _placement() -> dict[str, Column]:
     return {"is_db": F.col("kind") == DB, **regions}
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Size on a log scale, kind, copy or original, region and time of day. None is ever null."""
     shift = F.floor(F.hour("created_at") / _HOURS_PER_SHIFT)
     values = [
@@ -59,7 +59,16 @@ def _features() -> Column:
         *map(F.col, _placement()),
         *(shift == number for number in range(1, 24 // _HOURS_PER_SHIFT)),
     ]
-    return array_to_vector(F.array(*(value.cast("double") for value in values)))
+    return [value.cast("double") for value in values]
+
+
+def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
+    """Train a linear model and return its score as a plain expression, which needs no UDF."""
+    features = _features()
+    vector = array_to_vector(F.array(*features))
+    model = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
+    weights = model.coefficients.toArray().tolist()
+    return sum((value * weight for value, weight in zip(features, weights)), F.lit(model.intercept))
 
 
 def snapshot_waits(snapshots: DataFrame) -> DataFrame:
@@ -90,19 +99,18 @@ def forecast_waits(snapshots: DataFrame, holdout_from: date) -> Forecast:
     """
     in_training = F.col("created_at") < midnight(holdout_from)
     waits, counts = materialize_counting(snapshot_waits(snapshots), "waits", training=in_training)
-    waits = waits.withColumn("features", _features())
+    waits = waits.withColumns(_placement())
     training, later = waits.where(in_training), waits.where(~in_training)
+    log_wait = F.lit(0.0)
     if counts["training"]:
-        labelled = training.withColumn("label", F.log1p(F.greatest("wait_seconds", F.lit(0.0))))
-        scored = LinearRegression(regParam=1e-4).fit(labelled).transform(later)
-    else:
-        scored = later.withColumn("prediction", F.lit(0.0))
-    predictions = scored.select(
+        label = F.log1p(F.greatest("wait_seconds", F.lit(0.0)))
+        log_wait = _fit(LinearRegression(regParam=1e-4), training, label)
+    predictions = later.select(
         "snapshot_id",
         "kind",
         "region",
         F.col("wait_seconds").alias("actual_seconds"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds"),
+        F.greatest(F.expm1(log_wait), F.lit(0.0)).alias("predicted_seconds"),
     )
     median = training.agg(F.percentile_approx("wait_seconds", 0.5)).first()[0]
     actual = F.col("actual_seconds")
@@ -130,15 +138,13 @@ def forecast_failures(snapshots: DataFrame, holdout_from: date) -> Forecast:
         later_failed=~in_training & failed,
         later_sound=~in_training & ~failed,
     )
-    outcomes = outcomes.withColumns({"features": _features(), "label": failed.cast("double")})
-    later = outcomes.where(~in_training)
+    score = F.lit(float(counts["failed"] > 0))
     if counts["failed"] and counts["sound"]:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(outcomes.where(in_training))
-        scored = model.transform(later).withColumn("score", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = later.withColumn("score", F.lit(float(counts["failed"] > 0)))
+        estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
+        score = 1 / (1 + F.exp(-_fit(estimator, outcomes.where(in_training), failed.cast("double"))))
+    later = outcomes.where(~in_training).select("snapshot_id", failed, score.alias("failure_score"))
     area = None
     if counts["later_failed"] and counts["later_sound"]:
-        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
-    predictions = scored.select("snapshot_id", "failed", F.col("score").alias("failure_score"))
-    return Forecast(predictions, {"area_under_roc": area})
+        judge = BinaryClassificationEvaluator(rawPredictionCol="failure_score")
+        area = judge.evaluate(later.withColumn("label", failed.cast("double")))
+    return Forecast(later, {"area_under_roc": area})

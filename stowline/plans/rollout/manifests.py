@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from stowline.functions.text import null_if_empty
 from stowline.operators.changes import latest_per_key
 from stowline.operators.ordered import Nearest, OrderedGroups
 from stowline.sources.documents import read_documents
+from stowline.sources.parquet import parquet_replace
+
+log = logging.getLogger(__name__)
 
 MANIFEST_TYPE = """struct<Accounts: array<struct<
     AccountNumber: string,
@@ -98,6 +102,15 @@ class Manifests:
         ).dropna()
 
 
+def flatten_downloads(spark: SparkSession, download_dir: str, output_dir: str) -> DataFrame:
+    """Store and return the entries of downloaded manifests, and report the unreadable ones."""
+    manifests = Manifests.from_files(spark, download_dir)
+    unreadable = parquet_replace(manifests.unreadable(), f"{output_dir}/unreadable_manifests")
+    if count := unreadable.count():
+        log.warning("%d unreadable manifests, see %s/unreadable_manifests", count, output_dir)
+    return parquet_replace(manifests.entries(), f"{output_dir}/entries")
+
+
 def validate_manifests(manifests: Manifests, images: DataFrame) -> DataFrame:
     """One row per distinct ``problem`` of a version, with the account and region it concerns."""
     place = ["manifest_id", "account_number", "region_name"]

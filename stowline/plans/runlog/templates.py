@@ -1,8 +1,8 @@
 """The recurring templates of log messages, learnt from the messages alone.
 
-A message is first cut down to its shape: numbers and identifiers become a slot, and so does an
-indented block such as a stack trace. That leaves far fewer shapes than lines. Then a word becomes a
-slot wherever several shapes differ in that word only, which finds parameters that look like words.
+A message is first cut down to its shape: numbers and identifiers become slots, and indented lines
+such as a stack trace count as detail. That leaves far fewer shapes than lines. Then a word becomes
+a slot wherever several shapes differ in it alone, which finds parameters that look like words.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ from stowline.plans.runlog.runs import is_error
 from stowline.sources.workspace import materialize, materialize_counting
 
 SLOT = "<*>"
-BLOCK = "<...>"
 
 # So many shapes must differ in one word for it to be a parameter and not a few fixed alternatives.
 MIN_VARIANTS = 4
 
 
 def message_shape(message: Column) -> Column:
-    """The message's words, with slots for words that hold a digit and for indented lines."""
-    folded = F.regexp_replace(message, r"(?:\r?\n[ \t][^\n]*+)++", f" {BLOCK}")
-    masked = F.regexp_replace(folded, r"(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*+", SLOT)
+    """The words of the message's unindented lines, with a slot for each that holds a digit."""
+    outline = F.regexp_replace(message, r"(?:\r?\n[ \t][^\n]*+)++", "")
+    masked = F.regexp_replace(outline, r"(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*+", SLOT)
     return F.array_join(split_words(masked), " ")
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The writer option that decides whether a finished folder gets its _SUCCESS marker.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Files:
     """Access to the file systems that a session is configured for."""
@@ -27,6 +30,14 @@ class Files:
         """Create an empty file."""
         self._system(path).create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file, which appears whole or not at all."""
+        with self.staging_folder(beside=path) as staging:
+            draft = f"{staging}/draft"
+            with closing(self._system(draft).create(self._path(draft))) as output:
+                output.write(bytearray(text, "utf-8"))
+            self.move(draft, path)
+
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Join non-empty files into a new file in the same folder, without decoding them.
 
@@ -38,16 +49,10 @@ class Files:
             self.touch(target)
             system.concat(joined, self._array(self._path, sources))
             return
-        output = system.create(joined)
-        try:
+        with closing(system.create(joined)) as output:
             for source in sources:
-                part = system.open(source)
-                try:
+                with closing(system.open(source)) as part:
                     self._hadoop.io.IOUtils.copyBytes(part, output, 2**20, False)
-                finally:
-                    part.close()
-        finally:
-            output.close()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file. It takes the place of an existing file, but never of a folder."""

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from stowline.operators.changes import latest_per_key
 from stowline.operators.joins import join_null_safe
-from stowline.sources.files import Files
+from stowline.sources.files import MARK_SUCCESS, Files
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION = "merged_in_batch"
 
 
@@ -36,14 +35,9 @@ class Batches:
         markers = self._files.glob(f"{self._folder}/batch=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
-        """Write a batch, in place of a half-written attempt at it, and return it as stored."""
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self.path(number))
-        return self.read([number])
-
-    def write_once(self, rows: DataFrame, number: int) -> DataFrame:
-        """Write a batch unless it is finished already, and return it as stored."""
-        return self.read([number]) if number in self.finished() else self.write(rows, number)
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Write a batch, in place of a half-written attempt at it."""
+        rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(self.path(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
@@ -92,14 +86,22 @@ class MergeTable:
 
     def last_batch(self) -> int | None:
         """The number of the last merged batch, stored in one step with its rows."""
-        return max(self._changes.finished() + self._versions.finished(), default=None)
+        return max(self._changes.finished(), default=None)
+
+    def has_merged(self, number: int) -> bool:
+        """Whether the table has reached or passed a batch number."""
+        last = self.last_batch()
+        return last is not None and number <= last
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the last merge brought."""
+        return self._changes.read(self._changes.finished()[-1:])
 
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Merge a batch. Numbers must rise: a batch that was merged before is skipped."""
-        last = self.last_batch()
         if number is None:
-            number = 0 if last is None else last + 1
-        elif last is not None and number <= last:
+            number = max(self._changes.finished(), default=-1) + 1
+        elif self.has_merged(number):
             return
         self._changes.write(self._prepare(changes, number), number)
         if len(self._live_batches()[1]) >= self._compact_every:
@@ -113,7 +115,7 @@ class MergeTable:
         """Folders that the last full version has replaced, for housekeeping to remove."""
         version, pending = self._live_batches()
         return [
-            *(self._changes.path(n) for n in self._changes.finished() if n not in pending),
+            *(self._changes.path(n) for n in self._changes.finished()[:-1] if n not in pending),
             *(self._versions.path(n) for n in self._versions.finished() if n not in version),
         ]
 

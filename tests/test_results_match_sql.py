@@ -16,6 +16,8 @@ PACKAGES = [
     "plans.proximity",
     "plans.rollout",
     "plans.runlog",
+    "plans.unload",
+    "streaming",
 ]
 
 
