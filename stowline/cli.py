@@ -35,7 +35,7 @@ from stowline.plans.unload.schema import SchemaUnload
 from stowline.session import build_session
 from stowline.sources.delimited import SPOOL_WIDTH
 from stowline.sources.jdbc import Database, Relation
-from stowline.sources.parquet import parquet_write
+from stowline.sources.parquet import parquet_replace, parquet_write
 from stowline.sources.splits import Split
 from stowline.sources.tables import read_table, read_tables
 from stowline.streaming import queries as streaming_queries
@@ -175,6 +175,7 @@ def unload_months(spark: SparkSession, args: Namespace) -> None:
     _option("--changed-at", "column that says which version is newest", required=True),
     _option("--deleted", "what marks a deletion", required=True, metavar="COLUMN=VALUE"),
     _option("--batches", "steps in which to merge the new rows", type=int, default=1),
+    _option("--export", "folder to replace by the current rows, as plain Parquet"),
 )
 def unload_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge the source rows that are new since the last run into a landed table."""
@@ -182,6 +183,8 @@ def unload_changes(spark: SparkSession, args: Namespace) -> None:
     with _source(spark, args) as source:
         table = IncrementalTable(source, history, args.target, args.workers)
         table.catch_up(args.batches)
+    if args.export:
+        parquet_replace(table.read(), args.export)
     print(f"merged up to {args.sequence} {table.last_merged()}")
 
 

@@ -13,6 +13,7 @@ from stowline.operators.filters import union_inventories
 from stowline.sources.documents import read_documents
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import MergeTable
+from stowline.sources.workspace import materialize
 
 VOLUME_PAGE_TYPE = """struct<Volumes: array<struct<
     VolumeId: string,
@@ -44,7 +45,8 @@ def combine_volume_listings(
 ) -> DataFrame:
     """Replace the volume inventory by the listings of all regions, and return it."""
     listings = {name: read_volume_pages(spark, path) for name, path in folders_by_region.items()}
-    return parquet_replace(union_inventories(listings), target)
+    # All pages are read before the target is touched, so a bad one leaves the last inventory.
+    return parquet_replace(materialize(union_inventories(listings), "volumes"), target)
 
 
 class SnapshotInventory:

@@ -1,8 +1,9 @@
 """The recurring templates of log messages, learnt from the messages alone.
 
 A message is first cut down to its shape: numbers and identifiers become slots, and indented lines
-such as a stack trace count as detail. That leaves far fewer shapes than lines. Then a word becomes
-a slot wherever several shapes differ in it alone, which finds parameters that look like words.
+such as a stack trace count as detail. That leaves far fewer shapes than lines. Parameters that look
+like words are then found by frequency, after Vaarandi, "A Data Clustering Algorithm for Mining
+Patterns from Event Logs" (2003). Messages are only ever grouped, never compared in pairs.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.evaluation import once
 from stowline.functions.text import split_words
 from stowline.functions.times import midnight
 from stowline.operators.joins import join_summary
 from stowline.plans.runlog.runs import is_error
-from stowline.sources.workspace import materialize, materialize_counting
+from stowline.sources.workspace import materialize
 
 SLOT = "<*>"
 
-# So many shapes must differ in one word for it to be a parameter and not a few fixed alternatives.
+# So many different words make a place a parameter rather than a few fixed alternatives.
 MIN_VARIANTS = 4
 
 
@@ -31,56 +33,62 @@ def message_shape(message: Column) -> Column:
     return F.array_join(split_words(masked), " ")
 
 
-def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
+def learn_templates(rows: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Add a ``template`` to rows that have a ``shape``.
 
-    Each pass can open further slots, since shapes that differed in two words may now differ in one.
-    It ends when a pass changes nothing.
+    Shapes with the same skeleton form a family. A gap in the skeleton becomes a slot if the family
+    fills it in many ways, or if one of its members has a slot there already.
     """
-    learnt = shapes.withColumn("template", F.col("shape"))
-    while True:
-        wider = _open_slots(learnt.select("template").distinct(), min_variants)
-        learnt, counts = materialize_counting(
-            join_summary(learnt, wider, ["template"], "left"),
-            "templates",
-            widened=F.col("wider").isNotNull(),
-        )
-        learnt = learnt.withColumn("template", F.coalesce("wider", "template")).drop("wider")
-        if not counts["widened"]:
-            return learnt
+    shapes = materialize(_with_skeleton(rows.select("shape").distinct()), "skeletons")
+    words, word = F.split("shape", " "), F.col("word")
+    is_parameter = (F.count("*") >= min_variants) | F.bool_or(word == SLOT)
+    slots = (
+        shapes.select("skeleton", F.inline("gaps"))
+        .distinct()
+        .groupBy("skeleton", "position")
+        .agg(is_parameter.alias("is_parameter"))
+        .where("is_parameter")
+        .groupBy("skeleton")
+        .agg(F.collect_list("position").alias("slots"))
+    )
+    masked = F.transform(
+        words, lambda each, at: F.when(F.array_contains("slots", at), SLOT).otherwise(each)
+    )
+    templates = join_summary(shapes, slots, ["skeleton"], "left").select(
+        "shape", F.array_join(masked, " ").alias("template")
+    )
+    return rows.join(templates, "shape")
 
 
-def _open_slots(templates: DataFrame, min_variants: int) -> DataFrame:
-    """``(template, wider)`` for the templates in which a word turns out to be a parameter.
+def _with_skeleton(shapes: DataFrame) -> DataFrame:
+    """Split each shape into ``gaps``, its unusual words, and a ``skeleton`` hash of the others.
 
-    Templates are never compared in pairs. The context of a word is the XOR of the hashes of all the
-    other words with their positions, and words with equal contexts are variants of each other.
+    A word's support is the number of equally long shapes that have it in the same place. It is
+    unusual if that is at most half of the shape's median support.
     """
-    words = F.split("template", " ")
-    word, position = F.col("word"), F.col("position")
-    hashes = F.transform(words, lambda each, index: F.xxhash64(each, index))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda xor, each: xor.bitwiseXOR(each))
-    identified = templates.withColumn("whole", whole)
-    # A template keeps at least one word of its own; "<*> <*>" would match unrelated messages.
-    contexts = (
-        identified.where(F.size(F.array_remove(words, SLOT)) > 1)
-        .select("whole", F.posexplode(words).alias("position", "word"))
-        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64(word, position)))
+    words, place = F.split("shape", " "), ["length", "position", "word"]
+    placed = shapes.select(
+        F.md5("shape").alias("shape_id"),
+        F.size(words).alias("length"),
+        words.alias("words"),
+    ).select("shape_id", "length", F.posexplode("words").alias("position", "word"))
+    supports = placed.groupBy(*place).agg(F.count("*").alias("support"))
+    entries = F.col("entries")
+    regrouped = (
+        join_summary(placed, supports, place)
+        .groupBy("shape_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("entries"))
+        .withColumn("median", once(F.sort_array(entries["support"])[F.shiftright(F.size(entries), 1)]))
     )
-    variants = F.count("*")
-    is_parameter = (variants >= min_variants) | ((variants > 1) & F.bool_or(word == SLOT))
-    parameters = (
-        contexts.groupBy("context", "position")
-        .agg(is_parameter.alias("is_parameter"), variants.alias("variants"))
-        .where("is_parameter")
-    )
-    slots = (
-        join_summary(contexts.where(word != SLOT), parameters, ["context", "position"])
-        .groupBy("whole")
-        .agg(F.max(F.struct("variants", "position"))["position"].alias("slot"))
+    usual = F.filter(entries, lambda entry: 2 * entry["support"] > F.col("median"))
+    gaps = F.transform(F.array_except(entries, usual), lambda entry: entry.dropFields("support"))
+    # A skeleton of nothing but slots would bring unrelated messages together.
+    is_telling = F.size(F.array_remove(usual["word"], SLOT)) > 0
+    return regrouped.select(
+        F.array_join(entries["word"], " ").alias("shape"),
+        F.xxhash64(F.size(entries), usual).alias("skeleton"),
+        F.when(is_telling, gaps).alias("gaps"),
     )
-    wider = F.transform(words, lambda each, at: F.when(at == F.col("slot"), SLOT).otherwise(each))
-    return identified.join(slots, "whole").select("template", F.array_join(wider, " ").alias("wider"))
 
 
 def template_report(run_log: DataFrame, run_day: date) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from stowline.session import build_session
 from tests import awkward
+from tests.database import new_database
 from tests.support import session_settings
 
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Clocks in this zone skip an hour on 2024-03-10, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
@@ -39,6 +41,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture
+def database(spark):
+    return new_database(spark)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Make small inputs take the paths of large ones: many partitions, and shuffled joins."""
