@@ -211,7 +211,7 @@ def load_text(spark: SparkSession, args: Namespace) -> None:
 def backup(spark: SparkSession, args: Namespace) -> None:
     """Plan the day's creates, copies and deletes for all stacks."""
     tables = read_tables(spark, args.data_dir, "stacks", "snapshots", "disk_volumes")
-    run = backup_jobs.run_daily_backup(*tables, _run_day(args), args.target)
+    run = backup_jobs.run_daily_backup(*tables, _run_day(args), args.target, datetime.now(UTC))
     print(f"{run.actions.count()} actions, {run.rejected_stacks.count()} stacks set aside")
 
 

@@ -1 +1 @@
-"""Column expressions, all made of Spark built-ins."""
+"""Column expressions. All but ``pair_distances`` are made of Spark built-ins."""

@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from stowline.functions.evaluation import using
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def parse_object(text: Column, struct_type: str) -> Column:
+
+def parse_object(text: Column, struct_type: str, exact_types: bool = False) -> Column:
     """Parse text that is exactly one valid JSON object; anything else gives null.
 
+    A field of another type than declared is null, or with ``exact_types`` the whole result is.
+
     On its own, ``from_json`` ignores whatever follows the first value, keeps the readable start of
     a broken document and turns other failures into a struct of nulls, the same as for ``{}``. So
     the text must first pass as one element of a list, and is then parsed as a nested field.
     """
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     nested = F.concat(F.lit('{"document":'), text, F.lit("}"))
-    parsed = F.from_json(nested, f"document {struct_type}", _STANDARD_JSON)
+    parsed = F.from_json(nested, f"document {struct_type}, misfit string", _STANDARD_JSON)
+    if exact_types:
+        parsed = using(parsed, lambda result: F.when(result["misfit"].isNull(), result))
     return F.when(is_one_value, parsed["document"])

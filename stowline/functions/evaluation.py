@@ -14,10 +14,10 @@ def column_named(name: str) -> Column:
 
 
 def once(value: Column) -> Column:
-    """The value as a top-level column that later filters refer to instead of repeating it.
+    """The value as a top-level column that the optimizer does not look behind.
 
-    A filter pushed through a projection gets its own copy of the projected expression. Filters do
-    not pass a generator that makes their input.
+    A filter pushed through a projection gets its own copy of the projected expression, which
+    doubles the cost of parsing or splitting. Nothing is pushed through a generator's output.
     """
     return F.explode(F.array(value))
 

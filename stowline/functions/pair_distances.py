@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -17,41 +18,45 @@ def pair_distances(words: Column, vocabulary: Column) -> Column:
     built-in expressions would take a sweep over all words per pair.
     """
 
-    # Defined here, the function travels to the executors by value and needs no installation there.
-    @F.arrow_udf("array<struct<first:int,second:int,distance:int>>")
-    def measure(sequences: pa.Array, vocabularies: pa.Array) -> pa.Array:
-        def flattened(lists):
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            return lists.flatten(), np.repeat(np.arange(len(lists)), lengths)
+    # Defined here, these functions travel to the executors by value and need no installation there.
+    def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All elements, and the row of each."""
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return lists.flatten(), np.repeat(np.arange(len(lists)), lengths)
 
-        (items, item_row), (terms, term_row) = flattened(sequences), flattened(vocabularies)
-        term_index = np.arange(len(terms)) - np.searchsorted(term_row, term_row)
+    def find_hits(sequences: pa.Array, vocabularies: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, ascending position and vocabulary index of each word that its row asks about."""
+        (items, item_row), (terms, term_row) = flatten(sequences), flatten(vocabularies)
         known = terms.unique()
-        # The last column stands for every word outside the batch's vocabularies.
-        index_of = np.full((len(sequences), len(known) + 1), -1, np.int16)
-        index_of[term_row, pc.index_in(terms, known).to_numpy()] = term_index
-        indexes = index_of[item_row, pc.index_in(items, known).fill_null(len(known)).to_numpy()]
-
-        position = np.flatnonzero(indexes >= 0)
-        row, index = item_row[position], indexes[position]
-        row_start = np.searchsorted(item_row, np.arange(len(sequences)))[row]
-        size, far = int(term_index.max(initial=0)) + 1, np.iinfo(np.int32).max
-        cell = row * size + index
-        nearest = np.full((size, len(sequences) * size), far, np.int64)
+
+        def key(values: pa.Array, row: np.ndarray) -> np.ndarray:
+            code = pc.index_in(values, known).fill_null(len(known)).to_numpy()
+            return row * (len(known) + 1) + code
+
+        term = pd.Index(key(terms, term_row)).get_indexer(key(items, item_row))
+        term_index = np.arange(len(terms)) - np.searchsorted(term_row, term_row)
+        position = np.flatnonzero(term >= 0)
+        return item_row[position], position, term_index[term[position]]
+
+    def smallest_gaps(rows: int, row: np.ndarray, position: np.ndarray, index: np.ndarray):
+        """``[row, a, b]``: the smallest gap from word a to a later word b, or infinity."""
+        size = index.max(initial=0) + 1
+        gaps = np.full((size, rows * size), np.inf)
+        first_hit, cell = position[np.searchsorted(row, row)], row * size + index
         for earlier in range(size):
             latest = np.maximum.accumulate(np.where(index == earlier, position, -1))
-            gaps = np.where(latest >= row_start, position - latest, far)
-            np.minimum.at(nearest[earlier], cell, gaps)
-
-        nearest = nearest.reshape(size, len(sequences), size)
-        first, second = np.triu_indices(size, 1)
-        distances = np.minimum(nearest[first, :, second], nearest[second, :, first]).T
-        found_row, pair = np.nonzero(distances < far)
-        fields = first[pair], second[pair], distances[found_row, pair]
-        entries = pa.StructArray.from_arrays(
-            [pa.array(field, pa.int32()) for field in fields], ["first", "second", "distance"]
-        )
-        offsets = np.searchsorted(found_row, np.arange(len(sequences) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
+            since = np.where(latest >= first_hit, position - latest, np.inf)
+            np.minimum.at(gaps[earlier], cell, since)
+        return gaps.reshape(size, rows, size).swapaxes(0, 1)
+
+    @F.arrow_udf("array<struct<first:int,second:int,distance:int>>")
+    def measure(sequences: pa.Array, vocabularies: pa.Array) -> pa.Array:
+        gaps = smallest_gaps(len(sequences), *find_hits(sequences, vocabularies))
+        distances = np.minimum(gaps, gaps.swapaxes(1, 2))
+        row, first, second = np.nonzero(np.triu(np.isfinite(distances), 1))
+        fields = {"first": first, "second": second, "distance": distances[row, first, second]}
+        arrays = [values.astype(np.int32) for values in fields.values()]
+        offsets = np.searchsorted(row, np.arange(len(sequences) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, list(fields)))
 
     return measure(words, vocabulary)

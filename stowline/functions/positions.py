@@ -1,12 +1,14 @@
 """Distances between two words in an array of words.
 
-Each expression takes time linear in the array's length and needs no shuffle. Positions count from
-0. Words match exactly; a null takes up a position and matches nothing. ``words`` should be a plain
-column, since it is referred to once per element.
+No expression shuffles, or compares all occurrences with each other. Positions count from 0. Words
+match exactly; a null takes up a position and matches nothing. ``words`` should be a plain column,
+since it is referred to once per element.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,21 +18,11 @@ from stowline.functions.evaluation import using
 ABSENT = -1
 
 
-def indexes(items: Column) -> Column:
-    """0 to the last index of an array; null if the array is null or empty."""
-    return F.when(F.size(items) > 0, F.sequence(F.lit(0), F.size(items) - 1))
-
-
 def first_position(words: Column, word: Column) -> Column:
     """The word's first position, or null."""
     return (F.nullif(F.array_position(words, word), F.lit(0)) - 1).cast("int")
 
 
-def last_position(words: Column, word: Column) -> Column:
-    """The word's last position, or null."""
-    return F.size(words) - 1 - first_position(F.reverse(words), word)
-
-
 def hit_positions(words: Column, first: Column, second: Column) -> Column:
     """The ascending positions that hold either word."""
     marked = F.transform(
@@ -49,12 +41,10 @@ def closest_occurrences(words: Column, first: Column, second: Column) -> Column:
         return F.struct((end - start).alias("distance"), start.alias("start_pos"))
 
     def closest(hits: Column) -> Column:
-        spans = F.zip_with(
-            hits,
-            F.slice(hits, 2, F.size(hits)),
-            lambda start, end: F.when(F.get(words, start) != F.get(words, end), span(start, end)),
-        )
-        return F.array_min(spans)
+        def candidate(start: Column, end: Column) -> Column:
+            return F.when(F.get(words, start) != F.get(words, end), span(start, end))
+
+        return F.array_min(_with_next(hits, candidate))
 
     same_word = using(first_position(words, first), lambda pos: span(pos, pos))
     two_words = using(hit_positions(words, first, second), closest)
@@ -88,17 +78,63 @@ def hit_streaks(words: Column, first: Column, second: Column) -> Column:
             return F.get(words, F.get(hits, index))
 
         def streak(start: Column, end: Column) -> Column:
-            length = F.coalesce(end, F.size(hits)) - start
             return F.struct(
                 word_at(start).alias("word"),
-                F.slice(hits, start + 1, length).alias("positions"),
+                F.slice(hits, start + 1, end - start).alias("positions"),
                 F.get(hits, start - 1).alias("before"),
                 F.get(hits, end).alias("after"),
             )
 
-        return using(
-            F.filter(indexes(hits), lambda index: ~word_at(index).eqNullSafe(word_at(index - 1))),
-            lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), streak),
-        )
+        return _stretches(F.size(hits), word_at, streak)
 
     return using(hit_positions(words, first, second), streaks)
+
+
+def word_positions(words: Column) -> Column:
+    """``struct<word, positions>`` for each distinct word, null included; null for no words."""
+
+    def postings(ordered: Column) -> Column:
+        def word_at(index: Column) -> Column:
+            return F.get(ordered, index)["word"]
+
+        def posting(start: Column, end: Column) -> Column:
+            positions = F.slice(ordered, start + 1, end - start)["position"]
+            return F.struct(word_at(start).alias("word"), positions.alias("positions"))
+
+        return _stretches(F.size(ordered), word_at, posting)
+
+    placed = F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("position")))
+    return using(F.sort_array(placed), postings)
+
+
+def min_distance_between(first_positions: Column, second_positions: Column) -> Column:
+    """The smallest distance between two arrays of positions, -1 if either is null or empty."""
+
+    def marked(positions: Column, side: int) -> Column:
+        return F.transform(positions, lambda at: F.struct(at.alias("at"), F.lit(side).alias("side")))
+
+    def gap(hit: Column, following: Column) -> Column:
+        return F.when(hit["side"] != following["side"], following["at"] - hit["at"])
+
+    merged = F.sort_array(F.concat(marked(first_positions, 1), marked(second_positions, 2)))
+    return F.coalesce(using(merged, lambda hits: F.array_min(_with_next(hits, gap))), F.lit(ABSENT))
+
+
+def _with_next(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the next one, and the last with null."""
+    return F.zip_with(items, F.slice(items, 2, F.size(items)), combine)
+
+
+def _stretches(
+    length: Column,
+    value_at: Callable[[Column], Column],
+    describe: Callable[[Column, Column], Column],
+) -> Column:
+    """``describe(start, end)`` for each longest range of indexes whose values are equal."""
+    indexes = F.when(length > 0, F.sequence(F.lit(0), length - 1))
+    starts = F.filter(indexes, lambda at: (at == 0) | ~value_at(at).eqNullSafe(value_at(at - 1)))
+
+    def stretch(start: Column, next_start: Column) -> Column:
+        return describe(start, F.coalesce(next_start, length))
+
+    return using(starts, lambda found: _with_next(found, stretch))

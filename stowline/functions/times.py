@@ -6,15 +6,20 @@ session's time zone, which moves times that fall into a daylight saving gap. The
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A literal zone-less timestamp. ``lit`` would place it in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def midnight(day: date) -> Column:
     """The start of a day. Unlike ``to_date(column)``, a comparison with it reaches the scan."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return wall_clock(datetime.combine(day, time.min))
 
 
 def month_text(moment: Column) -> Column:

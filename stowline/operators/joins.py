@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.evaluation import once
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null equals null. The left side's keys are kept."""
@@ -20,11 +22,16 @@ def join_summary(
 ) -> DataFrame:
     """Join rows, of which one key may hold a large share, to a summary grouped by the join key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    summary is partitioned by its key already, so Spark would skip that shuffle and give the hot key
-    to one task. Rebalancing the summary, the smaller side, brings the shuffle back.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    no later step counts on the join's partitioning. Left alone, Spark would reuse the summary's
+    partitioning before and after the join, and give the hot key to one task.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    joined = rows.join(_forget_partitioning(summary, on[0]), list(on), how)
+    return _forget_partitioning(joined, on[0])
+
+
+def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(key, once(F.col(key)))
 
 
 def join_salted(

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.evaluation import using
-from stowline.functions.positions import ABSENT, hit_streaks
+from stowline.functions.positions import ABSENT, hit_streaks, min_distance_between, word_positions
 from stowline.operators.ordered import (
     ROW,
     SLICE,
@@ -128,16 +127,10 @@ def nearest_distances(parts: DataFrame, order: str, word: str, target: str) -> D
 
 def position_index(sequences: DataFrame, id_column: str) -> DataFrame:
     """A row per sequence and distinct word of its ``words``, with the ascending ``positions``."""
-    positions = F.sort_array(F.collect_list("position"))
     return (
-        # Moving whole sequences is far cheaper than shuffling one row per word.
-        sequences.select(id_column, "words")
-        .repartition(id_column)
-        .select(id_column, F.posexplode("words").alias("position", "word"))
+        sequences.select(id_column, F.inline(word_positions(F.col("words"))))
         .where(F.col("word").isNotNull())
-        .groupBy(id_column, "word")
-        .agg(F.size(positions).alias("occurrences"), positions.alias("positions"))
-        .select("word", id_column, "occurrences", "positions")
+        .select("word", id_column, F.size("positions").alias("occurrences"), "positions")
     )
 
 
@@ -152,17 +145,5 @@ def indexed_distance(lookups: DataFrame, index: DataFrame, id_column: str) -> Da
             id_column, F.col("word").alias(f"{side}_word"), F.col("positions").alias(side)
         )
         found = found.join(postings, [id_column, f"{side}_word"], "left")
-
-    def marked(side: str) -> Column:
-        return F.transform(side, lambda at: F.struct(at.alias("at"), F.lit(side).alias("side")))
-
-    def smallest_gap(hits: Column) -> Column:
-        gaps = F.zip_with(
-            hits,
-            F.slice(hits, 2, F.size(hits)),
-            lambda hit, then: F.when(hit["side"] != then["side"], then["at"] - hit["at"]),
-        )
-        return F.coalesce(F.array_min(gaps), F.lit(ABSENT))
-
-    merged = F.sort_array(F.concat(marked("first"), marked("second")))
-    return found.select(*lookups.columns, using(merged, smallest_gap).alias("distance"))
+    distance = min_distance_between(F.col("first"), F.col("second"))
+    return found.select(*lookups.columns, distance.alias("distance"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME, is_failed, is_ready
 from stowline.functions.tags import NAME_TAG, has_tag, tag_list
+from stowline.operators.joins import join_summary
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region, standard_tags, target_region
 
@@ -65,9 +66,9 @@ def plan_catch_up(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("copies"), F.count("failed").alias("failed_copies"))
     )
+    originals = _finished_originals(stacks, snapshots, None)
     return (
-        _finished_originals(stacks, snapshots, None)
-        .join(copies, ["snapshot_id", "target_region"], "left")
+        join_summary(originals, copies, ["snapshot_id", "target_region"], "left")
         .where(F.col("copies").eqNullSafe(F.col("failed_copies")))
         .select(
             "instance_nm",

@@ -65,7 +65,7 @@ def name_conflicts(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
     later_rivals = F.slice("rivals", F.col("index") + 2, F.size("rivals"))
     return (
         rivalries.select("*", F.posexplode("rivals").alias("index", "stack_a"))
-        .hint("rebalance", "stack_a")
+        .repartition(stacks.sparkSession.sparkContext.defaultParallelism, "rivals", "index")
         .select("stack_a", F.explode(later_rivals).alias("stack_b"), "snapshots")
         .groupBy("stack_a", "stack_b")
         .agg(F.sum("snapshots").alias("shared_snapshots"))

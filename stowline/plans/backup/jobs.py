@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME
-from stowline.functions.times import midnight
+from stowline.functions.times import midnight, wall_clock
 from stowline.plans.backup.copies import copy_description, plan_catch_up, snapshot_tags
 from stowline.plans.backup.creation import is_due, plan_snapshots, run_status
 from stowline.plans.backup.expiry import expired_snapshots
 from stowline.plans.backup.policy import copy_key, notification_header, retention
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import append_new
+from stowline.sources.workspace import materialize
 
 # What notifications call each kind of snapshot.
 KIND_LABELS = {DB: "RDS", VOLUME: "EBS"}
@@ -32,12 +33,18 @@ class DailyBackup:
 
 
 def run_daily_backup(
-    stacks: DataFrame, snapshots: DataFrame, volumes: DataFrame, run_day: date, output_dir: str
+    stacks: DataFrame,
+    snapshots: DataFrame,
+    volumes: DataFrame,
+    run_day: date,
+    output_dir: str,
+    started_at: datetime | None = None,
 ) -> DailyBackup:
     """Plan the day's creates, copies and deletes for all stacks, and report on each stack.
 
     Each table goes to ``<output_dir>/<table>/run_day=<day>``. Stacks with an invalid retention are
     set aside untouched. A rerun replaces the reports and adds only actions that are new.
+    Notifications are dated ``started_at``, by default the start of the run day.
     """
 
     def folder(table: str) -> str:
@@ -51,10 +58,11 @@ def run_daily_backup(
         folder("actions"),
         keys=["instance_nm", "kind", "action", "region", "resource_id"],
     )
+    notifications = notify(status, actions, wall_clock(started_at) if started_at else midnight(run_day))
     return DailyBackup(
         actions=actions,
         status=status,
-        notifications=parquet_replace(notify(status, actions, run_day), folder("notifications")),
+        notifications=parquet_replace(notifications, folder("notifications")),
         rejected_stacks=parquet_replace(rejected, folder("rejected_stacks")),
     )
 
@@ -97,7 +105,7 @@ def plan_actions(
     return additions.unionByName(deletions, allowMissingColumns=True)
 
 
-def notify(status: DataFrame, actions: DataFrame, run_day: date) -> DataFrame:
+def notify(status: DataFrame, actions: DataFrame, started_at: Column) -> DataFrame:
     """Each stack's ``topic``, ``status_code`` and ``notification`` text.
 
     The text counts snapshots instead of listing them, so its length does not depend on the stack.
@@ -117,7 +125,8 @@ def notify(status: DataFrame, actions: DataFrame, run_day: date) -> DataFrame:
             for verb in ("create", "delete")
         )
     )
-    text = F.concat_ws("\n", notification_header(midnight(run_day)), *map(lines, KIND_LABELS))
+    header = notification_header(F.col("snapshot_name"), started_at)
+    text = F.concat_ws("\n", header, *map(lines, KIND_LABELS))
     return status.join(counts, "instance_nm", "left").select(
         "instance_nm", "topic", "status_code", text.alias("notification")
     )
@@ -130,7 +139,8 @@ def run_snapshot_creation(
 
     Nothing here waits for a snapshot to finish: ``run_copy_catch_up`` copies them later.
     """
-    orders = plan_snapshots(run_status(stacks, snapshots, run_day), volumes).select(
+    status = materialize(run_status(stacks, snapshots, run_day), "status")
+    orders = plan_snapshots(status, volumes).select(
         "instance_nm", "kind", "resource_id", "region", "snapshot_name", "description"
     )
     keys = ["instance_nm", "kind", "resource_id"]

@@ -35,10 +35,9 @@ def snapshot_name(day: Column) -> Column:
     return F.concat("instance_nm", F.lit(NAME_INFIX), compact_day_text(day))
 
 
-def notification_header(started_at: Column) -> Column:
-    """The first line of the notification of a run for the row's ``instance_nm``."""
-    title = F.lit(NOTIFICATION_TITLE)
-    return F.concat_ws(": ", title, snapshot_name(started_at), second_text(started_at))
+def notification_header(name: Column, started_at: Column) -> Column:
+    """The first line of the notification of a run that makes snapshots of this name."""
+    return F.concat_ws(": ", F.lit(NOTIFICATION_TITLE), name, second_text(started_at))
 
 
 def standard_tags() -> dict[str, Column]:

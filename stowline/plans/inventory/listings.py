@@ -29,7 +29,7 @@ def read_volume_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     An unreadable page fails the job: treating its volumes as absent would end their backups.
     """
-    volumes = parse_object(F.col("body"), VOLUME_PAGE_TYPE)["Volumes"]
+    volumes = parse_object(F.col("body"), VOLUME_PAGE_TYPE, exact_types=True)["Volumes"]
     failure = F.raise_error(F.concat(F.lit("unreadable volume listing: "), "path"))
     entries = read_documents(spark, folder).select(F.inline(F.coalesce(volumes, failure)))
     return entries.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.changes import latest_per_key
@@ -51,9 +51,7 @@ def plan_capacity(requests: DataFrame, groups: DataFrame) -> DataFrame:
     reached = listed_names(requests.distinct()).join(group_addresses(groups), GROUP_ADDRESS)
     return reached.select(
         "request_id",
-        F.lit(GROUP).alias("resource_type"),
-        F.col("group_name").alias("resource_id"),
-        "region",
+        *_as_resource(GROUP, "group_name"),
         F.col("power_action").alias("decision"),
         by_action(STOPPED_CAPACITY, STARTED_CAPACITY).alias("desired_capacity"),
     ).distinct()
@@ -66,9 +64,7 @@ def plan_db_transition(requests: DataFrame, databases: DataFrame) -> DataFrame:
     reached = listed_names(requests.distinct()).join(named.distinct(), DB_ADDRESS)
     return reached.select(
         "request_id",
-        F.lit(DB).alias("resource_type"),
-        F.col("listed_name").alias("resource_id"),
-        "region",
+        *_as_resource(DB, "listed_name"),
         F.when(applies, F.col("power_action")).otherwise("ignore").alias("decision"),
         "status",
     )
@@ -90,48 +86,48 @@ def run_power_requests(
     )
 
 
-def wanted_state(requests: DataFrame, groups: DataFrame, databases: DataFrame) -> DataFrame:
-    """Every scaling group and database in the state that its latest request, if any, asks for.
+def latest_requests(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """The latest request for each scaling group, and for each name that a database could have.
 
-    Requests shrink to the latest per address before they meet the resources, so a name with many
+    Requests shrink to the latest per address before they meet the groups, so a name with many
     requests and many groups does not multiply them.
     """
-    request = ["power_action", *REQUEST_ORDER]
-    by_group = latest_per_key(listed_names(requests), GROUP_ADDRESS, REQUEST_ORDER)
-    by_name = latest_per_key(by_group.drop("instance_group"), DB_ADDRESS, REQUEST_ORDER)
-    reached = join_summary(group_addresses(groups), by_group, GROUP_ADDRESS)
-    group = ["group_name", "region"]
-    latest = latest_per_key(reached.select(*group, *request), group, REQUEST_ORDER)
-
-    capacity = F.coalesce(by_action(STOPPED_CAPACITY, STARTED_CAPACITY), "desired_capacity")
-    group_states = (
-        groups.select(*group, "desired_capacity")
-        .distinct()
-        .join(latest, group, "left")
-        .withColumns({"resource_type": F.lit(GROUP), "resource_id": F.col("group_name")})
-        .select(*_RESOURCE, *REQUEST_ORDER, capacity.alias("desired_capacity"))
-    )
-    accepts = F.col("status").isin(DB_RUNNING, DB_STOPPED)
-    status = F.coalesce(F.when(accepts, by_action(DB_STOPPED, DB_RUNNING)), "status")
-    db_states = (
-        databases.select(F.col("db_instance_id").alias("listed_name"), "region", "status")
-        .distinct()
-        .join(by_name, DB_ADDRESS, "left")
-        .withColumns({"resource_type": F.lit(DB), "resource_id": F.col("listed_name")})
-        .select(*_RESOURCE, *REQUEST_ORDER, status.alias("status"))
-    )
-    return group_states.unionByName(db_states, allowMissingColumns=True)
+
+    def addressed(rows: DataFrame, resource_type: str, id_column: str) -> DataFrame:
+        resource = _as_resource(resource_type, id_column)
+        return rows.select(*resource, "power_action", *REQUEST_ORDER)
+
+    names = listed_names(requests)
+    by_address = latest_per_key(names, GROUP_ADDRESS, REQUEST_ORDER)
+    reached = join_summary(group_addresses(groups), by_address, GROUP_ADDRESS)
+    both = addressed(reached, GROUP, "group_name").union(addressed(names, DB, "listed_name"))
+    return latest_per_key(both, _RESOURCE, REQUEST_ORDER)
 
 
 def merge_power_state(
     requests: DataFrame, groups: DataFrame, databases: DataFrame, folder: str
 ) -> DataFrame:
-    """Merge requests into the stored inventory and return it.
+    """Merge the listings and then the requests into the stored inventory, and return it.
 
     A resource keeps the state of its latest request, so old or repeated requests change nothing.
     """
+    listed = groups.select(*_as_resource(GROUP, "group_name"), "desired_capacity").unionByName(
+        databases.select(*_as_resource(DB, "db_instance_id"), "status"), allowMissingColumns=True
+    )
     table = UpsertTable(requests.sparkSession, folder, _STATE_SCHEMA, _RESOURCE, REQUEST_ORDER)
-    table.merge(wanted_state(requests, groups, databases))
+    table.merge(listed.distinct())
+
+    capacity = F.when(F.col("resource_type") == GROUP, by_action(STOPPED_CAPACITY, STARTED_CAPACITY))
+    accepts = F.col("status").isin(DB_RUNNING, DB_STOPPED)
+    status = F.when(accepts, by_action(DB_STOPPED, DB_RUNNING)).otherwise(F.col("status"))
+    resources = table.last_changes().select(*_RESOURCE, "status")
+    changes = resources.join(latest_requests(requests, groups), _RESOURCE)
+    table.merge(changes.withColumns({"desired_capacity": capacity, "status": status}))
     return table.read().select(
         *_RESOURCE, F.col("request_id").alias("last_request_id"), "desired_capacity", "status"
     )
+
+
+def _as_resource(resource_type: str, id_column: str) -> list[Column]:
+    kind, name = F.lit(resource_type), F.col(id_column)
+    return [kind.alias("resource_type"), name.alias("resource_id"), F.col("region")]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +49,11 @@ def proximity_search(documents: DataFrame, pairs: Sequence[tuple[str, str]], top
         words = F.slice("words", found["at"]["start_pos"] + 1, found["at"]["distance"] + 1)
         return found.withField("passage", F.array_join(words, " "))
 
-    pair = ["first_word", "second_word"]
+    pair, text = ["first_word", "second_word"], F.col("text")
     per_pair = F.array(*(hit(F.lit(first), F.lit(second)) for first, second in dict.fromkeys(pairs)))
     hits = (
-        with_words(documents)
+        # Only texts that hold some pair at least as substrings are worth splitting.
+        with_words(documents.where(reduce(or_, (text.contains(a) & text.contains(b) for a, b in pairs))))
         .select("doc_id", F.inline(F.transform(per_pair, with_passage)))
         .where(F.col("at").isNotNull())
         .select(*pair, "doc_id", "at.*", "passage")

@@ -59,12 +59,13 @@ FROM split LEFT JOIN distances USING (doc_id)"""
 DOCUMENT_PROXIMITY_SEARCH = f"""
 WITH {_TOKENS}, pairs (first_word, second_word) AS (
     VALUES ('the', 'of'), ('was', 'with'), ('de', 'pour'), ('auf', 'sich')
+), hits AS MATERIALIZED (
+    SELECT * FROM pairs JOIN tokens ON word IN (first_word, second_word)
 ), closest AS (
-    SELECT first_word, second_word, a.doc_id, abs(a.pos - b.pos) AS distance,
+    SELECT first_word, second_word, doc_id, abs(a.pos - b.pos) AS distance,
         least(a.pos, b.pos) AS start_pos
-    FROM pairs JOIN tokens a ON a.word = first_word
-    JOIN tokens b ON b.word = second_word AND b.doc_id = a.doc_id
-    QUALIFY row_number() OVER (PARTITION BY first_word, a.doc_id ORDER BY distance, start_pos) = 1)
+    FROM hits a JOIN hits b USING (first_word, second_word, doc_id) WHERE a.word < b.word
+    QUALIFY row_number() OVER (PARTITION BY first_word, doc_id ORDER BY distance, start_pos) = 1)
 SELECT first_word, second_word,
     CAST(row_number() OVER (PARTITION BY first_word ORDER BY distance, doc_id) AS INT) AS hit_rank,
     doc_id, distance, start_pos,

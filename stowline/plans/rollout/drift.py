@@ -82,8 +82,14 @@ def catalog_drift(fleet: DataFrame, images: DataFrame) -> DataFrame:
 def drift_summary(fleet: DataFrame, manifests: Manifests) -> DataFrame:
     """Per account and region: the servers by drift, the stale share, the oldest stale launch."""
     drift = F.col("drift")
-    counts = {label: F.count_if(drift == label) for label in (CURRENT, STALE, UNKNOWN)}
-    places = image_drift(fleet, manifests).groupBy(*_PLACE)
+    per_image = fleet.groupBy(*_PLACE, "image_id").agg(
+        F.count("*").alias("servers"), F.min("launched_at").alias("launched_at")
+    )
+    counts = {
+        label: F.sum(F.when(drift == label, F.col("servers")).otherwise(0))
+        for label in (CURRENT, STALE, UNKNOWN)
+    }
+    places = image_drift(per_image, manifests).groupBy(*_PLACE)
     return places.agg(
         *(count.alias(f"{label}_count") for label, count in counts.items()),
         F.try_divide(counts[STALE], counts[CURRENT] + counts[STALE]).alias("stale_share"),

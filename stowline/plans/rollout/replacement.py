@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.joins import join_null_safe
 from stowline.operators.ordered import number_rows
 from stowline.plans.rollout.drift import STALE, UNKNOWN, image_drift, stale_servers, with_image_name
 from stowline.plans.rollout.manifests import Manifests
@@ -29,7 +28,6 @@ STEPS = {
 }
 
 _GROUP = ["group_name", "region"]
-_GROUP_SCHEMA = "group_name string, region string, launch_config string"
 
 
 @dataclass(frozen=True)
@@ -132,29 +130,29 @@ def rollout_waves(fleet: DataFrame, manifests: Manifests) -> DataFrame:
 def merge_launch_configs(
     groups: DataFrame, fleet: DataFrame, manifests: Manifests, images: DataFrame, folder: str
 ) -> DataFrame:
-    """Bring the stored scaling groups to their new configurations, and confirm it by reading back.
+    """Switch the stored scaling groups to their new configurations, and confirm it by reading back.
 
-    A group takes the configuration proposed by its stale server with the lowest id. Only rows that
-    differ from the stored ones are written. ``changed`` compares with the listing in ``groups``.
+    Groups that the table lacks are added first. A group then takes the configuration proposed by
+    its stale server with the lowest id, unless it has that already. ``changed`` compares the stored
+    configuration with the listed one.
     """
+    table = UpsertTable(groups.sparkSession, folder, groups.schema.toDDL(), _GROUP)
+    table.merge(groups.distinct().join(table.read(), _GROUP, "left_anti"))
+
     proposals = (
         _with_new_config(stale_servers(fleet, manifests), images)
         .where(F.col("new_config").isNotNull())
         .groupBy(*_GROUP)
         .agg(F.min_by("new_config", "instance_id").alias("new_config"))
     )
-    config = F.coalesce("new_config", "launch_config")
-    changed = ~config.eqNullSafe(F.col("launch_config"))
-    row = [*_GROUP, "launch_config"]
-    listed = groups.select(*row).distinct().join(proposals, _GROUP, "left")
-    wanted = materialize(
-        listed.select(*_GROUP, config.alias("launch_config"), changed.alias("changed")), "configs"
-    )
+    config = F.col("launch_config")
+    pending = table.read().join(proposals, _GROUP).where(~config.eqNullSafe(F.col("new_config")))
+    switches = materialize(pending.withColumn("launch_config", F.col("new_config")), "switches")
+    table.merge(switches)
 
-    table = UpsertTable(groups.sparkSession, folder, _GROUP_SCHEMA, _GROUP)
-    table.merge(join_null_safe(wanted.select(*row), table.read(), row, "left_anti"))
     stored = table.read()
-    unconfirmed = join_null_safe(wanted, stored, row, "left_anti").count()
-    if unconfirmed:
+    if unconfirmed := switches.join(stored, [*_GROUP, "launch_config"], "left_anti").count():
         raise RuntimeError(f"{unconfirmed} scaling groups in {folder} have not switched")
-    return stored.join(wanted.drop("launch_config"), _GROUP)
+    listed = groups.select(*_GROUP, config.alias("listed_config")).distinct()
+    changed = ~config.eqNullSafe(F.col("listed_config"))
+    return stored.join(listed, _GROUP).select(*_GROUP, config, changed.alias("changed"))

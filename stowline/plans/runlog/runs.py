@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.ordered import OrderedGroups, SumBefore
 from stowline.operators.proximity import row_sequence_distance
-from stowline.plans.backup.policy import notification_header
+from stowline.plans.backup.policy import notification_header, snapshot_name
 
 INFO = "INFO"
 WARNING = "WARNING"
@@ -61,7 +61,8 @@ def run_digest(run_log: DataFrame) -> DataFrame:
         F.sum("message_count").alias("message_count"),
         F.array_join(in_order("page", F.col("text")), "").alias("text"),
     )
-    digest = F.concat(notification_header(F.col("started_at")), "text")
+    start = F.col("started_at")
+    digest = F.concat(notification_header(snapshot_name(start), start), "text")
     return runs.select("*", "opening.*").select(
         "run_id", "instance_nm", "message_count", digest.alias("digest")
     )

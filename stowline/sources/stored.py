@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.operators.changes import latest_per_key
 from stowline.operators.joins import join_null_safe
@@ -23,7 +24,8 @@ class Batches:
     """The folders ``<folder>/batch=<number>`` of one table."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._spark, self._folder, self._schema = spark, folder, schema
+        self._spark, self._folder = spark, folder
+        self._schema = StructType.fromDDL(schema).toNullable()
         self._files = Files(spark)
 
     def path(self, number: int) -> str:
@@ -36,8 +38,9 @@ class Batches:
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Write a batch, in place of a half-written attempt at it."""
-        rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(self.path(number))
+        """Write a batch in the table's schema, in place of a half-written attempt at it."""
+        writer = rows.to(self._schema).write.mode("overwrite").option(MARK_SUCCESS, "true")
+        writer.parquet(self.path(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""

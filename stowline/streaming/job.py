@@ -7,9 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.sources.stored import Batches, UpsertTable
+from stowline.sources.stored import Batches, MergeTable
 
 # Used unless the session has settings of its own. The default provider keeps all state on the heap.
 STATE_STORE_SETTINGS = {
@@ -20,6 +21,18 @@ STATE_STORE_SETTINGS = {
 }
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. As an aggregate, the copies
+    collapse before the shuffle. In a stream, ``current_timestamp`` identifies the micro-batch.
+    """
+    batch = F.col("batch_time")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    distinct = stamped.groupBy(*stream.columns).agg((F.min(batch) == F.max(batch)).alias("is_new"))
+    return distinct.where("is_new").drop("is_new")
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under one folder.
 
@@ -27,8 +40,6 @@ class StreamJob(ABC):
     number that they have stored already, so nothing is lost or doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark = stream.sparkSession
         self.folder = folder
@@ -49,7 +60,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``1 minute``, or without one until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.changes.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with _default_settings(self.spark, STATE_STORE_SETTINGS):
             return writer.foreachBatch(self.store).start()
@@ -84,16 +95,17 @@ class AppendJob(StreamJob):
         return self.appended.read()
 
 
-class UpsertJob(StreamJob):
-    """A streaming aggregation whose changed groups replace their rows in a stored table."""
-
-    output_mode = "update"
-    keys: tuple[str, ...]
+class MergeJob(StreamJob):
+    """A job that merges each micro-batch into a stored table with one row per key."""
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
-        schema = self.changes.schema.toDDL()
-        self.table = UpsertTable(self.spark, f"{folder}/table", schema, self.keys)
+        schema = self.combine(self.changes).schema.toDDL()
+        self.table = MergeTable(self.spark, f"{folder}/table", schema, self.combine)
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows of ``transform``, or of earlier calls, to one per key."""
 
     def store(self, batch: DataFrame, number: int) -> None:
         if self.table.has_merged(number):

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.plans.power.requests import REQUEST_ORDER, listed_names
-from stowline.streaming.job import UpsertJob
+from stowline.streaming.job import MergeJob, first_arrivals
 
 
-class PowerState(UpsertJob):
+class PowerState(MergeJob):
     """Keeps each listed name's latest request by its own time, whatever the order of arrival."""
 
-    keys = ("region", "listed_name")
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*REQUEST_ORDER, "power_action"))
-        names = listed_names(stream.dropDuplicates(["request_id"])).groupBy(*self.keys)
-        return names.agg(
-            *(latest[name].alias(name) for name in ("power_action", "request_id", "requested_at")),
-            F.count("*").alias("request_count"),
+        names = listed_names(first_arrivals(stream.drop("instance_group")))
+        request = F.struct(*REQUEST_ORDER, "power_action")
+        return names.withColumns({"latest": request, "request_count": F.lit(1)})
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("region", "listed_name").agg(
+            F.max("latest").alias("latest"), F.sum("request_count").alias("request_count")
         )
+
+    def result(self) -> DataFrame:
+        request = "latest.power_action", "latest.request_id", "latest.requested_at"
+        return self.table.read().select("region", "listed_name", *request, "request_count")

@@ -6,26 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.plans.runlog.runs import is_error
-from stowline.streaming.job import UpsertJob
+from stowline.streaming.job import MergeJob, first_arrivals
 
 
-class RunProgress(UpsertJob):
+class RunProgress(MergeJob):
     """Keeps each run's lines and errors so far, whether lines are missing, and its last message."""
 
-    keys = ("run_id",)
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        seq, lines = F.col("seq"), F.count("*")
-        return (
-            stream.dropDuplicates(["run_id", "seq"])
-            .groupBy("run_id")
-            .agg(
-                F.min_by("instance_nm", seq).alias("instance_nm"),
-                F.min("logged_at").alias("first_logged_at"),
-                F.max("logged_at").alias("last_logged_at"),
-                lines.alias("line_count"),
-                F.count_if(is_error()).alias("error_count"),
-                ((F.min(seq) != 1) | (F.max(seq) != lines)).alias("has_gaps"),
-                F.max_by("message", F.when(F.isnotnull("message"), seq)).alias("last_message"),
-            )
+        return first_arrivals(stream).select(
+            "run_id",
+            F.struct("seq", "instance_nm").alias("opening"),
+            F.col("seq").alias("last_seq"),
+            F.col("logged_at").alias("first_logged_at"),
+            F.col("logged_at").alias("last_logged_at"),
+            F.lit(1).alias("line_count"),
+            is_error().cast("int").alias("error_count"),
+            F.when(F.col("message").isNotNull(), F.struct("seq", "message")).alias("latest"),
+        )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run_id").agg(
+            *(F.min(name).alias(name) for name in ("opening", "first_logged_at")),
+            *(F.max(name).alias(name) for name in ("last_seq", "last_logged_at", "latest")),
+            *(F.sum(name).alias(name) for name in ("line_count", "error_count")),
+        )
+
+    def result(self) -> DataFrame:
+        has_gaps = (F.col("opening.seq") != 1) | (F.col("last_seq") != F.col("line_count"))
+        return self.table.read().select(
+            "run_id",
+            "opening.instance_nm",
+            "first_logged_at",
+            "last_logged_at",
+            "line_count",
+            "error_count",
+            has_gaps.alias("has_gaps"),
+            F.col("latest.message").alias("last_message"),
         )

@@ -13,7 +13,7 @@ from stowline.operators.joins import join_salted, join_summary
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region
 from stowline.sources.stored import MergeTable, UpsertTable
-from stowline.streaming.job import AppendJob, UpsertJob
+from stowline.streaming.job import AppendJob, MergeJob, first_arrivals
 
 
 class CopyOrders(AppendJob):
@@ -29,40 +29,33 @@ class CopyOrders(AppendJob):
         order = ["instance_nm", "kind", "snapshot_id"]
         finished = daily_sightings(stream.where(is_ready())).select(*order, "region")
         stacks = in_live_region(self._stacks)
-        return (
-            join_salted(finished, stacks, ["instance_nm", "region"], spread_by="snapshot_id")
-            .select(*order, "target_region", copy_key().alias("encryption_key"))
-            .dropDuplicates(order)
-        )
+        owned = join_salted(first_arrivals(finished), stacks, ["instance_nm", "region"], "snapshot_id")
+        return owned.select(*order, "target_region", copy_key().alias("encryption_key"))
 
 
-class HourlyCounts(UpsertJob):
+class HourlyCounts(MergeJob):
     """Counts the distinct snapshots started, finished and failed per hour, region and kind."""
 
-    keys = ("hour_start", "region", "kind")
+    _MILESTONES = ("started_count", "ready_count", "failed_count")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        outcome = F.when(is_ready(), "ready").when(is_failed(), "failed")
-        milestone = F.col("milestone")
-        return (
-            stream.select(
-                hour_start(F.col("created_at")).alias("hour_start"),
-                "region",
-                "kind",
-                "snapshot_id",
-                F.explode(F.array(F.lit("started"), outcome)).alias("milestone"),
-            )
-            .where(F.col("hour_start").isNotNull() & milestone.isNotNull())
-            .dropDuplicates()
-            .groupBy(*self.keys)
-            .agg(
-                *(
-                    F.count_if(milestone == name).alias(f"{name}_count")
-                    for name in ("started", "ready", "failed")
-                )
-            )
+        started, ready, failed = self._MILESTONES
+        reached = F.array(F.lit(started), F.when(is_ready(), ready).when(is_failed(), failed))
+        milestones = stream.select(
+            hour_start(F.col("created_at")).alias("hour_start"),
+            "region",
+            "kind",
+            "snapshot_id",
+            F.explode(reached).alias("milestone"),
+        ).dropna(subset=["hour_start", "milestone"])
+        return first_arrivals(milestones).withColumns(
+            {name: (F.col("milestone") == name).cast("bigint") for name in self._MILESTONES}
         )
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._MILESTONES)
+        return rows.groupBy("hour_start", "region", "kind").agg(*sums)
+
 
 class StalledSnapshots(AppendJob):
     """Keeps an alert for each snapshot not finished within a while of first being seen.
@@ -71,7 +64,6 @@ class StalledSnapshots(AppendJob):
     which may withdraw its alert, and in every micro-batch while its deadline lies ahead.
     """
 
-    output_mode = "update"
     table_name = "sighted"
     _ALERT = """
         snapshot_id string, first_seen timestamp_ntz, ready_at timestamp_ntz, clock timestamp_ntz,
@@ -114,7 +106,6 @@ class CopyLag(AppendJob):
     each micro-batch is stored and joined with the stored rows, and the matches merge by minimum.
     """
 
-    output_mode = "update"
     table_name = "finished"
     _MATCH = """
         copy_id string, source_id string, source_ready_at timestamp_ntz,

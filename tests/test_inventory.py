@@ -46,7 +46,17 @@ def test_listings_are_stacked_with_their_repeats(spark, tmp_path):
 
 
 # The broken pages are made up for the test.
-@pytest.mark.parametrize("broken", [PAGE[:-30], "<html>", "", '{"Error": "throttled"}', PAGE * 2])
+BROKEN_PAGES = {
+    "cut off": PAGE[:-30],
+    "not JSON": "<html>",
+    "empty": "",
+    "no list": '{"Error": "throttled"}',
+    "two documents": PAGE * 2,
+    "wrong type": PAGE.replace('"Tags": []', '"Tags": 1'),
+}
+
+
+@pytest.mark.parametrize("broken", BROKEN_PAGES.values(), ids=BROKEN_PAGES)
 def test_an_unreadable_page_fails_the_job_and_spares_the_last_inventory(spark, tmp_path, broken):
     target = str(tmp_path / "volumes")
     combine_volume_listings(spark, {"east": write_pages(tmp_path / "before", PAGE)}, target)

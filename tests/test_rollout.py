@@ -90,12 +90,19 @@ def test_merging_configurations_again_writes_nothing(spark, inputs, tmp_path):
     expected = [("half-asg", REGION, "half-lc-v2", False), ("web-asg", REGION, "web-lc-v2", True)]
     for _ in range(2):
         assert_rows(merge_launch_configs(**inputs, folder=str(tmp_path)), expected)
-    assert spark.read.parquet(str(tmp_path / "changes" / "batch=1")).isEmpty()
+    written = spark.read.parquet(str(tmp_path / "changes"))
+    assert rows_of(written, "batch", "launch_config") == [
+        (0, "half-lc-v2"),
+        (0, "web-lc-v1"),
+        (1, "web-lc-v2"),
+    ]
 
 
 def test_a_switch_that_does_not_read_back_fails(inputs, tmp_path, monkeypatch):
     del inputs["volumes"]
-    monkeypatch.setattr(UpsertTable, "merge", lambda self, changes: None)
+    merge = UpsertTable.merge
+    # Under the number of the first batch, the switches are skipped as merged already.
+    monkeypatch.setattr(UpsertTable, "merge", lambda self, changes: merge(self, changes, 0))
     with pytest.raises(RuntimeError, match="have not switched"):
         merge_launch_configs(**inputs, folder=str(tmp_path))
 
