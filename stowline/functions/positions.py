@@ -111,7 +111,8 @@ def min_distance_between(first_positions: Column, second_positions: Column) -> C
     """The smallest distance between two arrays of positions, -1 if either is null or empty."""
 
     def marked(positions: Column, side: int) -> Column:
-        return F.transform(positions, lambda at: F.struct(at.alias("at"), F.lit(side).alias("side")))
+        label = F.lit(side).alias("side")
+        return F.transform(positions, lambda at: F.struct(at.alias("at"), label))
 
     def gap(hit: Column, following: Column) -> Column:
         return F.when(hit["side"] != following["side"], following["at"] - hit["at"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The two kinds of snapshot.
 DB = "db"
 VOLUME = "volume"
+KINDS = (DB, VOLUME)
 
 # The states that end a wait.
 DB_READY = "available"

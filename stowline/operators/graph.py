@@ -72,8 +72,8 @@ def _jump_to_roots(links: DataFrame) -> DataFrame:
 def family_totals(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Sum weights over each node's family: itself and all nodes whose parents lead to it.
 
-    ``links`` has one row per ``node``, with its ``parent`` and the weight columns. Each sum is added
-    as ``family_<weight>``. A family counts each member once, also in a cycle.
+    ``links`` has one row per ``node``, with its ``parent`` and the weight columns. Each sum is
+    added as ``family_<weight>``. A family counts each member once, also in a cycle.
     """
     links = materialize(links.select("node", "parent", *weights), "links")
     names = {name: f"family_{name}" for name in weights}

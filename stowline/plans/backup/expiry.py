@@ -8,19 +8,22 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.states import KINDS, VOLUME
 from stowline.functions.times import midnight
 from stowline.plans.backup.ownership import claimants, claimed_sightings
 from stowline.plans.backup.policy import cutoff
 
 
-def expired_snapshots(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
+def expired_snapshots(
+    stacks: DataFrame, snapshots: DataFrame, run_day: date, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """Each stack's snapshots, in both regions, that were created on a day before its cutoff.
 
     One row per stack, ``kind``, ``region`` and ``snapshot_id``, with ``created_on``, ``cutoff`` and
     the columns of ``stacks``. A stack without a valid retention deletes nothing.
     """
     claims = (
-        claimed_sightings(snapshots.where(F.col("created_at") < midnight(run_day)))
+        claimed_sightings(snapshots.where(F.col("created_at") < midnight(run_day)), kinds)
         .groupBy("instance_nm", "kind", "region", "snapshot_id")
         .agg(F.min("created_at").cast("date").alias("created_on"))
     )
@@ -47,14 +50,14 @@ def orphans(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def name_conflicts(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The pairs of stacks that claim the same snapshots, with the number that they share.
+    """The pairs of stacks that claim the same volume snapshots, with the number they share.
 
     Snapshots are first counted per set of rival stacks, so a pair is formed once per distinct set
     and not once per snapshot. A set of n rivals stands for n(n-1)/2 result rows, so it is always
     far smaller than the result.
     """
     rivalries = (
-        claimed_sightings(snapshots)
+        claimed_sightings(snapshots, [VOLUME])
         .join(stacks, "instance_nm", "left_semi")
         .groupBy("snapshot_id")
         .agg(F.sort_array(F.collect_set("instance_nm")).alias("rivals"))

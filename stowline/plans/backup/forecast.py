@@ -62,7 +62,9 @@ def _features() -> list[Column]:
     return [value.cast("double") for value in values]
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column
+) -> Column:
     """Train a linear model and return its score as a plain expression, which needs no UDF."""
     features = _features()
     vector = array_to_vector(F.array(*features))
@@ -141,10 +143,11 @@ def forecast_failures(snapshots: DataFrame, holdout_from: date) -> Forecast:
     score = F.lit(float(counts["failed"] > 0))
     if counts["failed"] and counts["sound"]:
         estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
-        score = 1 / (1 + F.exp(-_fit(estimator, outcomes.where(in_training), failed.cast("double"))))
+        log_odds = _fit(estimator, outcomes.where(in_training), failed.cast("double"))
+        score = 1 / (1 + F.exp(-log_odds))
     later = outcomes.where(~in_training).select("snapshot_id", failed, score.alias("failure_score"))
     area = None
     if counts["later_failed"] and counts["later_sound"]:
-        judge = BinaryClassificationEvaluator(rawPredictionCol="failure_score")
-        area = judge.evaluate(later.withColumn("label", failed.cast("double")))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_score")
+        area = evaluator.evaluate(later.withColumn("label", failed.cast("double")))
     return Forecast(later, {"area_under_roc": area})

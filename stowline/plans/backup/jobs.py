@@ -52,13 +52,15 @@ def run_daily_backup(
 
     is_valid = retention().isNotNull()
     rejected = stacks.where(~is_valid).withColumn("reason", F.lit("invalid_retention"))
-    status = parquet_replace(run_status(stacks.where(is_valid), snapshots, run_day), folder("status"))
+    status = run_status(stacks.where(is_valid), snapshots, run_day)
+    status = parquet_replace(status, folder("status"))
     actions = append_new(
         plan_actions(status, snapshots, volumes, run_day),
         folder("actions"),
         keys=["instance_nm", "kind", "action", "region", "resource_id"],
     )
-    notifications = notify(status, actions, wall_clock(started_at) if started_at else midnight(run_day))
+    start = wall_clock(started_at) if started_at else midnight(run_day)
+    notifications = notify(status, actions, start)
     return DailyBackup(
         actions=actions,
         status=status,

@@ -7,12 +7,13 @@ would find it, as ``instance_nm``. An equi-join with the stacks then keeps the r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.states import DB, VOLUME
+from stowline.functions.states import DB, KINDS, VOLUME
 from stowline.functions.tags import BACKUP_TAG, NAME_TAG, values_if_keyed
 from stowline.plans.backup.policy import NAME_INFIX, REGIONS
 
@@ -44,17 +45,19 @@ def daily_sightings(snapshots: DataFrame, day: date | None = None) -> DataFrame:
     )
 
 
-def claimants() -> Column:
+def claimants(kinds: Sequence[str] = KINDS) -> Column:
     """The stack names whose expiry rule reaches a sighting; null or empty if there are none.
 
     In the two managed regions, a stack claims its database's manual snapshots whatever they are
-    called, and the volume snapshots that bear a name starting with ``<stack>-save-``.
+    called, and the volume snapshots that bear a name starting with ``<stack>-save-``. Only the
+    columns that the given kinds need are read.
     """
-    kind = F.col("kind")
     names = F.filter(values_if_keyed(F.col("tags"), NAME_TAG), lambda v: v.contains(NAME_INFIX))
-    by_kind = F.when(
-        (kind == DB) & (F.col("snapshot_type") == "manual"), F.array("instance_nm")
-    ).when(kind == VOLUME, F.array_distinct(F.flatten(F.transform(names, _texts_before_infix))))
+    rules = {
+        DB: F.when(F.col("snapshot_type") == "manual", F.array("instance_nm")),
+        VOLUME: F.array_distinct(F.flatten(F.transform(names, _texts_before_infix))),
+    }
+    by_kind = F.coalesce(*(F.when(F.col("kind") == kind, rules[kind]) for kind in kinds))
     return F.when(F.col("region").isin(*REGIONS), by_kind)
 
 
@@ -69,9 +72,10 @@ def _texts_before_infix(name: Column) -> Column:
     return F.when(occurs_again, every).otherwise(F.array(F.substring_index(name, NAME_INFIX, 1)))
 
 
-def claimed_sightings(snapshots: DataFrame) -> DataFrame:
+def claimed_sightings(snapshots: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """A row per sighting and stack name that claims it."""
-    return snapshots.withColumn("instance_nm", F.explode(claimants()))
+    candidates = snapshots.where(F.col("kind").isin(*kinds) & F.col("region").isin(*REGIONS))
+    return candidates.withColumn("instance_nm", F.explode(claimants(kinds)))
 
 
 def backed_up_volumes(volumes: DataFrame) -> DataFrame:

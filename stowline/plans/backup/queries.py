@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME
 from stowline.plans import RUN_DAY
@@ -78,7 +77,7 @@ def copy_policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _expired(spark: SparkSession, data_dir: str, kind: str, run_day: date) -> DataFrame:
     stacks, snapshots = read_tables(spark, data_dir, "stacks", "snapshots")
-    expired = expiry.expired_snapshots(stacks, snapshots.where(F.col("kind") == kind), run_day)
+    expired = expiry.expired_snapshots(stacks, snapshots, run_day, [kind])
     return expired.select("instance_nm", "region", "snapshot_id", "created_on", "cutoff")
 
 
@@ -101,8 +100,7 @@ def orphan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stacks of which one's expiry could delete the other's volume snapshots."""
-    stacks, snapshots = read_tables(spark, data_dir, "stacks", "snapshots")
-    return expiry.name_conflicts(stacks, snapshots.where(F.col("kind") == VOLUME))
+    return expiry.name_conflicts(*read_tables(spark, data_dir, "stacks", "snapshots"))
 
 
 def retention_comparison(

@@ -56,7 +56,8 @@ WITH RECURSIVE nodes AS (
 ), rooted (snapshot_id, root_id, depth) AS (
     SELECT snapshot_id, snapshot_id, 0 FROM links WHERE parent_id IS NULL
     UNION ALL
-    SELECT l.snapshot_id, root_id, depth + 1 FROM rooted r JOIN links l ON parent_id = r.snapshot_id)
+    SELECT l.snapshot_id, root_id, depth + 1
+    FROM rooted r JOIN links l ON parent_id = r.snapshot_id)
 SELECT * FROM links LEFT JOIN rooted USING (snapshot_id)"""
 
 IMAGE_DESCENDANT_SERVERS = """

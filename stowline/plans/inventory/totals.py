@@ -20,7 +20,9 @@ def storage_rollup(snapshots: DataFrame) -> DataFrame:
         .agg(F.max("size_gib").alias("gib"), F.min("created_at").alias("oldest"))
         # A rollup copies its input once per level, so it gets totals and not snapshots.
         .groupBy(*levels)
-        .agg(F.count("*").alias("count"), F.sum("gib").alias("gib"), F.min("oldest").alias("oldest"))
+        .agg(
+            F.count("*").alias("count"), F.sum("gib").alias("gib"), F.min("oldest").alias("oldest")
+        )
     )
     # A rollup of nothing has no rows. One blank row makes sure of the grand total.
     blank = snapshots.sparkSession.range(0, 1, 1, 1).select()

@@ -117,7 +117,8 @@ def merge_power_state(
     table = UpsertTable(requests.sparkSession, folder, _STATE_SCHEMA, _RESOURCE, REQUEST_ORDER)
     table.merge(listed.distinct())
 
-    capacity = F.when(F.col("resource_type") == GROUP, by_action(STOPPED_CAPACITY, STARTED_CAPACITY))
+    is_group = F.col("resource_type") == GROUP
+    capacity = F.when(is_group, by_action(STOPPED_CAPACITY, STARTED_CAPACITY))
     accepts = F.col("status").isin(DB_RUNNING, DB_STOPPED)
     status = F.when(accepts, by_action(DB_STOPPED, DB_RUNNING)).otherwise(F.col("status"))
     resources = table.last_changes().select(*_RESOURCE, "status")

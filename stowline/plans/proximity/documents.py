@@ -50,10 +50,10 @@ def proximity_search(documents: DataFrame, pairs: Sequence[tuple[str, str]], top
         return found.withField("passage", F.array_join(words, " "))
 
     pair, text = ["first_word", "second_word"], F.col("text")
-    per_pair = F.array(*(hit(F.lit(first), F.lit(second)) for first, second in dict.fromkeys(pairs)))
+    per_pair = F.array(*(hit(F.lit(a), F.lit(b)) for a, b in dict.fromkeys(pairs)))
+    worth_splitting = reduce(or_, (text.contains(a) & text.contains(b) for a, b in pairs))
     hits = (
-        # Only texts that hold some pair at least as substrings are worth splitting.
-        with_words(documents.where(reduce(or_, (text.contains(a) & text.contains(b) for a, b in pairs))))
+        with_words(documents.where(worth_splitting))
         .select("doc_id", F.inline(F.transform(per_pair, with_passage)))
         .where(F.col("at").isNotNull())
         .select(*pair, "doc_id", "at.*", "passage")

@@ -41,8 +41,9 @@ class Rollout:
 
 
 def _with_new_config(stale: DataFrame, images: DataFrame) -> DataFrame:
+    config = F.concat("server_name", F.lit(CONFIG_INFIX), "image_name")
     named = with_image_name(stale, images, "latest_image_id", "image_name")
-    return named.withColumn("new_config", F.concat("server_name", F.lit(CONFIG_INFIX), "image_name"))
+    return named.withColumn("new_config", config)
 
 
 def plan_rollout(

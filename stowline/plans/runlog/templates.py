@@ -74,11 +74,12 @@ def _with_skeleton(shapes: DataFrame) -> DataFrame:
     ).select("shape_id", "length", F.posexplode("words").alias("position", "word"))
     supports = placed.groupBy(*place).agg(F.count("*").alias("support"))
     entries = F.col("entries")
+    median = F.sort_array(entries["support"])[F.floor(F.size(entries) / 2).cast("int")]
     regrouped = (
         join_summary(placed, supports, place)
         .groupBy("shape_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("entries"))
-        .withColumn("median", once(F.sort_array(entries["support"])[F.shiftright(F.size(entries), 1)]))
+        .withColumn("median", once(median))
     )
     usual = F.filter(entries, lambda entry: 2 * entry["support"] > F.col("median"))
     gaps = F.transform(F.array_except(entries, usual), lambda entry: entry.dropFields("support"))

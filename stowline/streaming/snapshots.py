@@ -28,8 +28,8 @@ class CopyOrders(AppendJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         order = ["instance_nm", "kind", "snapshot_id"]
         finished = daily_sightings(stream.where(is_ready())).select(*order, "region")
-        stacks = in_live_region(self._stacks)
-        owned = join_salted(first_arrivals(finished), stacks, ["instance_nm", "region"], "snapshot_id")
+        stacks, home = in_live_region(self._stacks), ["instance_nm", "region"]
+        owned = join_salted(first_arrivals(finished), stacks, home, spread_by="snapshot_id")
         return owned.select(*order, "target_region", copy_key().alias("encryption_key"))
 
 

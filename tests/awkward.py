@@ -19,8 +19,8 @@ STACKS = [
 ]
 REGIONS = ["us-east-1"] * 4 + ["us-west-2"] * 4 + ["eu-west-1"]
 SUFFIXES = [f"202403{day:02}" for day in (1, 4, 5, 8, 9, 9, 10, 11)] + [
-    *("20240229", "20240230", "19991231", "2024031", "202403100", "20240309\n", "", "save-20240305"),
-    "٢٠٢٤٠٣١٠",
+    *("20240229", "20240230", "19991231", "2024031", "202403100", "20240309\n", ""),
+    *("save-20240305", "٢٠٢٤٠٣١٠"),
 ]
 STATES = ["available", "completed"] * 6 + [
     *("creating", "pending", "failed", "error", "deleting", "AVAILABLE", None),
@@ -51,7 +51,8 @@ class _Draw(random.Random):
 
     def tags(self, keys, value):
         def one():
-            return {"tag_key": self.maybe(self.choice(keys), 0.95), "tag_value": self.maybe(value())}
+            key = self.maybe(self.choice(keys), 0.95)
+            return {"tag_key": key, "tag_value": self.maybe(value())}
 
         return self.maybe([self.maybe(one(), 0.97) for _ in range(self.randrange(6))], 0.93)
 
@@ -231,7 +232,7 @@ def _machine_images(draw):
 
 def _image_manifests(draw):
     def sparse(fields):
-        return {key: draw.maybe(value, 0.95) for key, value in fields.items() if draw.random() < 0.95}
+        return {key: draw.maybe(item, 0.95) for key, item in fields.items() if draw.random() < 0.95}
 
     def entry():
         image = draw.choice(IMAGES[:4] * 2 + ["", "ami-gone"])
@@ -246,8 +247,8 @@ def _image_manifests(draw):
         accounts = [account(number) for number in draw.choices(ACCOUNTS, k=7)]
         return json.dumps({"Accounts": accounts, "Release": "1"}, indent=draw.choice([None, 2]))
 
-    bodies = [None, body(), "<html>", body(), '{"Accounts": []}', body(), '{"Accounts": {}}', body()]
-    bodies += ["{}", "", body()[:-3], body() + "x", f"[{body()}]"]
+    bodies = [None, body(), "<html>", body(), '{"Accounts": []}', body(), '{"Accounts": {}}']
+    bodies += [body(), "{}", "", body()[:-3], body() + "x", f"[{body()}]"]
     return [
         {"manifest_id": 3 * number, "published_at": draw.moment(), "body": text}
         for number, text in enumerate(bodies)

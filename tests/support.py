@@ -51,7 +51,8 @@ def _bag(arrow_table):
 
 def rows_of(frame, *columns):
     """The rows as tuples in a repeatable order."""
-    return sorted(_bag((frame.select(*columns) if columns else frame).toArrow()).elements(), key=repr)
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(_bag(chosen.toArrow()).elements(), key=repr)
 
 
 def assert_rows(frame, expected):

@@ -39,10 +39,11 @@ def test_extract(run, source, tmp_path, monkeypatch):
 
 
 def test_unload_as_text_and_load_it_again(run, source, tmp_path):
+    text, query = tmp_path / "text", "SELECT id, seen FROM t"
     split = "--workers", 2, "--split-by", "id"
-    run("unload-text", tmp_path / "text", "--query", "SELECT id, seen FROM t", "--dates", "seen", *split)
+    run("unload-text", text, "--query", query, "--dates", "seen", *split)
     folders = tmp_path / "typed", tmp_path / "quarantine"
-    assert "loaded 4, quarantined 0" in run("load-text", tmp_path / "text", "id int, d date", *folders)
+    assert "loaded 4, quarantined 0" in run("load-text", text, "id int, seen date", *folders)
 
 
 def test_unload_a_frozen_table_as_parquet(run, source, tmp_path):

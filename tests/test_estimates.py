@@ -69,7 +69,8 @@ def test_the_wait_model_beats_the_median_on_later_snapshots(spark, sample_dir):
     model_error = (later.predicted_seconds - later.wait_seconds).abs().mean()
     baseline_error = (waits[~is_later].wait_seconds.median() - later.wait_seconds).abs().mean()
     assert model_error <= 0.4 * baseline_error
-    quality = forecast.forecast_waits(read_table(spark, sample_dir, "snapshots"), HOLDOUT_FROM).quality
+    snapshots = read_table(spark, sample_dir, "snapshots")
+    quality = forecast.forecast_waits(snapshots, HOLDOUT_FROM).quality
     assert list(quality.values()) == pytest.approx([model_error, baseline_error], rel=0.01)
 
 
@@ -77,7 +78,8 @@ def test_the_failure_model_ranks_later_failures_high(spark, sample_dir):
     outcomes = run_sql(sample_dir, SNAPSHOT_OUTCOMES).to_pandas()
     later = outcomes[outcomes.started_at >= str(HOLDOUT_FROM)]
     scored = backup.snapshot_failure_model(spark, sample_dir).toPandas()
-    assert sorted(zip(scored.snapshot_id, scored.failed)) == sorted(zip(later.snapshot_id, later.failed))
+    outcome = ["snapshot_id", "failed"]
+    assert sorted(scored[outcome].values.tolist()) == sorted(later[outcome].values.tolist())
 
     failures, others = scored.failed.sum(), (~scored.failed).sum()
     wins = scored.failure_score.rank()[scored.failed].sum() - failures * (failures + 1) / 2
@@ -97,8 +99,8 @@ def test_later_outcomes_do_not_leak_into_the_scores(spark, sample_dir):
 
 @pytest.mark.parametrize("training_rows", [0, 1, 3])
 def test_models_give_sane_numbers_with_next_to_nothing_to_learn_from(spark, training_rows):
-    days = [1] * training_rows + [9]
-    records = [{"snapshot_id": str(n), "created_at": datetime(2024, 3, d)} for n, d in enumerate(days)]
+    days = [datetime(2024, 3, 1)] * training_rows + [datetime(2024, 3, 9)]
+    records = [{"snapshot_id": str(n), "created_at": day} for n, day in enumerate(days)]
     shared = {"kind": "db", "region": "x", "state": "available", "seen_at": datetime(2024, 3, 9)}
     assert_sane_predictions(table(spark, "snapshots", *records, **shared))
 

@@ -103,5 +103,6 @@ def test_only_one_whole_json_object_parses(spark):
     valid = ['{"a": "1"}', ' {\n"b": [{"a": 2}], "a": "1"\n}\n', "{}"]
     invalid = [None, "", "null", "1", '[{"a": "1"}]', '{"a": "1"', '{"a": "1",}', "{'a': '1'}"]
     invalid += ['{"a": "1"} x', '{"a": "1"}]', '{"a": "1"}}', "{}{}", "{},{}", '{},"b":1']
-    parsed = evaluate(spark, lambda v: parse_object(v, "struct<a:string>"), "string", valid + invalid)
+    texts = valid + invalid
+    parsed = evaluate(spark, lambda value: parse_object(value, "struct<a:string>"), "string", texts)
     assert parsed == [("1",), ("1",), (None,)] + [None] * len(invalid)

@@ -60,8 +60,9 @@ BROKEN_PAGES = {
 def test_an_unreadable_page_fails_the_job_and_spares_the_last_inventory(spark, tmp_path, broken):
     target = str(tmp_path / "volumes")
     combine_volume_listings(spark, {"east": write_pages(tmp_path / "before", PAGE)}, target)
+    listing = write_pages(tmp_path / "now", PAGE, broken)
     with pytest.raises(Exception, match=r"unreadable volume listing: .*page-1\.json"):
-        combine_volume_listings(spark, {"east": write_pages(tmp_path / "now", PAGE, broken)}, target)
+        combine_volume_listings(spark, {"east": listing}, target)
     assert spark.read.parquet(target).count() == 3
 
 

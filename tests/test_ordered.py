@@ -58,4 +58,5 @@ def test_a_hot_group_is_spread_over_slices(skewed):
 
 def test_top_rows_match_a_plain_window(skewed):
     ranked = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
-    assert rows_of(top_per_group(skewed, ["key"], ["at"], 3, "n")) == rows_of(ranked.where("n <= 3"))
+    top = top_per_group(skewed, ["key"], ["at"], 3, "n")
+    assert rows_of(top) == rows_of(ranked.where("n <= 3"))

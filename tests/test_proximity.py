@@ -21,7 +21,8 @@ def places(words, word):
 
 
 def smallest(words, first, second):
-    return min((abs(a - b) for a, b in product(places(words, first), places(words, second))), default=-1)
+    occurrences = product(places(words, first), places(words, second))
+    return min((abs(a - b) for a, b in occurrences), default=-1)
 
 
 def latest(words, first, second):

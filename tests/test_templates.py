@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from stowline.plans.runlog import queries
 from stowline.plans.runlog.templates import failure_causes, template_report
-from tests.support import assert_rows, rows_of, run_sql, table
+from tests.support import assert_rows, run_sql, table
 
 # The log messages are made up for the test.
 TEMPLATES = {
@@ -43,9 +43,10 @@ def test_known_templates_are_recovered_with_their_counts(spark, many_partitions)
     chosen = draw.choices(list(TEMPLATES), k=1500)
     lines = [{"run_id": n, "message": text.format_map(draw)} for n, text in enumerate(chosen)]
     novel = {"run_id": -1, "message": "out of space", "logged_at": datetime(2024, 3, 10)}
-    report = template_report(log(spark, *lines, *lines[:50], novel, {"run_id": -2}), date(2024, 3, 10))
+    run_log = log(spark, *lines, *lines[:50], novel, {"run_id": -2})
+    report = template_report(run_log, date(2024, 3, 10)).select("template", "line_count", "is_new")
     expected = [(TEMPLATES[text], count, False) for text, count in Counter(chosen).items()]
-    assert_rows(report.select("template", "line_count", "is_new"), [*expected, ("out of space", 1, True)])
+    assert_rows(report, [*expected, ("out of space", 1, True)])
 
 
 def test_a_run_is_counted_under_its_first_error(spark):

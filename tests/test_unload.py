@@ -119,8 +119,8 @@ def test_late_versions_neither_overwrite_nor_revive(database, tmp_path):
 
 def test_cuts_repeats_and_stops_do_not_change_the_merged_table(database, tmp_path):
     draw = random.Random(7)
-    statuses = ["VALID", "DROPPED", None]
-    rows = [(n, draw.randrange(20), draw.randrange(4), draw.choice(statuses)) for n in range(-9, 90)]
+    statuses, entries = ["VALID", "DROPPED", None], range(-9, 90)
+    rows = [(n, draw.randrange(20), draw.randrange(4), draw.choice(statuses)) for n in entries]
     source = create_table(database, "t", VERSIONS, rows)
     winners = {row[1]: row for row in sorted(rows, key=lambda row: (row[2], row[0]))}
     landed = IncrementalTable(source, CATALOG_HISTORY, str(tmp_path))
@@ -151,7 +151,8 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     assert job.run() == ["NOTES", "VACANT"]
     assert job.run() == []
     assert finished.items() <= files_under(tmp_path / "tables").items()
-    assert_rows(job.receipts(), [("../Odd name", 1, 1, 1), ("notes", 2, 40, 40), ("vacant", 3, 0, 0)])
+    receipts = [("../Odd name", 1, 1, 1), ("notes", 2, 40, 40), ("vacant", 3, 0, 0)]
+    assert_rows(job.receipts(), receipts)
 
 
 def test_control_totals_keep_similar_names_apart(spark):
