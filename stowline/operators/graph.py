@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_summary
-from stowline.sources.workspace import materialize, materialize_counting
+from stowline.workspace import materialize, materialize_counting
 
 
 def trace_roots(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import join_null_safe
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 SLICE = "slice_no"
 ROW = "slice_row"

@@ -20,7 +20,7 @@ from stowline.operators.ordered import (
     SumBefore,
     sort_into_slices,
 )
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 
 def row_sequence_distance(

@@ -84,24 +84,20 @@ def plan_catch_up(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def policy_violations(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per finished copy and setting, key or standard tag, that no sighting of it shows."""
-
-    def check(setting: str, expected: Column, met: Column) -> Column:
-        return F.struct(
-            F.lit(setting).alias("setting"), expected.alias("expected"), met.alias("met")
-        )
-
-    expected = {"encryption_key": copy_key(), **standard_tags()}
-    met = {key: has_tag(F.col("tags"), key, value) for key, value in standard_tags().items()}
-    met["encryption_key"] = F.col("encryption_key").eqNullSafe(copy_key())
-    wanted = {setting: f"expected_{setting}" for setting in expected}
-    checks = F.array(*(check(name, F.col(wanted[name]), F.bool_or(met[name])) for name in expected))
+    settings = {"encryption_key": copy_key(), **standard_tags()}
+    shown = [
+        F.col("encryption_key").eqNullSafe(copy_key()),
+        *(has_tag(F.col("tags"), key, value) for key, value in standard_tags().items()),
+    ]
     copy = ["instance_nm", "kind", "snapshot_id"]
+    # The settings travel side by side and become rows only after the shuffle.
     return (
         daily_sightings(snapshots.where(is_ready()))
         .join(stacks.withColumn("region", target_region()), ["instance_nm", "region"])
-        .groupBy(*copy, *(value.alias(wanted[name]) for name, value in expected.items()))
-        .agg(checks.alias("checks"))
-        .select(*copy, F.inline("checks"))
-        .where(F.col("expected").isNotNull() & ~F.col("met"))
-        .drop("met")
+        .groupBy(*copy, F.array(*settings.values()).alias("expected"))
+        .agg(F.array(*map(F.bool_or, shown)).alias("shown"))
+        .withColumn("setting", F.lit(list(settings)))
+        .select(*copy, F.inline(F.arrays_zip("setting", "expected", "shown")))
+        .where(F.col("expected").isNotNull() & ~F.col("shown"))
+        .drop("shown")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from stowline.functions.states import DB, VOLUME, is_ready
 from stowline.functions.tags import BACKUP_TAG, has_key, values_if_keyed
 from stowline.functions.times import midnight, parse_compact_day
+from stowline.operators.joins import join_summary
+from stowline.plans.backup.expiry import expired_snapshots
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import (
     ALTERNATE_REGION,
@@ -33,6 +35,12 @@ def _backed_up_days(snapshots: DataFrame, last_day: date) -> DataFrame:
     )
 
 
+def _has_both_kinds(counts: Column | bool = True) -> Column:
+    """Aggregate: whether the sightings that count are enough to rebuild a stack."""
+    has_db, has_volume = (F.bool_or((F.col("kind") == kind) & counts) for kind in (DB, VOLUME))
+    return has_db & has_volume
+
+
 def latest_recovery_points(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
     """Per stack and side, the latest day with both a database and a volume snapshot finished."""
 
@@ -42,11 +50,10 @@ def latest_recovery_points(stacks: DataFrame, snapshots: DataFrame, run_day: dat
     def point_in(region: Column) -> Column:
         return F.when(region == DEFAULT_REGION, F.col("default")).otherwise(F.col("alternate"))
 
-    complete = F.bool_or(F.col("kind") == DB) & F.bool_or(F.col("kind") == VOLUME)
     points = (
         _backed_up_days(snapshots, run_day)
         .groupBy("instance_nm", "region", "day")
-        .agg(complete.alias("complete"))
+        .agg(_has_both_kinds().alias("complete"))
         .where("complete")
         .groupBy("instance_nm")
         .agg(
@@ -62,6 +69,29 @@ def latest_recovery_points(stacks: DataFrame, snapshots: DataFrame, run_day: dat
     )
 
 
+def endangered_stacks(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
+    """The stacks and regions that have a recovery point now, but none once expiry has run.
+
+    Expiry goes by age alone and does not wait for today's snapshots to finish, so after a few bad
+    days it takes the last good ones. It also counts if another stack's rule is what deletes them.
+    """
+    place = ["snapshot_id", "region"]
+    expired = expired_snapshots(stacks, snapshots, run_day).select(*place).distinct()
+    stays = F.col("expired").isNull()
+    sightings = _backed_up_days(snapshots, run_day)
+    return (
+        join_summary(sightings, expired.withColumn("expired", F.lit(True)), place, "left")
+        .groupBy("instance_nm", "region", "day")
+        .agg(_has_both_kinds().alias("complete"), _has_both_kinds(stays).alias("survives"))
+        .where("complete")
+        .groupBy("instance_nm", "region")
+        .agg(F.max("day").alias("last_point"), F.bool_or("survives").alias("survives"))
+        .where(~F.col("survives"))
+        .join(stacks, "instance_nm", "left_semi")
+        .drop("survives")
+    )
+
+
 def missed_days(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
     """The stretches of days without a finished snapshot, from a stack's oldest one to yesterday."""
     days = (

@@ -1,7 +1,7 @@
 """How long snapshots take and which of them fail: measured, and learnt for scheduling.
 
 Both models see only what is known when a snapshot starts. They train on the snapshots created
-before a given day and are judged on the later ones, as they would be in use.
+before a given day and are measured on the later ones, as they would be in use.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stowline.functions.states import DB, first_ready_at, is_failed
 from stowline.functions.times import midnight, seconds_between
 from stowline.plans.backup.policy import REGIONS
-from stowline.sources.workspace import materialize_counting
+from stowline.workspace import materialize_counting
 
 PERCENTILES = (50, 90, 99)
 
@@ -124,7 +124,7 @@ def forecast_waits(snapshots: DataFrame, holdout_from: date) -> Forecast:
 
 
 def forecast_failures(snapshots: DataFrame, holdout_from: date) -> Forecast:
-    """Score each snapshot's chance to fail by logistic regression, judged by its ROC curve."""
+    """Score each snapshot's chance to fail by logistic regression, measured by its ROC curve."""
     failed = F.col("failed")
     in_training = F.col("created_at") < midnight(holdout_from)
     outcomes = snapshots.groupBy("snapshot_id").agg(

@@ -16,7 +16,7 @@ from stowline.plans.backup.expiry import expired_snapshots
 from stowline.plans.backup.policy import copy_key, notification_header, retention
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import append_new
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 # What notifications call each kind of snapshot.
 KIND_LABELS = {DB: "RDS", VOLUME: "EBS"}

@@ -12,7 +12,7 @@ from stowline.functions.states import DB, VOLUME
 from stowline.plans import RUN_DAY
 from stowline.plans.backup import copies, coverage, creation, expiry, forecast, jobs, policy
 from stowline.sources.tables import read_table, read_tables
-from stowline.sources.workspace import work_folder
+from stowline.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +120,13 @@ def recovery_points(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
     return coverage.latest_recovery_points(*tables, run_day)
 
 
+def expiry_endangered_stacks(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Where today's expiry would delete the last day from which a stack could be rebuilt."""
+    return coverage.endangered_stacks(*read_tables(spark, data_dir, "stacks", "snapshots"), run_day)
+
+
 def backup_missed_days(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The stretches of days for which a stack has no finished snapshot of a kind."""
     return coverage.missed_days(*read_tables(spark, data_dir, "stacks", "snapshots"), run_day)

@@ -19,11 +19,10 @@ BORNE = """borne AS (
     WHERE kind = 'volume' AND list_contains([t.tag_key FOR t IN tags], 'Name'))"""
 
 FINISHED_DAILY = f"""{POLICY}, {BORNE}, daily AS (
-    SELECT *, substr(name, length(instance_nm) + 7) AS digits,
-        if(kind = 'db', db_key, volume_key) AS copy_key,
-        CAST(try_strptime(digits, '%Y%m%d') AS DATE) AS day
-    FROM policy JOIN borne ON starts_with(name, instance_nm || '-save-')
-    WHERE {READY} AND regexp_full_match(digits, '[0-9]{{8}}'))"""
+    SELECT *, if(kind = 'db', db_key, volume_key) AS copy_key,
+        CAST(try_strptime(right(name, 8), '%Y%m%d') AS DATE) AS day
+    FROM policy JOIN borne ON name[:-9] = instance_nm || '-save-'
+    WHERE {READY} AND regexp_full_match(right(name, 8), '[0-9]{{8}}'))"""
 
 _CLAIMS = """claims AS (
     SELECT p.instance_nm, cutoff, kind, region, snapshot_id, created_at, size_gib
@@ -210,6 +209,19 @@ SELECT instance_nm,
     CAST(DATE '2024-03-10' - target_point AS INT) AS target_age_days
 FROM policy LEFT JOIN points USING (instance_nm) GROUP BY instance_nm"""
 
+EXPIRY_ENDANGERED_STACKS = f"""
+WITH {FINISHED_DAILY}, {_CLAIMS}, dated AS (
+    SELECT * FROM daily WHERE day BETWEEN DATE '2000-01-01' AND DATE '2024-03-10'
+), points AS (
+    SELECT instance_nm, region, day FROM dated GROUP BY ALL HAVING count(DISTINCT kind) = 2
+), points_left AS (
+    SELECT instance_nm, region, day FROM dated
+    ANTI JOIN (SELECT * FROM claims WHERE CAST(created_at AS DATE) < cutoff)
+        USING (snapshot_id, region)
+    GROUP BY ALL HAVING count(DISTINCT kind) = 2)
+SELECT instance_nm, region, max(day) AS last_point
+FROM points ANTI JOIN points_left USING (instance_nm, region) GROUP BY ALL"""
+
 BACKUP_MISSED_DAYS = f"""
 WITH {FINISHED_DAILY}, covered AS (
     SELECT instance_nm, kind, day FROM daily

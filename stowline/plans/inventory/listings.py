@@ -13,7 +13,7 @@ from stowline.operators.filters import union_inventories
 from stowline.sources.documents import read_documents
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import MergeTable
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 VOLUME_PAGE_TYPE = """struct<Volumes: array<struct<
     VolumeId: string,

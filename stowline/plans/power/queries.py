@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.plans.power import actions, history, reach
 from stowline.sources.tables import read_table, read_tables
-from stowline.sources.workspace import work_folder
+from stowline.workspace import work_folder
 
 POWER_TABLES = ("power_requests", "scaling_groups", "db_instances")
 

@@ -16,7 +16,7 @@ from stowline.functions.text import split_words
 from stowline.operators.joins import join_null_safe
 from stowline.operators.ordered import top_per_group
 from stowline.operators.proximity import nearest_distances
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 
 def with_words(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowline.operators.proximity import indexed_distance
 from stowline.plans.proximity import documents, lists
 from stowline.sources.tables import read_table, spread_over_cores
-from stowline.sources.workspace import work_folder
+from stowline.workspace import work_folder
 
 SEARCH_PAIRS = (("the", "of"), ("was", "with"), ("de", "pour"), ("auf", "sich"))
 

@@ -8,7 +8,7 @@ from stowline.plans.rollout import drift, replacement
 from stowline.plans.rollout.manifests import Manifests, validate_manifests
 from stowline.plans.rollout.servers import extract_identity, with_data_volume
 from stowline.sources.tables import read_table, read_tables
-from stowline.sources.workspace import work_folder
+from stowline.workspace import work_folder
 
 
 def _fleet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from stowline.plans.rollout.manifests import Manifests
 from stowline.plans.rollout.servers import with_data_volume
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import UpsertTable, append_new
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 # A launch configuration is named <server>-lc-<image name>.
 CONFIG_INFIX = "-lc-"

@@ -40,26 +40,19 @@ def run_digest(run_log: DataFrame) -> DataFrame:
     Lines are made distinct, sorted and joined page by page, so a long run is shared among tasks.
     What meets in one place is only the finished text, which is a single value of the result.
     """
-
-    def in_order(number: str, text: Column) -> Column:
-        entry = F.when(text.isNotNull(), F.struct(number, text.alias("text")))
-        return F.sort_array(F.collect_list(entry))["text"]
-
-    reported = F.when(F.col("log_level") == INFO, F.concat(F.lit("\n"), "message"))
-    pages = (
-        run_log.select("run_id", "seq", "instance_nm", "logged_at", reported.alias("text"))
-        .distinct()
-        .groupBy("run_id", F.shiftright("seq", _PAGE_BITS).alias("page"))
-        .agg(
-            _opening_line().alias("opening"),
-            F.count("text").alias("message_count"),
-            F.array_join(in_order("seq", F.col("text")), "").alias("text"),
-        )
+    is_reported = (F.col("log_level") == INFO) & F.col("message").isNotNull()
+    line = F.struct("seq", F.concat(F.lit("\n"), "message").alias("text"))
+    lines = F.sort_array(F.collect_set(F.when(is_reported, line)))
+    pages = run_log.groupBy("run_id", F.shiftright("seq", _PAGE_BITS).alias("page")).agg(
+        _opening_line().alias("opening"),
+        F.size(lines).alias("message_count"),
+        F.array_join(lines["text"], "").alias("text"),
     )
+    pages_in_order = F.sort_array(F.collect_list(F.struct("page", "text")))
     runs = pages.groupBy("run_id").agg(
         F.min("opening").alias("opening"),
         F.sum("message_count").alias("message_count"),
-        F.array_join(in_order("page", F.col("text")), "").alias("text"),
+        F.array_join(pages_in_order["text"], "").alias("text"),
     )
     start = F.col("started_at")
     digest = F.concat(notification_header(snapshot_name(start), start), "text")

@@ -18,7 +18,7 @@ from stowline.functions.text import split_words
 from stowline.functions.times import midnight
 from stowline.operators.joins import join_summary
 from stowline.plans.runlog.runs import is_error
-from stowline.sources.workspace import materialize
+from stowline.workspace import materialize
 
 SLOT = "<*>"
 

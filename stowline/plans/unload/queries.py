@@ -1,4 +1,4 @@
-"""The jobs on landed data, run over a folder of tables. Those on a database are in ``cli``."""
+"""The jobs on landed data, run over a folder of tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowline.operators.profile import column_report, split_points
 from stowline.sources.delimited import csv_single_file, read_csv_export
 from stowline.sources.tables import read_table, table_path
-from stowline.sources.workspace import work_folder
+from stowline.workspace import work_folder
 
 EXPORTED_COLUMNS = (
     "entry_id",

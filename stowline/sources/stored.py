@@ -37,6 +37,10 @@ class Batches:
         markers = self._files.glob(f"{self._folder}/batch=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
+    def is_finished(self, number: int) -> bool:
+        """Whether one batch was written to the end, without listing the others."""
+        return bool(self._files.glob(f"{self.path(number)}/_SUCCESS"))
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch in the table's schema, in place of a half-written attempt at it."""
         writer = rows.to(self._schema).write.mode("overwrite").option(MARK_SUCCESS, "true")
@@ -93,8 +97,7 @@ class MergeTable:
 
     def has_merged(self, number: int) -> bool:
         """Whether the table has reached or passed a batch number."""
-        last = self.last_batch()
-        return last is not None and number <= last
+        return any(number <= merged for merged in self._changes.finished())
 
     def last_changes(self) -> DataFrame:
         """The rows that the last merge brought."""

@@ -82,7 +82,7 @@ class AppendJob(StreamJob):
         self.appended = Batches(self.spark, f"{folder}/{self.table_name}", schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if number in self.appended.finished():
+        if self.appended.is_finished(number):
             _advance_state(batch)
         else:
             self.appended.write(batch, number)

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.sources.tables import read_table, stream_table
-from stowline.sources.workspace import work_folder
 from stowline.streaming.power import PowerState
 from stowline.streaming.runs import RunProgress
 from stowline.streaming.snapshots import CopyLag, CopyOrders, HourlyCounts, StalledSnapshots
 from stowline.streaming.words import DistanceCounts
+from stowline.workspace import work_folder
 
 
 def stream_snapshot_copy_orders(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

@@ -13,16 +13,18 @@ class RunProgress(MergeJob):
     """Keeps each run's lines and errors so far, whether lines are missing, and its last message."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream).select(
+        # Only the counts mind a repeated line, so the messages need not be kept as state.
+        lines = stream.select("run_id", "seq", is_error().cast("int").alias("error_count"))
+        counts = first_arrivals(lines).withColumn("line_count", F.lit(1))
+        extremes = stream.select(
             "run_id",
             F.struct("seq", "instance_nm").alias("opening"),
             F.col("seq").alias("last_seq"),
             F.col("logged_at").alias("first_logged_at"),
             F.col("logged_at").alias("last_logged_at"),
-            F.lit(1).alias("line_count"),
-            is_error().cast("int").alias("error_count"),
             F.when(F.col("message").isNotNull(), F.struct("seq", "message")).alias("latest"),
         )
+        return counts.unionByName(extremes, allowMissingColumns=True)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("run_id").agg(

@@ -60,7 +60,7 @@ class HourlyCounts(MergeJob):
 class StalledSnapshots(AppendJob):
     """Keeps an alert for each snapshot not finished within a while of first being seen.
 
-    The clock is the latest sighting so far. A snapshot is judged again when a sighting changes it,
+    The clock is the latest sighting so far. A snapshot is checked again when a sighting changes it,
     which may withdraw its alert, and in every micro-batch while its deadline lies ahead.
     """
 
@@ -84,16 +84,17 @@ class StalledSnapshots(AppendJob):
         )
 
     def after_append(self, stored: DataFrame, number: int) -> None:
+        # The last merge is what remembers the clock, so an empty one must not take its place.
+        if stored.isEmpty():
+            return
         previous = self._alerts.last_changes()
         clocks = stored.select("clock").union(previous.select("clock"))
         clock = F.lit(clocks.agg(F.max("clock").cast("string")).first()[0]).cast("timestamp_ntz")
         waiting = previous.where(F.col("ready_at").isNull() & ~F.col("stalled"))
         untouched = waiting.join(stored, "snapshot_id", "left_anti").select(*stored.columns)
         stalled = F.coalesce("ready_at", clock) > F.col("first_seen") + F.lit(self._patience)
-        # The last merge is what remembers the clock, so an empty one must not take its place.
-        if not stored.isEmpty():
-            judged = stored.union(untouched).withColumns({"clock": clock, "stalled": stalled})
-            self._alerts.merge(judged, number)
+        checked = stored.union(untouched).withColumns({"clock": clock, "stalled": stalled})
+        self._alerts.merge(checked, number)
 
     def result(self) -> DataFrame:
         return self._alerts.read().where("stalled").drop("clock", "stalled")
@@ -121,7 +122,9 @@ class CopyLag(AppendJob):
 
     def after_append(self, stored: DataFrame, number: int) -> None:
         earlier = self.appended.read([n for n in self.appended.finished() if n < number])
-        matches = self._match(stored, earlier.union(stored)).union(self._match(earlier, stored))
+        wanted = stored.select(F.col("source_snapshot_id").alias("snapshot_id")).distinct()
+        sources = stored.union(earlier.join(wanted, "snapshot_id", "left_semi"))
+        matches = self._match(stored, sources).union(self._match(earlier, stored))
         self._matches.merge(matches, number)
 
     def result(self) -> DataFrame:

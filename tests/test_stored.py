@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.sources.stored import MergeTable, UpsertTable, append_new
-from stowline.sources.workspace import materialize, shared_folder
+from stowline.workspace import materialize, shared_folder
 from tests.support import assert_rows
 
 SCHEMA = "key string, value bigint"

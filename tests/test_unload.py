@@ -138,7 +138,7 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     database = notes.database
     create_table(database, "vacant", "a INT, b DATE, c VARCHAR(5)")
     create_table(database, '"../Odd name"', "label VARCHAR(5)", [("x",)])
-    job = SchemaUnload(database, str(tmp_path), workers=2)
+    job = SchemaUnload(database, str(tmp_path), workers=2, min_rows=10)
     assert job.run(max_tables=1) == ["../Odd name"]
     finished = files_under(tmp_path)
 
@@ -150,6 +150,7 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
         job.run()
     assert job.run() == ["NOTES", "VACANT"]
     assert job.run() == []
+    assert len(files_under(tmp_path / "tables" / "notes")) == 2
     assert finished.items() <= files_under(tmp_path / "tables").items()
     receipts = [("../Odd name", 1, 1, 1), ("notes", 2, 40, 40), ("vacant", 3, 0, 0)]
     assert_rows(job.receipts(), receipts)
