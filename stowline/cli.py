@@ -6,9 +6,10 @@ Connection settings come from the environment, so that no password shows in a pr
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime
@@ -78,6 +79,11 @@ def _queries_of(*modules) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _query_option(queries: dict[str, Callable[..., DataFrame]]) -> Option:
+    purposes = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    return _option("query", purposes, choices=queries, metavar="query")
+
+
 _REPORTS = _queries_of(*_BATCH_QUERY_MODULES)
 _STREAMS = _queries_of(streaming_queries)
 
@@ -273,23 +279,24 @@ def merge_sightings(spark: SparkSession, args: Namespace) -> None:
     SnapshotInventory(spark, args.target).merge(read_table(spark, args.data_dir, "snapshots"))
 
 
-@_job(_option("name", "one of %(choices)s", choices=_STREAMS, metavar="name"), _DATA, _TARGET)
+@_job(_query_option(_STREAMS), _DATA, _TARGET)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived since a streaming job's last run."""
-    _STREAMS[args.name](spark, args.data_dir, args.target)
+    _STREAMS[args.query](spark, args.data_dir, args.target)
 
 
 @_job(
-    _option("name", "one of %(choices)s", choices=_REPORTS, metavar="name"),
+    _query_option(_REPORTS),
     _DATA,
     _RUN_DAY,
+    _option("--arguments", "the query's own arguments, as JSON", type=json.loads, default={}),
     _option("--target", "new folder for the whole result; without it the first rows are shown"),
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run any batch query by name."""
-    query = _REPORTS[args.name]
-    dated = "run_day" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, **({"run_day": _run_day(args)} if dated else {}))
+    query = _REPORTS[args.query]
+    day = {"run_day": _run_day(args)} if "run_day" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data_dir, **day, **args.arguments)
     if args.target:
         parquet_write(result, args.target)
     else:
@@ -302,7 +309,9 @@ def build_parser() -> ArgumentParser:
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for run, options in _JOBS:
         name = run.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawTextHelpFormatter
+        )
         subcommand.set_defaults(run=run)
         for flag, settings in options:
             subcommand.add_argument(flag, **settings)

@@ -34,6 +34,14 @@ def keep_characters(text: Column, character_class: str) -> Column:
     return null_if_empty(F.regexp_replace(text, f"[^{character_class}]", ""))
 
 
+def plain_number(number: Column) -> Column:
+    """A floating-point number as text, without an exponent wherever 38 digits hold it exactly."""
+    text = number.cast("string")
+    exact = text.try_cast("decimal(38,18)")
+    digits = F.call_function("format_number", exact, F.lit("0." + "#" * 18))
+    return F.when(exact.cast("double") == text.cast("double"), digits).otherwise(text)
+
+
 def join_fields(fields: Sequence[Column], separator: str, null_text: str = "") -> Column:
     """One unquoted line: null fields keep their place, and each CR or LF becomes a space."""
     texts = (F.coalesce(field.cast("string"), F.lit(null_text)) for field in fields)

@@ -15,12 +15,12 @@ import pyarrow.parquet as pq
 
 STACKS = [
     *("app", "App", "app-1", "app-10", "app_1", "app%", "a*", "app-save", "app-save-x"),
-    *("", " app", "äpp", "～", "\U0001f4e6", "lone", "other"),
+    *("", " app", "äpp", "\uff5e", "\U0001f4e6", "lone", "other"),
 ]
 REGIONS = ["us-east-1"] * 4 + ["us-west-2"] * 4 + ["eu-west-1"]
 SUFFIXES = [f"202403{day:02}" for day in (1, 4, 5, 8, 9, 9, 10, 11)] + [
     *("20240229", "20240230", "19991231", "2024031", "202403100", "20240309\n", ""),
-    *("save-20240305", "٢٠٢٤٠٣١٠"),
+    *("save-20240305", "\u0662\u0660\u0662\u0664\u0660\u0663\u0661\u0660"),
 ]
 STATES = ["available", "completed"] * 6 + [
     *("creating", "pending", "failed", "error", "deleting", "AVAILABLE", None),
@@ -28,7 +28,7 @@ STATES = ["available", "completed"] * 6 + [
 GROUPS = ["shared-services", "night-batch", "Night-Batch", "", None]
 ACCOUNTS = ["000000000001", "000000000002", "000000000003"]
 IMAGES = [f"ami-{number}" for number in range(24)]
-WORDS = ["the", "of", "The", "of.", "was", "with", "de", "pour", "é", "é", "x", "y", "z"]
+WORDS = ["the", "of", "The", "of.", "was", "with", "de", "pour", "é", "e\u0301", "x", "y", "z"]
 TEXTS = [
     *(None, "", " ", "null", "\\N", " padded ", "a,b", 'say "hi"', "it's", "back\\slash\\", "a|b"),
     *("line\nfeed", "carriage\rreturn", "both\r\n", "tab\t", "größe 表 \U0001f4e6", '"', "#hash"),
@@ -272,7 +272,7 @@ def _word_lists(draw):
 
 
 def _catalog_entries(draw):
-    spaces = ["MAIN"] * 8 + ["main", "MAIN ", "O'HARA", "é", "é", "", None, None]
+    spaces = ["MAIN"] * 8 + ["main", "MAIN ", "O'HARA", "é", "e\u0301", "", None, None]
     return [
         {
             "entry_id": number - 20 + (number // 90) * 2**60,
@@ -293,7 +293,7 @@ def _catalog_entries(draw):
 
 def _documents(draw):
     def text():
-        pool = draw.choice([WORDS, ["the", "x"], ["x"], [*WORDS, *STACKS, "a\vb", "a b"]])
+        pool = draw.choice([WORDS, ["the", "x"], ["x"], [*WORDS, *STACKS, "a\vb", "a\u00a0b"]])
         words = draw.choices(pool, k=draw.choice([0, 1, 3, 12, 60]))
         return "".join(word + draw.choice([" ", " ", "  ", "\t", "\r\n"]) for word in words)
 

@@ -115,3 +115,9 @@ def test_report_shows_or_stores_a_query(spark, run, awkward_dir, tmp_path):
     target = tmp_path / "out"
     run("report", "recovery_points", awkward_dir, "--run-day", "2024-03-10", "--target", target)
     assert_matches_sql(spark.read.parquet(str(target)), awkward_dir, backup_sql.RECOVERY_POINTS)
+
+
+def test_report_passes_arguments_on(run, awkward_dir, tmp_path):
+    words = "--arguments", '{"first": "x", "second": "x"}'
+    run("report", "document_word_distance", awkward_dir, *words, "--target", tmp_path / "out")
+    assert set(pq.read_table(tmp_path / "out")["min_distance"].to_pylist()) == {-1, 0}

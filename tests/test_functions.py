@@ -51,8 +51,8 @@ def test_stamping_replaces_every_old_value_and_is_repeatable(spark):
 
 
 def test_words_end_only_at_space_tab_and_line_breaks(spark):
-    values = [None, "", " \t", " a\r\nb.\tA ", "a\vb c"]
-    expected = [[], [], [], ["a", "b.", "A"], ["a\vb c"]]
+    values = [None, "", " \t", " a\r\nb.\tA ", "a\vb\u00a0c"]
+    expected = [[], [], [], ["a", "b.", "A"], ["a\vb\u00a0c"]]
     assert evaluate(spark, text.split_words, "string", values) == expected
 
 
