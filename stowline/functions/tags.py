@@ -6,7 +6,7 @@ hold null keys. Predicates are false, not null, for a null list, so they can be
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,7 +63,12 @@ def first_tag_value(tags: Column, key: str) -> Column:
     return F.get(tags["tag_value"], F.array_position(tags["tag_key"], key).cast("int") - 1)
 
 
+def tags_except(tags: Column, keys: Iterable[str]) -> Column:
+    """The tags that have a key, but none of these. A null list becomes an empty one."""
+    kept = F.filter(tags, lambda each: ~each["tag_key"].isin(*keys))
+    return F.coalesce(kept, F.array().cast(TAGS_TYPE))
+
+
 def stamp_tags(tags: Column, values: Mapping[str, Column | str | None]) -> Column:
     """Set tags, replacing every old value of their keys. Tags without a key are dropped."""
-    kept = F.filter(tags, lambda each: ~each["tag_key"].isin(*values))
-    return F.concat(F.coalesce(kept, F.array().cast(TAGS_TYPE)), tag_list(values))
+    return F.concat(tags_except(tags, values), tag_list(values))

@@ -32,15 +32,3 @@ def join_summary(
 
 def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, once(F.col(key)))
-
-
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, salts: int = 16
-) -> DataFrame:
-    """An inner join that spreads each key's rows over ``salts`` partitions by another column.
-
-    For stateful streams, where adaptive execution is off and cannot split a hot partition.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*on, "salt"]).drop("salt")

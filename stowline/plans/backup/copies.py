@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME, is_failed, is_ready
-from stowline.functions.tags import NAME_TAG, has_tag, tag_list
+from stowline.functions.tags import NAME_TAG, has_tag, stamp_tags, tag_list
 from stowline.operators.joins import join_summary
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region, standard_tags, target_region
@@ -16,8 +16,9 @@ from stowline.plans.backup.policy import copy_key, in_live_region, standard_tags
 
 def snapshot_tags() -> Column:
     """The tags of a snapshot or copy. Only volume snapshots need their name as a tag."""
-    named = tag_list({**standard_tags(), NAME_TAG: F.col("snapshot_name")})
-    return F.when(F.col("kind") == VOLUME, named).otherwise(tag_list(standard_tags()))
+    standard = tag_list(standard_tags())
+    named = stamp_tags(standard, {NAME_TAG: F.col("snapshot_name")})
+    return F.when(F.col("kind") == VOLUME, named).otherwise(standard)
 
 
 def copy_description() -> Column:

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME
-from stowline.functions.tags import BACKUP_TAG, NAME_TAG, stamp_tags
+from stowline.functions.tags import BACKUP_TAG, NAME_TAG, tag_list, tags_except
 from stowline.plans.backup.ownership import backed_up_volumes, daily_sightings
-from stowline.plans.backup.policy import cutoff, in_live_region, snapshot_name, standard_tags
+from stowline.plans.backup.policy import (
+    STANDARD_TAGS,
+    cutoff,
+    in_live_region,
+    snapshot_name,
+    standard_tags,
+)
 
 # What each kind whose snapshot exists already adds to a run's status code.
 ALREADY_PRESENT = 2
@@ -75,15 +81,16 @@ def stamp_volume_snapshots(
     """
     owners = backed_up_volumes(volumes).join(in_live_region(stacks), ["instance_nm", "region"])
     sightings = snapshots.where((F.col("kind") == VOLUME) & F.col("created_at").isNotNull())
-    # The name depends on the earliest of all sightings, so it is filled in after grouping.
-    stamped = stamp_tags(F.col("tags"), {**standard_tags(), NAME_TAG: None})
-    name = F.when(F.col("tag_key") == NAME_TAG, snapshot_name(F.col("created_at")))
+    stamp = {**standard_tags(), NAME_TAG: snapshot_name(F.col("created_at"))}
+    # A null stands in for the stamped tags, which are made once the earliest sighting is known.
+    kept_and_null = F.array_append(tags_except(F.col("tags"), stamp), F.lit(None))
+    tag = F.col("tag")
+    tags = F.when(tag.isNull(), tag_list(stamp)).otherwise(F.array(tag))
     return (
         sightings.select("snapshot_id", "volume_id", "created_at", "tags")
+        .withColumn("tag", F.explode(kept_and_null))
         .join(owners, "volume_id")
-        .select("instance_nm", "snapshot_id", "created_at", F.inline(stamped))
-        .groupBy("instance_nm", "snapshot_id", "tag_key", "tag_value")
+        .groupBy("instance_nm", *STANDARD_TAGS.values(), "snapshot_id", "tag")
         .agg(F.min("created_at").alias("created_at"))
-        .withColumn("tag_value", name.otherwise(F.col("tag_value")))
-        .drop("created_at")
+        .select("instance_nm", "snapshot_id", F.inline(tags))
     )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +18,27 @@ STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it.
+def first_times(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """A row per key and micro-batch, saying of each condition if the key meets it there first.
 
-    ``dropDuplicates`` would send all copies of a row to one task. As an aggregate, the copies
+    ``dropDuplicates`` would send all copies of a row to one task. In an aggregate, the copies
     collapse before the shuffle. In a stream, ``current_timestamp`` identifies the micro-batch.
     """
     batch = F.col("batch_time")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    distinct = stamped.groupBy(*stream.columns).agg((F.min(batch) == F.max(batch)).alias("is_new"))
-    return distinct.where("is_new").drop("is_new")
+    flags = (
+        F.min(F.when(condition, batch)).eqNullSafe(F.max(batch)).alias(name)
+        for name, condition in conditions.items()
+    )
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*flags)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it."""
+    return first_times(stream, stream.columns, is_new=F.lit(True)).where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):

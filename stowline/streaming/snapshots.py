@@ -9,52 +9,62 @@ from pyspark.sql import functions as F
 
 from stowline.functions.states import first_ready_at, is_failed, is_ready
 from stowline.functions.times import hour_start, whole_seconds_between
-from stowline.operators.joins import join_salted, join_summary
+from stowline.operators.joins import join_summary
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region
-from stowline.sources.stored import MergeTable, UpsertTable
-from stowline.streaming.job import AppendJob, MergeJob, first_arrivals
+from stowline.sources.stored import Batches, MergeTable, UpsertTable
+from stowline.streaming.job import AppendJob, MergeJob, first_arrivals, first_times
 
 
 class CopyOrders(AppendJob):
-    """Appends one copy order per daily snapshot, as soon as a sighting shows it finished."""
+    """Appends one copy order per daily snapshot, as soon as a sighting shows it finished.
 
-    table_name = "orders"
+    The stacks are joined to the stored micro-batch. Inside a stateful stream adaptive execution is
+    off, and could not split the partition of a large stack.
+    """
+
+    table_name = "finished"
+    _ORDER = """
+        instance_nm string, kind string, snapshot_id string, target_region string,
+        encryption_key string"""
 
     def __init__(self, sightings: DataFrame, stacks: DataFrame, folder: str) -> None:
-        self._stacks = stacks
         super().__init__(sightings, folder)
+        self._stacks = in_live_region(stacks)
+        self._orders = Batches(self.spark, f"{folder}/orders", self._ORDER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        order = ["instance_nm", "kind", "snapshot_id"]
-        finished = daily_sightings(stream.where(is_ready())).select(*order, "region")
-        stacks, home = in_live_region(self._stacks), ["instance_nm", "region"]
-        owned = join_salted(first_arrivals(finished), stacks, home, spread_by="snapshot_id")
-        return owned.select(*order, "target_region", copy_key().alias("encryption_key"))
+        finished = daily_sightings(stream.where(is_ready()))
+        return first_arrivals(finished.select("instance_nm", "region", "kind", "snapshot_id"))
+
+    def after_append(self, stored: DataFrame, number: int) -> None:
+        if not self._orders.is_finished(number):
+            owned = stored.join(self._stacks, ["instance_nm", "region"])
+            self._orders.write(owned.withColumn("encryption_key", copy_key()), number)
+
+    def result(self) -> DataFrame:
+        return self._orders.read()
 
 
 class HourlyCounts(MergeJob):
     """Counts the distinct snapshots started, finished and failed per hour, region and kind."""
 
-    _MILESTONES = ("started_count", "ready_count", "failed_count")
+    _HOUR = ("hour_start", "region", "kind")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        started, ready, failed = self._MILESTONES
-        reached = F.array(F.lit(started), F.when(is_ready(), ready).when(is_failed(), failed))
-        milestones = stream.select(
-            hour_start(F.col("created_at")).alias("hour_start"),
-            "region",
-            "kind",
-            "snapshot_id",
-            F.explode(reached).alias("milestone"),
-        ).dropna(subset=["hour_start", "milestone"])
-        return first_arrivals(milestones).withColumns(
-            {name: (F.col("milestone") == name).cast("bigint") for name in self._MILESTONES}
+        created_at = F.col("created_at")
+        return first_times(
+            stream.where(created_at.isNotNull()).withColumn("hour_start", hour_start(created_at)),
+            [*self._HOUR, "snapshot_id"],
+            started_count=F.lit(True),
+            ready_count=is_ready(),
+            failed_count=is_failed(),
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self._MILESTONES)
-        return rows.groupBy("hour_start", "region", "kind").agg(*sums)
+        counts = ("started_count", "ready_count", "failed_count")
+        sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in counts)
+        return rows.groupBy(*self._HOUR).agg(*sums)
 
 
 class StalledSnapshots(AppendJob):

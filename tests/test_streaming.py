@@ -59,7 +59,11 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(
         patch.setattr(Batches, "write", crash_after_writing)
         run_after(1, rows.take(order[1::3]))
     run_after(2, rows.slice(0, 0))
-    result = run_after(3, rows.take(order[2::3]))
+    run_after(3, rows.take(order[2::3]))
+    # Without its commit record, the last micro-batch is repeated although all tables have it.
+    for record in (tmp_path / "job" / "checkpoint" / "commits").glob("*3*"):
+        record.unlink()
+    result = run_after(4, rows.slice(0, 0))
     assert_matches_sql(result, awkward_dir, getattr(sql, name.upper()))
 
 
