@@ -39,7 +39,10 @@ from stowline.sources.jdbc import Database, Relation
 from stowline.sources.parquet import parquet_replace, parquet_write
 from stowline.sources.splits import Split
 from stowline.sources.tables import read_table, read_tables
-from stowline.streaming import queries as streaming_queries
+from stowline.streaming.power import PowerState
+from stowline.streaming.runs import RunProgress
+from stowline.streaming.snapshots import CopyLag, CopyOrders, HourlyCounts, StalledSnapshots
+from stowline.streaming.words import DistanceCounts
 
 Job = Callable[[SparkSession, Namespace], None]
 Option = tuple[str, dict]
@@ -79,13 +82,22 @@ def _queries_of(*modules) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _query_option(queries: dict[str, Callable[..., DataFrame]]) -> Option:
-    purposes = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
-    return _option("query", purposes, choices=queries, metavar="query")
+def _one_of(name: str, choices: dict[str, Callable]) -> Option:
+    """A choice whose help lists the alternatives with the first lines of their docstrings."""
+    lines = (f"{key}\n    {choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
+    return _option(name, "\n".join(lines), choices=choices, metavar=name)
 
 
 _REPORTS = _queries_of(*_BATCH_QUERY_MODULES)
-_STREAMS = _queries_of(streaming_queries)
+_STREAMS = {
+    "copy-orders": CopyOrders,
+    "stalled-snapshots": StalledSnapshots,
+    "hourly-counts": HourlyCounts,
+    "copy-lag": CopyLag,
+    "run-progress": RunProgress,
+    "power-state": PowerState,
+    "distance-counts": DistanceCounts,
+}
 
 _DATA = _option("data_dir", "folder of <table>.parquet inputs")
 _TARGET = _option("target", "where to write")
@@ -279,14 +291,20 @@ def merge_sightings(spark: SparkSession, args: Namespace) -> None:
     SnapshotInventory(spark, args.target).merge(read_table(spark, args.data_dir, "snapshots"))
 
 
-@_job(_query_option(_STREAMS), _DATA, _TARGET)
+@_job(
+    _one_of("name", _STREAMS),
+    _DATA,
+    _TARGET,
+    _option("--interval", "keep running at an interval such as '5 minutes'"),
+)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process the files that have arrived since a streaming job's last run."""
-    _STREAMS[args.query](spark, args.data_dir, args.target)
+    job = _STREAMS[args.name].on_tables(spark, args.data_dir, args.target)
+    job.start(args.interval).awaitTermination()
 
 
 @_job(
-    _query_option(_REPORTS),
+    _one_of("query", _REPORTS),
     _DATA,
     _RUN_DAY,
     _option("--arguments", "the query's own arguments, as JSON", type=json.loads, default={}),

@@ -74,7 +74,7 @@ def plan_actions(
 ) -> DataFrame:
     """A create and a copy per missing snapshot, and a delete per expired one.
 
-    Old snapshots of a kind go only on a day that adds a new one.
+    Nothing of a kind expires once today's snapshot of that kind exists.
     """
 
     def step(action: str, region: str, description: Column, key: Column) -> Column:

@@ -26,6 +26,10 @@ class Files:
         matches = self._system(pattern).globStatus(self._path(pattern)) or []
         return dict(sorted((match.getPath().toString(), match.getLen()) for match in matches))
 
+    def total_size(self, path: str) -> int:
+        """The bytes of all files under a path."""
+        return self._system(path).getContentSummary(self._path(path)).getLength()
+
     def touch(self, path: str) -> None:
         """Create an empty file."""
         self._system(path).create(self._path(path)).close()

@@ -8,6 +8,7 @@ rows and disturbs no reader. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ class Batches:
         """Whether one batch was written to the end, without listing the others."""
         return bool(self._files.glob(f"{self.path(number)}/_SUCCESS"))
 
+    def size(self, number: int) -> int:
+        """The bytes of one batch."""
+        return self._files.total_size(self.path(number))
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch in the table's schema, in place of a half-written attempt at it."""
         writer = rows.to(self._schema).write.mode("overwrite").option(MARK_SUCCESS, "true")
@@ -69,13 +74,29 @@ def append_new(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     return batches.read([*earlier, number])
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """When stored changes are folded into a new full version of their table.
+
+    Waiting until they reach a ``share`` of its size keeps the rewriting in proportion to the input.
+    ``max_batches`` limits the folders that a reader has to open.
+    """
+
+    share: float = 0.25
+    max_batches: int = 32
+
+    def is_due(self, sizes: Sequence[int]) -> bool:
+        """Decide from the sizes of the table's live folders, oldest first."""
+        oldest, *later = sizes
+        return bool(later) and (len(later) >= self.max_batches or sum(later) >= self.share * oldest)
+
+
 class MergeTable:
     """A keyed table into which batches of changes are merged.
 
     ``combine`` reduces rows of the table's schema to one per key, and must give the same result
-    when applied to its own partial results. A merge stores only its own changes; readers combine
-    them with the last full version, and every ``compact_every`` merges a new full version is
-    written.
+    when applied to its own partial results. A large batch is folded into a new full version at
+    once. Small ones wait beside the last version, and readers combine them with it.
     """
 
     def __init__(
@@ -84,20 +105,21 @@ class MergeTable:
         folder: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        compaction: Compaction | None = None,
     ) -> None:
         self._changes = Batches(spark, f"{folder}/changes", schema)
         self._versions = Batches(spark, f"{folder}/versions", schema)
         self._combine = combine
-        self._compact_every = compact_every
+        self._compaction = compaction or Compaction()
 
     def last_batch(self) -> int | None:
         """The number of the last merged batch, stored in one step with its rows."""
-        return max(self._changes.finished(), default=None)
+        return max(self._changes.finished() + self._versions.finished(), default=None)
 
     def has_merged(self, number: int) -> bool:
         """Whether the table has reached or passed a batch number."""
-        return any(number <= merged for merged in self._changes.finished())
+        last = self.last_batch()
+        return last is not None and number <= last
 
     def last_changes(self) -> DataFrame:
         """The rows that the last merge brought."""
@@ -106,11 +128,14 @@ class MergeTable:
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Merge a batch. Numbers must rise: a batch that was merged before is skipped."""
         if number is None:
-            number = max(self._changes.finished(), default=-1) + 1
+            last = self.last_batch()
+            number = 0 if last is None else last + 1
         elif self.has_merged(number):
             return
         self._changes.write(self._prepare(changes, number), number)
-        if len(self._live_batches()[1]) >= self._compact_every:
+        version, pending = self._live_batches()
+        sizes = [*map(self._versions.size, version), *map(self._changes.size, pending)]
+        if self._compaction.is_due(sizes):
             self._versions.write(self._combined(), number)
 
     def read(self) -> DataFrame:
@@ -155,12 +180,12 @@ class UpsertTable(MergeTable):
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_every: int = 16,
+        compaction: Compaction | None = None,
     ) -> None:
         def newest(rows: DataFrame) -> DataFrame:
             return latest_per_key(rows, keys, [*order, _VERSION])
 
-        super().__init__(spark, folder, f"{schema}, {_VERSION} bigint", newest, compact_every)
+        super().__init__(spark, folder, f"{schema}, {_VERSION} bigint", newest, compaction)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

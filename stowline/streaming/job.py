@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.sources.stored import Batches, MergeTable
+from stowline.sources.tables import stream_table
 
 # Used unless the session has settings of its own. The default provider keeps all state on the heap.
 STATE_STORE_SETTINGS = {
@@ -48,11 +50,18 @@ class StreamJob(ABC):
     number that they have stored already, so nothing is lost or doubled.
     """
 
+    input_table: str
+
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.spark = stream.sparkSession
         self.folder = folder
         self.changes = self.transform(stream)
 
+    @classmethod
+    def on_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        """The job on the files that arrive in a data folder."""
+        return cls(stream_table(spark, data_dir, cls.input_table), folder)
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -82,12 +91,12 @@ class StreamJob(ABC):
 class AppendJob(StreamJob):
     """A job that appends each micro-batch to the table ``appended``, and may build on it."""
 
-    table_name: str
+    appended_table: str
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
         schema = self.changes.schema.toDDL()
-        self.appended = Batches(self.spark, f"{folder}/{self.table_name}", schema)
+        self.appended = Batches(self.spark, f"{folder}/{self.appended_table}", schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
         if self.appended.is_finished(number):

@@ -12,6 +12,8 @@ from stowline.streaming.job import MergeJob, first_arrivals
 class PowerState(MergeJob):
     """Keeps each listed name's latest request by its own time, whatever the order of arrival."""
 
+    input_table = "power_requests"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         names = listed_names(first_arrivals(stream.drop("instance_group")))
         request = F.struct(*REQUEST_ORDER, "power_action")

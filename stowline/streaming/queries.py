@@ -1,13 +1,9 @@
-"""The streaming jobs, run over a folder of tables until its files are used up.
-
-Given the ``folder`` of an earlier run, each goes on from where that run stopped.
-"""
+"""The streaming jobs, run afresh over a folder of tables until its files are used up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.sources.tables import read_table, stream_table
 from stowline.streaming.power import PowerState
 from stowline.streaming.runs import RunProgress
 from stowline.streaming.snapshots import CopyLag, CopyOrders, HourlyCounts, StalledSnapshots
@@ -15,46 +11,36 @@ from stowline.streaming.words import DistanceCounts
 from stowline.workspace import work_folder
 
 
-def stream_snapshot_copy_orders(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_snapshot_copy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy order per daily snapshot, given as soon as a sighting shows it finished."""
-    sightings = stream_table(spark, data_dir, "snapshots")
-    stacks = read_table(spark, data_dir, "stacks")
-    return CopyOrders(sightings, stacks, folder or work_folder(spark, "copy-orders")).catch_up()
+    return CopyOrders.on_tables(spark, data_dir, work_folder(spark, "copy-orders")).catch_up()
 
 
-def stream_stalled_snapshots(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_stalled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that were not finished within 30 minutes of first being seen."""
-    sightings = stream_table(spark, data_dir, "snapshots")
-    return StalledSnapshots(sightings, folder or work_folder(spark, "stalled")).catch_up()
+    return StalledSnapshots.on_tables(spark, data_dir, work_folder(spark, "stalled")).catch_up()
 
 
-def stream_snapshot_hourly_counts(
-    spark: SparkSession, data_dir: str, folder: str = ""
-) -> DataFrame:
+def stream_snapshot_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of snapshots started, finished and failed, per region and kind."""
-    sightings = stream_table(spark, data_dir, "snapshots")
-    return HourlyCounts(sightings, folder or work_folder(spark, "hourly-counts")).catch_up()
+    return HourlyCounts.on_tables(spark, data_dir, work_folder(spark, "hourly-counts")).catch_up()
 
 
-def stream_copy_lag(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_copy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its source each copy was seen finished."""
-    sightings = stream_table(spark, data_dir, "snapshots")
-    return CopyLag(sightings, folder or work_folder(spark, "copy-lag")).catch_up()
+    return CopyLag.on_tables(spark, data_dir, work_folder(spark, "copy-lag")).catch_up()
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backup run's progress, errors and latest message."""
-    lines = stream_table(spark, data_dir, "run_log")
-    return RunProgress(lines, folder or work_folder(spark, "run-progress")).catch_up()
+    return RunProgress.on_tables(spark, data_dir, work_folder(spark, "run-progress")).catch_up()
 
 
-def stream_power_state(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_power_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each named stack is wanted on or off."""
-    requests = stream_table(spark, data_dir, "power_requests")
-    return PowerState(requests, folder or work_folder(spark, "power-state")).catch_up()
+    return PowerState.on_tables(spark, data_dir, work_folder(spark, "power-state")).catch_up()
 
 
-def stream_word_distance_counts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def stream_word_distance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the answers to all word distance lookups."""
-    lists = stream_table(spark, data_dir, "word_lists")
-    return DistanceCounts(lists, folder or work_folder(spark, "distance-counts")).catch_up()
+    return DistanceCounts.on_tables(spark, data_dir, work_folder(spark, "distances")).catch_up()

@@ -12,6 +12,8 @@ from stowline.streaming.job import MergeJob, first_arrivals
 class RunProgress(MergeJob):
     """Keeps each run's lines and errors so far, whether lines are missing, and its last message."""
 
+    input_table = "run_log"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         # Only the counts mind a repeated line, so the messages need not be kept as state.
         lines = stream.select("run_id", "seq", is_error().cast("int").alias("error_count"))

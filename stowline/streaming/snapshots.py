@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.states import first_ready_at, is_failed, is_ready
@@ -13,6 +14,7 @@ from stowline.operators.joins import join_summary
 from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region
 from stowline.sources.stored import Batches, MergeTable, UpsertTable
+from stowline.sources.tables import read_table, stream_table
 from stowline.streaming.job import AppendJob, MergeJob, first_arrivals, first_times
 
 
@@ -23,7 +25,8 @@ class CopyOrders(AppendJob):
     off, and could not split the partition of a large stack.
     """
 
-    table_name = "finished"
+    input_table = "snapshots"
+    appended_table = "finished"
     _ORDER = """
         instance_nm string, kind string, snapshot_id string, target_region string,
         encryption_key string"""
@@ -33,6 +36,11 @@ class CopyOrders(AppendJob):
         self._stacks = in_live_region(stacks)
         self._orders = Batches(self.spark, f"{folder}/orders", self._ORDER)
 
+    @classmethod
+    def on_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        sightings = stream_table(spark, data_dir, cls.input_table)
+        return cls(sightings, read_table(spark, data_dir, "stacks"), folder)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         finished = daily_sightings(stream.where(is_ready()))
         return first_arrivals(finished.select("instance_nm", "region", "kind", "snapshot_id"))
@@ -49,6 +57,7 @@ class CopyOrders(AppendJob):
 class HourlyCounts(MergeJob):
     """Counts the distinct snapshots started, finished and failed per hour, region and kind."""
 
+    input_table = "snapshots"
     _HOUR = ("hour_start", "region", "kind")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -74,7 +83,8 @@ class StalledSnapshots(AppendJob):
     which may withdraw its alert, and in every micro-batch while its deadline lies ahead.
     """
 
-    table_name = "sighted"
+    input_table = "snapshots"
+    appended_table = "sighted"
     _ALERT = """
         snapshot_id string, first_seen timestamp_ntz, ready_at timestamp_ntz, clock timestamp_ntz,
         stalled boolean"""
@@ -117,7 +127,8 @@ class CopyLag(AppendJob):
     each micro-batch is stored and joined with the stored rows, and the matches merge by minimum.
     """
 
-    table_name = "finished"
+    input_table = "snapshots"
+    appended_table = "finished"
     _MATCH = """
         copy_id string, source_id string, source_ready_at timestamp_ntz,
         copy_ready_at timestamp_ntz"""

@@ -16,7 +16,8 @@ class DistanceCounts(AppendJob):
     A list arrives once, so the distinct lists of different micro-batches simply add up.
     """
 
-    table_name = "answers"
+    input_table = "word_lists"
+    appended_table = "answers"
     _COUNTS = "distance int, lookup_count bigint, list_count bigint"
 
     def __init__(self, lists: DataFrame, folder: str) -> None:

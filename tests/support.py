@@ -70,12 +70,13 @@ def run_sql(data_dir, statement):
 
 
 def assert_matches_sql(frame, data_dir, statement):
-    """Assert the same column names, types and rows as the SQL gives."""
+    """Assert the same column names, types and rows as the SQL gives, and count the rows."""
     expected = run_sql(data_dir, statement)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.schema.simpleString() == expected_schema.simpleString()
     got, wanted = _bag(frame.toArrow()), _bag(expected)
     assert got == wanted, f"extra: {list(got - wanted)[:3]}; missing: {list(wanted - got)[:3]}"
+    return len(expected)
 
 
 def queries_with_sql(queries, sql):
@@ -84,6 +85,14 @@ def queries_with_sql(queries, sql):
     return [name for name in functions if not name.startswith("_") and hasattr(sql, name.upper())]
 
 
+def leave_unfinished(folder, pattern):
+    """Take away the success markers that a stop while writing these batches would not have left."""
+    markers = list(folder.glob(f"{pattern}/_SUCCESS"))
+    assert markers
+    for marker in markers:
+        marker.unlink()
+
+
 def final_plan(frame):
     """The physical plan after adaptive execution, as text."""
     frame.collect()

@@ -91,7 +91,7 @@ def test_backup_for_a_given_day(run, awkward_dir, tmp_path):
         (["power"], ["actions", "rejected_requests", "state"]),
         (["rollout"], ["plan", "steps", "servers", "unreadable_manifests", "scaling_groups"]),
         (["merge-sightings"], ["changes"]),
-        (["stream", "stream_word_distance_counts"], ["answers", "counts"]),
+        (["stream", "distance-counts"], ["answers", "counts"]),
     ],
 )
 def test_jobs_on_a_data_folder_write_their_tables(run, awkward_dir, tmp_path, job, written):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stowline.operators.filters import filter_tag_key_and_value, filter_tag_pair
 from stowline.plans.inventory.listings import SnapshotInventory, combine_volume_listings
 from stowline.sources.tables import read_table
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, leave_unfinished, rows_of, table
 
 PAGE = json.dumps(
     {
@@ -82,10 +82,12 @@ def test_batches_may_overlap_repeat_and_stop_half_way(spark, awkward_dir, tmp_pa
     hour = F.hour("seen_at")
     for batch in (hour >= 2, hour.between(1, 2), hour >= 2, hour < 1):
         in_batches.merge(sightings.where(batch))
-    (tmp_path / "batches" / "changes" / "batch=3" / "_SUCCESS").unlink()
+    leave_unfinished(tmp_path / "batches", "*/batch=3")
     assert rows_of(in_batches.live()) != rows_of(at_once.live())
     in_batches.merge(sightings.where(hour < 1))
     assert rows_of(in_batches.live()) == rows_of(at_once.live())
+    leave_unfinished(tmp_path / "batches", "versions/batch=3")
+    assert rows_of(in_batches.live()) == rows_of(at_once.live())
 
 
 def test_only_the_independent_search_finds_crossed_tags(spark):

@@ -35,7 +35,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize(("query", "statement"), list(_cases()))
 def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    rows_compared = assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    assert rows_compared > 0
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_cases()))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.sources.stored import MergeTable, UpsertTable, append_new
+from stowline.sources.stored import Compaction, MergeTable, UpsertTable, append_new
 from stowline.workspace import materialize, shared_folder
-from tests.support import assert_rows
+from tests.support import assert_rows, leave_unfinished
 
 SCHEMA = "key string, value bigint"
 
@@ -28,7 +29,7 @@ def test_only_new_keys_are_appended(spark, tmp_path):
 
 def test_a_half_written_batch_counts_for_nothing(spark, tmp_path):
     append_new(spark.createDataFrame([("a", 1), ("gone", 1)], SCHEMA), str(tmp_path), ["key"])
-    (tmp_path / "batch=0" / "_SUCCESS").unlink()
+    leave_unfinished(tmp_path, "batch=0")
     again = spark.createDataFrame([("a", 2)], SCHEMA)
     assert_rows(append_new(again, str(tmp_path), ["key"]), [("a", 2)])
 
@@ -37,7 +38,7 @@ def test_a_batch_is_merged_once_and_compaction_changes_nothing(spark, tmp_path):
     ones = spark.createDataFrame([("a", 1), ("a", 1), (None, 1)], SCHEMA)
     assert_rows(MergeTable(spark, str(tmp_path), SCHEMA, add_up).read(), [])
     for number in range(7):
-        sums = MergeTable(spark, str(tmp_path), SCHEMA, add_up, compact_every=3)
+        sums = MergeTable(spark, str(tmp_path), SCHEMA, add_up, Compaction(math.inf, 5))
         sums.merge(ones, number)
         for folder in sums.superseded_folders():
             shutil.rmtree(folder)
@@ -47,9 +48,20 @@ def test_a_batch_is_merged_once_and_compaction_changes_nothing(spark, tmp_path):
     assert kept == ["changes/batch=6", "versions/batch=5"]
 
 
+def test_only_a_large_batch_has_the_table_rewritten(spark, tmp_path):
+    def rows(count):
+        return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS key", "1 AS value")
+
+    sums = MergeTable(spark, str(tmp_path), SCHEMA, add_up)
+    for count in (5000, 10, 10, 2500, 10):
+        sums.merge(rows(count))
+    assert [path.name for path in (tmp_path / "versions").iterdir()] == ["batch=3"]
+    assert_rows(sums.read().groupBy("value").count(), [(1, 2500), (2, 2490), (5, 10)])
+
+
 @pytest.mark.parametrize(("order", "winner"), [((), 3), (("value",), 9)])
 def test_upserts_replace_rows_unless_they_are_older(spark, tmp_path, order, winner):
-    latest = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], order, compact_every=2)
+    latest = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], order, Compaction(1.5))
     for batch in ([("a", 5), ("b", 5)], [("a", 9)], [("a", 3)]):
         latest.merge(spark.createDataFrame(batch, SCHEMA))
     assert_rows(latest.read(), [("a", winner), ("b", 5)])

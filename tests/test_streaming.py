@@ -11,20 +11,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stowline.sources.stored import Batches
-from stowline.sources.tables import stream_table
-from stowline.streaming import queries, sql
+from stowline.streaming import sql
 from stowline.streaming.job import STATE_STORE_SETTINGS
-from stowline.streaming.snapshots import StalledSnapshots
+from stowline.streaming.power import PowerState
+from stowline.streaming.runs import RunProgress
+from stowline.streaming.snapshots import CopyLag, CopyOrders, HourlyCounts, StalledSnapshots
+from stowline.streaming.words import DistanceCounts
 from tests.support import assert_matches_sql, rows_of, session_settings, table
 
-INPUTS = {
-    "stream_snapshot_copy_orders": "snapshots",
-    "stream_stalled_snapshots": "snapshots",
-    "stream_snapshot_hourly_counts": "snapshots",
-    "stream_copy_lag": "snapshots",
-    "stream_run_progress": "run_log",
-    "stream_power_state": "power_requests",
-    "stream_word_distance_counts": "word_lists",
+JOBS = {
+    CopyOrders: sql.STREAM_SNAPSHOT_COPY_ORDERS,
+    StalledSnapshots: sql.STREAM_STALLED_SNAPSHOTS,
+    HourlyCounts: sql.STREAM_SNAPSHOT_HOURLY_COUNTS,
+    CopyLag: sql.STREAM_COPY_LAG,
+    RunProgress: sql.STREAM_RUN_PROGRESS,
+    PowerState: sql.STREAM_POWER_STATE,
+    DistanceCounts: sql.STREAM_WORD_DISTANCE_COUNTS,
 }
 
 
@@ -34,19 +36,17 @@ def few_state_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize(("name", "source"), INPUTS.items())
-def test_shuffled_arrivals_and_a_crash_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, name, source
-):
-    rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
+@pytest.mark.parametrize("job", JOBS)
+def test_arrival_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+    rows = pq.read_table(f"{awkward_dir}/{job.input_table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
-    inbox = tmp_path / f"{source}.parquet"
+    inbox = tmp_path / f"{job.input_table}.parquet"
     inbox.mkdir()
     shutil.copy(f"{awkward_dir}/stacks.parquet", tmp_path)
 
     def run_after(number, arrival):
         pq.write_table(arrival, inbox / f"part-{number}.parquet")
-        return getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "job"))
+        return job.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
 
     write = Batches.write
 
@@ -64,13 +64,13 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(
     for record in (tmp_path / "job" / "checkpoint" / "commits").glob("*3*"):
         record.unlink()
     result = run_after(4, rows.slice(0, 0))
-    assert_matches_sql(result, awkward_dir, getattr(sql, name.upper()))
+    assert_matches_sql(result, awkward_dir, JOBS[job])
 
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_sighting(spark, tmp_path):
     inbox = tmp_path / "snapshots.parquet"
     inbox.mkdir()
-    job = StalledSnapshots(stream_table(spark, str(tmp_path), "snapshots"), str(tmp_path / "job"))
+    job = StalledSnapshots.on_tables(spark, str(tmp_path), str(tmp_path / "job"))
     running = job.start("100 milliseconds")
 
     def alerts_after(snapshot_id, minute, state):

@@ -18,7 +18,7 @@ from stowline.plans.unload.monthly import MonthFolders
 from stowline.plans.unload.schema import SchemaUnload
 from stowline.sources.splits import Split
 from tests.database import create_table, insert
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, leave_unfinished, rows_of, table
 
 ROWS = [(n, [None, "", " padded ", "line\nbreak", "größe"][n % 5]) for n in range(40)]
 
@@ -127,7 +127,7 @@ def test_cuts_repeats_and_stops_do_not_change_the_merged_table(database, tmp_pat
 
     for sequence in (-3, 20, 20, 5, 50):
         landed.merge_up_to(sequence)
-    (tmp_path / "changes" / "batch=50" / "_SUCCESS").unlink()
+    leave_unfinished(tmp_path, "*/batch=50")
     assert landed.last_merged() == 20
     landed.catch_up(batches=3)
     landed.catch_up()
