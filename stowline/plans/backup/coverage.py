@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stowline.functions.states import DB, VOLUME, is_ready
 from stowline.functions.tags import BACKUP_TAG, has_key, values_if_keyed
 from stowline.functions.times import midnight, parse_compact_day
+from stowline.operators.changes import latest_per_key
 from stowline.operators.joins import join_summary
 from stowline.plans.backup.expiry import expired_snapshots
-from stowline.plans.backup.ownership import daily_sightings
+from stowline.plans.backup.ownership import backed_up_volumes, daily_sightings
 from stowline.plans.backup.policy import (
     ALTERNATE_REGION,
     DEFAULT_REGION,
@@ -92,6 +93,31 @@ def endangered_stacks(stacks: DataFrame, snapshots: DataFrame, run_day: date) ->
     )
 
 
+def newest_volume_copies(stacks: DataFrame, volumes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per stack and volume, the finished copy in the recovery region with the newest data, or null.
+
+    A recovery point needs just one volume snapshot, but a rebuild needs one of every volume. A copy
+    does not name its volume, so it is traced through its original, which must still be listed.
+    """
+    of_volumes = snapshots.where(F.col("kind") == VOLUME)
+    originals = (
+        of_volumes.where(F.col("volume_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy(F.col("snapshot_id").alias("source_snapshot_id"))
+        .agg(F.min(F.struct("created_at", "volume_id")).alias("taken"))
+    )
+    copies = of_volumes.where(is_ready()).select("snapshot_id", "source_snapshot_id", "region")
+    traced = join_summary(copies, originals, ["source_snapshot_id"]).select(
+        "taken.volume_id",
+        F.col("region").alias("target_region"),
+        F.col("snapshot_id").alias("copy_id"),
+        F.col("taken.created_at").alias("data_as_of"),
+    )
+    volume = ["volume_id", "target_region"]
+    newest = latest_per_key(traced, volume, ["data_as_of", "copy_id"])
+    owned = backed_up_volumes(volumes).join(in_live_region(stacks), ["instance_nm", "region"])
+    return owned.join(newest, volume, "left").select("instance_nm", *newest.columns)
+
+
 def missed_days(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
     """The stretches of days without a finished snapshot, from a stack's oldest one to yesterday."""
     days = (

@@ -127,6 +127,12 @@ def expiry_endangered_stacks(
     return coverage.endangered_stacks(*read_tables(spark, data_dir, "stacks", "snapshots"), run_day)
 
 
+def volume_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy from which each volume would be restored if its stack's live region were lost."""
+    tables = read_tables(spark, data_dir, "stacks", "disk_volumes", "snapshots")
+    return coverage.newest_volume_copies(*tables)
+
+
 def backup_missed_days(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The stretches of days for which a stack has no finished snapshot of a kind."""
     return coverage.missed_days(*read_tables(spark, data_dir, "stacks", "snapshots"), run_day)

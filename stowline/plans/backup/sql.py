@@ -222,6 +222,21 @@ WITH {FINISHED_DAILY}, {_CLAIMS}, dated AS (
 SELECT instance_nm, region, max(day) AS last_point
 FROM points ANTI JOIN points_left USING (instance_nm, region) GROUP BY ALL"""
 
+VOLUME_RESTORE_PLAN = f"""
+WITH {POLICY}, {_STACK_VOLUMES}, originals AS (
+    SELECT * FROM snapshots
+    WHERE kind = 'volume' AND volume_id IS NOT NULL AND created_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY created_at, volume_id) = 1
+), copies AS (
+    SELECT o.volume_id, c.region AS target_region, c.snapshot_id AS copy_id,
+        o.created_at AS data_as_of
+    FROM snapshots c JOIN originals o ON o.snapshot_id = c.source_snapshot_id
+    WHERE c.kind = 'volume' AND c.state = 'completed')
+SELECT instance_nm, volume_id, target_region, copy_id, data_as_of
+FROM stack_volumes JOIN policy USING (instance_nm) LEFT JOIN copies USING (volume_id, target_region)
+QUALIFY row_number() OVER (
+    PARTITION BY instance_nm, volume_id ORDER BY data_as_of DESC, copy_id DESC) = 1"""
+
 BACKUP_MISSED_DAYS = f"""
 WITH {FINISHED_DAILY}, covered AS (
     SELECT instance_nm, kind, day FROM daily

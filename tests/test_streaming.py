@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stowline.sources.stored import Batches
+from stowline.sources.tables import stream_table
 from stowline.streaming import sql
 from stowline.streaming.job import STATE_STORE_SETTINGS
 from stowline.streaming.power import PowerState
@@ -67,6 +68,17 @@ def test_arrival_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(result, awkward_dir, JOBS[job])
 
 
+def test_a_row_repeated_in_every_micro_batch_of_one_run_counts_once(spark, tmp_path):
+    line = table(spark, "run_log", {"run_id": 1, "seq": 1, "log_level": "ERROR"}).toArrow()
+    (tmp_path / "run_log.parquet").mkdir()
+    for number in range(4):
+        pq.write_table(line, tmp_path / "run_log.parquet" / f"part-{number}.parquet")
+    file_by_file = stream_table(spark, str(tmp_path), "run_log", batch_bytes=1)
+    job = RunProgress(file_by_file, str(tmp_path / "job"))
+    assert rows_of(job.catch_up(), "line_count", "error_count", "has_gaps") == [(1, 1, False)]
+    assert job.table.last_batch() == 3
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_sighting(spark, tmp_path):
     inbox = tmp_path / "snapshots.parquet"
     inbox.mkdir()

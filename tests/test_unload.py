@@ -156,6 +156,13 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     assert_rows(job.receipts(), receipts)
 
 
+def test_tables_whose_names_differ_only_in_case_land_apart(notes, tmp_path):
+    create_table(notes.database, '"notes"', "id INT", [(1,)])
+    job = SchemaUnload(notes.database, str(tmp_path))
+    job.run()
+    assert rows_of(job.receipts(), "landed_rows") == [(1,), (40,)]
+
+
 def test_control_totals_keep_similar_names_apart(spark):
     landed = table(
         spark,
