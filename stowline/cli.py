@@ -113,6 +113,7 @@ _SPLIT = (
     _WORKERS,
     _option("--split-by", "column to divide among the workers"),
     _option("--then-by", "column that divides a single frequent value further"),
+    _option("--like", "earlier Parquet landing from which to take an integer column's bounds"),
 )
 
 
@@ -128,7 +129,9 @@ def _source(spark: SparkSession, args: Namespace) -> Iterator[Relation]:
         yield relation
 
 
-def _split(args: Namespace) -> Split:
+def _split(spark: SparkSession, args: Namespace) -> Split:
+    if args.like and args.split_by:
+        return Split.like_landing(spark.read.parquet(args.like), args.split_by, args.workers)
     return Split(args.split_by, args.workers, args.then_by)
 
 
@@ -139,22 +142,22 @@ def _run_day(args: Namespace) -> date:
 @_job(_TARGET, _option("csv_target", "folder for the CSV file"), *_SPLIT)
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Land the query in the file SQL_FILE as Parquet, report on it and export it as one CSV."""
-    result = full.extract_sql_file(spark, os.environ, args.target, args.csv_target, _split(args))
-    print(result.report())
+    targets = args.target, args.csv_target
+    print(full.extract_sql_file(spark, os.environ, *targets, _split(spark, args)).report())
 
 
 @_job(_TARGET, *_SOURCE, *_SPLIT)
 def unload_text(spark: SparkSession, args: Namespace) -> None:
     """Replace a folder by comma-separated parts of a table or query."""
     with _source(spark, args) as source:
-        full.unload_to_text(source, args.target, _split(args))
+        full.unload_to_text(source, args.target, _split(spark, args))
 
 
 @_job(_TARGET, *_SOURCE, *_SPLIT, _option("--verify", "compare row counts", action="store_true"))
 def unload_parquet(spark: SparkSession, args: Namespace) -> None:
     """Replace a folder by Parquet parts of a table or query."""
     with _source(spark, args) as source:
-        landed = full.unload_to_parquet(source, args.target, _split(args))
+        landed = full.unload_to_parquet(source, args.target, _split(spark, args))
         if args.verify:
             print(full.verify_row_count(source, landed))
 
@@ -169,15 +172,16 @@ def unload_parquet(spark: SparkSession, args: Namespace) -> None:
 )
 def spool(spark: SparkSession, args: Namespace) -> None:
     """Replace one plain text file by the concatenated columns of a table or query."""
+    layout = args.separator, args.width, args.order_by
     with _source(spark, args) as source:
-        full.spool(source, args.target, _split(args), args.separator, args.width, args.order_by)
+        full.spool(source, args.target, _split(spark, args), *layout)
 
 
 @_job(_TARGET, *_SOURCE, *_SPLIT, _option("--month", "refresh only this yyyy-MM, or 'unknown'"))
 def unload_months(spark: SparkSession, args: Namespace) -> None:
     """Land a table in one folder per month of the date column given as --split-by."""
     with _source(spark, args) as source:
-        months = MonthFolders(source, args.target, _split(args))
+        months = MonthFolders(source, args.target, _split(spark, args))
         if args.month:
             months.refresh(args.month)
         else:
@@ -206,10 +210,16 @@ def unload_changes(spark: SparkSession, args: Namespace) -> None:
     print(f"merged up to {args.sequence} {table.last_merged()}")
 
 
-@_job(_TARGET, _WORKERS, _option("--max-tables", "stop after so many tables", type=int))
+@_job(
+    _TARGET,
+    _WORKERS,
+    _option("--at-once", "tables to unload side by side, each with --workers", type=int, default=1),
+    _option("--max-tables", "stop after so many tables", type=int),
+)
 def unload_schema(spark: SparkSession, args: Namespace) -> None:
     """Land every table of the database, skipping those that an earlier run finished."""
-    job = SchemaUnload(Database.from_environment(spark, os.environ), args.target, args.workers)
+    database = Database.from_environment(spark, os.environ)
+    job = SchemaUnload(database, args.target, args.workers, args.at_once)
     print(f"unloaded {len(job.run(args.max_tables))} tables, {len(job.pending())} to go")
 
 

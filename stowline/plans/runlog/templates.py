@@ -40,28 +40,30 @@ def learn_templates(rows: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFr
     fills it in many ways, or if one of its members has a slot there already.
     """
     shapes = materialize(_with_skeleton(rows.select("shape").distinct()), "skeletons")
-    words, word = F.split("shape", " "), F.col("word")
-    is_parameter = (F.count("*") >= min_variants) | F.bool_or(word == SLOT)
-    slots = (
+    is_slot = (F.count("*") >= min_variants) | F.bool_or(F.col("word") == SLOT)
+    in_gap_order = F.sort_array(F.collect_list(F.struct("position", "is_slot")))
+    families = (
         shapes.select("skeleton", F.inline("gaps"))
         .distinct()
         .groupBy("skeleton", "position")
-        .agg(is_parameter.alias("is_parameter"))
-        .where("is_parameter")
+        .agg(is_slot.alias("is_slot"))
         .groupBy("skeleton")
-        .agg(F.collect_list("position").alias("slots"))
+        .agg(in_gap_order["is_slot"].alias("slots"))
     )
-    masked = F.transform(
-        words, lambda each, at: F.when(F.array_contains("slots", at), SLOT).otherwise(each)
-    )
-    templates = join_summary(shapes, slots, ["skeleton"], "left").select(
-        "shape", F.array_join(masked, " ").alias("template")
-    )
-    return rows.join(templates, "shape")
+
+    def fill(gap: Column, slot: Column) -> Column:
+        return F.when(slot, gap.withField("word", F.lit(SLOT))).otherwise(gap)
+
+    words = F.sort_array(F.concat("usual", F.zip_with("gaps", "slots", fill)))["word"]
+    # A skeleton of nothing but slots would bring unrelated messages together.
+    is_telling = F.size(F.array_remove("usual.word", SLOT)) > 0
+    template = F.coalesce(F.when(is_telling, F.array_join(words, " ")), "shape")
+    templates = join_summary(shapes, families, ["skeleton"], "left")
+    return rows.join(templates.select("shape", template.alias("template")), "shape")
 
 
 def _with_skeleton(shapes: DataFrame) -> DataFrame:
-    """Split each shape into ``gaps``, its unusual words, and a ``skeleton`` hash of the others.
+    """Split each shape into its ``usual`` words, hashed as its ``skeleton``, and the ``gaps``.
 
     A word's support is the number of equally long shapes that have it in the same place. It is
     unusual if that is at most half of the shape's median support.
@@ -82,13 +84,12 @@ def _with_skeleton(shapes: DataFrame) -> DataFrame:
         .withColumn("median", once(median))
     )
     usual = F.filter(entries, lambda entry: 2 * entry["support"] > F.col("median"))
-    gaps = F.transform(F.array_except(entries, usual), lambda entry: entry.dropFields("support"))
-    # A skeleton of nothing but slots would bring unrelated messages together.
-    is_telling = F.size(F.array_remove(usual["word"], SLOT)) > 0
+    gaps = F.filter(entries, lambda entry: 2 * entry["support"] <= F.col("median"))
     return regrouped.select(
         F.array_join(entries["word"], " ").alias("shape"),
         F.xxhash64(F.size(entries), usual).alias("skeleton"),
-        F.when(is_telling, gaps).alias("gaps"),
+        usual.alias("usual"),
+        gaps.alias("gaps"),
     )
 
 

@@ -53,6 +53,13 @@ def test_unload_a_frozen_table_as_parquet(run, source, tmp_path):
         run("unload-parquet", tmp_path)
 
 
+def test_an_unload_is_split_like_the_landing_that_it_replaces(run, source, tmp_path):
+    arguments = "unload-parquet", tmp_path, "--table", "t"
+    run(*arguments)
+    run(*arguments, "--workers", 2, "--split-by", "id", "--like", tmp_path)
+    assert [len(pq.read_table(part)) for part in tmp_path.glob("part-*")] == [2, 2]
+
+
 def test_spool_the_statement_in_the_environment(run, source, tmp_path, monkeypatch):
     monkeypatch.setenv("SQL_STMT", "SELECT id, note FROM t WHERE id > 1;")
     run("spool", tmp_path / "out.lst", "--separator", ";", "--order-by", "id")

@@ -72,3 +72,11 @@ def test_every_line_and_every_failed_run_is_accounted_for(spark, data_dir):
     assert len(templates) < 25
     causes = queries.backup_failure_causes(spark, data_dir).toPandas()
     assert causes.failed_runs.sum() == totals["failed_runs"]
+
+
+def test_very_long_messages_are_learnt_whole(spark):
+    filler = " again" * 50_000
+    names = ["ana", "bo", "cy", "dee"]
+    lines = ({"run_id": n, "message": f"dump{filler} by {name}"} for n, name in enumerate(names))
+    report = template_report(log(spark, *lines), date(2024, 3, 10))
+    assert_rows(report.select("template", "line_count"), [(f"dump{filler} by <*>", 4)])

@@ -158,7 +158,7 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
 
 def test_tables_whose_names_differ_only_in_case_land_apart(notes, tmp_path):
     create_table(notes.database, '"notes"', "id INT", [(1,)])
-    job = SchemaUnload(notes.database, str(tmp_path))
+    job = SchemaUnload(notes.database, str(tmp_path), tables_at_once=2)
     job.run()
     assert rows_of(job.receipts(), "landed_rows") == [(1,), (40,)]
 
