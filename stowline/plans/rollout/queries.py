@@ -71,7 +71,7 @@ def _rollout(spark: SparkSession, data_dir: str) -> replacement.Rollout:
 
 def image_rollout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rollout job and return its plan, one row per server to replace."""
-    return _rollout(spark, data_dir).plan
+    return _rollout(spark, data_dir).plan.drop("group_exists")
 
 
 def image_rollout_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def plan_rollout(
 
     A group that has switched already has nothing to retire.
     """
-    configs = groups.select(*_GROUP, "launch_config").distinct()
+    configs = groups.select(*_GROUP, "launch_config", F.lit(True).alias("listed")).distinct()
     planned = _with_new_config(stale, images).join(configs, _GROUP, "left")
     old_config = F.col("launch_config")
     return with_data_volume(planned, volumes).select(
@@ -64,6 +64,7 @@ def plan_rollout(
         "group_name",
         F.when(old_config != F.col("new_config"), old_config).alias("retire_config"),
         "volume_id",
+        F.col("listed").isNotNull().alias("group_exists"),
     )
 
 
@@ -81,9 +82,8 @@ def plan_steps(plan: DataFrame) -> DataFrame:
         )
         for number, (action, column) in enumerate(STEPS.items(), start=1)
     )
-    blocked_by = F.when(F.col("new_config").isNull(), "no_config").when(
-        F.col("group_name").isNull(), "no_group"
-    )
+    no_config, no_group = F.col("new_config").isNull(), ~F.col("group_exists")
+    blocked_by = F.when(no_config, "no_config").when(no_group, "no_group")
     return plan.select(
         "instance_id",
         "region",

@@ -131,9 +131,11 @@ SELECT * FROM (
         unnest(['create_config', 'switch_group', 'retire_config', 'detach_volume', 'terminate'])
             AS action,
         unnest([new_config, group_name, retire_config, volume_id, instance_id]) AS target,
-        CASE WHEN new_config IS NULL THEN 'no_config' WHEN group_name IS NULL THEN 'no_group' END
+        CASE WHEN new_config IS NULL THEN 'no_config' WHEN listed IS NULL THEN 'no_group' END
             AS blocked_by
-    FROM ({IMAGE_ROLLOUT_RUN}))
+    FROM ({IMAGE_ROLLOUT_RUN})
+    LEFT JOIN (SELECT DISTINCT group_name, region, true AS listed FROM scaling_groups)
+        USING (group_name, region))
 WHERE target IS NOT NULL"""
 
 CLUSTER_ROLLOUT_ORDER = f"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stowline.sources.files import Files
 from stowline.sources.stored import Batches, MergeTable
 from stowline.sources.tables import stream_table
 
@@ -76,6 +77,11 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``1 minute``, or without one until the input is used up."""
+        files = Files(self.spark)
+        if not files.glob(f"{self.folder}/checkpoint") and files.glob(f"{self.folder}/*"):
+            raise FileExistsError(
+                f"{self.folder} has content but no checkpoint; new micro-batches would be skipped"
+            )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -38,7 +38,7 @@ def inputs(spark):
     servers = [
         server("web", group="web-asg"),
         server("half", group="half-asg"),
-        server("lone"),
+        server("lone", group="deleted-asg"),
         server("fresh", image="ami-new"),
         server("far", region="eu-west-1"),
     ]
@@ -74,6 +74,7 @@ def test_steps_come_in_order_and_only_once(inputs, tmp_path):
         ("i-half", 2, "switch_group", "half-asg", None),
         ("i-half", 5, "terminate", "i-half", None),
         ("i-lone", 1, "create_config", "lone-lc-v2", "no_group"),
+        ("i-lone", 2, "switch_group", "deleted-asg", "no_group"),
         ("i-lone", 5, "terminate", "i-lone", "no_group"),
         ("i-web", 1, "create_config", "web-lc-v2", None),
         ("i-web", 2, "switch_group", "web-asg", None),

@@ -79,6 +79,12 @@ def test_a_row_repeated_in_every_micro_batch_of_one_run_counts_once(spark, tmp_p
     assert job.table.last_batch() == 3
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        PowerState.on_tables(spark, awkward_dir, str(tmp_path)).start()
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_sighting(spark, tmp_path):
     inbox = tmp_path / "snapshots.parquet"
     inbox.mkdir()
