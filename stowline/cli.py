@@ -108,6 +108,7 @@ _SOURCE = (
     _option("--query", "statement to run; by default SQL_STMT from the environment"),
     _option("--dates", "columns to unload as dates", nargs="+", default=[], metavar="COLUMN"),
     _option("--consistent", "read from a copy frozen in the database", action="store_true"),
+    _option("--up-to-now", "rising column at whose present end to stop", metavar="COLUMN"),
 )
 _SPLIT = (
     _WORKERS,
@@ -125,6 +126,8 @@ def _source(spark: SparkSession, args: Namespace) -> Iterator[Relation]:
         raise SystemExit("give either --table, or --query or SQL_STMT")
     source = database.table(args.table) if args.table else database.query(statement)
     source = source.with_dates(*args.dates)
+    if args.up_to_now:
+        source = source.up_to_now(args.up_to_now)
     with source.frozen() if args.consistent else nullcontext(source) as relation:
         yield relation
 

@@ -73,9 +73,12 @@ def stream_table(
 
 
 def spread_over_cores(table: DataFrame) -> DataFrame:
-    """Share a table of few file splits among all cores, ahead of costly work on each row.
+    """Share a small table of few files among all cores, ahead of costly work on each row.
 
-    A table with enough splits, as every large one has, is not shuffled.
+    Such a file is often one row group, which a single task reads however the file is split. A
+    large table has more splits than there are cores, and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    if table.rdd.getNumPartitions() <= cores and 2 * len(table.inputFiles()) <= cores:
+        return table.repartition(cores)
+    return table

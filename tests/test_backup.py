@@ -11,6 +11,7 @@ from tests.support import assert_rows, rows_of, table
 DAY = date(2024, 3, 10)
 EAST, WEST = "us-east-1", "us-west-2"
 OLD = datetime(2024, 1, 1)
+# The settings and keys are made up for the tests.
 SETTINGS = {
     "retention_days": "3",
     "instance_group": "web",

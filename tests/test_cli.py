@@ -55,7 +55,7 @@ def test_unload_a_frozen_table_as_parquet(run, source, tmp_path):
 
 def test_an_unload_is_split_like_the_landing_that_it_replaces(run, source, tmp_path):
     arguments = "unload-parquet", tmp_path, "--table", "t"
-    run(*arguments)
+    run(*arguments, "--up-to-now", "id")
     run(*arguments, "--workers", 2, "--split-by", "id", "--like", tmp_path)
     assert [len(pq.read_table(part)) for part in tmp_path.glob("part-*")] == [2, 2]
 
