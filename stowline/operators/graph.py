@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.joins import join_summary
+from stowline.operators.joins import join_optional, join_summary
 from stowline.workspace import materialize, materialize_counting
 
 
@@ -30,7 +30,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         F.col("node").alias("parent"), F.col("node").alias("known_parent"), "root", "depth"
     )
     is_root = F.col("known_parent").isNull()
-    return links.join(traced, "parent", "left").select(
+    return join_optional(links, traced, "parent", spread_by="node").select(
         "node",
         F.col("known_parent").alias("parent"),
         F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root"),
@@ -42,7 +42,7 @@ def _jump_to_roots(links: DataFrame) -> DataFrame:
     """Pointer jumping: each pass replaces a node's ancestor by that ancestor's ancestor."""
     nodes = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
     arrived = F.col("arrived")
-    start = links.join(nodes, "parent", "left").select(
+    start = join_optional(links, nodes, "parent", spread_by="node").select(
         "node",
         F.coalesce("known_parent", "node").alias("ancestor"),
         F.col("known_parent").isNotNull().cast("bigint").alias("depth"),
@@ -113,15 +113,12 @@ def _double_reach(totals: DataFrame, weights: Sequence[str]) -> DataFrame:
         .agg(F.struct(*(F.sum(name).alias(name) for name in weights)).alias("inflow"))
     )
     onward = totals.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
-    return (
-        totals.join(inflow, "node", "left")
-        .join(onward, "ancestor", "left")
-        .select(
-            "node",
-            F.col("next").alias("ancestor"),
-            F.col("inflow").isNotNull().alias("received"),
-            *((F.col(name) + F.zeroifnull(F.col("inflow")[name])).alias(name) for name in weights),
-        )
+    topped_up = totals.join(inflow, "node", "left")
+    return join_optional(topped_up, onward, "ancestor", spread_by="node").select(
+        "node",
+        F.col("next").alias("ancestor"),
+        F.col("inflow").isNotNull().alias("received"),
+        *((F.col(name) + F.zeroifnull(F.col("inflow")[name])).alias(name) for name in weights),
     )
 
 

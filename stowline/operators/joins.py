@@ -17,6 +17,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def join_optional(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on a key that is often null.
+
+    Such rows match nothing, yet would all be sent to one task. Here they are salted by another
+    column, while all others keep the salt 0.
+    """
+    salted = rows.withColumn("salt", F.when(F.isnull(key), F.hash(spread_by)).otherwise(0))
+    # A plain literal would be folded out of the join keys.
+    unsalted = lookup.withColumn("salt", once(F.lit(0)))
+    return salted.join(unsalted, [key, "salt"], "left").drop("salt")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from stowline.functions.states import DB, VOLUME, is_ready
 from stowline.functions.tags import BACKUP_TAG, has_key, values_if_keyed
 from stowline.functions.times import midnight, parse_compact_day
 from stowline.operators.changes import latest_per_key
-from stowline.operators.joins import join_summary
+from stowline.operators.joins import join_optional, join_summary
 from stowline.plans.backup.expiry import expired_snapshots
 from stowline.plans.backup.ownership import backed_up_volumes, daily_sightings
 from stowline.plans.backup.policy import (
@@ -144,10 +144,11 @@ def volumes_without_backup(
     """The volumes that the daily backup misses, each with the first reason that applies."""
     tags = F.col("tags")
     homes = stacks.select("instance_nm", live_region().alias("live_region"))
+    named = volumes.withColumn("tagged", has_key(tags, BACKUP_TAG)).withColumn(
+        "instance_nm", F.explode_outer(values_if_keyed(tags, BACKUP_TAG))
+    )
     listed = (
-        volumes.withColumn("instance_nm", F.explode_outer(values_if_keyed(tags, BACKUP_TAG)))
-        .withColumn("tagged", has_key(tags, BACKUP_TAG))
-        .join(homes, "instance_nm", "left")
+        join_optional(named, homes, "instance_nm", spread_by="volume_id")
         .groupBy("volume_id", "region", "size_gib", "tagged")
         .agg(F.bool_or(F.col("live_region") == F.col("region")).alias("at_home"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions.states import KINDS, VOLUME
 from stowline.functions.times import midnight
-from stowline.plans.backup.ownership import claimants, claimed_sightings
+from stowline.operators.joins import join_optional
+from stowline.plans.backup.ownership import claimed_sightings
 from stowline.plans.backup.policy import cutoff
 
 
@@ -33,11 +34,11 @@ def expired_snapshots(
 
 def orphans(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The snapshots that no stack claims and that the database service does not remove itself."""
-    known = stacks.select(F.col("instance_nm").alias("claimant"), F.lit(True).alias("claimed"))
+    known = stacks.select("instance_nm", F.lit(True).alias("claimed"))
     looked_after = F.col("claimed").isNotNull() | F.col("snapshot_type").eqNullSafe("automated")
+    sightings = claimed_sightings(snapshots, keep_all=True)
     return (
-        snapshots.withColumn("claimant", F.explode_outer(claimants()))
-        .join(known, "claimant", "left")
+        join_optional(sightings, known, "instance_nm", spread_by="snapshot_id")
         .groupBy("snapshot_id")
         .agg(
             F.min("created_at").alias("created_at"),

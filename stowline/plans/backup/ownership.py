@@ -45,37 +45,51 @@ def daily_sightings(snapshots: DataFrame, day: date | None = None) -> DataFrame:
     )
 
 
-def claimants(kinds: Sequence[str] = KINDS) -> Column:
-    """The stack names whose expiry rule reaches a sighting; null or empty if there are none.
+def claimed_sightings(
+    snapshots: DataFrame, kinds: Sequence[str] = KINDS, keep_all: bool = False
+) -> DataFrame:
+    """A row per sighting and claim on it, with the stack name whose expiry rule would reach it.
 
     In the two managed regions, a stack claims its database's manual snapshots whatever they are
     called, and the volume snapshots that bear a name starting with ``<stack>-save-``. Only the
-    columns that the given kinds need are read.
+    columns that the given kinds need are read. With ``keep_all``, every sighting also has a row
+    without a stack name.
     """
-    names = F.filter(values_if_keyed(F.col("tags"), NAME_TAG), lambda v: v.contains(NAME_INFIX))
-    rules = {
+    kind, name = F.col("kind"), F.col("name")
+    by_kind = {
         DB: F.when(F.col("snapshot_type") == "manual", F.array("instance_nm")),
-        VOLUME: F.array_distinct(F.flatten(F.transform(names, _texts_before_infix))),
+        VOLUME: values_if_keyed(F.col("tags"), NAME_TAG),
     }
-    by_kind = F.coalesce(*(F.when(F.col("kind") == kind, rules[kind]) for kind in kinds))
-    return F.when(F.col("region").isin(*REGIONS), by_kind)
+    names = F.coalesce(*(F.when(kind == each, by_kind[each]) for each in kinds))
+    is_managed = kind.isin(*kinds) & F.col("region").isin(*REGIONS)
+    if keep_all:
+        names = F.array_append(F.coalesce(F.when(is_managed, names), F.array()), None)
+    else:
+        snapshots = snapshots.where(is_managed)
+    needs_no_cut = (kind == DB) | name.isNull()
+    prefix_count, prefix = _texts_before_infix(name, F.col("claim_no"))
+    return (
+        snapshots.withColumn("name", F.explode(names))
+        .where(needs_no_cut | name.contains(NAME_INFIX))
+        .withColumn("claims", F.when(needs_no_cut, 1).otherwise(prefix_count))
+        .withColumn("claim_no", F.explode(F.sequence(F.lit(1), "claims")))
+        .withColumn("instance_nm", F.when(needs_no_cut, name).otherwise(prefix))
+        .drop("name", "claims", "claim_no")
+    )
 
 
-def _texts_before_infix(name: Column) -> Column:
-    """A stack's own name may hold the infix, even overlapping it, so each occurrence counts."""
+def _texts_before_infix(name: Column, number: Column) -> tuple[Column, Column]:
+    """How often the infix occurs in a name that has it, and the text before one occurrence.
+
+    A stack's own name may hold the infix, even overlapping it, so each occurrence counts. The usual
+    single one is found without a regular expression.
+    """
     first, rest = NAME_INFIX[0], NAME_INFIX[1:]
     parts = F.split(name, f"{first}(?={rest})")
-    every = F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), first)
-    )
-    occurs_again = F.position(F.lit(NAME_INFIX), name, F.instr(name, NAME_INFIX) + 1) > 0
-    return F.when(occurs_again, every).otherwise(F.array(F.substring_index(name, NAME_INFIX, 1)))
-
-
-def claimed_sightings(snapshots: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """A row per sighting and stack name that claims it."""
-    candidates = snapshots.where(F.col("kind").isin(*kinds) & F.col("region").isin(*REGIONS))
-    return candidates.withColumn("instance_nm", F.explode(claimants(kinds)))
+    is_single = F.position(F.lit(NAME_INFIX), name, F.instr(name, NAME_INFIX) + 1) == 0
+    count = F.when(is_single, 1).otherwise(F.size(parts) - 1)
+    text = F.when(is_single, F.substring_index(name, NAME_INFIX, 1))
+    return count, text.otherwise(F.array_join(F.slice(parts, 1, number), first))
 
 
 def backed_up_volumes(volumes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.graph import family_totals, trace_roots
+from stowline.operators.joins import join_optional
 
 
 def snapshot_ancestry(snapshots: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -15,12 +16,11 @@ def snapshot_ancestry(snapshots: DataFrame, volumes: DataFrame) -> DataFrame:
     volume was restored.
     """
     restores = volumes.select("volume_id", F.col("source_snapshot_id").alias("restored_from"))
-    links = (
-        snapshots.groupBy(F.col("snapshot_id").alias("node"))
-        .agg(F.min("source_snapshot_id").alias("original"), F.min("volume_id").alias("volume_id"))
-        .join(restores.dropna().distinct(), "volume_id", "left")
-        .withColumn("parent", F.coalesce("original", "restored_from"))
+    nodes = snapshots.groupBy(F.col("snapshot_id").alias("node")).agg(
+        F.min("source_snapshot_id").alias("original"), F.min("volume_id").alias("volume_id")
     )
+    origins = join_optional(nodes, restores.dropna().distinct(), "volume_id", spread_by="node")
+    links = origins.withColumn("parent", F.coalesce("original", "restored_from"))
     return trace_roots(links).select(
         F.col("node").alias("snapshot_id"),
         F.col("parent").alias("parent_id"),

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators.joins import join_summary
+from stowline.operators.joins import join_optional, join_summary
 from stowline.plans.backup import queries as backup
 from stowline.plans.inventory import queries as inventory
 from stowline.plans.proximity import documents, lists
@@ -87,3 +87,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(hot_rows):
     summary = hot_rows.groupBy("key").count()
     assert largest_task_share(hot_rows.join(summary, "key")) > 0.3
     assert largest_task_share(join_summary(hot_rows, summary, ["key"])) < 0.1
+
+
+def test_null_keys_are_spread_even_without_adaptive_execution(spark, hot_rows):
+    rows, lookup = hot_rows.replace(0, None, "key"), spark.range(900).selectExpr("id AS key", "-id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_optional(rows, lookup, "key", spread_by="id")
+        assert largest_task_share(joined) < 0.1
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
