@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from stowline.operators.joins import join_optional, join_summary
 from stowline.workspace import materialize, materialize_counting
 
+# The hops of one pass share the shuffle of all nodes, which costs far more than those under way.
+_HOPS_PER_PASS = 3
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, and add each node's ``root`` and ``depth``.
@@ -39,7 +42,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 
 def _jump_to_roots(links: DataFrame) -> DataFrame:
-    """Pointer jumping: each pass replaces a node's ancestor by that ancestor's ancestor."""
+    """Pointer jumping: a hop replaces a node's ancestor by that ancestor's. A root is its own."""
     nodes = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
     arrived = F.col("arrived")
     start = join_optional(links, nodes, "parent", spread_by="node").select(
@@ -48,7 +51,8 @@ def _jump_to_roots(links: DataFrame) -> DataFrame:
         F.col("known_parent").isNotNull().cast("bigint").alias("depth"),
         F.col("known_parent").isNull().alias("arrived"),
     )
-    latest, counts = materialize_counting(start, "jumps", arrived=arrived, under_way=~arrived)
+    progress = {"arrived": arrived, "under_way": ~arrived}
+    latest, counts = materialize_counting(start, "jumps", **progress)
     settled = latest.where(arrived)
     # Depths have no gaps, so once a pass brings no node to a root, the rest lead into cycles.
     while counts["under_way"] and counts["arrived"]:
@@ -56,13 +60,14 @@ def _jump_to_roots(links: DataFrame) -> DataFrame:
         onward = settled.unionByName(under_way).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("hop")
         )
-        jumped = under_way.join(onward, "ancestor").select(
-            "node",
-            "hop.ancestor",
-            (F.col("depth") + F.col("hop.depth")).alias("depth"),
-            "hop.arrived",
-        )
-        latest, counts = materialize_counting(jumped, "jumps", arrived=arrived, under_way=~arrived)
+        for _ in range(_HOPS_PER_PASS):
+            under_way = under_way.join(onward, "ancestor").select(
+                "node",
+                "hop.ancestor",
+                (F.col("depth") + F.col("hop.depth")).alias("depth"),
+                "hop.arrived",
+            )
+        latest, counts = materialize_counting(under_way, "jumps", **progress)
         settled = settled.unionByName(latest.where(arrived))
     return settled.select("node", F.col("ancestor").alias("root"), "depth").unionByName(
         latest.where(~arrived).select("node"), allowMissingColumns=True
