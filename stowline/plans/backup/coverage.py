@@ -144,9 +144,13 @@ def volumes_without_backup(
     """The volumes that the daily backup misses, each with the first reason that applies."""
     tags = F.col("tags")
     homes = stacks.select("instance_nm", live_region().alias("live_region"))
-    named = volumes.withColumn("tagged", has_key(tags, BACKUP_TAG)).withColumn(
-        "instance_nm", F.explode_outer(values_if_keyed(tags, BACKUP_TAG))
-    )
+    named = volumes.select(
+        "volume_id",
+        "region",
+        "size_gib",
+        has_key(tags, BACKUP_TAG).alias("tagged"),
+        F.explode_outer(values_if_keyed(tags, BACKUP_TAG)).alias("instance_nm"),
+    ).distinct()
     listed = (
         join_optional(named, homes, "instance_nm", spread_by="volume_id")
         .groupBy("volume_id", "region", "size_gib", "tagged")
