@@ -17,7 +17,7 @@ _COLUMNS_PER_ROUND = 64
 
 
 def cut_stock(
-    demand: Mapping[int, int], capacity: int, tolerance: float = 5e-4, max_rounds: int = 200
+    demand: Mapping[int, int], capacity: int, tolerance: float = 5e-4, max_rounds: int = 100
 ) -> dict[tuple[int, ...], int]:
     """How many bins to fill with each tuple of lengths, so that every item is placed once.
 
@@ -54,8 +54,11 @@ def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float, max_rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The basic patterns, one per ascending length, and their fractional uses: a revised simplex."""
-    patterns, uses = map(np.array, zip(*_greedy_basis(lengths, demand, capacity)))
-    inverse = np.linalg.inv(patterns.T)
+    inverse, uses = np.eye(len(lengths)), np.zeros(len(lengths))
+    patterns = np.zeros(inverse.shape, np.int64)
+    for position, pattern, times in reversed(list(_greedy_basis(lengths, demand, capacity))):
+        _pivot(inverse, _direction(inverse, pattern), position)
+        patterns[position], uses[position] = pattern, times
     lower_bound = lengths @ demand / capacity
     for _ in range(max_rounds):
         prices = inverse.sum(axis=0)
@@ -68,8 +71,14 @@ def solve_relaxation(
             best = np.argmax(worths)
             if worths[best] <= 1 + _EPSILON:
                 break
-            leaving = _pivot(inverse, uses, columns[best])
-            patterns[leaving] = columns[best]
+            direction = _direction(inverse, columns[best])
+            limiting = np.flatnonzero(direction > 1e-7)
+            # The nudge breaks ties towards the largest, and so most stable, pivot.
+            leaving = limiting[np.argmin((uses[limiting] + _EPSILON) / direction[limiting])]
+            step = uses[leaving] / direction[leaving]
+            uses = np.maximum(uses - step * direction, 0)
+            patterns[leaving], uses[leaving] = columns[best], step
+            _pivot(inverse, direction, leaving)
             prices -= (worths[best] - 1) * inverse[leaving]
             worths = columns @ prices
     return patterns, uses
@@ -99,33 +108,33 @@ def _best_patterns(
     return columns, worths[seeds]
 
 
-def _pivot(inverse: np.ndarray, uses: np.ndarray, column: np.ndarray) -> int:
-    """Bring a column into the basis, in place, and return the position that it takes."""
+def _direction(inverse: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """A column in terms of the basis."""
     held = np.flatnonzero(column)
-    direction = inverse[:, held] @ column[held]
-    limiting = np.flatnonzero(direction > 1e-7)
-    # The nudge breaks ties towards the largest, and so most stable, pivot.
-    leaving = limiting[np.argmin((uses[limiting] + _EPSILON) / direction[limiting])]
-    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+    return inverse[:, held] @ column[held]
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, position: int) -> None:
+    """Update the inverse of the basis, in which a new column takes this position."""
+    row = inverse[position] / direction[position]
     touched, filled = (np.flatnonzero(np.abs(side) > 1e-12) for side in (direction, row))
     inverse[np.ix_(touched, filled)] -= np.outer(direction[touched], row[filled])
-    uses[:] = np.maximum(uses - step * direction, 0)
-    inverse[leaving], uses[leaving] = row, step
-    return leaving
+    inverse[position] = row
 
 
 def _greedy_basis(
     lengths: np.ndarray, demand: np.ndarray, capacity: int
-) -> Iterator[tuple[np.ndarray, float]]:
-    """Patterns that each use up one length, which makes them independent, and their uses."""
+) -> Iterator[tuple[int, np.ndarray, float]]:
+    """For each length, a pattern and the uses that exhaust it; such patterns are independent."""
     left, allowed = demand.astype(float), np.full(len(lengths), capacity)
     for _ in lengths:
         pattern = _longest_first(lengths, allowed, capacity)
         used = np.flatnonzero(pattern)
         possible = left[used] / pattern[used]
         left[used] = np.maximum(left[used] - possible.min() * pattern[used], 0)
-        allowed[used[possible.argmin()]] = 0
-        yield pattern, possible.min()
+        exhausted = used[possible.argmin()]
+        allowed[exhausted] = 0
+        yield exhausted, pattern, possible.min()
 
 
 def _longest_first(lengths: np.ndarray, allowed: np.ndarray, room: int) -> np.ndarray:
