@@ -1,7 +1,8 @@
 """Packing of tokenized documents into training sequences of a fixed length, with little padding.
 
-A document is cut only where it exceeds a sequence. The lengths of the pieces make a cutting-stock
-problem, whose patterns are dealt to the pieces by their rank among those of equal length.
+A document is cut where it exceeds a sequence, and elsewhere only to save much padding. The lengths
+of the pieces make a cutting-stock problem, whose patterns are dealt to the pieces by their rank
+among those of equal length.
 """
 
 from __future__ import annotations
@@ -33,12 +34,16 @@ def cut_into_pieces(
     tokenizer: ByteLevelBpe,
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = 0,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Each document's ids and ``end_id``, as whole sequences and one remainder.
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian
     32-bit integers. A null or empty text is just the end id. Every row is a document of its own,
     also a repeated one or one with a null id. Other columns are ignored.
+
+    Where the pieces cannot be packed with a share of at most ``max_padding``, as when many copies
+    each fill over half a sequence, those that leave the gaps are cut in two.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -57,7 +62,13 @@ def cut_into_pieces(
         }
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_texts(documents.select("doc_id", "text"), cut, schema, batch_bytes=2**22)
+    pieces = store(map_texts(documents.select("doc_id", "text"), cut, schema, 2**22), "token-pieces")
+    plan = _plan(pieces, sequence_length)
+    gaps = {pattern: 1 - sum(pattern) / sequence_length for pattern in plan}
+    # However the pieces are cut, one sequence may stay nearly empty.
+    if sum(times * (gaps[pattern] - max_padding) for pattern, times in plan.items()) <= 1:
+        return pieces
+    return _cut_in_two(pieces, {max(pattern) for pattern, gap in gaps.items() if gap > max_padding})
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -69,8 +80,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     """
     piece = F.struct("*").alias("piece")
     stored = store(pieces.select("length", piece).withColumn("order", F.xxhash64("piece")), "pieces")
-    plan = cut_stock(dict(stored.groupBy("length").count().collect()), sequence_length)
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(_plan(stored, sequence_length))))
     rank = F.col("number") - 1
     slotted = number_rows(stored, ["length"], ["order"], "number").join(slots, "length")
     slotted = slotted.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
@@ -99,6 +109,22 @@ def assemble_sequences(
     )
 
 
+def _plan(pieces: DataFrame, sequence_length: int) -> dict[tuple[int, ...], int]:
+    return cut_stock(dict(pieces.groupBy("length").count().collect()), sequence_length)
+
+
+def _cut_in_two(pieces: DataFrame, lengths: set[int]) -> DataFrame:
+    """Cut the pieces of these lengths at places chosen by hash, which gives parts of all sizes."""
+    start, length, head = F.col("start"), F.col("length"), F.col("head")
+    anywhere = 1 + F.pmod(F.xxhash64("doc_id", "start"), length)
+    marked = pieces.withColumn("head", F.when(length.isin(lengths), anywhere).otherwise(length))
+    skipped, size = F.col("second") * head, F.col("size")
+    parts = marked.select("*", F.posexplode(F.array(head, length - head)).alias("second", "size"))
+    ids = F.substring("ids", (4 * skipped + 1).cast("int"), (4 * size).cast("int"))
+    parts = parts.where(size > 0).withColumns({"start": start + skipped, "length": size, "ids": ids})
+    return parts.select(pieces.columns)
+
+
 def _slots(plan: Mapping[tuple[int, ...], int]) -> pa.Table:
     """For each length in each pattern, the ranks of the pieces that go there."""
     slots, dealt, sequence = [], Counter(), 0
