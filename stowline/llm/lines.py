@@ -29,12 +29,19 @@ from stowline.operators.joins import join_summary
 _PLACE = [*KEY, "start", "length"]
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
 
+_TRIGRAM_BYTES = 512
+
+# The multipliers and shifts of the SplitMix64 generator.
+_MIXING = np.array(
+    [(0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)], np.uint64
+)
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same, once case, punctuation and spacing are set aside.
 
-    Their fingerprints, made of their distinct byte trigrams, must differ in at most
+    Their fingerprints, made of their distinct byte n-grams, must differ in at most
     ``max_distance`` of 64 bits, and their edit similarity must reach ``min_similarity``. Lines of
     under ``min_bytes`` match nothing. ``tile_rows`` bounds how many lines are verified together
     and does not affect the result.
@@ -86,33 +93,27 @@ def _fingerprint_lines(batch: pa.RecordBatch, min_bytes: int) -> Columns:
         **digests(data, offsets[chosen], offsets[chosen + 1]),
         "start": positions[chosen] - positions[first_lines[rows[chosen]]],
         "length": lengths[chosen],
-        "fingerprint": trigram_simhash(data, offsets)[chosen],
+        "fingerprint": line_simhash(data, offsets)[chosen],
     }
 
 
-def trigram_simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each row's SimHash over its distinct byte trigrams.
+def line_simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each row's SimHash over its distinct byte n-grams, of three bytes at first and then of eight.
 
-    Were repeats to vote, all long lines of one language would come out alike.
+    An edit changes few trigrams, but all very long lines of one language have much the same ones.
     """
-    rows = owners(offsets)
-    trigrams = words_at(np.append(data, np.uint8(0)), "<u4") & 0xFFFFFF
-    features = np.sort((rows[:-2] << 24 | trigrams)[rows[:-2] == rows[2:]])
+    rows, places = owners(offsets), np.arange(len(data))
+    is_early = places - offsets[rows] < _TRIGRAM_BYTES
+    grams = words_at(np.pad(data, (0, 7)), "<u8")
+    grams = np.where(is_early, grams & np.uint64(0xFFFFFF), grams) * _MIXING[0][0] >> np.uint64(32)
+    features = rows << 32 | grams.view(np.int64)
+    features = np.sort(features[places + np.where(is_early, 3, 8) <= offsets[1:][rows]])
     features = features[changes(features)]
-    feature_offsets = np.searchsorted(features, np.arange(len(offsets)) << 24)
-    return majority_bits(_scrambled((features & 0xFFFFFF).view(np.uint64)), feature_offsets)
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    # The multipliers and shifts of the SplitMix64 generator.
-    for multiplier, shift in (
-        (0x9E3779B97F4A7C15, 30),
-        (0xBF58476D1CE4E5B9, 27),
-        (0x94D049BB133111EB, 31),
-    ):
-        values = values * np.uint64(multiplier)
-        values ^= values >> np.uint64(shift)
-    return values
+    hashes = (features & 0xFFFFFFFF).view(np.uint64)
+    for multiplier, shift in _MIXING:
+        hashes *= multiplier
+        hashes ^= hashes >> shift
+    return majority_bits(hashes, np.searchsorted(features, np.arange(len(offsets)) << 32))
 
 
 def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:

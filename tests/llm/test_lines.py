@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from stowline.llm.corpus import normalised
 from stowline.llm.edit_distance import edit_distance, is_similar
-from stowline.llm.lines import LineMatching, drop_repeated_lines, trigram_simhash
+from stowline.llm.lines import LineMatching, drop_repeated_lines, line_simhash
 from tests.llm.samples import CLASHING, differing_bits, documents, groups_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -35,6 +35,11 @@ def test_edit_distance_and_similarity_are_exact(one, other, shared):
     assert is_similar(one, other, 0.75) == (4 * distance <= max(len(one), len(other)))
 
 
+def test_unrelated_long_lines_have_distant_fingerprints():
+    one, other = line_simhash(*normalised(pa.array([prose(seed, 20_000) for seed in (1, 2)])))
+    assert differing_bits(one, other) > 16
+
+
 def test_near_lines_go_and_odd_rows_stay(spark):
     line, long_line = prose("line", 150), prose("long line", 40_000)
     rows = [
@@ -61,7 +66,7 @@ def test_groups_match_all_pairs(spark, tile_rows):
         line, place = chance.choice(lines), chance.randrange(200)
         lines.append(re.sub(" +", " ", line[:place] + chance.choice("xyq") + line[place + 1 :]))
     chance.shuffle(lines)
-    items = list(zip(lines, trigram_simhash(*normalised(pa.array(lines)))))
+    items = list(zip(lines, line_simhash(*normalised(pa.array(lines)))))
 
     def grouped(similarity):
         return groups_of(
