@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import lowest_linked, owners, portions, ranges, run_offsets
-from stowline.llm.tasks import Columns, map_groups, store, store_counting
+from stowline.llm.tasks import Columns, map_chunks, map_groups, store, store_counting
 from stowline.operators.graph import connected_components
 
 _BUCKET = ["mask", "bits"]
+_LINK = "fingerprint bigint, linked bigint"
 _ALL_LANES = np.uint64(2**64 - 1)
 _COMPARISONS_AT_ONCE = 2**14
 _PLANES_BETWEEN_CHECKS = 8
@@ -46,14 +47,12 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 20
         members = buckets.join(crowded, _BUCKET, "left_semi").select("fingerprint", "mask")
         members = store(members.distinct(), "crowded-fingerprints")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    links = map_groups(
-        reduce(DataFrame.unionByName, settled, buckets),
-        _BUCKET,
-        partial(_spanning_links, radius=radius),
-        "fingerprint bigint, linked bigint",
-        batch_rows=2**14,
-    )
-    return connected_components(links).toDF("fingerprint", "cluster")
+    compare = partial(_spanning_links, radius=radius)
+    links = map_groups(reduce(DataFrame.unionByName, settled, buckets), _BUCKET, compare, _LINK, 2**14)
+    # Joining the links that meet at a fingerprint leaves fewer passes for the components.
+    by_end = links.withColumn("end", F.explode(F.array(*links.columns))).hint("rebalance", "end")
+    shortened = map_chunks(by_end.drop("end"), _shortcuts, _LINK, batch_rows=2**20)
+    return connected_components(shortened).toDF("fingerprint", "cluster")
 
 
 def close_pairs(
@@ -127,7 +126,16 @@ def _spanning_links(batch: pa.RecordBatch, radius: int) -> Columns:
     """Fewer links than fingerprints, which connect all that the close pairs connect."""
     fingerprints = batch["fingerprint"].to_numpy()
     buckets = run_offsets(*(batch[name].to_numpy() for name in _BUCKET))
-    left, right = close_pairs(fingerprints, buckets, radius)
+    return _stars(fingerprints, *close_pairs(fingerprints, buckets, radius))
+
+
+def _shortcuts(links: pa.RecordBatch) -> Columns:
+    fingerprints, ends = np.unique([side.to_numpy() for side in links.columns], return_inverse=True)
+    return _stars(fingerprints, *ends.reshape(2, -1))
+
+
+def _stars(fingerprints: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
+    """Links from each fingerprint to the first that these pairs of indexes connect it to."""
     lowest = lowest_linked(len(fingerprints), left, right)
     linked = lowest != np.arange(len(lowest))
     return {"fingerprint": fingerprints[linked], "linked": fingerprints[lowest[linked]]}

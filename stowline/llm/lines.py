@@ -182,6 +182,7 @@ def _all_tiles(count: str) -> Column:
 
 
 def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
+    """Links from each ``component`` to the lowest that similar lines connect it to in a tile."""
     tile = ["cluster", "tile", "visit"]
 
     def verify(batch: pa.RecordBatch) -> Columns:
@@ -190,22 +191,20 @@ def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
         tiles = run_offsets(*(batch[name].to_numpy() for name in tile))
         tile_of = owners(tiles)
         components = np.column_stack([field.to_numpy() for field in batch["component"].flatten()])
-        groups = np.unique(components, axis=0, return_inverse=True)[1]
-        untried, links = np.ones(len(lines), bool), []
+        _, members, before = np.unique(components, return_index=True, return_inverse=True, axis=0)
+        groups, untried = before.copy(), np.ones(len(lines), bool)
         for line in np.flatnonzero(batch["asks"].to_numpy(zero_copy_only=False)):
             own = slice(*tiles[tile_of[line] : tile_of[line] + 2])
             untried[line] = False
             close = np.bitwise_count(prints[own] ^ prints[line]) <= matching.max_distance
             apart = untried[own] & (groups[own] != groups[line])
             for other in own.start + np.flatnonzero(close & apart):
+                low, high = sorted((groups[line], groups[other]))
                 # Lines that are connected already need no edit distance.
-                if groups[other] == groups[line]:
-                    continue
-                if is_similar(lines[line], lines[other], matching.min_similarity):
-                    groups[own][groups[own] == groups[other]] = groups[line]
-                    links.append((line, other))
-        one, other = np.array(links, np.int64).reshape(-1, 2).T
-        return {"node": batch["component"].take(one), "linked": batch["component"].take(other)}
+                if low != high and is_similar(lines[line], lines[other], matching.min_similarity):
+                    groups[own][groups[own] == high] = low
+        moved, names = np.flatnonzero(groups != before), batch["component"]
+        return {"node": names.take(moved), "linked": names.take(members[groups[moved]])}
 
     return map_groups(
         tiled.select(*tile, "component", "asks", "fingerprint", "text"),

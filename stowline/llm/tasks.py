@@ -75,6 +75,22 @@ def map_texts(
     return _map_batches(rows, divide, function, schema)
 
 
+def map_chunks(rows: DataFrame, function: BatchFunction, schema: str, batch_rows: int) -> DataFrame:
+    """The rows that ``function`` makes of as much of a partition at once as ``batch_rows`` allows."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for batch in batches:
+            if sum(map(len, gathered)) >= batch_rows:
+                yield pa.concat_batches(gathered)
+                gathered = []
+            gathered.append(batch)
+        if gathered:
+            yield pa.concat_batches(gathered)
+
+    return _map_batches(rows, divide, function, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str, batch_rows: int
 ) -> DataFrame:
