@@ -12,7 +12,6 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from stowline.llm.arrays import ranges, run_offsets
 from stowline.llm.neighbours import Blocking, Vectors, best_of, is_finite, search_in_blocks
 
 _NARROWEST_SLOT = 0.5
-_WIDENING = 1.1
+_REFINEMENTS = 5
 
 
 @dataclass(frozen=True)
@@ -78,11 +77,20 @@ class HashIndex:
         projected = np.tensordot(lifted, self._directions, (1, 2)).astype(np.float32)
         sample = random.permutation(len(vectors))[: hashing.tuning_rows]
         truths = [self._true_neighbours(row, k) for row in sample]
-        for step in count():
-            self._fill(projected, _NARROWEST_SLOT * _WIDENING**step)
+
+        def suffices(width: float) -> bool:
+            self._fill(projected, width)
             hits = [self.candidates(vectors[row])[truth] for row, truth in zip(sample, truths)]
-            if (found := np.concatenate(hits)).sum() >= min(hashing.target_recall, 1) * len(found):
-                break
+            found = np.concatenate(hits)
+            return found.sum() >= min(hashing.target_recall, 1) * len(found)
+
+        width = _NARROWEST_SLOT
+        while not suffices(width):
+            width *= 2
+        for halving in range(1, _REFINEMENTS + 1):
+            if suffices(narrower := width / 2 ** (0.5**halving)):
+                width = narrower
+        self._fill(projected, width)
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """A mask of the rows in any of the buckets that the query probes."""
