@@ -51,7 +51,8 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 20
     links = map_groups(reduce(DataFrame.unionByName, settled, buckets), _BUCKET, compare, _LINK, 2**14)
     # Joining the links that meet at a fingerprint leaves fewer passes for the components.
     by_end = links.withColumn("end", F.explode(F.array(*links.columns))).hint("rebalance", "end")
-    shortened = map_chunks(by_end.drop("end"), _shortcuts, _LINK, batch_rows=2**20)
+    in_order = by_end.sortWithinPartitions("end", *links.columns).drop("end")
+    shortened = map_chunks(in_order, _shortcuts, _LINK, batch_rows=2**20)
     return connected_components(shortened).toDF("fingerprint", "cluster")
 
 
@@ -135,10 +136,14 @@ def _shortcuts(links: pa.RecordBatch) -> Columns:
 
 
 def _stars(fingerprints: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
-    """Links from each fingerprint to the first that these pairs of indexes connect it to."""
-    lowest = lowest_linked(len(fingerprints), left, right)
-    linked = lowest != np.arange(len(lowest))
-    return {"fingerprint": fingerprints[linked], "linked": fingerprints[lowest[linked]]}
+    """Links from each fingerprint to the lowest that these pairs of indexes connect it to.
+
+    They do not depend on the order of arrival, so a task that is run again gives the same ones.
+    """
+    groups, lowest = lowest_linked(len(fingerprints), left, right), fingerprints.copy()
+    np.minimum.at(lowest, groups, fingerprints)
+    linked = lowest[groups] != fingerprints
+    return {"fingerprint": fingerprints[linked], "linked": lowest[groups[linked]]}
 
 
 def _into_blocks(members: DataFrame, masks: list[int], radius: int) -> DataFrame:

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.arrays import changes, cut_bytes, offsets_of, owners, run_offsets, words_at
+from stowline.llm.arrays import (
+    changes,
+    cut_bytes,
+    offsets_of,
+    owners,
+    portions,
+    run_offsets,
+    words_at,
+)
 from stowline.llm.corpus import KEY, KEY_SCHEMA, excerpts, keyed_texts, keys_at, normalised, revisit
 from stowline.llm.edit_distance import is_similar
 from stowline.llm.hamming import hamming_clusters
@@ -67,7 +75,6 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
         texts.drop("rest"),
         partial(_fingerprint_lines, min_bytes=matching.min_bytes),
         f"{_PLACE_SCHEMA}, {DIGEST_SCHEMA}, fingerprint bigint",
-        batch_bytes=2**17,
     )
     lines = store(lines, "lines").withColumn("place", F.struct(*_PLACE))
     variants = lines.groupBy(*DIGEST, "fingerprint").agg(
@@ -102,6 +109,11 @@ def line_simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     An edit changes few trigrams, but all very long lines of one language have much the same ones.
     """
+    parts = (offsets[part.start : part.stop + 1] for part in portions(np.diff(offsets), 2**16))
+    return np.concatenate([_simhash_at_once(data[at[0] : at[-1]], at - at[0]) for at in parts])
+
+
+def _simhash_at_once(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     rows, places = owners(offsets), np.arange(len(data))
     is_early = places - offsets[rows] < _TRIGRAM_BYTES
     grams = words_at(np.pad(data, (0, 7)), "<u8")
