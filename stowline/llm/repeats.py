@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import (
@@ -103,12 +103,21 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, anchor_bytes: in
         longer = window - (window - anchor) // _NARROWING
         crowd = contents.where("crowded").select(*DIGEST, "text", "copies")
         crowd = crowd.withColumnsRenamed(dict(zip(DIGEST, KEY)))
-        found = found.union(_repeated_spans(crowd, window, longer, anchor_bytes))
+        found = found.union(_maximal(_repeated_spans(crowd, window, longer, anchor_bytes)))
     found = store(found, "segment-repeats")
     located = places.select(*KEY, *DIGEST, F.col("start").alias("base")).join(found, DIGEST)
     return located.select(*KEY, *((F.col("base") + F.col(n)).alias(n) for n in ("start", "end")))
 
 
+def _maximal(spans: DataFrame) -> DataFrame:
+    """Join each segment's overlapping spans, before all its copies would multiply them."""
+    start, in_order = F.col("start"), Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("opening", F.when(reached.isNull() | (start > reached), start))
+    runs = opening.withColumn("start", F.max("opening").over(in_order))
+    return runs.groupBy(*KEY, "start").agg(F.max("end").alias("end"))
+
+
 def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> Columns:
     """The runs of windows with one anchor. ``hits`` counts the places where that anchor won."""
     data, offsets = flat_bytes(batch["text"])
