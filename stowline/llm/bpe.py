@@ -33,20 +33,30 @@ _HASHED_BYTES = 32
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer: ByteLevelBpe, chunk_bytes: int = 512
+    documents: DataFrame, tokenizer: ByteLevelBpe, chunk_bytes: int = 512, round_trip: bool = False
 ) -> DataFrame:
     """Replace ``text`` by ``ids``, exactly as the tokenizer's library encodes it.
 
     No special token is added, but their strings in a text become their ids. Every row comes back,
     also a repeated one or one with a null id, and an earlier ``ids`` column is replaced. A null
     text is empty and has no ids. ``chunk_bytes``, the mean chunk size, does not affect the result.
+    With ``round_trip`` the same pass adds what ``decode_ids`` makes of the ids, as ``decoded``.
     """
     if chunk_bytes < 2 * _HASHED_BYTES:
         raise ValueError(f"chunk_bytes must be at least {2 * _HASHED_BYTES}")
     texts = keyed_texts(documents)
     known = encode_shared_chunks(texts, tokenizer, chunk_bytes)
-    encoded = revisit(texts, known, partial(_assemble, tokenizer=tokenizer), "array<int>")
-    return encoded.select(F.col("rest").withField("ids", F.col("result")).alias("row")).select("row.*")
+
+    def encode(batch: pa.Array, notes: pa.Array) -> pa.Array:
+        ids = _assemble(batch, notes, tokenizer)
+        decoded = tokenizer.decode(*ids) if round_trip else [None] * len(batch)
+        return pa.StructArray.from_arrays([cut_lists(*ids), decoded], ["ids", "decoded"])
+
+    encoded = revisit(texts, known, encode, "struct<ids array<int>, decoded string>")
+    row = F.col("rest").withField("ids", F.col("result.ids"))
+    if round_trip:
+        row = row.withField("decoded", F.col("result.decoded"))
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 def encode_shared_chunks(texts: DataFrame, tokenizer: ByteLevelBpe, chunk_bytes: int) -> DataFrame:
@@ -60,13 +70,13 @@ def encode_shared_chunks(texts: DataFrame, tokenizer: ByteLevelBpe, chunk_bytes:
     uses = chunks.groupBy(*DIGEST).agg(
         F.count("*").alias("uses"), F.min(F.struct(*KEY, "start", "length")).alias("first")
     )
-    shared = excerpts(texts, uses.where(F.col("uses") > 1).select(*DIGEST, "first.*"))
+    shared = uses.where(F.col("uses") > 1).select(*DIGEST, "first.*")
 
     def encode(chunk_texts: pa.Array) -> pa.Array:
         ids, offsets = tokenizer.encode(chunk_texts)
         return cut_bytes(ids.astype(_packed_id(tokenizer)), offsets)
 
-    encoded = shared.select(*DIGEST, map_values(encode, "binary", "text").alias("ids"))
+    encoded = excerpts(texts, shared, encode).select(*DIGEST, F.col("text").alias("ids"))
     return chunks.join(store(encoded, "chunk-ids"), DIGEST).select(*KEY, "start", "length", "ids")
 
 
@@ -106,7 +116,7 @@ def _cut_chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Columns:
     }
 
 
-def _assemble(texts: pa.Array, notes: pa.Array, tokenizer: ByteLevelBpe) -> pa.Array:
+def _assemble(texts: pa.Array, notes: pa.Array, tokenizer: ByteLevelBpe) -> tuple[np.ndarray, ...]:
     """Draft each text from its shared chunks and the stretches between them, and repair it."""
     (data, offsets), (shared, shared_offsets) = flat_bytes(texts), flat_notes(notes)
     starts = offsets[owners(shared_offsets)] + shared.field("start").to_numpy()
@@ -119,7 +129,7 @@ def _assemble(texts: pa.Array, notes: pa.Array, tokenizer: ByteLevelBpe) -> pa.A
     reused = packed.view(id_type).astype(np.int32), packed_offsets // id_type.itemsize
     own = tokenizer.encode(cut_bytes(data, bounds).filter(~is_shared))
     ids = _repair(_interleave(is_shared, reused, own), joins, data, offsets, tokenizer)
-    return cut_lists(ids, np.searchsorted(offsets_of(tokenizer.token_lengths[ids]), offsets))
+    return ids, np.searchsorted(offsets_of(tokenizer.token_lengths[ids]), offsets)
 
 
 def _repair(

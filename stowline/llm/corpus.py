@@ -7,6 +7,7 @@ fetch an excerpt or to apply a result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,16 @@ def revisit(
     return noted.withColumn("result", result).drop("text", "notes")
 
 
-def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add to rows of ``KEY``, ``start`` and ``length`` the bytes they point to, as ``text``."""
+def excerpts(
+    texts: DataFrame, wanted: DataFrame, convert: Callable[[pa.Array], pa.Array] | None = None
+) -> DataFrame:
+    """Add to rows of ``KEY``, ``start`` and ``length`` the bytes they point to, as ``text``.
+
+    ``convert`` may turn them into other bytes on the way.
+    """
     noted = _with_notes(texts.select(*KEY, "text"), wanted, "inner").dropDuplicates(KEY)
-    cut = noted.withColumn("text", _on_unpacked(_cut_excerpts, "array<binary>", BATCH_BYTES))
+    fetch = partial(_cut_excerpts, convert=convert)
+    cut = noted.withColumn("text", _on_unpacked(fetch, "array<binary>", BATCH_BYTES))
     return cut.select(*KEY, F.inline(F.arrays_zip("notes", "text"))).select(*KEY, "notes.*", "text")
 
 
@@ -105,7 +112,8 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _with_notes(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     note = F.struct(*(name for name in notes.columns if name not in KEY))
     by_text = notes.groupBy(*KEY).agg(F.sort_array(F.collect_set(note)).alias("notes"))
-    return texts.withColumn("text", packed("text")).join(by_text, KEY, how)
+    # Notes grow with the corpus, and are far larger than their compressed tables let Spark expect.
+    return texts.withColumn("text", packed("text")).join(by_text.hint("merge"), KEY, how)
 
 
 def _on_unpacked(function: Callable, result_type: str, batch_bytes: int) -> Column:
@@ -115,10 +123,10 @@ def _on_unpacked(function: Callable, result_type: str, batch_bytes: int) -> Colu
     return map_values(evaluate, result_type, "text", "notes", batch_bytes=batch_bytes // 2)
 
 
-def _cut_excerpts(texts: pa.Array, notes: pa.Array) -> pa.Array:
+def _cut_excerpts(texts: pa.Array, notes: pa.Array, convert: Callable | None) -> pa.Array:
     (data, offsets), (wanted, wanted_offsets) = flat_bytes(texts), flat_notes(notes)
     starts = offsets[owners(wanted_offsets)] + wanted.field("start").to_numpy()
     ends = starts + wanted.field("length").to_numpy()
     text = data.tobytes()
-    cut = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    return cut_lists(pa.array(cut, pa.binary()), wanted_offsets)
+    cut = pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+    return cut_lists(convert(cut) if convert else cut, wanted_offsets)

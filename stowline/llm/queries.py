@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm.bpe import decode_ids, encode_documents
+from stowline.llm.bpe import encode_documents
 from stowline.llm.lines import drop_repeated_lines
 from stowline.llm.mtree import exact_top_k, quantized
 from stowline.llm.multiprobe import approximate_top_k
@@ -103,9 +103,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Digests of each document's ids, and of the text that they decode to."""
     tokenizer = load_tokenizer(tokenizer_file(BYTE_BPE, tokenizer_dir))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_documents(documents, tokenizer).select(
+    return encode_documents(documents, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -139,14 +140,15 @@ class Memo:
 
     _LONGEST_KEY = 64
 
-    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 2**19) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 2**18) -> None:
         self._compute, self._capacity = compute, capacity
         self._known: dict[bytes, object] = {}
 
     def __call__(self, keys: pa.Array) -> tuple[list, np.ndarray]:
         """The results for the distinct keys, and each key's index among them."""
         if len(self._known) > self._capacity:
-            self._known.clear()
+            # Common keys turn up early, so the earlier half is the one to keep.
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         coded, known = keys.dictionary_encode(), self._known
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [key for key in distinct if key not in known]

@@ -15,7 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, partial
 from math import log
 
 import numpy as np
@@ -54,6 +54,20 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
+    @cached_property
+    def gains(self) -> Memo:
+        """For windows, the bytes that the toxic dictionary saves against the ordinary one."""
+        toxic, ordinary = (
+            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
+            for data in (self.toxic, self.ordinary)
+        )
+
+        def measure(windows: list[bytes]) -> list[int]:
+            framed = [b" " + window + _FILLER for window in windows]
+            return [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in framed]
+
+        return Memo(measure)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -119,7 +133,7 @@ def _profiles(texts: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
     On that scale there is a bounded number of different profiles, however large the corpus.
     """
     windows, offsets = _windows(texts)
-    distinct_gains, indexes = _gains_under(dictionaries)(windows)
+    distinct_gains, indexes = dictionaries.gains(windows)
     gains = np.array(distinct_gains, np.int8)[indexes]
     reaching = [np.flatnonzero(gains >= threshold) for threshold in GAIN_THRESHOLDS]
     counts = np.diff([offsets, *(np.searchsorted(places, offsets) for places in reaching)]).T
@@ -139,20 +153,6 @@ def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return windows, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=_FOLDS)
-def _gains_under(dictionaries: Dictionaries) -> Memo:
-    toxic, ordinary = (
-        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
-        for data in (dictionaries.toxic, dictionaries.ordinary)
-    )
-
-    def gains(windows: list[bytes]) -> list[int]:
-        framed = [b" " + window + _FILLER for window in windows]
-        return [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in framed]
-
-    return Memo(gains, capacity=2**18)
-
-
 @dataclass(frozen=True)
 class _Sample:
     """For each fold of a class: the distinct windows of its texts, and how many hold each stem."""

@@ -52,9 +52,9 @@ def test_pre_tokens_are_independent_of_their_surroundings(texts):
 
 @pytest.mark.parametrize("chunk_bytes", [64, 512])
 def test_reused_chunks_give_the_library_ids_and_decode_back(spark, rows, chunk_bytes):
-    encoded = encode_documents(documents(spark, rows, "ids"), BYTES, chunk_bytes)
+    encoded = encode_documents(documents(spark, rows, "ids"), BYTES, chunk_bytes, round_trip=True)
     assert_rows(
-        encoded.select("doc_id", "ids", decode_ids("ids", BYTES), "rest"),
+        encoded.select("doc_id", "ids", "decoded", "rest"),
         [(doc_id, tuple(library_ids(text)), text or "", "extra") for doc_id, text in rows],
     )
 
