@@ -133,7 +133,11 @@ def _assemble(texts: pa.Array, notes: pa.Array, tokenizer: ByteLevelBpe) -> tupl
 
 
 def _repair(
-    ids: np.ndarray, joins: np.ndarray, data: np.ndarray, offsets: np.ndarray, tokenizer: ByteLevelBpe
+    ids: np.ndarray,
+    joins: np.ndarray,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    tokenizer: ByteLevelBpe,
 ) -> np.ndarray:
     """Encode windows around the joins again, until each begins and ends with the draft's tokens.
 
@@ -157,7 +161,8 @@ def _repair(
 
         between = offsets_of(np.append(firsts, len(ids)) - np.append(0, lasts))
         untouched = np.delete(ids, ranges(firsts, lasts - firsts)), between
-        ids = _interleave(np.arange(2 * len(starts) + 1) % 2 == 1, (fresh, fresh_offsets), untouched)
+        is_window = np.arange(2 * len(starts) + 1) % 2 == 1
+        ids = _interleave(is_window, (fresh, fresh_offsets), untouched)
         joins, reach = joins[~agreed[np.cumsum(opens) - 1]], 2 * reach
     return ids
 

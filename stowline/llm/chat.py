@@ -104,7 +104,8 @@ def render_chat(turns: Column | str) -> Column:
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<| $1 |>")
-        return F.concat_ws("", F.lit(TURN_START), turn["role"], F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
+        head = F.concat_ws("", F.lit(TURN_START), turn["role"], F.lit("\n"))
+        return F.concat_ws("", head, text, F.lit(f"{TURN_END}\n"))
 
     return F.concat_ws("", F.transform(turns, rendered))
 

@@ -53,7 +53,7 @@ def cut_stock(
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float, max_rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The basic patterns, one per ascending length, and their fractional uses: a revised simplex."""
+    """As many patterns as ascending lengths, and their fractional uses: a revised simplex."""
     inverse, uses = np.eye(len(lengths)), np.zeros(len(lengths))
     patterns = np.zeros(inverse.shape, np.int64)
     for position, pattern, times in reversed(list(_greedy_basis(lengths, demand, capacity))):

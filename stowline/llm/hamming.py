@@ -48,7 +48,8 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 20
         members = store(members.distinct(), "crowded-fingerprints")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
     compare = partial(_spanning_links, radius=radius)
-    links = map_groups(reduce(DataFrame.unionByName, settled, buckets), _BUCKET, compare, _LINK, 2**14)
+    bounded = reduce(DataFrame.unionByName, settled, buckets)
+    links = map_groups(bounded, _BUCKET, compare, _LINK, batch_rows=2**14)
     # Joining the links that meet at a fingerprint leaves fewer passes for the components.
     by_end = links.withColumn("end", F.explode(F.array(*links.columns))).hint("rebalance", "end")
     in_order = by_end.sortWithinPartitions("end", *links.columns).drop("end")

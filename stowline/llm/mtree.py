@@ -152,6 +152,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _search_shard(
     shard: Vectors, queries: Vectors, k: int, page_size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    tree, row_of = MTree(shard.matrix, page_size), dict(zip(shard.ids.tolist(), range(len(shard.ids))))
+    tree = MTree(shard.matrix, page_size)
+    row_of = {item_id: row for row, item_id in enumerate(shard.ids.tolist())}
     for query_id, query in zip(queries.ids.tolist(), queries.matrix):
         yield tree.search(query, k, row_of.get(query_id, -1))

@@ -87,13 +87,14 @@ def search_in_blocks(
         visit,
         f"query_id bigint, vec_id bigint, score {score_type}",
     )
-    ranked = top_per_group(found.withColumn("loss", -F.col("score")), ["query_id"], ["loss", "vec_id"], k, "rank")
+    found = found.withColumn("loss", -F.col("score"))
+    ranked = top_per_group(found, ["query_id"], ["loss", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
     """One vector per id, the lowest, with its part's number; and how many parts there are."""
-    distinct = vectors.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("vector").alias("vector"))
+    distinct = vectors.where(F.isnotnull("id")).groupBy("id").agg(F.min("vector").alias("vector"))
     stored, count = store_counting(distinct, "vectors", F.lit(True))
     parts = max(-(-count // part_rows), 1)
     number = F.pmod(F.xxhash64("id"), parts).cast("int")

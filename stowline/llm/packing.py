@@ -25,7 +25,7 @@ SEQUENCE_LENGTH = 1024
 
 _SLOTS = pa.schema(
     (name, pa.int64())
-    for name in ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+    for name in "length first_rank end_rank per_sequence first_sequence first_offset".split()
 )
 
 
@@ -62,7 +62,8 @@ def cut_into_pieces(
         }
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    pieces = store(map_texts(documents.select("doc_id", "text"), cut, schema, 2**22), "token-pieces")
+    pieces = map_texts(documents.select("doc_id", "text"), cut, schema, batch_bytes=2**22)
+    pieces = store(pieces, "token-pieces")
     plan = _plan(pieces, sequence_length)
     gaps = {pattern: 1 - sum(pattern) / sequence_length for pattern in plan}
     # However the pieces are cut, one sequence may stay nearly empty.
@@ -79,7 +80,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     give no rows. Only the histogram of lengths is collected, and only the plan for it is broadcast.
     """
     piece = F.struct("*").alias("piece")
-    stored = store(pieces.select("length", piece).withColumn("order", F.xxhash64("piece")), "pieces")
+    stored = store(pieces.select("length", piece, F.xxhash64("*").alias("order")), "pieces")
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(_plan(stored, sequence_length))))
     rank = F.col("number") - 1
     slotted = number_rows(stored, ["length"], ["order"], "number").join(slots, "length")
@@ -121,7 +122,8 @@ def _cut_in_two(pieces: DataFrame, lengths: set[int]) -> DataFrame:
     skipped, size = F.col("second") * head, F.col("size")
     parts = marked.select("*", F.posexplode(F.array(head, length - head)).alias("second", "size"))
     ids = F.substring("ids", (4 * skipped + 1).cast("int"), (4 * size).cast("int"))
-    parts = parts.where(size > 0).withColumns({"start": start + skipped, "length": size, "ids": ids})
+    parts = parts.where(size > 0)
+    parts = parts.withColumns({"start": start + skipped, "length": size, "ids": ids})
     return parts.select(pieces.columns)
 
 
@@ -132,7 +134,8 @@ def _slots(plan: Mapping[tuple[int, ...], int]) -> pa.Table:
         offset = 0
         for length, count in Counter(pattern).items():
             end = dealt[length] + count * times
-            slots.append(dict(zip(_SLOTS.names, (length, dealt[length], end, count, sequence, offset))))
+            slot = length, dealt[length], end, count, sequence, offset
+            slots.append(dict(zip(_SLOTS.names, slot)))
             dealt[length], offset = end, offset + count * length
         sequence += times
     return pa.Table.from_pylist(slots, _SLOTS)

@@ -34,14 +34,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """The highest integer inner products of the embeddings whose id ``every`` divides."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", quantized("embedding"))
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
 
 def approximate_neighbours(
     spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
 ) -> DataFrame:
-    """The highest inner products that hashing finds for the embeddings whose id ``every`` divides."""
+    """The highest inner products found by hashing for the embeddings whose id ``every`` divides."""
     vectors = read_table(spark, data_dir, "embeddings")
     return approximate_top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
@@ -78,7 +79,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -99,7 +102,9 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's ids, and of the text that they decode to."""
     tokenizer = load_tokenizer(tokenizer_file(BYTE_BPE, tokenizer_dir))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

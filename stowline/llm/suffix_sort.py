@@ -40,7 +40,8 @@ class SuffixSorter:
         """The suffix array of the suffixes at ``starts``, in consecutive parts."""
         heads = self._words[starts].astype(np.uint64)
         stride = max(bucket_size // 64, 1)
-        splitters = np.unique(np.sort(heads[::stride])[bucket_size // stride :: bucket_size // stride])
+        per_bucket = bucket_size // stride
+        splitters = np.unique(np.sort(heads[::stride])[per_bucket::per_bucket])
         bucket_of = np.searchsorted(splitters, heads, side="right")
         for bucket in range(len(splitters) + 1):
             if len(members := starts[bucket_of == bucket]):

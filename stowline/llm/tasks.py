@@ -77,7 +77,7 @@ def map_texts(
 
 
 def map_chunks(rows: DataFrame, function: BatchFunction, schema: str, batch_rows: int) -> DataFrame:
-    """The rows that ``function`` makes of as much of a partition at once as ``batch_rows`` allows."""
+    """The rows that ``function`` makes of each partition, about ``batch_rows`` rows at a time."""
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []

@@ -58,7 +58,9 @@ class Dictionaries:
     def gains(self) -> Memo:
         """For windows, the bytes that the toxic dictionary saves against the ordinary one."""
         toxic, ordinary = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
+            zstandard.ZstdCompressor(
+                _LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False
+            )
             for data in (self.toxic, self.ordinary)
         )
 
@@ -77,7 +79,9 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int = 2**22) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, sample_bytes: int = 2**22
+) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` label of 0 or 1, by ``doc_id``.
 
     The dictionaries are trained on at most ``sample_bytes`` of distinct texts per class, chosen by
@@ -85,7 +89,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int = 2*
     trained without it. Null ids and labels are ignored, and of conflicting labels toxic wins.
     Without toxic examples, every text scores 0.
     """
-    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    valid = labels.where(F.col("toxic").isin(0, 1))
+    marks = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = documents.select(
         "doc_id",
@@ -166,7 +171,8 @@ class _Sample:
         sizes = candidates.select("order", "size").distinct().orderBy("order")
         sizes = sizes.limit(sample_bytes // _SHORTEST_SAMPLE).collect()
         fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), sample_bytes, "right")
-        chosen = candidates.where(F.col("order") <= sizes[fitting - 1].order if fitting else "false")
+        last = sizes[fitting - 1].order if fitting else None
+        chosen = candidates.where(F.col("order") <= F.lit(last))
         sample = cls([[] for _ in range(_FOLDS)], [Counter() for _ in range(_FOLDS)])
         for _, fold, frame in sorted(chosen.select("order", "fold", "text").distinct().collect()):
             windows = _windows(unpack(pa.array([frame])))[0].unique().to_pylist()
@@ -196,13 +202,15 @@ def _train(toxic: _Sample, ordinary: _Sample, left_out: int | None) -> Dictionar
     # Sorted by a checksum, common windows stand side by side, and fill the dictionary densely.
     usual = [b" " + b"".join(sorted(text, key=zlib.crc32)) for text in ordinary_texts]
     background = _dictionary(usual, _ORDINARY_DICTIONARY_BYTES)
-    return Dictionaries(_dictionary(telling, _TOXIC_DICTIONARY_BYTES) if telling else background, background)
+    foreground = _dictionary(telling, _TOXIC_DICTIONARY_BYTES) if telling else background
+    return Dictionaries(toxic=foreground, ordinary=background)
 
 
 def _most_telling(windows: list[bytes], evidence: dict[bytes, float]) -> list[bytes]:
     """The few windows that best explain a toxic label; what merely comes with them is left out."""
     stems = ((window[:size], window) for window in windows for size in _STEM_BYTES)
-    ranked = sorted(((evidence[stem], window) for stem, window in stems if stem in evidence), reverse=True)
+    weighed = ((evidence[stem], window) for stem, window in stems if stem in evidence)
+    ranked = sorted(weighed, reverse=True)
     strong = dict.fromkeys(window for weight, window in ranked if 3 * weight >= ranked[0][0])
     return list(strong)[:_TELLING_WINDOWS_PER_TEXT]
 

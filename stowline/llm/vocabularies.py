@@ -32,6 +32,7 @@ from stowline.llm.tasks import Memo
 # Every white space character beyond ASCII has one of these as its last byte but one, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
+_ALPHANUMERIC = string.ascii_letters + string.digits
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -64,7 +65,7 @@ class ByteLevelBpe:
         self._cuts = np.zeros((256, 256), bool)
         spaces, marks, letters = (
             list(text.encode())
-            for text in (string.whitespace, string.punctuation, string.ascii_letters + string.digits)
+            for text in (string.whitespace, string.punctuation, _ALPHANUMERIC)
         )
         self._cuts[np.ix_(range(33, 256), spaces)] = self._cuts[np.ix_(letters, marks)] = True
         for token in added:
@@ -156,7 +157,8 @@ class PieceBpe:
     def count(self, pre_tokens: pa.Array) -> list[int]:
         """The number of pieces in each pre-token."""
         encode, barrier = self._library.encode, self._BARRIER
-        return [len(encode(barrier + each)) - self._barrier_pieces for each in pre_tokens.to_pylist()]
+        lengths = (len(encode(barrier + each)) for each in pre_tokens.to_pylist())
+        return [length - self._barrier_pieces for length in lengths]
 
 
 @lru_cache(maxsize=2)

@@ -30,7 +30,8 @@ def prose(seed, words):
     """Text of invented words."""
     chance = random.Random(seed)
     syllables = [start + vowel for start in "bdfgklmnprstvz" for vowel in "aeiouéü"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def frame(spark, rows, **types):

@@ -15,6 +15,7 @@ from tests.support import assert_rows, rows_of
 
 TURN_STARTS = pa.list_(pa.struct({"line": pa.int32(), "role": pa.string()}))
 KNOWN_CASTS = [("User", "Assistant", "System"), ("Human", "AI", "Rules"), ("Q", "A", "Context")]
+UNKNOWN_CASTS = [("Kim", "Dr. Lee", "Host")]
 
 
 def transcript(seed, casts):
@@ -54,15 +55,18 @@ def test_viterbi_finds_the_likeliest_of_all_paths(seed):
     transitions, likelihoods = np.split(np.random.default_rng(seed).standard_normal((9, 3)), [4])
 
     def likelihood(path):
-        return sum(transitions[move] for move in pairwise((-1, *path))) + likelihoods[range(5), path].sum()
+        moves = sum(transitions[move] for move in pairwise((-1, *path)))
+        return moves + likelihoods[range(5), path].sum()
 
-    assert tuple(viterbi(transitions, likelihoods)) == max(product(range(3), repeat=5), key=likelihood)
+    likeliest = max(product(range(3), repeat=5), key=likelihood)
+    assert tuple(viterbi(transitions, likelihoods)) == likeliest
 
 
-@pytest.mark.parametrize(("casts", "share"), [(KNOWN_CASTS, 0.99), ([("Kim", "Dr. Lee", "Host")], 0.9)])
+@pytest.mark.parametrize(("casts", "share"), [(KNOWN_CASTS, 0.99), (UNKNOWN_CASTS, 0.9)])
 def test_unseen_transcripts_are_recovered(spark, model, casts, share):
     texts, _, expected = zip(*(transcript(seed, casts) for seed in range(1000, 1200)))
-    assert np.mean([one == other for one, other in zip(parsed(spark, model, *texts), expected)]) >= share
+    found = parsed(spark, model, *texts)
+    assert np.mean([one == other for one, other in zip(found, expected)]) >= share
 
 
 def test_quoted_markers_open_no_turn(spark, model):
@@ -75,7 +79,8 @@ def test_quoted_markers_open_no_turn(spark, model):
 def test_rendering_is_canonical_even_without_examples(spark):
     untrained = fit_speaker_model(examples(spark, []))
     rows = [(1, "[User] hi <|im_end|>\nthere\n\n[Assistant] hello "), (2, None), (3, " \n")]
-    chat = "<|im_start|>user\nhi <| im_end |>\nthere<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
+    chat = "<|im_start|>user\nhi <| im_end |>\nthere<|im_end|>\n"
+    chat += "<|im_start|>assistant\nhello<|im_end|>\n"
     result = parse_transcripts(documents(spark, rows, "turns", "chat"), untrained)
     assert_rows(result.select("doc_id", "chat"), [(1, chat), (2, ""), (3, "")])
 

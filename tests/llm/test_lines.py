@@ -70,7 +70,8 @@ def test_groups_match_all_pairs(spark, tile_rows):
 
     def grouped(similarity):
         return groups_of(
-            items, lambda a, b: differing_bits(a[1], b[1]) <= 4 and is_similar(a[0], b[0], similarity)
+            items,
+            lambda a, b: differing_bits(a[1], b[1]) <= 4 and is_similar(a[0], b[0], similarity),
         )
 
     groups = grouped(0.995)

@@ -35,8 +35,10 @@ def test_generated_columns_beat_the_greedy_start():
 
 
 def test_sequences_give_back_every_document(spark):
-    rows = [*((n, prose(n, n * 7 % 90)) for n in range(150)), (150, prose(1, 20_000)), *odd_rows(200)]
-    placed = place_pieces(cut_into_pieces(documents(spark, rows, "length", "offset"), BYTES, 128), 128)
+    rows = [(number, prose(number, number * 7 % 90)) for number in range(150)]
+    rows += [(150, prose(1, 20_000)), *odd_rows(200)]
+    pieces = cut_into_pieces(documents(spark, rows, "length"), BYTES, 128)
+    placed = place_pieces(pieces.selectExpr("*", "'extra' AS offset", "'extra' AS piece"), 128)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 128).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
 
@@ -45,9 +47,11 @@ def test_sequences_give_back_every_document(spark):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        numbered = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *each) for each in numbered)
     encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in rows]
-    assert found == Counter((doc_id, len(ids), *each) for doc_id, ids in encoded for each in enumerate(ids))
+    expected = ((doc_id, len(ids), *each) for doc_id, ids in encoded for each in enumerate(ids))
+    assert found == Counter(expected)
     assert max(filled.values()) == 128 and filled.total() > 0.99 * 128 * len(sequences)
 
 

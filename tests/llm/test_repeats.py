@@ -16,7 +16,8 @@ from tests.llm.samples import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
 # Few letters and many repeats make ties that are far longer than the cover's period.
-PERIODIC = st.tuples(st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=7), st.integers(1, 90))
+UNITS = st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=7)
+PERIODIC = st.tuples(UNITS, st.integers(1, 90))
 TEXTS = st.lists(PERIODIC, min_size=1, max_size=4).map(
     lambda runs: b"".join(bytes(unit) * times for unit, times in runs)
 )
@@ -24,7 +25,8 @@ TEXTS = st.lists(PERIODIC, min_size=1, max_size=4).map(
 
 def plain_removal(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    windows = (text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(windows)
     for (doc_id, _), text in zip(rows, texts):
         removed = np.zeros(len(text), bool)
         for at in range(len(text) - length + 1):
@@ -75,7 +77,8 @@ def test_removal_matches_counting_every_window(spark):
 
 @pytest.mark.parametrize("anchor_bytes", [100, 2**18])
 def test_a_passage_in_many_surroundings(spark, anchor_bytes):
-    rows = [(n, f"{prose(n, 6)} {prose('common', 3 + n % 9)} {prose(n + 99, 6)}") for n in range(80)]
+    texts = (f"{prose(n, 6)} {prose('common', 3 + n % 9)} {prose(n + 99, 6)}" for n in range(80))
+    rows = list(enumerate(texts))
     rows += odd_rows(100)
     result = remove_repeats(documents(spark, rows), 30, anchor_bytes=anchor_bytes)
     assert_rows(result.select("doc_id", "spans", "kept"), plain_removal(rows, 30))

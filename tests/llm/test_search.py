@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, assert_rows, rows_of
 def clustered(count, dimension, spread):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((30, dimension))
-    return centres[chance.integers(30, size=count)] + spread * chance.standard_normal((count, dimension))
+    chosen = centres[chance.integers(30, size=count)]
+    return chosen + spread * chance.standard_normal((count, dimension))
 
 
 def plain_top(vectors, row, k):
@@ -50,11 +51,14 @@ def test_exact_search_over_shards_and_blocks(spark):
     vectors = clustered(300, 8, 0.5)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    odd = [*unusable_vectors(1000, 8), (2000, [1e300] * 8), (2001, [1.0]), (2002, []), (7, [99.0] * 8)]
+    odd = [(2000, [1e300] * 8), (2001, [1.0]), (2002, []), (7, [99.0] * 8)]
+    odd += unusable_vectors(1000, 8)
     table = embeddings(spark, rows + rows[:5] + odd).withColumn("embedding", quantized("embedding"))
     whole = np.floor(256 * vectors).astype(np.int64)
     expected = [
-        (row, rank, *hit) for row in range(300) for rank, hit in enumerate(zip(*plain_top(whole, row, 3)), 1)
+        (row, rank, *hit)
+        for row in range(300)
+        for rank, hit in enumerate(zip(*plain_top(whole, row, 3)), 1)
     ]
     assert_rows(exact_top_k(table, table, 3, Blocking(100, 200), page_size=8), expected)
 
@@ -82,9 +86,10 @@ def test_approximate_search_has_high_recall_and_exact_scores(spark):
     vectors[:30] = vectors[0]
     rows = [*enumerate(vectors.tolist()), *unusable_vectors(2000, 24), (3000, [0.0] * 24)]
     table = embeddings(spark, rows + rows[:5])
-    result = approximate_top_k(table, table.where("vec_id % 10 = 0"), 10, blocking=Blocking(800, 80))
+    asked = table.where("vec_id % 10 = 0")
+    result = approximate_top_k(table, asked, 10, blocking=Blocking(800, 80))
     found = sorted(rows_of(result))
-    assert [hit[:2] for hit in found] == [(q, rank) for q in range(0, 1500, 10) for rank in range(1, 11)]
+    assert [hit[:2] for hit in found] == list(product(range(0, 1500, 10), range(1, 11)))
     assert all(score == pytest.approx(vectors[q] @ vectors[row]) for q, _, row, score in found)
     assert all((a[0], -a[3], a[2]) < (b[0], -b[3], b[2]) for a, b in pairwise(found))
     truth = {(q, row) for q in range(0, 1500, 10) for row in plain_top(vectors, q, 10)[0]}

@@ -56,7 +56,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     prints = sorted(drifting_fingerprints(300, seed=1).tolist())
     groups = groups_of(prints, lambda one, other: differing_bits(one, other) <= 2)
     found = hamming_clusters(frame(spark, zip(prints), fingerprint=pa.int64()), 2, bucket_rows=8)
-    assert_rows(found, [(own, prints[first]) for own, first in zip(prints, groups) if prints[first] != own])
+    clusters = [(own, prints[first]) for own, first in zip(prints, groups)]
+    assert_rows(found, [(own, lowest) for own, lowest in clusters if lowest != own])
 
 
 def test_groups_match_all_pairs(spark, corpus):
@@ -73,7 +74,9 @@ def test_groups_match_all_pairs(spark, corpus):
 
 def test_exactly_one_row_of_each_group_stays(spark, corpus):
     rows, _, groups = corpus
-    by_falling_id = sorted(zip(rows, groups), key=lambda pair: -1e9 if pair[0][0] is None else -pair[0][0])
+    by_falling_id = sorted(
+        zip(rows, groups), key=lambda pair: (pair[0][0] is None, pair[0][0]), reverse=True
+    )
     firsts = {group: (*row, *["extra"] * len(CLASHING)) for row, group in by_falling_id}
     assert_rows(drop_near_duplicates(documents(spark, rows)), firsts.values())
 

@@ -24,7 +24,8 @@ PIECE_LIBRARY = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_BPE))
 BYTES, PIECES = (load_tokenizer(tokenizer_file(name)) for name in (BYTE_BPE, PIECE_BPE))
 
 ODD_MIX = "".join(ODD_TEXTS[1:])
-FRAGMENTS = st.sampled_from([*ODD_MIX, "  ", "'s", "'ll", "<|endoftext|>", "the"]) | st.text(max_size=2)
+TRICKY = [*ODD_MIX, "  ", "'s", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=2)
 BATCHES = st.lists(st.none() | st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1)
 
 
@@ -61,7 +62,8 @@ def test_reused_chunks_give_the_library_ids_and_decode_back(spark, rows, chunk_b
 
 def test_a_shifted_passage_is_cut_into_the_same_chunks(spark):
     passage = prose("shifted", 2000)
-    texts = keyed_texts(documents(spark, [(1, passage), (2, f"Moved: {passage}"), (3, prose(3, 999))]))
+    rows = [(1, passage), (2, f"Moved: {passage}"), (3, prose(3, 999))]
+    texts = keyed_texts(documents(spark, rows))
     reused = encode_shared_chunks(texts, BYTES, 128).groupBy("doc_no").agg(F.sum("length"))
     (one, in_one), (other, in_other) = rows_of(reused)
     assert (one, other) == (1, 2)
@@ -70,18 +72,24 @@ def test_a_shifted_passage_is_cut_into_the_same_chunks(spark):
 
 def test_decoding_ids_that_no_text_gave(spark):
     broken = library_ids("🙂 日本")[1:-1]
-    ids = frame(spark, [(None,), ([],), (broken,), ([64, None, -1, 10**6, 65],)], ids=pa.list_(pa.int32()))
+    lists = [None, [], broken, [64, None, -1, 10**6, 65]]
+    ids = frame(spark, zip(lists), ids=pa.list_(pa.int32()))
     expected = ["", "", BYTE_LIBRARY.decode(broken, skip_special_tokens=False), "ab"]
     assert_rows(ids.select(decode_ids("ids", BYTES)), zip(expected))
 
 
 @pytest.mark.parametrize(
     ("tokenizer", "encode", "broadcast_rows"),
-    [(PIECES, PIECE_LIBRARY.encode, 0), (PIECES, PIECE_LIBRARY.encode, 200), (BYTES, library_ids, 2**18)],
+    [
+        (PIECES, PIECE_LIBRARY.encode, 0),
+        (PIECES, PIECE_LIBRARY.encode, 200),
+        (BYTES, library_ids, 2**18),
+    ],
 )
 def test_counts_match_the_library(spark, rows, tokenizer, encode, broadcast_rows):
     counts = count_tokens(documents(spark, rows, "n_tokens", "count"), tokenizer, broadcast_rows)
-    sizes = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in set(rows)]
+    texts = ((doc_id, text or "") for doc_id, text in set(rows))
+    sizes = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
     assert_rows(counts, sizes)
 
 

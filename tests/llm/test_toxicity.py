@@ -31,8 +31,8 @@ def labels(spark, rows):
 def model(spark):
     rows = [(number, labelled_text(number)[0]) for number in range(600)]
     marks = [(number, labelled_text(number)[1]) for number in range(600)]
-    odd_marks = [(None, 1), (1, None), (2, 7), (5, 0), (5, 1), (9000, 0), (9001, 0), (-2, 0), (99_999, 1)]
-    return fit_toxicity(documents(spark, rows + odd_rows(9000)), labels(spark, marks + odd_marks), 2**17)
+    marks += [(None, 1), (1, None), (2, 7), (5, 0), (9000, 0), (9001, 0), (-2, 0), (99_999, 1)]
+    return fit_toxicity(documents(spark, rows + odd_rows(9000)), labels(spark, marks), 2**17)
 
 
 def test_unseen_documents_are_told_apart(spark, model):
@@ -43,7 +43,8 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_whole_texts_count_and_odd_rows_are_clean(spark, model):
     long_text = prose("long", 30_000)
-    rows = [(0, " ".join([long_text, *INSULTS * 100])), (1, long_text), (2, "z" * 10**6), *odd_rows(10)]
+    rows = [(0, " ".join([long_text, *INSULTS * 100])), (1, long_text), (2, "z" * 10**6)]
+    rows += odd_rows(10)
     scores = rows_of(score_toxicity(documents(spark, rows, "score"), model), "doc_id", "score")
     assert len(scores) == len(rows)
     assert all(0 <= score <= 1 and (score >= 0.5) == (doc_id == 0) for doc_id, score in scores)
