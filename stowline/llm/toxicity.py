@@ -98,7 +98,8 @@ def fit_toxicity(
         F.greatest(F.length(text), F.lit(_SHORTEST_SAMPLE)).alias("size"),
         packed(text).alias("text"),
     )
-    labelled = texts.join(marks, "doc_id").withColumn("fold", F.pmod("order", _FOLDS))
+    # Labels may grow with the corpus, so they are never broadcast.
+    labelled = texts.join(marks.hint("merge"), "doc_id").withColumn("fold", F.pmod("order", _FOLDS))
     labelled = store(labelled, "labelled-texts")
     ordinary, toxic = (
         _Sample.of(labelled.where(F.col("toxic") == label), sample_bytes) for label in (0, 1)
