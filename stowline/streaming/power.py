@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.plans.power.requests import REQUEST_ORDER, listed_names
-from stowline.streaming.job import MergeJob, first_arrivals
+from stowline.streaming.job import MergeJob
 
 
 class PowerState(MergeJob):
@@ -15,7 +15,7 @@ class PowerState(MergeJob):
     input_table = "power_requests"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        names = listed_names(first_arrivals(stream.drop("instance_group")))
+        names = listed_names(stream.drop("instance_group").dropDuplicates())
         request = F.struct(*REQUEST_ORDER, "power_action")
         return names.withColumns({"latest": request, "request_count": F.lit(1)})
 

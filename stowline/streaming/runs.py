@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.plans.runlog.runs import is_error
-from stowline.streaming.job import MergeJob, first_arrivals
+from stowline.streaming.job import MergeJob
 
 
 class RunProgress(MergeJob):
@@ -17,7 +17,7 @@ class RunProgress(MergeJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Only the counts mind a repeated line, so the messages need not be kept as state.
         lines = stream.select("run_id", "seq", is_error().cast("int").alias("error_count"))
-        counts = first_arrivals(lines).withColumn("line_count", F.lit(1))
+        counts = lines.dropDuplicates().withColumn("line_count", F.lit(1))
         extremes = stream.select(
             "run_id",
             F.struct("seq", "instance_nm").alias("opening"),

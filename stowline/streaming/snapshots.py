@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.states import first_ready_at, is_failed, is_ready
@@ -15,7 +15,7 @@ from stowline.plans.backup.ownership import daily_sightings
 from stowline.plans.backup.policy import copy_key, in_live_region
 from stowline.sources.stored import Batches, MergeTable, UpsertTable
 from stowline.sources.tables import read_table, stream_table
-from stowline.streaming.job import AppendJob, MergeJob, first_arrivals, first_times
+from stowline.streaming.job import AppendJob, MergeJob
 
 
 class CopyOrders(AppendJob):
@@ -43,7 +43,7 @@ class CopyOrders(AppendJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         finished = daily_sightings(stream.where(is_ready()))
-        return first_arrivals(finished.select("instance_nm", "region", "kind", "snapshot_id"))
+        return finished.select("instance_nm", "region", "kind", "snapshot_id").dropDuplicates()
 
     def after_append(self, stored: DataFrame, number: int) -> None:
         if not self._orders.is_finished(number):
@@ -59,20 +59,22 @@ class HourlyCounts(MergeJob):
 
     input_table = "snapshots"
     _HOUR = ("hour_start", "region", "kind")
+    _COUNTS = ("started_count", "ready_count", "failed_count")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        created_at = F.col("created_at")
-        return first_times(
-            stream.where(created_at.isNotNull()).withColumn("hour_start", hour_start(created_at)),
-            [*self._HOUR, "snapshot_id"],
-            started_count=F.lit(True),
-            ready_count=is_ready(),
-            failed_count=is_failed(),
+        created_at, shown = F.col("created_at"), (F.lit(True), is_ready(), is_failed())
+        events = (
+            stream.where(created_at.isNotNull())
+            .withColumn("hour_start", hour_start(created_at))
+            .withColumn("event", F.explode(F.array(*map(F.when, shown, self._COUNTS))))
+            .where(F.col("event").isNotNull())
+            .select(*self._HOUR, "snapshot_id", "event")
+            .dropDuplicates()
         )
+        return events.withColumns({name: F.col("event") == name for name in self._COUNTS})
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        counts = ("started_count", "ready_count", "failed_count")
-        sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in counts)
+        sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in self._COUNTS)
         return rows.groupBy(*self._HOUR).agg(*sums)
 
 
@@ -123,44 +125,73 @@ class StalledSnapshots(AppendJob):
 class CopyLag(AppendJob):
     """Matches finished copies with their finished sources, whichever of the two is seen first.
 
-    A stream-to-stream join would keep all copies of one source in a single state partition. Instead
-    each micro-batch is stored and joined with the stored rows, and the matches merge by minimum.
+    A stream-to-stream join would keep all copies of one source in a single state partition. Here a
+    copy only touches its source's state, which brings the source into the same micro-batch if it
+    has been seen. So a micro-batch reads nothing older than the copies still waiting for theirs.
     """
 
     input_table = "snapshots"
     appended_table = "finished"
-    _MATCH = """
-        copy_id string, source_id string, source_ready_at timestamp_ntz,
-        copy_ready_at timestamp_ntz"""
+    _READY = "source_id string, copy_id string, ready_at timestamp_ntz"
 
     def __init__(self, sightings: DataFrame, folder: str) -> None:
         super().__init__(sightings, folder)
-        self._matches = MergeTable(self.spark, f"{folder}/matches", self._MATCH, self._earliest)
+        self._waiting = Batches(self.spark, f"{folder}/waiting", self._READY)
+        self._matches = MergeTable(self.spark, f"{folder}/matches", self._READY, self._earliest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        finished = stream.where(is_ready()).groupBy("snapshot_id", "source_snapshot_id")
-        return finished.agg(F.min("seen_at").alias("seen_at"))
+        """Rows of copies, and without a ``copy_id`` those of the seen sources that have a copy."""
+
+        def event(source: str, copy: str | None, seen: bool, named: bool) -> Column:
+            return F.struct(
+                F.col(source).alias("source_id"),
+                (F.col(copy) if copy else F.lit(None).cast("string")).alias("copy_id"),
+                F.lit(seen).alias("seen"),
+                F.lit(named).alias("named"),
+            )
+
+        events = F.array(
+            event("snapshot_id", None, seen=True, named=False),
+            event("source_snapshot_id", None, seen=False, named=True),
+            event("source_snapshot_id", "snapshot_id", seen=True, named=True),
+        )
+        return (
+            stream.where(is_ready())
+            .select("seen_at", F.inline(events))
+            .where(F.col("source_id").isNotNull())
+            .groupBy("source_id", "copy_id")
+            .agg(
+                F.min(F.when(F.col("seen"), F.col("seen_at"))).alias("ready_at"),
+                (F.bool_or("seen") & F.bool_or("named")).alias("counts"),
+            )
+            .where("counts")
+            .drop("counts")
+        )
 
     def after_append(self, stored: DataFrame, number: int) -> None:
-        earlier = self.appended.read([n for n in self.appended.finished() if n < number])
-        wanted = stored.select(F.col("source_snapshot_id").alias("snapshot_id")).distinct()
-        sources = stored.union(earlier.join(wanted, "snapshot_id", "left_semi"))
-        matches = self._match(stored, sources).union(self._match(earlier, stored))
-        self._matches.merge(matches, number)
+        sources, arrived = self._sources_and_copies(stored)
+        copies = arrived.union(self._waiting.read([number - 1] if number else []))
+        matched = copies.join(sources, "source_id", "left_semi")
+        self._matches.merge(matched.union(sources), number)
+        if not self._waiting.is_finished(number):
+            self._waiting.write(copies.join(sources, "source_id", "left_anti"), number)
 
     def result(self) -> DataFrame:
-        lag = whole_seconds_between(F.col("source_ready_at"), F.col("copy_ready_at"))
-        return self._matches.read().withColumn("lag_seconds", lag)
+        # A source's time is stored once, since a late sighting may lower it for all its copies.
+        sources, copies = self._sources_and_copies(self._matches.read())
+        sources = sources.select("source_id", F.col("ready_at").alias("source_ready_at"))
+        return join_summary(copies, sources, ["source_id"]).select(
+            "copy_id",
+            "source_id",
+            "source_ready_at",
+            F.col("ready_at").alias("copy_ready_at"),
+            whole_seconds_between(F.col("source_ready_at"), F.col("ready_at")).alias("lag_seconds"),
+        )
 
     @staticmethod
-    def _match(copies: DataFrame, sources: DataFrame) -> DataFrame:
-        first_ready = sources.groupBy(F.col("snapshot_id").alias("source_id")).agg(
-            F.min("seen_at").alias("source_ready_at")
-        )
-        named = copies.toDF("copy_id", "source_id", "copy_ready_at")
-        return join_summary(named, first_ready, ["source_id"])
+    def _sources_and_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where(F.isnull("copy_id")), rows.where(F.isnotnull("copy_id"))
 
     @staticmethod
-    def _earliest(matches: DataFrame) -> DataFrame:
-        times = (F.min(name).alias(name) for name in ("source_ready_at", "copy_ready_at"))
-        return matches.groupBy("copy_id", "source_id").agg(*times)
+    def _earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_id", "copy_id").agg(F.min("ready_at").alias("ready_at"))

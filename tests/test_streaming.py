@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
+import re
 import shutil
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -38,7 +41,9 @@ def few_state_partitions(spark):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_arrival_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_order_file_dates_and_crashes_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     rows = pq.read_table(f"{awkward_dir}/{job.input_table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
     inbox = tmp_path / f"{job.input_table}.parquet"
@@ -46,7 +51,10 @@ def test_arrival_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path,
     shutil.copy(f"{awkward_dir}/stacks.parquet", tmp_path)
 
     def run_after(number, arrival):
-        pq.write_table(arrival, inbox / f"part-{number}.parquet")
+        path = inbox / f"part-{number}.parquet"
+        pq.write_table(arrival, path)
+        # Like a backfill, each file is dated a year before the last.
+        os.utime(path, (time.time() - number * 365 * 86_400,) * 2)
         return job.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
 
     write = Batches.write
@@ -79,6 +87,51 @@ def test_a_row_repeated_in_every_micro_batch_of_one_run_counts_once(spark, tmp_p
     assert job.table.last_batch() == 3
 
 
+@pytest.mark.parametrize("clock_step_ms", [0, -1000])
+def test_counts_hold_when_the_clock_stands_still_or_falls(
+    spark, tmp_path, monkeypatch, clock_step_ms
+):
+    sighting = {"snapshot_id": "s1", "kind": "db", "state": "available"}
+    arrival = table(spark, "snapshots", sighting, created_at=datetime(2024, 3, 9)).toArrow()
+    (tmp_path / "snapshots.parquet").mkdir()
+
+    def run_after(number):
+        pq.write_table(arrival, tmp_path / "snapshots.parquet" / f"part-{number}.parquet")
+        return HourlyCounts.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
+
+    # The second micro-batch is planned but not stored, and then given another time in the log.
+    run_after(0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Batches, "write", None)
+        run_after(1)
+    log, stamp = tmp_path / "job" / "checkpoint" / "offsets", r'(?<="batchTimestampMs":)\d+'
+    first = int(re.search(stamp, (log / "0").read_text())[0])
+    (log / "1").write_text(re.sub(stamp, str(first + clock_step_ms), (log / "1").read_text()))
+    for checksum in log.glob("*1*.crc"):
+        checksum.unlink()
+    assert rows_of(run_after(1), "started_count", "ready_count", "failed_count") == [(1, 1, 0)]
+
+
+def test_copies_find_their_sources_without_earlier_micro_batches(spark, tmp_path):
+    (tmp_path / "snapshots.parquet").mkdir()
+    arrivals = [[("s1", None, 10), ("c2", "s2", 30)], [("c1", "s1", 20), ("s2", None, 25)]]
+    for number, arrival in enumerate([*arrivals, [("s1", None, 5)]]):
+        sightings = [
+            {
+                "snapshot_id": own,
+                "source_snapshot_id": source,
+                "seen_at": datetime(2024, 3, 9, second=at),
+            }
+            for own, source, at in arrival
+        ]
+        rows = table(spark, "snapshots", *sightings, kind="db", state="available").toArrow()
+        pq.write_table(rows, tmp_path / "snapshots.parquet" / f"part-{number}.parquet")
+        result = CopyLag.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
+        shutil.rmtree(tmp_path / "job" / "finished")
+    lags = rows_of(result, "copy_id", "source_id", "lag_seconds")
+    assert lags == [("c1", "s1", 15), ("c2", "s2", 5)]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     (tmp_path / "table").mkdir()
     with pytest.raises(FileExistsError, match="no checkpoint"):
