@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -15,28 +14,19 @@ def pair_distances(words: Column, vocabulary: Column) -> Column:
 
     ``vocabulary`` is a short array of distinct words, and ``first < second`` are indexes into it.
     One sweep over the hits per vocabulary word gives its distance to all the others, where the
-    built-in expressions would take a sweep over all words per pair.
+    built-in expressions would take a sweep over all words per pair. Only the hits go to Python.
     """
 
-    # Defined here, these functions travel to the executors by value and need no installation there.
-    def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All elements, and the row of each."""
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return lists.flatten(), np.repeat(np.arange(len(lists)), lengths)
-
-    def find_hits(sequences: pa.Array, vocabularies: pa.Array) -> tuple[np.ndarray, ...]:
-        """Row, ascending position and vocabulary index of each word that its row asks about."""
-        (items, item_row), (terms, term_row) = flatten(sequences), flatten(vocabularies)
-        known = terms.unique()
+    def hit(word: Column, position: Column) -> Column:
+        """The position and the word's place in the vocabulary as one number; 0 is no place."""
+        return F.shiftleft(position.cast("bigint"), 32) + F.array_position(vocabulary, word)
 
-        def key(values: pa.Array, row: np.ndarray) -> np.ndarray:
-            code = pc.index_in(values, known).fill_null(len(known)).to_numpy()
-            return row * (len(known) + 1) + code
-
-        term = pd.Index(key(terms, term_row)).get_indexer(key(items, item_row))
-        term_index = np.arange(len(terms)) - np.searchsorted(term_row, term_row)
-        position = np.flatnonzero(term >= 0)
-        return item_row[position], position, term_index[term[position]]
+    # Defined here, these functions travel to the executors by value and need no installation there.
+    def unpack(hits: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, position ascending over all rows, and vocabulary index of each hit."""
+        row = np.repeat(np.arange(len(hits)), pc.list_value_length(hits).fill_null(0).to_numpy())
+        position, place = np.divmod(hits.flatten().to_numpy(), 2**32)
+        return row, (row << 32) + position, place - 1
 
     def smallest_gaps(rows: int, row: np.ndarray, position: np.ndarray, index: np.ndarray):
         """``[row, a, b]``: the smallest gap from word a to a later word b, or infinity."""
@@ -50,8 +40,8 @@ def pair_distances(words: Column, vocabulary: Column) -> Column:
         return gaps.reshape(size, rows, size).swapaxes(0, 1)
 
     @F.arrow_udf("array<struct<first:int,second:int,distance:int>>")
-    def measure(sequences: pa.Array, vocabularies: pa.Array) -> pa.Array:
-        gaps = smallest_gaps(len(sequences), *find_hits(sequences, vocabularies))
+    def measure(sequences: pa.Array) -> pa.Array:
+        gaps = smallest_gaps(len(sequences), *unpack(sequences))
         distances = np.minimum(gaps, gaps.swapaxes(1, 2))
         row, first, second = np.nonzero(np.triu(np.isfinite(distances), 1))
         fields = {"first": first, "second": second, "distance": distances[row, first, second]}
@@ -59,4 +49,4 @@ def pair_distances(words: Column, vocabulary: Column) -> Column:
         offsets = np.searchsorted(row, np.arange(len(sequences) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, list(fields)))
 
-    return measure(words, vocabulary)
+    return measure(F.filter(F.transform(words, hit), lambda found: found % 2**32 != 0))

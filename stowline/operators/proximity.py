@@ -135,15 +135,15 @@ def position_index(sequences: DataFrame, id_column: str) -> DataFrame:
 
 
 def indexed_distance(lookups: DataFrame, index: DataFrame, id_column: str) -> DataFrame:
-    """Add the smallest ``distance`` of each lookup's ``first_word`` and ``second_word``.
+    """Add the smallest ``distance`` of each distinct lookup's ``first_word`` and ``second_word``.
 
-    Only the two words' rows of a ``position_index`` are used, never the sequences.
+    A ``position_index`` is scanned once, and only the asked words' rows leave the join with it.
     """
-    found = lookups
-    for side in ("first", "second"):
-        postings = index.select(
-            id_column, F.col("word").alias(f"{side}_word"), F.col("positions").alias(side)
-        )
-        found = found.join(postings, [id_column, f"{side}_word"], "left")
+    words = F.posexplode(F.array("first_word", "second_word")).alias("side", "word")
+    asked = lookups.select("*", words)
+    found = asked.join(index.select(id_column, "word", "positions"), [id_column, "word"])
+    sides = (F.first(F.when(F.col("side") == side, F.col("positions")), True) for side in (0, 1))
+    paired = found.unionByName(lookups, allowMissingColumns=True).groupBy(*lookups.columns)
+    paired = paired.agg(*(side.alias(name) for side, name in zip(sides, ("first", "second"))))
     distance = min_distance_between(F.col("first"), F.col("second"))
-    return found.select(*lookups.columns, distance.alias("distance"))
+    return paired.select(*lookups.columns, distance.alias("distance"))

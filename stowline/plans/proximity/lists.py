@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.positions import hit_streaks, last_distance, min_distance
 from stowline.operators.proximity import position_index
+from stowline.sources.files import Files
 from stowline.sources.parquet import parquet_replace
 
 
@@ -72,3 +73,10 @@ def build_index(lists: DataFrame, folder: str) -> DataFrame:
     """
     index = position_index(lists, "list_id").sortWithinPartitions("word", "list_id")
     return parquet_replace(index, folder)
+
+
+def open_index(lists: DataFrame, folder: str) -> DataFrame:
+    """The index in a folder. Only if none was finished there are the lists' words read."""
+    if Files(lists.sparkSession).glob(f"{folder}/_SUCCESS"):
+        return lists.sparkSession.read.parquet(folder)
+    return build_index(lists, folder)

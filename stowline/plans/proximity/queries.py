@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.operators.proximity import indexed_distance
 from stowline.plans.proximity import documents, lists
-from stowline.sources.tables import read_table, spread_over_cores
+from stowline.sources.tables import read_table
 from stowline.workspace import work_folder
 
 SEARCH_PAIRS = (("the", "of"), ("was", "with"), ("de", "pour"), ("auf", "sich"))
@@ -30,20 +30,25 @@ def word_running_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.running_gaps(read_table(spark, data_dir, "word_lists"))
 
 
-def word_position_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_position_index(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Build the stored index of word positions and return it."""
-    folder = work_folder(spark, "word-index")
+    folder = index_dir or work_folder(spark, "word-index")
     return lists.build_index(read_table(spark, data_dir, "word_lists"), folder)
 
 
-def word_distance_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index, then answer every lookup from it without reading the words again."""
-    asked = lists.lookups(read_table(spark, data_dir, "word_lists"))
-    return indexed_distance(asked, word_position_index(spark, data_dir), "list_id")
+def word_distance_from_index(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Answer every lookup from the index in ``index_dir``, which is built only if there is none."""
+    word_lists = read_table(spark, data_dir, "word_lists")
+    index = lists.open_index(word_lists, index_dir or work_folder(spark, "word-index"))
+    return indexed_distance(lists.lookups(word_lists), index, "list_id")
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, data_dir, "documents"))
+    return read_table(spark, data_dir, "documents")
 
 
 def document_word_distance(

@@ -65,20 +65,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """Open a table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
-    # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
-
+    """Open a table as a stream of its files, about ``batch_bytes`` of them per micro-batch.
 
-def spread_over_cores(table: DataFrame) -> DataFrame:
-    """Share a small table of few files among all cores, ahead of costly work on each row.
-
-    Such a file is often one row group, which a single task reads however the file is split. A
-    large table has more splits than there are cores, and is not shuffled.
+    Files count whatever their date. Backfilled and moved ones keep old dates, and by default Spark
+    would pass over any that is a week older than the newest.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() <= cores and 2 * len(table.inputFiles()) <= cores:
-        return table.repartition(cores)
-    return table
+    # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
+    pattern = table_path(data_dir, f"{{{name}}}")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=f"{2**62}ms").parquet(pattern)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions.pair_distances import pair_distances
 from stowline.operators.proximity import indexed_distance, nearest_distances, row_sequence_distance
-from stowline.plans.proximity import documents, lists
-from tests.support import assert_rows, rows_of, session_settings, table
+from stowline.plans.proximity import documents, lists, queries
+from tests.support import assert_rows, final_plan, rows_of, session_settings, table
 
 
 def places(words, word):
@@ -68,6 +68,18 @@ def test_every_short_list_matches_brute_force(spark, tmp_path):
         )
 
 
+def test_lookups_use_the_index_that_exists(spark, tmp_path):
+    def distances(words):
+        row = {"list_id": 1, "words": words, "pairs": [("a", "b"), ("a", "z")]}
+        table(spark, "word_lists", row).write.parquet(f"{tmp_path}/word_lists.parquet", "overwrite")
+        return queries.word_distance_from_index(spark, str(tmp_path), f"{tmp_path}/index")
+
+    distances(["a", "x", "b"])
+    without_words = distances(None)
+    assert rows_of(without_words, "pair_no", "distance") == [(0, 2), (1, -1)]
+    assert final_plan(without_words).count("FileScan parquet [word#") == 1
+
+
 def test_a_very_long_list_takes_linear_time(spark):
     words = F.transform(F.sequence(F.lit(0), F.lit(399_999)), lambda n: (n % 2).cast("string"))
     pair = F.struct(F.lit("0").alias("first_word"), F.lit("1").alias("second_word"))
