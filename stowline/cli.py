@@ -107,14 +107,14 @@ _SOURCE = (
     _option("--table", "table or view to read"),
     _option("--query", "statement to run; by default SQL_STMT from the environment"),
     _option("--dates", "columns to unload as dates", nargs="+", default=[], metavar="COLUMN"),
-    _option("--consistent", "read from a copy frozen in the database", action="store_true"),
+    _option("--consistent", "read the source as of one moment", action="store_true"),
     _option("--up-to-now", "rising column at whose present end to stop", metavar="COLUMN"),
 )
 _SPLIT = (
     _WORKERS,
     _option("--split-by", "column to divide among the workers"),
     _option("--then-by", "column that divides a single frequent value further"),
-    _option("--like", "earlier Parquet landing from which to take an integer column's bounds"),
+    _option("--like", "earlier Parquet landing from which to take the workers' bounds"),
 )
 
 
@@ -134,7 +134,8 @@ def _source(spark: SparkSession, args: Namespace) -> Iterator[Relation]:
 
 def _split(spark: SparkSession, args: Namespace) -> Split:
     if args.like and args.split_by:
-        return Split.like_landing(spark.read.parquet(args.like), args.split_by, args.workers)
+        landed = spark.read.parquet(args.like)
+        return Split.like_landing(landed, args.split_by, args.workers, args.then_by)
     return Split(args.split_by, args.workers, args.then_by)
 
 

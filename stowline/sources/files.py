@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # The writer option that decides whether a finished folder gets its _SUCCESS marker.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -16,6 +20,7 @@ class Files:
     """Access to the file systems that a session is configured for."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
@@ -43,26 +48,35 @@ class Files:
             self.move(draft, path)
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join non-empty files into a new file in the same folder, without decoding them.
+        """Join non-empty files of whole lines into a new file in the same folder.
 
-        HDFS only relinks their blocks. Where the file system cannot, the bytes are streamed.
+        No byte passes through this process. HDFS only relinks blocks, and on a mounted file system
+        all executors write into the file at once. Any other store accepts a file from one writer
+        only, so there a single task has to stream it.
         """
         system, joined = self._system(target), self._path(target)
-        sources = [self._path(part) for part in parts]
-        if sources and system.hasPathCapability(joined, "fs.capability.paths.concat"):
+        if not parts:
             self.touch(target)
-            system.concat(joined, self._array(self._path, sources))
-            return
-        with closing(system.create(joined)) as output:
-            for source in sources:
-                with closing(system.open(source)) as part:
-                    self._hadoop.io.IOUtils.copyBytes(part, output, 2**20, False)
+        elif system.hasPathCapability(joined, "fs.capability.paths.concat"):
+            self.touch(target)
+            system.concat(joined, self._array(self._path, [self._path(part) for part in parts]))
+        elif self._is_mounted(target):
+            self._join_in_place(parts, target)
+        else:
+            self._join_in_one_task(parts, target)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file. It takes the place of an existing file, but never of a folder."""
         system, destination = self._system(target), self._path(target)
         if system.isDirectory(destination):
             raise IsADirectoryError(target)
+        if self._is_mounted(target):
+            # Only this class keeps a replaced file's checksum from applying to the new one.
+            mounted = self._hadoop.fs.LocalFileSystem()
+            mounted.initialize(system.getUri(), self._conf)
+            if not mounted.rename(self._path(source), destination):
+                raise OSError(f"cannot rename {source} to {target}")
+            return
         context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf)
         option = getattr(self._hadoop.fs, "Options$Rename")
         context.rename(self._path(source), destination, self._array(option, [option.OVERWRITE]))
@@ -79,6 +93,39 @@ class Files:
         finally:
             system.delete(staging, True)
 
+    def _join_in_place(self, parts: Sequence[str], target: str) -> None:
+        """Each part is copied to its own range of the file, so a retried task does no harm."""
+        joined, *sources = (self._path(path).toUri().getPath() for path in (target, *parts))
+        places = list(zip(sources, accumulate(map(os.path.getsize, sources), initial=0)))
+
+        def copy(place: tuple[str, int]) -> None:
+            source, offset = place
+            with open(os.open(joined, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
+                output.seek(offset)
+                with open(source, "rb") as part:
+                    shutil.copyfileobj(part, output, 2**20)
+
+        self._spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+
+    def _join_in_one_task(self, parts: Sequence[str], target: str) -> None:
+        names = [(self._path(part).getName(), number) for number, part in enumerate(parts)]
+        lines = self._spark.read.text(list(parts), lineSep="\n").select(
+            "value",
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("place"),
+        )
+        numbers = self._spark.createDataFrame(names, "file_name string, part int")
+        gathered = lines.join(F.broadcast(numbers), "file_name").coalesce(1)
+        ordered = gathered.sortWithinPartitions("part", "file_block_start", "place")
+        with self.staging_folder(beside=target) as staging:
+            ordered.select("value").write.text(f"{staging}/whole", lineSep="\n")
+            (whole,) = self.glob(f"{staging}/whole/part-*")
+            self.move(whole, target)
+
+    def _is_mounted(self, path: str) -> bool:
+        return self._system(path).getUri().getScheme() == "file"
+
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +51,13 @@ def materialize_counting(
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return materialize(rows.observe(observation, *counts), purpose), observation.get
+
+
+def side_by_side(
+    spark: SparkSession, steps: Sequence[Callable], at_once: int | None = None
+) -> list:
+    """The results of independent steps, whose Spark jobs share the cluster instead of queueing."""
+    # Each wrapper has a copy of the caller's job properties, which threads must not share.
+    wrapped = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(operator.call, wrapped))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from stowline.session import build_session
+from stowline.sources.jdbc import Database
 from tests import awkward
 from tests.database import new_database
 from tests.support import session_settings
@@ -46,6 +47,19 @@ def database(spark):
     return new_database(spark)
 
 
+@pytest.fixture
+def source_queries(monkeypatch):
+    """The queries that a database has been asked so far, other than those of the workers."""
+    asked, fetch = [], Database.fetch
+
+    def noted(database, sql):
+        asked.append(sql)
+        return fetch(database, sql)
+
+    monkeypatch.setattr(Database, "fetch", noted)
+    return asked
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Make small inputs take the paths of large ones: many partitions, and shuffled joins."""

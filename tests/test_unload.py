@@ -138,7 +138,7 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     database = notes.database
     create_table(database, "vacant", "a INT, b DATE, c VARCHAR(5)")
     create_table(database, '"../Odd name"', "label VARCHAR(5)", [("x",)])
-    job = SchemaUnload(database, str(tmp_path), workers=2, min_rows=10)
+    job = SchemaUnload(database, str(tmp_path), workers=2)
     assert job.run(max_tables=1) == ["../Odd name"]
     finished = files_under(tmp_path)
 
@@ -156,6 +156,21 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     assert_rows(job.receipts(), receipts)
 
 
+def test_all_rounds_share_one_sample(database, tmp_path, source_queries):
+    source = create_table(database, "t", VERSIONS, [(n**3, n, 1, None) for n in range(60)])
+    IncrementalTable(source, CATALOG_HISTORY, str(tmp_path), workers=2).catch_up(batches=3)
+    assert len(source_queries) == 3
+    rounds = database.spark.read.parquet(str(tmp_path / "changes")).groupBy("batch").count()
+    assert_rows(rounds, [(19**3, 20), (39**3, 20), (59**3, 20)])
+
+
+def test_tables_without_numbers_are_split_too(database, tmp_path):
+    create_table(database, "words", "body CLOB, word VARCHAR(5)", [("x", word) for word in "abcd"])
+    create_table(database, "days", "seen TIMESTAMP", [(datetime(2024, 1, n),) for n in (1, 2)])
+    SchemaUnload(database, str(tmp_path), workers=2).run()
+    assert [len(files_under(tmp_path / "tables" / name)) for name in ("words", "days")] == [2, 2]
+
+
 def test_tables_whose_names_differ_only_in_case_land_apart(notes, tmp_path):
     create_table(notes.database, '"notes"', "id INT", [(1,)])
     job = SchemaUnload(notes.database, str(tmp_path), tables_at_once=2)
