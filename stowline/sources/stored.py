@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from stowline.operators.changes import latest_per_key
 from stowline.operators.joins import join_null_safe
 from stowline.sources.files import MARK_SUCCESS, Files
+from stowline.workspace import materialize_counting
 
 _VERSION = "merged_in_batch"
 
@@ -59,19 +61,35 @@ class Batches:
         return self._spark.read.schema(self._schema).parquet(*map(self.path, numbers))
 
 
-def append_new(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+def append_new(
+    rows: DataFrame, folder: str, keys: Sequence[str], max_batches: int = 32
+) -> DataFrame:
     """Add the rows whose keys the table lacks as a new batch, and return the whole table.
 
     This is how jobs hand over actions. Whoever carries them out takes one batch after another and
-    never meets an action twice, however often the job is rerun.
+    never meets an action twice, however often the job is rerun. A rerun without news adds no batch.
+    Every ``max_batches`` batches the table is copied to ``_history``, to keep later runs from
+    opening them all.
     """
-    batches = Batches(rows.sparkSession, folder, rows.schema.toDDL())
-    earlier = batches.finished()
-    if earlier:
-        rows = join_null_safe(rows, batches.read(earlier).select(*keys), keys, "left_anti")
-    number = max(earlier, default=-1) + 1
+    spark, schema = rows.sparkSession, rows.schema.toDDL()
+    batches, history = Batches(spark, folder, schema), Batches(spark, f"{folder}/_history", schema)
+    copied = history.finished()[-1:]
+    first = max(copied, default=-1) + 1
+    recent = list(takewhile(batches.is_finished, count(first)))
+
+    def whole() -> DataFrame:
+        return history.read(copied).union(batches.read(recent)) if copied else batches.read(recent)
+
+    if number := first + len(recent):
+        new = join_null_safe(rows, whole().select(*keys), keys, "left_anti")
+        rows, counts = materialize_counting(new, "new-rows", rows_added=F.lit(True))
+        if not counts["rows_added"]:
+            return whole()
     batches.write(rows, number)
-    return batches.read([*earlier, number])
+    recent.append(number)
+    if len(recent) >= max_batches:
+        history.write(whole(), number)
+    return whole()
 
 
 @dataclass(frozen=True)

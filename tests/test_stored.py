@@ -27,6 +27,16 @@ def test_only_new_keys_are_appended(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "batch=1")), [("b", 2)])
 
 
+def test_reruns_add_no_batch_and_old_batches_are_not_opened(spark, tmp_path):
+    for value in (0, 0, 1, 2, 1, 3, 0):
+        row = spark.range(value, value + 1, 1, 1)
+        whole = append_new(row, str(tmp_path), ["id"], max_batches=3)
+    assert_rows(whole, [(0,), (1,), (2,), (3,)])
+    assert len(list(tmp_path.glob("batch=*"))) == 4
+    opened = {path.split(tmp_path.name)[1].rsplit("/", 1)[0] for path in whole.inputFiles()}
+    assert opened == {"/_history/batch=2", "/batch=3"}
+
+
 def test_a_half_written_batch_counts_for_nothing(spark, tmp_path):
     append_new(spark.createDataFrame([("a", 1), ("gone", 1)], SCHEMA), str(tmp_path), ["key"])
     leave_unfinished(tmp_path, "batch=0")
