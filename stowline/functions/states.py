@@ -16,6 +16,9 @@ VOLUME_READY = "completed"
 FAILED = ("failed", "error")
 DETACHED = "available"
 
+# The state of a snapshot that is on its way out.
+DELETING = "deleting"
+
 
 def is_ready() -> Column:
     """Whether a sighting shows its snapshot finished. Case matters."""

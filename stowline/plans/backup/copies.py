@@ -50,26 +50,31 @@ def plan_replication(stacks: DataFrame, snapshots: DataFrame, run_day: date) ->
     )
 
 
-def plan_catch_up(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The finished daily snapshots, of any day, that have no copy other than failed ones.
+def listed_copies(snapshots: DataFrame) -> DataFrame:
+    """Each ``copy_id`` with its source's ``snapshot_id``, its ``target_region`` and ``failed``."""
+    failed = snapshots.where(is_failed()).select("snapshot_id", F.lit(True).alias("failed"))
+    copies = snapshots.where(F.col("source_snapshot_id").isNotNull())
+    copies = copies.select("snapshot_id", "region", "source_snapshot_id").distinct()
+    return copies.join(failed.distinct(), "snapshot_id", "left").select(
+        F.col("snapshot_id").alias("copy_id"),
+        F.col("source_snapshot_id").alias("snapshot_id"),
+        F.col("region").alias("target_region"),
+        F.col("failed").isNotNull().alias("failed"),
+    )
+
+
+def plan_catch_up(stacks: DataFrame, snapshots: DataFrame, copies: DataFrame) -> DataFrame:
+    """The finished daily snapshots, of any day, that have none but failed ones among ``copies``.
 
     ``attempt`` is one more than the number of failed copies. It tells an order that has to be
     given again from one that is merely planned again.
     """
-    failed = snapshots.where(is_failed()).select("snapshot_id", F.lit(True).alias("failed"))
-    copies = (
-        snapshots.where(F.col("source_snapshot_id").isNotNull())
-        .select("snapshot_id", "region", "source_snapshot_id")
-        .distinct()
-        .join(failed.distinct(), "snapshot_id", "left")
-        .groupBy(
-            F.col("source_snapshot_id").alias("snapshot_id"), F.col("region").alias("target_region")
-        )
-        .agg(F.count("*").alias("copies"), F.count("failed").alias("failed_copies"))
+    outcomes = copies.groupBy("snapshot_id", "target_region").agg(
+        F.count("*").alias("copies"), F.count_if("failed").alias("failed_copies")
     )
     originals = _finished_originals(stacks, snapshots, None)
     return (
-        join_summary(originals, copies, ["snapshot_id", "target_region"], "left")
+        join_summary(originals, outcomes, ["snapshot_id", "target_region"], "left")
         .where(F.col("copies").eqNullSafe(F.col("failed_copies")))
         .select(
             "instance_nm",

@@ -7,12 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.states import DB, VOLUME, is_ready
+from stowline.functions.states import DB, DELETING, VOLUME, is_ready
 from stowline.functions.tags import BACKUP_TAG, has_key, values_if_keyed
 from stowline.functions.times import midnight, parse_compact_day
 from stowline.operators.changes import latest_per_key
 from stowline.operators.joins import join_optional, join_summary
-from stowline.plans.backup.expiry import expired_snapshots
+from stowline.plans.backup.creation import run_status
+from stowline.plans.backup.expiry import due_deletions
 from stowline.plans.backup.ownership import backed_up_volumes, daily_sightings
 from stowline.plans.backup.policy import (
     ALTERNATE_REGION,
@@ -71,13 +72,14 @@ def latest_recovery_points(stacks: DataFrame, snapshots: DataFrame, run_day: dat
 
 
 def endangered_stacks(stacks: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
-    """The stacks and regions that have a recovery point now, but none once expiry has run.
+    """The stacks and regions that have a recovery point now, but none after the daily run.
 
     Expiry goes by age alone and does not wait for today's snapshots to finish, so after a few bad
     days it takes the last good ones. It also counts if another stack's rule is what deletes them.
     """
     place = ["snapshot_id", "region"]
-    expired = expired_snapshots(stacks, snapshots, run_day).select(*place).distinct()
+    status = run_status(stacks, snapshots, run_day)
+    expired = due_deletions(status, snapshots, run_day).select(*place).distinct()
     stays = F.col("expired").isNull()
     sightings = _backed_up_days(snapshots, run_day)
     return (
@@ -98,6 +100,7 @@ def newest_volume_copies(stacks: DataFrame, volumes: DataFrame, snapshots: DataF
 
     A recovery point needs just one volume snapshot, but a rebuild needs one of every volume. A copy
     does not name its volume, so it is traced through its original, which must still be listed.
+    A copy that was last seen being deleted does not count.
     """
     of_volumes = snapshots.where(F.col("kind") == VOLUME)
     originals = (
@@ -105,7 +108,10 @@ def newest_volume_copies(stacks: DataFrame, volumes: DataFrame, snapshots: DataF
         .groupBy(F.col("snapshot_id").alias("source_snapshot_id"))
         .agg(F.min(F.struct("created_at", "volume_id")).alias("taken"))
     )
+    last_seen = F.max(F.struct("seen_at", F.col("state").eqNullSafe(DELETING).alias("deleting")))
+    leaving = of_volumes.groupBy("snapshot_id").agg(last_seen.alias("last")).where("last.deleting")
     copies = of_volumes.where(is_ready()).select("snapshot_id", "source_snapshot_id", "region")
+    copies = copies.join(leaving, "snapshot_id", "left_anti")
     traced = join_summary(copies, originals, ["source_snapshot_id"]).select(
         "taken.volume_id",
         F.col("region").alias("target_region"),

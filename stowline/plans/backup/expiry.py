@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stowline.functions.states import KINDS, VOLUME
 from stowline.functions.times import midnight
 from stowline.operators.joins import join_optional
+from stowline.plans.backup.creation import is_due
 from stowline.plans.backup.ownership import claimed_sightings
 from stowline.plans.backup.policy import cutoff
 
@@ -20,16 +21,31 @@ def expired_snapshots(
 ) -> DataFrame:
     """Each stack's snapshots, in both regions, that were created on a day before its cutoff.
 
-    One row per stack, ``kind``, ``region`` and ``snapshot_id``, with ``created_on``, ``cutoff`` and
-    the columns of ``stacks``. A stack without a valid retention deletes nothing.
+    One row per stack, ``kind``, ``region`` and ``snapshot_id``, with ``created_on`` and ``cutoff``.
+    A stack without a valid retention deletes nothing.
     """
-    claims = (
-        claimed_sightings(snapshots.where(F.col("created_at") < midnight(run_day)), kinds)
-        .groupBy("instance_nm", "kind", "region", "snapshot_id")
+    return (
+        _expired_sightings(stacks.withColumn("cutoff", cutoff(run_day)), snapshots, run_day, kinds)
+        .groupBy("instance_nm", "kind", "region", "snapshot_id", "cutoff")
         .agg(F.min("created_at").cast("date").alias("created_on"))
     )
-    policies = stacks.withColumn("cutoff", cutoff(run_day))
-    return claims.join(policies, "instance_nm").where(F.col("created_on") < F.col("cutoff"))
+
+
+def due_deletions(status: DataFrame, snapshots: DataFrame, run_day: date) -> DataFrame:
+    """What the day's run deletes: nothing of a kind expires once today's snapshot of it exists."""
+    due = status.where(F.col("db_due") | F.col("volume_due"))
+    policies = due.select("instance_nm", "cutoff", "db_due", "volume_due")
+    expired = _expired_sightings(policies, snapshots, run_day, KINDS).where(is_due())
+    return expired.select("instance_nm", "kind", "region", "snapshot_id").distinct()
+
+
+def _expired_sightings(
+    policies: DataFrame, snapshots: DataFrame, run_day: date, kinds: Sequence[str]
+) -> DataFrame:
+    """Few sightings are past their cutoff, so it is applied before they are grouped."""
+    created_at = F.col("created_at")
+    claims = claimed_sightings(snapshots.where(created_at < midnight(run_day)), kinds)
+    return claims.join(policies, "instance_nm").where(created_at.cast("date") < F.col("cutoff"))
 
 
 def orphans(stacks: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,16 +11,23 @@ from pyspark.sql import functions as F
 
 from stowline.functions.states import DB, VOLUME
 from stowline.functions.times import midnight, wall_clock
-from stowline.plans.backup.copies import copy_description, plan_catch_up, snapshot_tags
-from stowline.plans.backup.creation import is_due, plan_snapshots, run_status
-from stowline.plans.backup.expiry import expired_snapshots
+from stowline.operators.ordered import number_rows
+from stowline.plans.backup.copies import (
+    copy_description,
+    listed_copies,
+    plan_catch_up,
+    snapshot_tags,
+)
+from stowline.plans.backup.creation import plan_snapshots, run_status
+from stowline.plans.backup.expiry import due_deletions
 from stowline.plans.backup.policy import copy_key, notification_header, retention
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import append_new
-from stowline.workspace import materialize
+from stowline.workspace import materialize, side_by_side
 
-# What notifications call each kind of snapshot.
+# What notifications call each kind of snapshot, and how they introduce a volume.
 KIND_LABELS = {DB: "RDS", VOLUME: "EBS"}
+VOLUME_LINE = "EC2 volume ID is "
 
 
 @dataclass(frozen=True)
@@ -29,6 +37,7 @@ class DailyBackup:
     actions: DataFrame
     status: DataFrame
     notifications: DataFrame
+    volume_lines: DataFrame
     rejected_stacks: DataFrame
 
 
@@ -60,22 +69,22 @@ def run_daily_backup(
         keys=["instance_nm", "kind", "action", "region", "resource_id"],
     )
     start = wall_clock(started_at) if started_at else midnight(run_day)
-    notifications = notify(status, actions, start)
-    return DailyBackup(
-        actions=actions,
-        status=status,
-        notifications=parquet_replace(notifications, folder("notifications")),
-        rejected_stacks=parquet_replace(rejected, folder("rejected_stacks")),
-    )
+
+    def report(table: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: parquet_replace(build(), folder(table))
+
+    reports = [
+        report("notifications", lambda: notify(status, actions, start)),
+        report("volume_lines", lambda: volume_lines(actions)),
+        report("rejected_stacks", lambda: rejected),
+    ]
+    return DailyBackup(actions, status, *side_by_side(stacks.sparkSession, reports))
 
 
 def plan_actions(
     status: DataFrame, snapshots: DataFrame, volumes: DataFrame, run_day: date
 ) -> DataFrame:
-    """A create and a copy per missing snapshot, and a delete per expired one.
-
-    Nothing of a kind expires once today's snapshot of that kind exists.
-    """
+    """A create and a copy per missing snapshot, and a delete per expired one of a due kind."""
 
     def step(action: str, region: str, description: Column, key: Column) -> Column:
         return F.struct(
@@ -97,13 +106,8 @@ def plan_actions(
         "snapshot_name",
         snapshot_tags().alias("tags"),
     )
-    policies = status.select("instance_nm", "retention_days", "db_due", "volume_due")
-    deletions = (
-        expired_snapshots(policies, snapshots, run_day)
-        .where(is_due())
-        .select("instance_nm", "kind", "region", F.col("snapshot_id").alias("resource_id"))
-        .withColumn("action", F.lit("delete"))
-    )
+    deletions = due_deletions(status, snapshots, run_day).withColumn("action", F.lit("delete"))
+    deletions = deletions.withColumnRenamed("snapshot_id", "resource_id")
     return additions.unionByName(deletions, allowMissingColumns=True)
 
 
@@ -111,6 +115,7 @@ def notify(status: DataFrame, actions: DataFrame, started_at: Column) -> DataFra
     """Each stack's ``topic``, ``status_code`` and ``notification`` text.
 
     The text counts snapshots instead of listing them, so its length does not depend on the stack.
+    Its sender appends the stack's ``volume_lines``.
     """
 
     def lines(kind: str) -> Column:
@@ -134,6 +139,13 @@ def notify(status: DataFrame, actions: DataFrame, started_at: Column) -> DataFra
     )
 
 
+def volume_lines(actions: DataFrame) -> DataFrame:
+    """``(instance_nm, seq, line)``: a notification line for each volume that gets a snapshot."""
+    created = actions.where((F.col("kind") == VOLUME) & (F.col("action") == "create"))
+    lines = created.select("instance_nm", F.concat(F.lit(VOLUME_LINE), "resource_id").alias("line"))
+    return number_rows(lines, ["instance_nm"], ["line"], "seq").select("instance_nm", "seq", "line")
+
+
 def run_snapshot_creation(
     stacks: DataFrame, snapshots: DataFrame, volumes: DataFrame, run_day: date, output_dir: str
 ) -> DataFrame:
@@ -150,9 +162,15 @@ def run_snapshot_creation(
 
 
 def run_copy_catch_up(stacks: DataFrame, snapshots: DataFrame, output_dir: str) -> DataFrame:
-    """Order the missing copies, and return all orders so far.
+    """Order the missing copies in ``copy_actions``, and return them all, ordered before or not.
 
-    A copy is ordered a second time only after the first has been seen to fail.
+    A copy is ordered again whenever a further one is seen to have failed. Failed copies are soon
+    deleted and leave the listing, so all that were ever seen are kept in ``failed_copies``.
     """
+    listed = listed_copies(snapshots)
+    failed = append_new(listed.where("failed"), f"{output_dir}/failed_copies", listed.columns)
+    missing = plan_catch_up(stacks, snapshots, listed.where(~F.col("failed")).union(failed))
+    missing = parquet_replace(missing, f"{output_dir}/missing_copies")
     keys = ["instance_nm", "kind", "snapshot_id", "snapshot_name", "attempt"]
-    return append_new(plan_catch_up(stacks, snapshots), f"{output_dir}/copy_actions", keys)
+    append_new(missing, f"{output_dir}/copy_actions", keys)
+    return missing

@@ -47,6 +47,11 @@ def backup_notifications(spark: SparkSession, data_dir: str, run_day: date = RUN
     return _daily_backup(spark, data_dir, run_day).notifications
 
 
+def backup_volume_lines(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Run the daily backup job and return the lines that name the volumes in its messages."""
+    return _daily_backup(spark, data_dir, run_day).volume_lines
+
+
 def snapshot_create_run(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Order today's missing snapshots, leaving copies and expiry to later jobs."""
     tables = read_tables(spark, data_dir, "stacks", "snapshots", "disk_volumes")

@@ -106,6 +106,12 @@ LEFT JOIN counted d ON d.instance_nm = p.instance_nm AND d.kind = 'db'
 LEFT JOIN counted v ON v.instance_nm = p.instance_nm AND v.kind = 'volume'
 WHERE retention IS NOT NULL"""
 
+BACKUP_VOLUME_LINES = f"""
+WITH {_ACTIONS}
+SELECT instance_nm, row_number() OVER (PARTITION BY instance_nm ORDER BY resource_id) AS seq,
+    'EC2 volume ID is ' || resource_id AS line
+FROM actions WHERE kind = 'volume' AND action = 'create'"""
+
 SNAPSHOT_CREATE_RUN = f"""
 WITH {_CREATES}
 SELECT instance_nm, kind, resource_id, live_region AS region, snapshot_name,
@@ -210,14 +216,15 @@ SELECT instance_nm,
 FROM policy LEFT JOIN points USING (instance_nm) GROUP BY instance_nm"""
 
 EXPIRY_ENDANGERED_STACKS = f"""
-WITH {FINISHED_DAILY}, {_CLAIMS}, dated AS (
+WITH {FINISHED_DAILY}, {_CLAIMS}, {_DUE}, dated AS (
     SELECT * FROM daily WHERE day BETWEEN DATE '2000-01-01' AND DATE '2024-03-10'
 ), points AS (
     SELECT instance_nm, region, day FROM dated GROUP BY ALL HAVING count(DISTINCT kind) = 2
 ), points_left AS (
     SELECT instance_nm, region, day FROM dated
-    ANTI JOIN (SELECT * FROM claims WHERE CAST(created_at AS DATE) < cutoff)
-        USING (snapshot_id, region)
+    ANTI JOIN (
+        SELECT * FROM claims SEMI JOIN due USING (instance_nm, kind)
+        WHERE CAST(created_at AS DATE) < cutoff) USING (snapshot_id, region)
     GROUP BY ALL HAVING count(DISTINCT kind) = 2)
 SELECT instance_nm, region, max(day) AS last_point
 FROM points ANTI JOIN points_left USING (instance_nm, region) GROUP BY ALL"""
@@ -231,7 +238,9 @@ WITH {POLICY}, {_STACK_VOLUMES}, originals AS (
     SELECT o.volume_id, c.region AS target_region, c.snapshot_id AS copy_id,
         o.created_at AS data_as_of
     FROM snapshots c JOIN originals o ON o.snapshot_id = c.source_snapshot_id
-    WHERE c.kind = 'volume' AND c.state = 'completed')
+    WHERE c.kind = 'volume' AND c.state = 'completed' AND c.snapshot_id NOT IN (
+        SELECT snapshot_id FROM snapshots WHERE kind = 'volume' GROUP BY ALL
+        HAVING max(seen_at) = max(seen_at) FILTER (state = 'deleting')))
 SELECT instance_nm, volume_id, target_region, copy_id, data_as_of
 FROM stack_volumes JOIN policy USING (instance_nm) LEFT JOIN copies USING (volume_id, target_region)
 QUALIFY row_number() OVER (

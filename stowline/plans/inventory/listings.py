@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.documents import parse_object
+from stowline.functions.states import DELETING
 from stowline.functions.tags import TAGS_TYPE
 from stowline.operators.filters import union_inventories
 from stowline.sources.documents import read_documents
@@ -21,8 +22,6 @@ VOLUME_PAGE_TYPE = """struct<Volumes: array<struct<
     Size: int,
     Tags: array<struct<Key: string, Value: string>>>>>"""
 
-DELETING = "deleting"
-
 
 def read_volume_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The volumes in a folder of JSON pages.

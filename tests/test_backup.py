@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+
+from stowline.plans.backup.coverage import endangered_stacks, newest_volume_copies
 from stowline.plans.backup.expiry import expired_snapshots, name_conflicts
 from stowline.plans.backup.jobs import run_copy_catch_up, run_daily_backup, run_snapshot_creation
 from tests.support import assert_rows, rows_of, table
@@ -103,6 +106,7 @@ def test_the_daily_run_skips_a_kind_that_exists_and_reports_it(spark, tmp_path):
         f"create EBS snap {name}",
         "1 to create and copy, 1 to delete",
     ]
+    assert_rows(run.volume_lines, [("app", 1, "EC2 volume ID is v1")])
 
 
 def test_a_rerun_adds_only_new_actions_and_another_day_starts_afresh(spark, tmp_path):
@@ -122,15 +126,48 @@ def test_creation_is_ordered_once(spark, tmp_path):
     assert rows_of(orders, "kind", "resource_id") == [("db", "app"), ("volume", "v1")]
 
 
-def test_a_copy_is_ordered_again_only_after_it_failed(spark, tmp_path):
-    def attempts(*copies):
+def test_every_failed_copy_is_answered_by_one_more_order(spark, tmp_path):
+    def missing_and_ordered(*copies):
         sightings = [
             db_snapshot(copy_id, region=WEST, source_snapshot_id="s1", state=state)
             for copy_id, state in copies
         ]
         listed = snapshots(spark, db_snapshot("s1", "app-save-20240301"), *sightings)
-        return rows_of(run_copy_catch_up(stacks(spark, "app"), listed, str(tmp_path)), "attempt")
+        missing = run_copy_catch_up(stacks(spark, "app"), listed, str(tmp_path))
+        return missing.count(), len(pq.read_table(tmp_path / "copy_actions"))
+
+    assert missing_and_ordered() == missing_and_ordered() == (1, 1)
+    assert missing_and_ordered(("c1", "creating")) == (0, 1)
+    assert missing_and_ordered(("c1", "creating"), ("c1", "failed")) == (1, 2)
+    assert missing_and_ordered() == (1, 2)
+    assert missing_and_ordered(("c2", "failed")) == missing_and_ordered(("c2", "failed")) == (1, 3)
+    assert missing_and_ordered(("c2", "failed"), ("c3", "available")) == (0, 3)
+
+
+def test_a_stack_is_endangered_only_while_its_backup_is_due(spark):
+    def point(stack, day, **fields):
+        name = f"{stack}-save-{day}"
+        return [
+            {**db_snapshot(f"db-{name}", name, instance_nm=stack), **fields},
+            {**volume_snapshot(f"volume-{name}", name, state="completed"), **fields},
+        ]
+
+    begun = point("begun", "20240310", state="pending", created_at=datetime(2024, 3, 10))
+    listed = snapshots(spark, *point("due", "20240101"), *point("begun", "20240101"), *begun)
+    endangered = endangered_stacks(stacks(spark, "due", "begun"), listed, DAY)
+    assert_rows(endangered, [("due", EAST, date(2024, 1, 1))])
 
-    assert attempts() == attempts() == attempts(("c1", "creating")) == [(1,)]
-    assert attempts(("c1", "creating"), ("c1", "failed")) == [(1,), (2,)]
-    assert attempts(("c1", "failed"), ("c2", "available")) == [(1,), (2,)]
+
+def test_a_volume_is_not_restored_from_a_copy_that_is_being_deleted(spark):
+    def copy(number, state, seen_on):
+        seen = {"state": state, "seen_at": datetime(2024, 2, seen_on)}
+        return volume_snapshot(f"c{number}", source_snapshot_id=f"s{number}", region=WEST, **seen)
+
+    originals = (
+        volume_snapshot(f"s{day}", volume_id="v1", created_at=OLD.replace(day=day))
+        for day in (1, 2)
+    )
+    copies = copy(1, "completed", 1), copy(2, "completed", 1), copy(2, "deleting", 2)
+    listed = snapshots(spark, *originals, *copies)
+    plan = newest_volume_copies(stacks(spark, "app"), volumes(spark, "v1"), listed)
+    assert_rows(plan, [("app", "v1", WEST, "c1", OLD)])
