@@ -18,10 +18,10 @@ from stowline.sources.parquet import parquet_replace
 
 log = logging.getLogger(__name__)
 
-MANIFEST_TYPE = """struct<Accounts: array<struct<
-    AccountNumber: string,
-    AccountName: string,
-    Regions: array<struct<RegionName: string, LatestAmiId: string>>>>>"""
+# List elements are first kept as text and parsed alone, so that a stray one spoils no other.
+MANIFEST_TYPE = "struct<Accounts: array<string>>"
+ACCOUNT_TYPE = "struct<AccountNumber: string, AccountName: string, Regions: array<string>>"
+REGION_TYPE = "struct<RegionName: string, LatestAmiId: string>"
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,10 @@ class Manifests:
 
     @classmethod
     def from_table(cls, manifests: DataFrame) -> Manifests:
-        """Parse each ``body``. It is readable if it is valid JSON with a list of accounts."""
+        """Parse each ``body``. It is readable if it is valid JSON with a list of accounts.
+
+        An element of a list that is no object takes up its position, and all its fields are null.
+        """
         accounts = parse_object(F.col("body"), MANIFEST_TYPE)["Accounts"]
         return cls(manifests.select("manifest_id", once(accounts).alias("accounts")))
 
@@ -57,7 +60,8 @@ class Manifests:
     def accounts(self) -> DataFrame:
         """A row per version and element of its accounts, with that element's ``regions``."""
         listed = F.posexplode("accounts").alias("account_pos", "account")
-        return self.parsed.select("manifest_id", listed).select(
+        accounts = self.parsed.select("manifest_id", listed)
+        return accounts.withColumn("account", once(F.from_json("account", ACCOUNT_TYPE))).select(
             "manifest_id",
             "account_pos",
             F.col("account.AccountNumber").alias("account_number"),
@@ -71,6 +75,7 @@ class Manifests:
         return (
             self.accounts()
             .select("*", listed)
+            .withColumn("entry", once(F.from_json("entry", REGION_TYPE)))
             .select(
                 "manifest_id",
                 "account_pos",

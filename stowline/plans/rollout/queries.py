@@ -71,12 +71,13 @@ def _rollout(spark: SparkSession, data_dir: str) -> replacement.Rollout:
 
 def image_rollout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rollout job and return its plan, one row per server to replace."""
-    return _rollout(spark, data_dir).plan.drop("group_exists")
+    return _rollout(spark, data_dir).plan.drop("detached", "launched_at", "group_exists")
 
 
 def image_rollout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rollout job and return the ordered steps that it hands over."""
-    return _rollout(spark, data_dir).steps
+    """Run the rollout job and return its ordered steps, both handed over and blocked."""
+    run = _rollout(spark, data_dir)
+    return run.steps.unionByName(run.blocked_steps, allowMissingColumns=True)
 
 
 def cluster_rollout_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,35 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.joins import join_summary
 from stowline.operators.ordered import number_rows
 from stowline.plans.rollout.drift import STALE, UNKNOWN, image_drift, stale_servers, with_image_name
 from stowline.plans.rollout.manifests import Manifests
 from stowline.plans.rollout.servers import with_data_volume
 from stowline.sources.parquet import parquet_replace
 from stowline.sources.stored import UpsertTable, append_new
-from stowline.workspace import materialize
+from stowline.workspace import materialize, side_by_side
 
 # A launch configuration is named <server>-lc-<image name>.
 CONFIG_INFIX = "-lc-"
 
-# The steps of a replacement in order, each with the plan column that it acts on.
+# The steps of a replacement in order, each with the plan columns of its target and its argument.
+# The first three change a group, and the last two a server.
 STEPS = {
-    "create_config": "new_config",
-    "switch_group": "group_name",
-    "retire_config": "retire_config",
-    "detach_volume": "volume_id",
-    "terminate": "instance_id",
+    "create_config": ("new_config", "new_image_id"),
+    "switch_group": ("group_name", "new_config"),
+    "retire_config": ("retire_config", "group_name"),
+    "detach_volume": ("volume_id", "instance_id"),
+    "terminate": ("instance_id", None),
 }
 
 _GROUP = ["group_name", "region"]
+_ACTION = ["region", "action", "target", "argument"]
 
 
 @dataclass(frozen=True)
 class Rollout:
-    """The tables that a run has written."""
+    """The tables that a run has written. ``steps`` also holds those of earlier runs."""
 
     plan: DataFrame
     steps: DataFrame
+    blocked_steps: DataFrame
     unknown_servers: DataFrame
     unreadable_manifests: DataFrame
 
@@ -54,7 +58,7 @@ def plan_rollout(
     A group that has switched already has nothing to retire.
     """
     configs = groups.select(*_GROUP, "launch_config", F.lit(True).alias("listed")).distinct()
-    planned = _with_new_config(stale, images).join(configs, _GROUP, "left")
+    planned = join_summary(_with_new_config(stale, images), configs, _GROUP, "left")
     old_config = F.col("launch_config")
     return with_data_volume(planned, volumes).select(
         "instance_id",
@@ -64,34 +68,67 @@ def plan_rollout(
         "group_name",
         F.when(old_config != F.col("new_config"), old_config).alias("retire_config"),
         "volume_id",
+        "detached",
+        "launched_at",
         F.col("listed").isNotNull().alias("group_exists"),
     )
 
 
+def _winning_proposals(stale: DataFrame) -> DataFrame:
+    """A group takes the configuration of one server: the ``proposer`` with the lowest id."""
+    proposals = stale.where(F.col("new_config").isNotNull()).groupBy(*_GROUP)
+    return proposals.agg(
+        F.min("instance_id").alias("proposer"),
+        F.min_by("new_config", "instance_id").alias("group_config"),
+    )
+
+
+def _with_wave(stale: DataFrame) -> DataFrame:
+    numbered = number_rows(stale, _GROUP, ["launched_at", "instance_id"], "wave")
+    return numbered.withColumn("wave", F.when(F.isnull("group_name"), 1).otherwise(F.col("wave")))
+
+
 def plan_steps(plan: DataFrame) -> DataFrame:
     """The plan as numbered steps per server, without those that have nothing to act on.
 
-    ``blocked_by`` is set where no new configuration or no group would bring the server back. Such
-    steps need a person's decision first.
+    A group is switched once, in ``wave`` 0, and then loses one server per wave. A step has to wait
+    until the group reads back ``awaits_config`` and the volume ``awaits_volume`` is free, as it is
+    already if ``detached``. A step with ``blocked_by`` must not be carried out: either another
+    server's proposal has ``superseded`` it, or nothing would bring its server back.
     """
     steps = (
         F.struct(
             F.lit(number).alias("step_no"),
             F.lit(action).alias("action"),
-            F.col(column).alias("target"),
+            F.col(target).alias("target"),
+            (F.col(argument) if argument else F.lit(None).cast("string")).alias("argument"),
+        )
+        for number, (action, (target, argument)) in enumerate(STEPS.items(), start=1)
+    )
+    action = F.col("action")
+    switches, terminates = action.isin("create_config", "switch_group"), action == "terminate"
+    changes_group = switches | (action == "retire_config")
+    blocked_by = (
+        F.when(F.coalesce("new_config", "group_config").isNull(), "no_config")
+        .when(~F.col("group_exists"), "no_group")
+        .when(changes_group & (F.col("instance_id") != F.col("proposer")), "superseded")
+    )
+    return (
+        join_summary(_with_wave(plan), _winning_proposals(plan), _GROUP, "left")
+        .select("*", F.inline(F.array(*steps)))
+        .where(F.col("target").isNotNull())
+        .select(
+            "instance_id",
+            "group_name",
+            F.when(changes_group, 0).otherwise(F.col("wave")).alias("wave"),
+            "step_no",
+            *_ACTION,
+            F.when(~switches, F.col("group_config")).alias("awaits_config"),
+            F.when(terminates, F.col("volume_id")).alias("awaits_volume"),
+            F.when(~changes_group, F.col("detached")).alias("detached"),
+            blocked_by.alias("blocked_by"),
         )
-        for number, (action, column) in enumerate(STEPS.items(), start=1)
     )
-    no_config, no_group = F.col("new_config").isNull(), ~F.col("group_exists")
-    blocked_by = F.when(no_config, "no_config").when(no_group, "no_group")
-    return plan.select(
-        "instance_id",
-        "region",
-        "new_image_id",
-        "new_config",
-        F.inline(F.array(*steps)),
-        blocked_by.alias("blocked_by"),
-    ).where(F.col("target").isNotNull())
 
 
 def run_rollout(
@@ -104,28 +141,27 @@ def run_rollout(
 ) -> Rollout:
     """Plan the whole fleet and hand over the steps that no earlier run has handed over.
 
-    Unreadable manifests are set aside, and so are the servers for which no image is named: they
-    are the ``drift=unknown`` folder of the ``servers`` table.
+    Each run sets aside its blocked steps, the unreadable manifests, and the servers for which no
+    image is named: they are the ``drift=unknown`` folder of the ``servers`` table.
     """
     labelled = parquet_replace(image_drift(fleet, manifests), f"{output_dir}/servers", ["drift"])
     stale = labelled.where(F.col("drift") == STALE)
     plan = parquet_replace(plan_rollout(stale, images, groups, volumes), f"{output_dir}/plan")
-    step = ["instance_id", "new_image_id", "action", "blocked_by"]
-    return Rollout(
-        plan,
-        append_new(plan_steps(plan), f"{output_dir}/steps", step),
-        labelled.where(F.col("drift") == UNKNOWN),
-        parquet_replace(manifests.unreadable(), f"{output_dir}/unreadable_manifests"),
-    )
+    planned, is_free = plan_steps(plan), F.col("blocked_by").isNull()
+    free = planned.where(is_free).drop("blocked_by")
+    writes = [
+        lambda: append_new(free, f"{output_dir}/steps", _ACTION),
+        lambda: parquet_replace(planned.where(~is_free), f"{output_dir}/blocked_steps"),
+        lambda: parquet_replace(manifests.unreadable(), f"{output_dir}/unreadable_manifests"),
+    ]
+    steps, blocked, unreadable = side_by_side(fleet.sparkSession, writes)
+    return Rollout(plan, steps, blocked, labelled.where(F.col("drift") == UNKNOWN), unreadable)
 
 
 def rollout_waves(fleet: DataFrame, manifests: Manifests) -> DataFrame:
     """Number each group's stale servers, oldest first, so that it loses one server per wave."""
-    order = ["launched_at", "instance_id"]
-    stale = stale_servers(fleet, manifests).select(*_GROUP, *order)
-    wave = F.when(F.col("group_name").isNull(), 1).otherwise(F.col("wave"))
-    numbered = number_rows(stale, _GROUP, order, "wave")
-    return numbered.select("instance_id", "region", "group_name", wave.alias("wave"))
+    stale = stale_servers(fleet, manifests).select(*_GROUP, "launched_at", "instance_id")
+    return _with_wave(stale).select("instance_id", "region", "group_name", "wave")
 
 
 def merge_launch_configs(
@@ -133,27 +169,24 @@ def merge_launch_configs(
 ) -> DataFrame:
     """Switch the stored scaling groups to their new configurations, and confirm it by reading back.
 
-    Groups that the table lacks are added first. A group then takes the configuration proposed by
-    its stale server with the lowest id, unless it has that already. ``changed`` compares the stored
-    configuration with the listed one.
+    The table keeps each group as last listed, and beside that the configuration it was
+    ``switched_to``, which holds for as long as a stale server proposes it. Only what differs is
+    written. ``changed`` compares the resulting configuration with the listed one.
     """
-    table = UpsertTable(groups.sparkSession, folder, groups.schema.toDDL(), _GROUP)
-    table.merge(groups.distinct().join(table.read(), _GROUP, "left_anti"))
-
-    proposals = (
-        _with_new_config(stale_servers(fleet, manifests), images)
-        .where(F.col("new_config").isNotNull())
-        .groupBy(*_GROUP)
-        .agg(F.min_by("new_config", "instance_id").alias("new_config"))
-    )
-    config = F.col("launch_config")
-    pending = table.read().join(proposals, _GROUP).where(~config.eqNullSafe(F.col("new_config")))
-    switches = materialize(pending.withColumn("launch_config", F.col("new_config")), "switches")
-    table.merge(switches)
-
-    stored = table.read()
-    if unconfirmed := switches.join(stored, [*_GROUP, "launch_config"], "left_anti").count():
+    schema = f"{groups.schema.toDDL()}, switched_to string"
+    table = UpsertTable(groups.sparkSession, folder, schema, _GROUP)
+    config, switched_to = F.col("launch_config"), F.col("switched_to")
+    proposals = _winning_proposals(_with_new_config(stale_servers(fleet, manifests), images))
+    wanted = groups.distinct().join(proposals, _GROUP, "left")
+    wanted = wanted.select(*groups.columns, F.nullif("group_config", config).alias("switched_to"))
+    wanted = materialize(wanted, "wanted-groups")
+    table.merge(wanted.subtract(table.read()))
+
+    stored = table.read().join(wanted, _GROUP, "left_semi")
+    if unconfirmed := wanted.subtract(stored.select(wanted.columns)).count():
         raise RuntimeError(f"{unconfirmed} scaling groups in {folder} have not switched")
-    listed = groups.select(*_GROUP, config.alias("listed_config")).distinct()
-    changed = ~config.eqNullSafe(F.col("listed_config"))
-    return stored.join(listed, _GROUP).select(*_GROUP, config, changed.alias("changed"))
+    return stored.select(
+        *_GROUP,
+        F.coalesce(switched_to, config).alias("launch_config"),
+        switched_to.isNotNull().alias("changed"),
+    )

@@ -125,19 +125,6 @@ FROM labelled LEFT JOIN scaling_groups USING (group_name, region)
 LEFT JOIN data_volumes USING (instance_id)
 WHERE drift = 'stale'"""
 
-IMAGE_ROLLOUT_STEPS = f"""
-SELECT * FROM (
-    SELECT instance_id, region, new_image_id, new_config, unnest([1, 2, 3, 4, 5]) AS step_no,
-        unnest(['create_config', 'switch_group', 'retire_config', 'detach_volume', 'terminate'])
-            AS action,
-        unnest([new_config, group_name, retire_config, volume_id, instance_id]) AS target,
-        CASE WHEN new_config IS NULL THEN 'no_config' WHEN listed IS NULL THEN 'no_group' END
-            AS blocked_by
-    FROM ({IMAGE_ROLLOUT_RUN})
-    LEFT JOIN (SELECT DISTINCT group_name, region, true AS listed FROM scaling_groups)
-        USING (group_name, region))
-WHERE target IS NOT NULL"""
-
 CLUSTER_ROLLOUT_ORDER = f"""
 WITH {_DRIFT}
 SELECT instance_id, region, group_name, if(group_name IS NULL, 1,
@@ -151,3 +138,28 @@ WITH {_DRIFT}, proposals AS (
 SELECT DISTINCT group_name, region, coalesce(proposal, g.launch_config) AS launch_config,
     proposal IS NOT NULL AND proposal IS DISTINCT FROM g.launch_config AS changed
 FROM scaling_groups g LEFT JOIN proposals USING (group_name, region)"""
+
+IMAGE_ROLLOUT_STEPS = f"""
+WITH plan AS (
+    SELECT *, if(group_name IS NULL, NULL, arg_min(new_config, instance_id) OVER own) AS winner,
+        instance_id = min(instance_id) FILTER (new_config IS NOT NULL) OVER own AS wins
+    FROM ({IMAGE_ROLLOUT_RUN})
+    JOIN (SELECT instance_id, wave FROM ({CLUSTER_ROLLOUT_ORDER})) USING (instance_id)
+    LEFT JOIN (SELECT instance_id, detached FROM ({VOLUME_DETACH_STATUS})) USING (instance_id)
+    LEFT JOIN (SELECT DISTINCT group_name, region, true AS listed FROM scaling_groups)
+        USING (group_name, region)
+    WINDOW own AS (PARTITION BY group_name, region)
+), steps AS (
+    SELECT *, unnest([1, 2, 3, 4, 5]) AS step_no,
+        unnest(['create_config', 'switch_group', 'retire_config', 'detach_volume', 'terminate'])
+            AS action,
+        unnest([new_config, group_name, retire_config, volume_id, instance_id]) AS target,
+        unnest([new_image_id, new_config, group_name, instance_id, NULL]) AS argument
+    FROM plan)
+SELECT instance_id, group_name, if(step_no <= 3, 0, wave) AS wave, step_no, region, action, target,
+    argument, if(step_no >= 3, winner, NULL) AS awaits_config,
+    if(step_no = 5, volume_id, NULL) AS awaits_volume, if(step_no >= 4, detached, NULL) AS detached,
+    CASE WHEN new_config IS NULL AND winner IS NULL THEN 'no_config'
+        WHEN listed IS NULL THEN 'no_group'
+        WHEN step_no <= 3 AND NOT wins THEN 'superseded' END AS blocked_by
+FROM steps WHERE target IS NOT NULL"""

@@ -10,14 +10,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, body)`` for every file under the folder; the body of an empty file is null.
 
     Spark's readers pass over empty files in silence, although such a file is a failed download and
-    not an empty listing. They are found by comparing what was read with the file listing.
+    not an empty listing. They are the listed paths that no task reads.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     documents = files.select(
         F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("body")
     )
-    listed = files.inputFiles()
-    if len(listed) == files.count():
-        return documents
-    paths = spark.createDataFrame([[path.replace(":///", ":/")] for path in listed], "path string")
-    return paths.join(documents, "path", "left")
+    empty = _listed_paths(files).join(documents, "path", "left_anti")
+    return documents.unionByName(empty, allowMissingColumns=True)
+
+
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The listing that Spark keeps for a scan anyway, as a table that never leaves the JVM."""
+    spark = files.sparkSession
+    as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    listing = as_sequence(files._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listing, encoder).toDF(), spark)
+    return paths.select(F.replace("value", F.lit(":///"), F.lit(":/")).alias("path"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -69,45 +70,89 @@ def test_the_last_entry_counts_and_an_unlisted_region_is_unknown(inputs):
 def test_steps_come_in_order_and_only_once(inputs, tmp_path):
     run_rollout(**inputs, output_dir=str(tmp_path))
     run = run_rollout(**inputs, output_dir=str(tmp_path))
-    assert rows_of(run.steps, "instance_id", "step_no", "action", "target", "blocked_by") == [
-        ("i-half", 1, "create_config", "half-lc-v2", None),
-        ("i-half", 2, "switch_group", "half-asg", None),
+    assert rows_of(run.steps, "instance_id", "step_no", "action", "target", "argument") == [
+        ("i-half", 1, "create_config", "half-lc-v2", "ami-new"),
+        ("i-half", 2, "switch_group", "half-asg", "half-lc-v2"),
         ("i-half", 5, "terminate", "i-half", None),
-        ("i-lone", 1, "create_config", "lone-lc-v2", "no_group"),
-        ("i-lone", 2, "switch_group", "deleted-asg", "no_group"),
-        ("i-lone", 5, "terminate", "i-lone", "no_group"),
-        ("i-web", 1, "create_config", "web-lc-v2", None),
-        ("i-web", 2, "switch_group", "web-asg", None),
-        ("i-web", 3, "retire_config", "web-lc-v1", None),
-        ("i-web", 4, "detach_volume", "v1", None),
+        ("i-web", 1, "create_config", "web-lc-v2", "ami-new"),
+        ("i-web", 2, "switch_group", "web-asg", "web-lc-v2"),
+        ("i-web", 3, "retire_config", "web-lc-v1", "web-asg"),
+        ("i-web", 4, "detach_volume", "v1", "i-web"),
         ("i-web", 5, "terminate", "i-web", None),
     ]
+    assert rows_of(run.blocked_steps, "instance_id", "step_no", "target", "blocked_by") == [
+        ("i-lone", 1, "lone-lc-v2", "no_group"),
+        ("i-lone", 2, "deleted-asg", "no_group"),
+        ("i-lone", 5, "i-lone", "no_group"),
+    ]
     assert rows_of(run.unknown_servers, "instance_id") == [("i-far",)]
     assert rows_of(run.unreadable_manifests) == [(2,)]
 
 
+def test_a_group_is_switched_once_also_if_it_is_listed_late(spark, inputs, tmp_path):
+    servers = [
+        {**server(name, group="web-asg"), "launched_at": datetime(2024, 1, day)}
+        for name, day in (("web", 1), ("api", 2))
+    ]
+    inputs["fleet"] = extract_identity(table(spark, "servers", *servers))
+    unlisted = {**inputs, "groups": inputs["groups"].where("false")}
+    assert rows_of(run_rollout(**unlisted, output_dir=str(tmp_path)).steps) == []
+    run = run_rollout(**inputs, output_dir=str(tmp_path))
+    conditions = "awaits_config", "awaits_volume", "detached"
+    assert rows_of(run.steps, "wave", "action", "target", *conditions) == [
+        (0, "create_config", "api-lc-v2", None, None, None),
+        (0, "retire_config", "web-lc-v1", "api-lc-v2", None, None),
+        (0, "switch_group", "web-asg", None, None, None),
+        (1, "detach_volume", "v1", "api-lc-v2", None, False),
+        (1, "terminate", "i-web", "api-lc-v2", "v1", False),
+        (2, "terminate", "i-api", "api-lc-v2", None, None),
+    ]
+    assert rows_of(run.blocked_steps, "instance_id", "blocked_by") == [("i-web", "superseded")] * 3
+
+
 def test_merging_configurations_again_writes_nothing(spark, inputs, tmp_path):
     del inputs["volumes"]
     expected = [("half-asg", REGION, "half-lc-v2", False), ("web-asg", REGION, "web-lc-v2", True)]
     for _ in range(2):
         assert_rows(merge_launch_configs(**inputs, folder=str(tmp_path)), expected)
     written = spark.read.parquet(str(tmp_path / "changes"))
-    assert rows_of(written, "batch", "launch_config") == [
-        (0, "half-lc-v2"),
-        (0, "web-lc-v1"),
-        (1, "web-lc-v2"),
+    assert rows_of(written, "batch", "launch_config", "switched_to") == [
+        (0, "half-lc-v2", None),
+        (0, "web-lc-v1", "web-lc-v2"),
     ]
 
 
+def test_stored_groups_follow_a_newer_listing(spark, inputs, tmp_path):
+    def merged(**configs):
+        listed = ({"group_name": name, "launch_config": config} for name, config in configs.items())
+        inputs["groups"] = table(spark, "scaling_groups", *listed, region=REGION)
+        return merge_launch_configs(**inputs, folder=str(tmp_path))
+
+    del inputs["volumes"]
+    merged(idle="one", removed="one")
+    assert_rows(merged(idle="two"), [("idle", REGION, "two", False)])
+
+
 def test_a_switch_that_does_not_read_back_fails(inputs, tmp_path, monkeypatch):
     del inputs["volumes"]
     merge = UpsertTable.merge
-    # Under the number of the first batch, the switches are skipped as merged already.
-    monkeypatch.setattr(UpsertTable, "merge", lambda self, changes: merge(self, changes, 0))
-    with pytest.raises(RuntimeError, match="have not switched"):
+    kept = "switched_to IS NULL"
+    monkeypatch.setattr(UpsertTable, "merge", lambda self, rows: merge(self, rows.where(kept)))
+    with pytest.raises(RuntimeError, match="1 scaling groups .* have not switched"):
         merge_launch_configs(**inputs, folder=str(tmp_path))
 
 
+def test_stray_elements_take_a_position_and_spoil_nothing(spark):
+    strays = ["note", 7, [{"Regions": ENTRIES}], None]
+    accounts = [*strays, {"Regions": "none", "AccountNumber": "1"}, {"Regions": ["x", ENTRIES[1]]}]
+    version = {"manifest_id": 1, "body": json.dumps({"Accounts": accounts})}
+    manifests = Manifests.from_table(table(spark, "image_manifests", version))
+    assert rows_of(manifests.unreadable()) == []
+    assert_rows(manifests.accounts().dropna(subset="account_number"), [(1, 4, "1", None, None)])
+    entries = rows_of(manifests.entries(), "account_pos", "region_pos", "latest_image_id")
+    assert entries == [(5, 0, None), (5, 1, "ami-new")]
+
+
 def test_unreadable_downloads_are_reported(spark, tmp_path, caplog):
     for number, body in enumerate([BODY, BODY[:-9], ""]):
         path = tmp_path / "down loads" / f"manifest_id={number}" / "images.json"
