@@ -33,9 +33,6 @@ DB_RUNNING = "available"
 DB_STOPPED = "stopped"
 
 _RESOURCE = ["resource_type", "region", "resource_id"]
-_STATE_SCHEMA = """
-    resource_type string, region string, resource_id string, request_id bigint,
-    requested_at timestamp_ntz, desired_capacity int, status string"""
 
 
 @dataclass(frozen=True)
@@ -107,26 +104,33 @@ def latest_requests(requests: DataFrame, groups: DataFrame) -> DataFrame:
 def merge_power_state(
     requests: DataFrame, groups: DataFrame, databases: DataFrame, folder: str
 ) -> DataFrame:
-    """Merge the listings and then the requests into the stored inventory, and return it.
+    """Merge the requests into the stored inventory, and return it.
 
-    A resource keeps the state of its latest request, so old or repeated requests change nothing.
+    Each resource's latest request is kept in ``requests``, so old or repeated ones change nothing.
+    The ``inventory`` is those requests applied to the present listings.
     """
+    latest = latest_requests(requests, groups)
+    schema = latest.schema.toDDL()
+    asked = UpsertTable(latest.sparkSession, f"{folder}/requests", schema, _RESOURCE, REQUEST_ORDER)
+    asked.merge(latest)
+
     listed = groups.select(*_as_resource(GROUP, "group_name"), "desired_capacity").unionByName(
         databases.select(*_as_resource(DB, "db_instance_id"), "status"), allowMissingColumns=True
     )
-    table = UpsertTable(requests.sparkSession, folder, _STATE_SCHEMA, _RESOURCE, REQUEST_ORDER)
-    table.merge(listed.distinct())
-
-    is_group = F.col("resource_type") == GROUP
-    capacity = F.when(is_group, by_action(STOPPED_CAPACITY, STARTED_CAPACITY))
-    accepts = F.col("status").isin(DB_RUNNING, DB_STOPPED)
-    status = F.when(accepts, by_action(DB_STOPPED, DB_RUNNING)).otherwise(F.col("status"))
-    resources = table.last_changes().select(*_RESOURCE, "status")
-    changes = resources.join(latest_requests(requests, groups), _RESOURCE)
-    table.merge(changes.withColumns({"desired_capacity": capacity, "status": status}))
-    return table.read().select(
-        *_RESOURCE, F.col("request_id").alias("last_request_id"), "desired_capacity", "status"
+    capacity, status = F.col("desired_capacity"), F.col("status")
+    is_asked = F.col("power_action").isNotNull()
+    resizes = is_asked & (F.col("resource_type") == GROUP)
+    accepts = is_asked & status.isin(DB_RUNNING, DB_STOPPED)
+    capacity = F.when(resizes, by_action(STOPPED_CAPACITY, STARTED_CAPACITY)).otherwise(capacity)
+    status = F.when(accepts, by_action(DB_STOPPED, DB_RUNNING)).otherwise(status)
+    inventory = listed.distinct().join(asked.read(), _RESOURCE, "left")
+    inventory = inventory.select(
+        *_RESOURCE,
+        F.col("request_id").alias("last_request_id"),
+        capacity.alias("desired_capacity"),
+        status.alias("status"),
     )
+    return parquet_replace(inventory, f"{folder}/inventory")
 
 
 def _as_resource(resource_type: str, id_column: str) -> list[Column]:

@@ -95,7 +95,7 @@ def test_backup_for_a_given_day(run, awkward_dir, tmp_path):
     [
         (["create-snapshots"], ["create_actions"]),
         (["copy-snapshots"], ["copy_actions"]),
-        (["power"], ["actions", "rejected_requests", "state"]),
+        (["power"], ["actions", "rejected_requests", "state/inventory"]),
         (["rollout"], ["plan", "steps", "servers", "unreadable_manifests", "scaling_groups"]),
         (["merge-sightings"], ["changes"]),
         (["stream", "distance-counts"], ["answers", "counts"]),

@@ -75,3 +75,12 @@ def test_repeated_and_older_requests_leave_the_stored_state_alone(tables, tmp_pa
     assert merge(stop) == merge(stop) == merge(request(2, "start", hour=4)) == merge() == stopped
     started = [("app", 3, None, "available"), ("asg", 3, 1, None), *untouched]
     assert merge(request(3, "start", hour=5)) == started
+
+
+def test_the_stored_state_follows_a_newer_listing(spark, tables, tmp_path):
+    merge_power_state(*tables(request(1, "stop", "app,busy")), str(tmp_path))
+    no_requests, groups, _ = tables()
+    busy = {"db_instance_id": "busy", "status": "available"}
+    relisted = table(spark, "db_instances", busy, region=REGION)
+    state = merge_power_state(no_requests, groups.where("false"), relisted, str(tmp_path))
+    assert rows_of(state) == [("db", REGION, "busy", 1, None, "stopped")]
