@@ -1,9 +1,10 @@
 """The recurring templates of log messages, learnt from the messages alone.
 
-A message is first cut down to its shape: numbers and identifiers become slots, and indented lines
-such as a stack trace count as detail. That leaves far fewer shapes than lines. Parameters that look
-like words are then found by frequency, after Vaarandi, "A Data Clustering Algorithm for Mining
-Patterns from Event Logs" (2003). Messages are only ever grouped, never compared in pairs.
+A message is first cut down to its shape, in which numbers and identifiers are slots. Its indented
+lines, such as a stack trace, have a shape of their own, which becomes a second-level template: the
+detail. That leaves far fewer shapes than lines. Parameters that look like words are then found by
+frequency, after Vaarandi, "A Data Clustering Algorithm for Mining Patterns from Event Logs" (2003).
+Messages are only ever grouped, never compared in pairs.
 """
 
 from __future__ import annotations
@@ -26,20 +27,37 @@ SLOT = "<*>"
 MIN_VARIANTS = 4
 
 
-def message_shape(message: Column) -> Column:
-    """The words of the message's unindented lines, with a slot for each that holds a digit."""
-    outline = F.regexp_replace(message, r"(?:\r?\n[ \t][^\n]*+)++", "")
-    masked = F.regexp_replace(outline, r"(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*+", SLOT)
-    return F.array_join(split_words(masked), " ")
+def message_shapes(message: Column) -> list[Column]:
+    """The ``shape`` of a message's unindented lines, and the ``detail`` of its indented ones.
+
+    In the detail quoted words are slots too, and lines of one shape count once, so that the depth
+    of a trace or the length of a list makes no difference.
+    """
+    lines = F.split(F.coalesce(message, F.lit("")), "\n")
+
+    def is_indented(line: Column, number: Column) -> Column:
+        return (number > 0) & line.rlike(r"^[ \t]")
+
+    def masked(text: Column, marks: str) -> Column:
+        marked_word = rf"(?<![^ \t\r\n])[^ \t\r\n{marks}]*+[{marks}][^ \t\r\n]*+"
+        return F.array_join(split_words(F.regexp_replace(text, marked_word, SLOT)), " ")
+
+    outline = F.filter(lines, lambda line, number: ~is_indented(line, number))
+    details = F.transform(F.filter(lines, is_indented), lambda line: masked(line, '0-9"'))
+    return [
+        masked(F.array_join(outline, " "), "0-9").alias("shape"),
+        F.array_join(F.array_remove(F.array_distinct(details), ""), " ").alias("detail"),
+    ]
 
 
 def learn_templates(rows: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
-    """Add a ``template`` to rows that have a ``shape``.
+    """Add a ``template`` and a ``detail_template`` to rows that have ``message_shapes``.
 
     Shapes with the same skeleton form a family. A gap in the skeleton becomes a slot if the family
     fills it in many ways, or if one of its members has a slot there already.
     """
-    shapes = materialize(_with_skeleton(rows.select("shape").distinct()), "skeletons")
+    both_levels = rows.select(F.explode(F.array("shape", "detail")).alias("shape"))
+    shapes = materialize(_with_skeleton(both_levels.distinct()), "skeletons")
     is_slot = (F.count("*") >= min_variants) | F.bool_or(F.col("word") == SLOT)
     in_gap_order = F.sort_array(F.collect_list(F.struct("position", "is_slot")))
     families = (
@@ -59,7 +77,8 @@ def learn_templates(rows: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFr
     is_telling = F.size(F.array_remove("usual.word", SLOT)) > 0
     template = F.coalesce(F.when(is_telling, F.array_join(words, " ")), "shape")
     templates = join_summary(shapes, families, ["skeleton"], "left")
-    return rows.join(templates.select("shape", template.alias("template")), "shape")
+    templates = materialize(templates.select("shape", template.alias("template")), "templates")
+    return rows.join(templates, "shape").join(templates.toDF("detail", "detail_template"), "detail")
 
 
 def _with_skeleton(shapes: DataFrame) -> DataFrame:
@@ -94,7 +113,7 @@ def _with_skeleton(shapes: DataFrame) -> DataFrame:
 
 
 def template_report(run_log: DataFrame, run_day: date) -> DataFrame:
-    """Per template: how often it occurs, how often as an error, when, and an example.
+    """Per pair of templates: how often it occurs, how often as an error, when, and an example.
 
     ``is_new`` marks the templates first seen on the run day. Null messages have no template.
     """
@@ -102,7 +121,7 @@ def template_report(run_log: DataFrame, run_day: date) -> DataFrame:
         run_log.where(F.col("message").isNotNull())
         .select("run_id", "seq", "logged_at", "log_level", "message")
         .distinct()
-        .groupBy(message_shape(F.col("message")).alias("shape"))
+        .groupBy(*message_shapes(F.col("message")))
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_error()).alias("errors"),
@@ -111,7 +130,8 @@ def template_report(run_log: DataFrame, run_day: date) -> DataFrame:
         )
     )
     first = F.min("first")
-    templates = learn_templates(materialize(shapes, "shapes")).groupBy("template")
+    learnt = learn_templates(materialize(shapes, "shapes"))
+    templates = learnt.groupBy("template", "detail_template")
     return templates.agg(
         F.sum("lines").alias("line_count"),
         F.sum("errors").alias("error_count"),
@@ -128,11 +148,12 @@ def failure_causes(run_log: DataFrame) -> DataFrame:
         run_log.where(is_error())
         .groupBy("run_id")
         .agg(F.min(F.struct("seq", "instance_nm", "logged_at", "message")).alias("error"))
-        .groupBy(message_shape(F.col("error.message")).alias("shape"), "error.instance_nm")
+        .groupBy(*message_shapes(F.col("error.message")), "error.instance_nm")
         .agg(F.count("*").alias("runs"), F.max("error.logged_at").alias("latest"))
     )
     causes = learn_templates(materialize(first_errors, "errors"))
-    return causes.groupBy(F.col("template").alias("cause")).agg(
+    cause = F.col("template").alias("cause"), F.col("detail_template").alias("detail")
+    return causes.groupBy(*cause).agg(
         F.sum("runs").alias("failed_runs"),
         F.count_distinct("instance_nm").alias("stack_count"),
         F.max("latest").alias("last_failed_at"),

@@ -53,12 +53,16 @@ def test_a_run_is_counted_under_its_first_error(spark):
     lines = [
         {"run_id": 1, "seq": 2, "message": "key k1 refused"},
         {"run_id": 1, "seq": 3, "message": "giving up"},
-        {"run_id": 2, "message": "key k2 refused\n  at step 4", "instance_nm": "other"},
+        {"run_id": 2, "message": "key k2 refused", "instance_nm": "other"},
         {"run_id": 3, "message": None},
+        {"run_id": 4, "message": "key k3 refused\n  at step 4\n  at step 5"},
+        {"run_id": 5, "message": "key k4 refused\r\n\tat step 6"},
+        {"run_id": 6, "message": "key k5 refused\n  access denied"},
     ]
     errors = log(spark, *({**line, "log_level": "ERROR"} for line in lines * 2))
     causes = failure_causes(errors).drop("last_failed_at")
-    assert_rows(causes, [("key <*> refused", 2, 2), ("", 1, 1)])
+    refusals = [("", 2, 2), ("at step <*>", 2, 1), ("access denied", 1, 1)]
+    assert_rows(causes, [("", "", 1, 1), *(("key <*> refused", *each) for each in refusals)])
 
 
 def test_every_line_and_every_failed_run_is_accounted_for(spark, data_dir):
