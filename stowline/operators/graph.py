@@ -28,7 +28,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "parent"), "links")
     # Most nodes are leaves. They stay out of the loop and take their result from their parent.
     parents = links.select(F.col("parent").alias("node")).distinct()
-    inner = materialize(links.join(parents, "node", "left_semi"), "inner-nodes")
+    inner = links.join(parents, "node", "left_semi")
     traced = _jump_to_roots(inner).select(
         F.col("node").alias("parent"), F.col("node").alias("known_parent"), "root", "depth"
     )
