@@ -24,14 +24,18 @@ from stowline.plans.power import queries as power_queries
 from stowline.plans.power.actions import merge_power_state, run_power_requests
 from stowline.plans.proximity import queries as proximity_queries
 from stowline.plans.rollout import queries as rollout_queries
+from stowline.plans.rollout.drift import stale_servers
 from stowline.plans.rollout.manifests import Manifests, flatten_downloads
+from stowline.plans.rollout.release import release_steps
 from stowline.plans.rollout.replacement import merge_launch_configs, run_rollout
 from stowline.plans.rollout.servers import extract_identity
 from stowline.plans.runlog import queries as runlog_queries
+from stowline.plans.runlog.ingest import load_log_files
 from stowline.plans.unload import full
 from stowline.plans.unload import queries as unload_queries
 from stowline.plans.unload.incremental import History, IncrementalTable
 from stowline.plans.unload.monthly import MonthFolders
+from stowline.plans.unload.publish import publish
 from stowline.plans.unload.schema import SchemaUnload
 from stowline.session import build_session
 from stowline.sources.delimited import SPOOL_WIDTH
@@ -102,7 +106,7 @@ _STREAMS = {
 _DATA = _option("data_dir", "folder of <table>.parquet inputs")
 _TARGET = _option("target", "where to write")
 _RUN_DAY = _option("--run-day", "yyyy-MM-dd; by default today in UTC", type=date.fromisoformat)
-_WORKERS = _option("--workers", "parallel database connections", type=int, default=1)
+_WORKERS = _option("--workers", "parallel workers", type=int, default=1)
 _SOURCE = (
     _option("--table", "table or view to read"),
     _option("--query", "statement to run; by default SQL_STMT from the environment"),
@@ -227,6 +231,18 @@ def unload_schema(spark: SparkSession, args: Namespace) -> None:
     print(f"unloaded {len(job.run(args.max_tables))} tables, {len(job.pending())} to go")
 
 
+@_job(_option("staging", "folder of the staged unload"), _TARGET, _WORKERS)
+def publish_unload(spark: SparkSession, args: Namespace) -> None:
+    """Copy a staged unload to its final store, skipping the files that are there already."""
+    print(publish(spark, args.staging, args.target, args.workers))
+
+
+@_job(_option("log_dir", "folder of raw log files"), _TARGET)
+def load_logs(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table by the records of the backup runs' log files."""
+    print(f"loaded {load_log_files(spark, args.log_dir, args.target).count()} records")
+
+
 @_job(
     _option("text_dir", "folder of unquoted comma-separated parts"),
     _option("schema", "the columns, as in 'id bigint, name string'"),
@@ -243,7 +259,9 @@ def load_text(spark: SparkSession, args: Namespace) -> None:
 def backup(spark: SparkSession, args: Namespace) -> None:
     """Plan the day's creates, copies and deletes for all stacks."""
     tables = read_tables(spark, args.data_dir, "stacks", "snapshots", "disk_volumes")
-    run = backup_jobs.run_daily_backup(*tables, _run_day(args), args.target, datetime.now(UTC))
+    run_day, now = _run_day(args), datetime.now(UTC)
+    run = backup_jobs.run_daily_backup(*tables, run_day, args.target, now)
+    backup_jobs.write_notification_lines(run.status, tables[-1], run_day, now, args.target)
     print(f"{run.actions.count()} actions, {run.rejected_stacks.count()} stacks set aside")
 
 
@@ -282,6 +300,7 @@ def rollout(spark: SparkSession, args: Namespace) -> None:
         manifests = Manifests.from_table(read_table(spark, args.data_dir, "image_manifests"))
     fleet = extract_identity(servers)
     run = run_rollout(fleet, manifests, images, groups, volumes, args.target)
+    release_steps(stale_servers(fleet, manifests), images, groups, volumes, args.target)
     merge_launch_configs(groups, fleet, manifests, images, f"{args.target}/scaling_groups")
     print(f"{run.plan.count()} servers to replace, {run.unknown_servers.count()} set aside")
 

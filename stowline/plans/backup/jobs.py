@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -37,7 +36,6 @@ class DailyBackup:
     actions: DataFrame
     status: DataFrame
     notifications: DataFrame
-    volume_lines: DataFrame
     rejected_stacks: DataFrame
 
 
@@ -69,14 +67,9 @@ def run_daily_backup(
         keys=["instance_nm", "kind", "action", "region", "resource_id"],
     )
     start = wall_clock(started_at) if started_at else midnight(run_day)
-
-    def report(table: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: parquet_replace(build(), folder(table))
-
     reports = [
-        report("notifications", lambda: notify(status, actions, start)),
-        report("volume_lines", lambda: volume_lines(actions)),
-        report("rejected_stacks", lambda: rejected),
+        lambda: parquet_replace(notify(status, actions, start), folder("notifications")),
+        lambda: parquet_replace(rejected, folder("rejected_stacks")),
     ]
     return DailyBackup(actions, status, *side_by_side(stacks.sparkSession, reports))
 
@@ -115,15 +108,12 @@ def notify(status: DataFrame, actions: DataFrame, started_at: Column) -> DataFra
     """Each stack's ``topic``, ``status_code`` and ``notification`` text.
 
     The text counts snapshots instead of listing them, so its length does not depend on the stack.
-    Its sender appends the stack's ``volume_lines``.
     """
 
     def lines(kind: str) -> Column:
-        snap = F.concat(F.lit(f"{KIND_LABELS[kind]} snap "), "snapshot_name")
         counts = F.zeroifnull(f"{kind}_create"), F.zeroifnull(f"{kind}_delete")
-        planned = F.format_string("create %s\n%d to create and copy, %d to delete", snap, *counts)
-        skipped = F.concat(snap, F.lit(" already exists"))
-        return F.when(F.col(f"{kind}_due"), planned).otherwise(skipped)
+        planned = F.format_string("%d to create and copy, %d to delete", *counts)
+        return F.concat_ws("\n", _kind_line(kind), F.when(F.col(f"{kind}_due"), planned))
 
     counts = actions.groupBy("instance_nm").agg(
         *(
@@ -139,11 +129,33 @@ def notify(status: DataFrame, actions: DataFrame, started_at: Column) -> DataFra
     )
 
 
-def volume_lines(actions: DataFrame) -> DataFrame:
-    """``(instance_nm, seq, line)``: a notification line for each volume that gets a snapshot."""
-    created = actions.where((F.col("kind") == VOLUME) & (F.col("action") == "create"))
-    lines = created.select("instance_nm", F.concat(F.lit(VOLUME_LINE), "resource_id").alias("line"))
-    return number_rows(lines, ["instance_nm"], ["line"], "seq").select("instance_nm", "seq", "line")
+def _kind_line(kind: str) -> Column:
+    snap = F.concat(F.lit(f"{KIND_LABELS[kind]} snap "), "snapshot_name")
+    skipped = F.concat(snap, F.lit(" already exists"))
+    return F.when(F.col(f"{kind}_due"), F.concat(F.lit("create "), snap)).otherwise(skipped)
+
+
+def write_notification_lines(
+    status: DataFrame, volumes: DataFrame, run_day: date, started_at: datetime, output_dir: str
+) -> DataFrame:
+    """Replace the day's ``notification_lines``, which name every volume that gets a snapshot.
+
+    With one row per line, a stack's message can be of any length.
+    """
+    header = notification_header(F.col("snapshot_name"), wall_clock(started_at))
+    opening = [header, *map(_kind_line, KIND_LABELS)]
+    heads = status.select("instance_nm", "topic", F.posexplode(F.array(*opening)))
+    heads = heads.select("instance_nm", F.col("pos") + 1, "topic", "col")
+
+    saved = plan_snapshots(status, volumes).where(F.col("kind") == VOLUME)
+    saved = saved.select("instance_nm", "topic", "resource_id")
+    named = number_rows(saved, ["instance_nm"], ["resource_id"], "number").select(
+        "instance_nm",
+        (F.col("number") + len(opening)).alias("seq"),
+        "topic",
+        F.concat(F.lit(VOLUME_LINE), "resource_id").alias("line"),
+    )
+    return parquet_replace(named.union(heads), f"{output_dir}/notification_lines/run_day={run_day}")
 
 
 def run_snapshot_creation(

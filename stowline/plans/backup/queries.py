@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from stowline.functions.states import DB, VOLUME
 from stowline.plans import RUN_DAY
 from stowline.plans.backup import copies, coverage, creation, expiry, forecast, jobs, policy
 from stowline.sources.tables import read_table, read_tables
-from stowline.workspace import work_folder
+from stowline.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,16 @@ def backup_notifications(spark: SparkSession, data_dir: str, run_day: date = RUN
     return _daily_backup(spark, data_dir, run_day).notifications
 
 
-def backup_volume_lines(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Run the daily backup job and return the lines that name the volumes in its messages."""
-    return _daily_backup(spark, data_dir, run_day).volume_lines
+def backup_notification_lines(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, run_time: str = "12:00"
+) -> DataFrame:
+    """Each stack's notification line by line, naming every volume that the run saves."""
+    stacks, snapshots, volumes = read_tables(spark, data_dir, "stacks", "snapshots", "disk_volumes")
+    status = creation.run_status(stacks.where(policy.retention().isNotNull()), snapshots, run_day)
+    started_at = datetime.combine(run_day, time.fromisoformat(run_time))
+    return jobs.write_notification_lines(
+        materialize(status, "status"), volumes, run_day, started_at, work_folder(spark, "lines")
+    )
 
 
 def snapshot_create_run(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

@@ -106,11 +106,20 @@ LEFT JOIN counted d ON d.instance_nm = p.instance_nm AND d.kind = 'db'
 LEFT JOIN counted v ON v.instance_nm = p.instance_nm AND v.kind = 'volume'
 WHERE retention IS NOT NULL"""
 
-BACKUP_VOLUME_LINES = f"""
-WITH {_ACTIONS}
-SELECT instance_nm, row_number() OVER (PARTITION BY instance_nm ORDER BY resource_id) AS seq,
-    'EC2 volume ID is ' || resource_id AS line
-FROM actions WHERE kind = 'volume' AND action = 'create'"""
+BACKUP_NOTIFICATION_LINES = f"""
+WITH {_CREATES}, lines AS (
+    SELECT instance_nm, unnest([1, 2, 3]) AS seq, unnest([
+        'RDS and EBS manual snapshots via Lambda: ' || snapshot_name || ': 2024-03-10 12:00:00',
+        printf(if(db_due, 'create RDS snap %s', 'RDS snap %s already exists'), snapshot_name),
+        printf(if(volume_due, 'create EBS snap %s', 'EBS snap %s already exists'), snapshot_name)
+    ]) AS line
+    FROM policy JOIN ({BACKUP_RUN_STATUS}) USING (instance_nm)
+    UNION ALL
+    SELECT instance_nm, 3 + row_number() OVER (PARTITION BY instance_nm ORDER BY resource_id),
+        'EC2 volume ID is ' || resource_id
+    FROM creates WHERE kind = 'volume')
+SELECT instance_nm, seq, topic, line FROM lines JOIN policy USING (instance_nm)
+WHERE retention IS NOT NULL"""
 
 SNAPSHOT_CREATE_RUN = f"""
 WITH {_CREATES}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.plans.rollout import drift, replacement
+from stowline.plans.rollout import drift, release, replacement
 from stowline.plans.rollout.manifests import Manifests, validate_manifests
 from stowline.plans.rollout.servers import extract_identity, with_data_volume
 from stowline.sources.tables import read_table, read_tables
@@ -71,7 +71,8 @@ def _rollout(spark: SparkSession, data_dir: str) -> replacement.Rollout:
 
 def image_rollout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rollout job and return its plan, one row per server to replace."""
-    return _rollout(spark, data_dir).plan.drop("detached", "launched_at", "group_exists")
+    plan = _rollout(spark, data_dir).plan
+    return plan.drop("detached", "launched_at", "launch_config", "group_exists")
 
 
 def image_rollout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,13 @@ def image_rollout_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.steps.unionByName(run.blocked_steps, allowMissingColumns=True)
 
 
+def rollout_preconditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the steps that are safe, and return whether each stale server may be terminated."""
+    stale = drift.stale_servers(_fleet(spark, data_dir), _manifests(spark, data_dir))
+    listings = read_tables(spark, data_dir, "machine_images", "scaling_groups", "disk_volumes")
+    return release.release_steps(stale, *listings, work_folder(spark, "release")).preconditions
+
+
 def cluster_rollout_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave in which each stale server is replaced, one per scaling group at a time."""
     return replacement.rollout_waves(_fleet(spark, data_dir), _manifests(spark, data_dir))

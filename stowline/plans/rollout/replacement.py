@@ -70,11 +70,12 @@ def plan_rollout(
         "volume_id",
         "detached",
         "launched_at",
+        "launch_config",
         F.col("listed").isNotNull().alias("group_exists"),
     )
 
 
-def _winning_proposals(stale: DataFrame) -> DataFrame:
+def winning_proposals(stale: DataFrame) -> DataFrame:
     """A group takes the configuration of one server: the ``proposer`` with the lowest id."""
     proposals = stale.where(F.col("new_config").isNotNull()).groupBy(*_GROUP)
     return proposals.agg(
@@ -114,7 +115,7 @@ def plan_steps(plan: DataFrame) -> DataFrame:
         .when(changes_group & (F.col("instance_id") != F.col("proposer")), "superseded")
     )
     return (
-        join_summary(_with_wave(plan), _winning_proposals(plan), _GROUP, "left")
+        join_summary(_with_wave(plan), winning_proposals(plan), _GROUP, "left")
         .select("*", F.inline(F.array(*steps)))
         .where(F.col("target").isNotNull())
         .select(
@@ -176,7 +177,7 @@ def merge_launch_configs(
     schema = f"{groups.schema.toDDL()}, switched_to string"
     table = UpsertTable(groups.sparkSession, folder, schema, _GROUP)
     config, switched_to = F.col("launch_config"), F.col("switched_to")
-    proposals = _winning_proposals(_with_new_config(stale_servers(fleet, manifests), images))
+    proposals = winning_proposals(_with_new_config(stale_servers(fleet, manifests), images))
     wanted = groups.distinct().join(proposals, _GROUP, "left")
     wanted = wanted.select(*groups.columns, F.nullif("group_config", config).alias("switched_to"))
     wanted = materialize(wanted, "wanted-groups")

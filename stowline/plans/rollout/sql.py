@@ -163,3 +163,15 @@ SELECT instance_id, group_name, if(step_no <= 3, 0, wave) AS wave, step_no, regi
         WHEN listed IS NULL THEN 'no_group'
         WHEN step_no <= 3 AND NOT wins THEN 'superseded' END AS blocked_by
 FROM steps WHERE target IS NOT NULL"""
+
+ROLLOUT_PRECONDITIONS = f"""
+WITH {_DRIFT}, {_DATA_VOLUMES}, switched_groups AS (
+    SELECT group_name, region, arg_min(new_config, instance_id) = min(launch_config) AS switched
+    FROM labelled JOIN scaling_groups USING (group_name, region)
+    WHERE drift = 'stale' AND new_config IS NOT NULL GROUP BY ALL)
+SELECT *, switched AND detached AS may_terminate FROM (
+    SELECT instance_id, region, switched IS TRUE AS switched, volume_id,
+        detached IS NOT FALSE AS detached
+    FROM labelled LEFT JOIN switched_groups USING (group_name, region)
+    LEFT JOIN data_volumes USING (instance_id)
+    WHERE drift = 'stale')"""

@@ -12,7 +12,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     Spark's readers pass over empty files in silence, although such a file is a failed download and
     not an empty listing. They are the listed paths that no task reads.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = _scan(spark, folder)
     documents = files.select(
         F.col("_metadata.file_path").alias("path"), F.col("content").cast("string").alias("body")
     )
@@ -20,6 +20,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.unionByName(empty, allowMissingColumns=True)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, as a URI, of every file under the folder that is not hidden."""
+    return _listed_paths(_scan(spark, folder))
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
 def _listed_paths(files: DataFrame) -> DataFrame:
     """The listing that Spark keeps for a scan anyway, as a table that never leaves the JVM."""
     spark = files.sparkSession

@@ -26,6 +26,11 @@ class Files:
         self._path = self._hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def uri(self, path: str) -> str:
+        """A path as the full, percent-encoded URI that Spark would list it by."""
+        qualified = self._system(path).makeQualified(self._path(path))
+        return qualified.toUri().toString().replace(":///", ":/")
+
     def glob(self, pattern: str) -> dict[str, int]:
         """The size in bytes of each matching path, in path order."""
         matches = self._system(pattern).globStatus(self._path(pattern)) or []

@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 
 from stowline.plans.backup.coverage import endangered_stacks, newest_volume_copies
 from stowline.plans.backup.expiry import expired_snapshots, name_conflicts
-from stowline.plans.backup.jobs import run_copy_catch_up, run_daily_backup, run_snapshot_creation
+from stowline.plans.backup.jobs import (
+    run_copy_catch_up,
+    run_daily_backup,
+    run_snapshot_creation,
+    write_notification_lines,
+)
 from tests.support import assert_rows, rows_of, table
 
 DAY = date(2024, 3, 10)
@@ -106,7 +111,15 @@ def test_the_daily_run_skips_a_kind_that_exists_and_reports_it(spark, tmp_path):
         f"create EBS snap {name}",
         "1 to create and copy, 1 to delete",
     ]
-    assert_rows(run.volume_lines, [("app", 1, "EC2 volume ID is v1")])
+    for listed in (volumes(spark, "v1"), volumes(spark, "v2", "v10", "v2")):
+        lines = write_notification_lines(run.status, listed, DAY, OLD, str(tmp_path))
+    assert rows_of(lines, "seq", "line") == [
+        (1, f"RDS and EBS manual snapshots via Lambda: {name}: 2024-01-01 00:00:00"),
+        (2, f"RDS snap {name} already exists"),
+        (3, f"create EBS snap {name}"),
+        (4, "EC2 volume ID is v10"),
+        (5, "EC2 volume ID is v2"),
+    ]
 
 
 def test_a_rerun_adds_only_new_actions_and_another_day_starts_afresh(spark, tmp_path):

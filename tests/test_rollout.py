@@ -6,9 +6,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from stowline.plans.rollout.drift import drift_report
+from stowline.plans.rollout.drift import drift_report, stale_servers
 from stowline.plans.rollout.manifests import Manifests, flatten_downloads
+from stowline.plans.rollout.release import release_steps
 from stowline.plans.rollout.replacement import merge_launch_configs, run_rollout
 from stowline.plans.rollout.servers import extract_identity
 from stowline.sources.stored import UpsertTable
@@ -110,6 +112,22 @@ def test_a_group_is_switched_once_also_if_it_is_listed_late(spark, inputs, tmp_p
     assert rows_of(run.blocked_steps, "instance_id", "blocked_by") == [("i-web", "superseded")] * 3
 
 
+def test_newer_listings_release_held_steps_once(spark, inputs, tmp_path):
+    stale = stale_servers(inputs["fleet"], inputs["manifests"]).where("instance_id = 'i-web'")
+    stale = spark.createDataFrame(stale.toArrow())
+
+    def released(config, state):
+        groups = inputs["groups"].withColumn("launch_config", F.lit(config))
+        volumes = inputs["volumes"].withColumn("state", F.lit(state))
+        run = release_steps(stale, inputs["images"], groups, volumes, str(tmp_path))
+        return rows_of(run.released, "action", "target")
+
+    retire = "retire_config", "web-lc-v1"
+    assert released("web-lc-v1", "available") == []
+    assert released("web-lc-v2", "in-use") == [retire]
+    assert released("web-lc-v2", "Available") == [retire, ("terminate", "i-web")]
+
+
 def test_merging_configurations_again_writes_nothing(spark, inputs, tmp_path):
     del inputs["volumes"]
     expected = [("half-asg", REGION, "half-lc-v2", False), ("web-asg", REGION, "web-lc-v2", True)]
