@@ -156,12 +156,12 @@ def test_a_restarted_schema_unload_redoes_only_unfinished_tables(notes, tmp_path
     assert_rows(job.receipts(), receipts)
 
 
-def test_all_rounds_share_one_sample(database, tmp_path, source_queries):
+def test_all_batches_share_one_sample(database, tmp_path, source_queries):
     source = create_table(database, "t", VERSIONS, [(n**3, n, 1, None) for n in range(60)])
     IncrementalTable(source, CATALOG_HISTORY, str(tmp_path), workers=2).catch_up(batches=3)
     assert len(source_queries) == 3
-    rounds = database.spark.read.parquet(str(tmp_path / "changes")).groupBy("batch").count()
-    assert_rows(rounds, [(19**3, 20), (39**3, 20), (59**3, 20)])
+    batches = database.spark.read.parquet(str(tmp_path / "changes")).groupBy("batch").count()
+    assert_rows(batches, [(19**3, 20), (39**3, 20), (59**3, 20)])
 
 
 def test_tables_without_numbers_are_split_too(database, tmp_path):
