@@ -36,6 +36,7 @@ from stowline.operators.joins import join_summary
 # A variant goes by the place of its first occurrence, so the lowest of a group is the one to keep.
 _PLACE = [*KEY, "start", "length"]
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
+_COMPONENT_TYPE = f"struct<follows int, {_PLACE_SCHEMA}>"
 
 _TRIGRAM_BYTES = 512
 
@@ -82,8 +83,8 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     )
     variants = store(variants, "line-variants")
     grouped = variants.join(_similar_groups(texts, variants, matching), "node", "left")
-    repeated = grouped.where((F.col("uses") > 1) | F.col("component").isNotNull())
-    keepers = repeated.select(*DIGEST, F.coalesce("component", "node").alias("keeper"))
+    repeated = grouped.where((F.col("uses") > 1) | F.col("keeper").isNotNull())
+    keepers = repeated.select(*DIGEST, F.coalesce("keeper", "node").alias("keeper"))
     surplus = lines.join(keepers, DIGEST).where(F.col("place") != F.col("keeper"))
     return _without_lines(documents, surplus.select(*KEY, "start"))
 
@@ -129,22 +130,30 @@ def _simhash_at_once(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(node, component)`` for each variant that verified links connect to an earlier one."""
+    """``(node, keeper)`` for each variant that verified links connect to an earlier one."""
     suspects, in_large_clusters = store_counting(
         _suspects(texts, variants, matching), "suspect-lines", F.col("tiles") > 1
     )
-    # A cluster's commonest line enters all its tiles, which usually connects the whole cluster.
+    # A cluster's commonest line enters all its tiles, which usually connects the whole cluster. As
+    # its name sorts first, the tiles agree on what to call the one component that they share.
+    name = F.struct((~F.col("leads")).cast("int").alias("follows"), "node.*")
+    alone = suspects.withColumn("component", name)
     tiles = F.when(F.col("leads"), _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
-    tiled = suspects.withColumn("tile", F.explode(tiles)).withColumns(
-        {"visit": F.lit(0), "component": F.col("node"), "asks": F.lit(True)}
-    )
-    groups = connected_components(_verified_links(tiled, matching))
-    if not in_large_clusters:
-        return groups
-    members = suspects.where(F.col("tiles") > 1).join(groups, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    visits = _stray_visits(store(members, "large-line-clusters"), matching.tile_rows)
-    return connected_components(groups.union(_verified_links(visits, matching)))
+    tiled = alone.withColumn("tile", F.explode(tiles))
+    tiled = tiled.withColumns({"visit": F.lit(0), "asks": F.lit(True)})
+    members = _renamed(alone, store(_verified_links(tiled, matching), "line-links"))
+    if in_large_clusters:
+        visits = _stray_visits(members.where(F.col("tiles") > 1), matching.tile_rows)
+        members = _renamed(members, connected_components(_verified_links(visits, matching)))
+    keepers = members.groupBy("component").agg(F.min("node").alias("keeper"))
+    kept = join_summary(members, keepers, ["component"]).select("node", "keeper")
+    return kept.where(F.col("node") != F.col("keeper"))
+
+
+def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
+    """Apply pairs of an old and a new name to the members' ``component``."""
+    joined = members.join(merges.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _suspects(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
@@ -222,7 +231,7 @@ def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
         tiled.select(*tile, "component", "asks", "fingerprint", "text"),
         tile,
         verify,
-        f"node struct<{_PLACE_SCHEMA}>, linked struct<{_PLACE_SCHEMA}>",
+        f"node {_COMPONENT_TYPE}, linked {_COMPONENT_TYPE}",
         batch_rows=2**11,
     )
 
