@@ -1,12 +1,14 @@
 """Clusters of 64-bit fingerprints that are linked by few differing bits.
 
 Cut into ``radius + 1`` blocks, two fingerprints within the radius agree on a whole block, so only
-those that share a block are compared. A bucket that is still too large is cut the same way by its
-remaining bits. Its members are distinct, so this always ends, and no link is lost.
+those that share a block are compared. A large bucket is cut the same way by its remaining bits:
+by another shuffle if no task can hold it, and otherwise in memory. Its members are distinct, so
+this always ends, and no link is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.arrays import lowest_linked, owners, portions, ranges, run_offsets
+from stowline.llm.arrays import lowest_linked, offsets_of, owners, portions, ranges, run_offsets
 from stowline.llm.tasks import Columns, map_chunks, map_groups, store, store_counting
 from stowline.operators.graph import connected_components
 
@@ -22,14 +24,15 @@ _BUCKET = ["mask", "bits"]
 _LINK = "fingerprint bigint, linked bigint"
 _ALL_LANES = np.uint64(2**64 - 1)
 _COMPARISONS_AT_ONCE = 2**14
+_WORTH_CUTTING = 2**11
 _PLANES_BETWEEN_CHECKS = 8
 
 
-def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 2048) -> DataFrame:
+def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 2**16) -> DataFrame:
     """``(fingerprint, cluster)`` for a stored table of distinct ``fingerprint`` values.
 
-    A cluster is named by its lowest fingerprint, which has no row. ``bucket_rows`` bounds what is
-    compared at once and does not affect the result.
+    A cluster is named by its lowest fingerprint, which has no row. ``bucket_rows`` bounds the
+    buckets that a task receives and does not affect the result.
     """
     if not 0 <= radius < 64 or bucket_rows < 2**radius:
         raise ValueError("radius must be from 0 to 63, and bucket_rows at least 2 ** radius")
@@ -57,10 +60,8 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 20
     return connected_components(shortened).toDF("fingerprint", "cluster")
 
 
-def close_pairs(
-    fingerprints: np.ndarray, buckets: np.ndarray, radius: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The index pairs ``i < j`` within ``radius`` bits, inside the buckets with these offsets.
+def close_pairs(fingerprints: np.ndarray, buckets: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """In portions, the index pairs ``i < j`` within ``radius`` bits and one of these buckets.
 
     The fingerprints are stored as 64 bit planes, so that one word holds the same bit of a block of
     64 of them, and every operation advances 64 distances.
@@ -68,7 +69,6 @@ def close_pairs(
     planes = _bit_planes(fingerprints)
     firsts, ends = np.arange(1, len(fingerprints) + 1), buckets[1:][owners(buckets)]
     block_counts = np.where(firsts < ends, (ends - 1) // 64 - firsts // 64 + 1, 0)
-    pairs = [np.empty((2, 0), np.int64)]
     for part in portions(block_counts, _COMPARISONS_AT_ONCE):
         probes = np.repeat(np.arange(part.start, part.stop), block_counts[part])
         blocks = ranges(firsts[part] // 64, block_counts[part])
@@ -77,8 +77,29 @@ def close_pairs(
         lanes = (_ALL_LANES << below) & (_ALL_LANES >> above)
         hits, lanes = _lanes_within(planes, fingerprints[probes], blocks, lanes, radius)
         hit, lane = np.divmod(np.flatnonzero(_bits(lanes)), 64)
-        pairs.append(np.stack([probes[hits[hit]], 64 * blocks[hits[hit]] + lane]))
-    return tuple(np.concatenate(pairs, axis=1))
+        yield np.stack([probes[hits[hit]], 64 * blocks[hits[hit]] + lane])
+
+
+def bucket_pairs(
+    fingerprints: np.ndarray, buckets: np.ndarray, masks: np.ndarray, radius: int
+) -> Iterator[np.ndarray]:
+    """All ``close_pairs``, some several times, with buckets cut further where that saves work."""
+    sizes = np.diff(buckets)
+    stays_whole = np.ones(len(sizes), bool)
+    for bucket in np.flatnonzero(sizes > _WORTH_CUTTING):
+        start = buckets[bucket]
+        own = fingerprints[start : buckets[bucket + 1]]
+        widened = _widened(int(masks[start]), radius)
+        order = np.concatenate([np.argsort(own & mask) for mask in widened])
+        wider = np.repeat(widened, len(own))
+        parts = run_offsets(np.arange(len(order)) // len(own), own[order] & wider)
+        if 2 * np.square(np.diff(parts)).sum() < len(own) ** 2:
+            stays_whole[bucket] = False
+            inner = bucket_pairs(own[order], parts, wider, radius)
+            yield from (start + order[pairs] for pairs in inner)
+    rows = np.flatnonzero(np.repeat(stays_whole, sizes))
+    compared = close_pairs(fingerprints[rows], offsets_of(sizes[stays_whole]), radius)
+    yield from (rows[pairs] for pairs in compared)
 
 
 def _lanes_within(
@@ -128,20 +149,23 @@ def _spanning_links(batch: pa.RecordBatch, radius: int) -> Columns:
     """Fewer links than fingerprints, which connect all that the close pairs connect."""
     fingerprints = batch["fingerprint"].to_numpy()
     buckets = run_offsets(*(batch[name].to_numpy() for name in _BUCKET))
-    return _stars(fingerprints, *close_pairs(fingerprints, buckets, radius))
+    groups = np.arange(len(fingerprints))
+    for pairs in bucket_pairs(fingerprints, buckets, batch["mask"].to_numpy(), radius):
+        groups = lowest_linked(len(groups), *groups[pairs])[groups]
+    return _stars(fingerprints, groups)
 
 
 def _shortcuts(links: pa.RecordBatch) -> Columns:
     fingerprints, ends = np.unique([side.to_numpy() for side in links.columns], return_inverse=True)
-    return _stars(fingerprints, *ends.reshape(2, -1))
+    return _stars(fingerprints, lowest_linked(len(fingerprints), *ends.reshape(2, -1)))
 
 
-def _stars(fingerprints: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
-    """Links from each fingerprint to the lowest that these pairs of indexes connect it to.
+def _stars(fingerprints: np.ndarray, groups: np.ndarray) -> Columns:
+    """Links from each fingerprint to the lowest of its group, which is named by an index.
 
     They do not depend on the order of arrival, so a task that is run again gives the same ones.
     """
-    groups, lowest = lowest_linked(len(fingerprints), left, right), fingerprints.copy()
+    lowest = fingerprints.copy()
     np.minimum.at(lowest, groups, fingerprints)
     linked = lowest[groups] != fingerprints
     return {"fingerprint": fingerprints[linked], "linked": lowest[groups[linked]]}

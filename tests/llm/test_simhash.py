@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from stowline.llm.hamming import close_pairs, hamming_clusters
+from stowline.llm.hamming import bucket_pairs, close_pairs, hamming_clusters
 from stowline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import CLASHING, differing_bits, documents, frame, groups_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
@@ -49,7 +49,19 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs(radius):
     prints, buckets = np.tile(drifting_fingerprints(200, radius)[:150], 2), [0, 1, 64, 70, 300]
     pairs = (pair for ends in pairwise(buckets) for pair in combinations(range(*ends), 2))
     expected = [(i, j) for i, j in pairs if differing_bits(prints[i], prints[j]) <= radius]
-    assert sorted(zip(*close_pairs(prints, np.array(buckets), radius))) == expected != []
+    found = np.hstack(list(close_pairs(prints, np.array(buckets), radius)))
+    assert sorted(zip(*found)) == expected != []
+
+
+@pytest.mark.parametrize("varying_bits", [13, 64])
+def test_cutting_a_large_bucket_in_memory_loses_no_pair(varying_bits):
+    drawn = np.random.default_rng(0).integers(2**varying_bits, size=3000, dtype=np.uint64)
+    prints = np.append([5, 7], np.union1d(drawn.view(np.int64), drifting_fingerprints(99, 0)))
+    close = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 2
+    close[:2, 2:] = False
+    buckets, masks = np.array([0, 2, len(prints)]), np.zeros_like(prints)
+    found = np.sort(np.hstack(list(bucket_pairs(prints, buckets, masks, 2))), axis=0)
+    assert set(zip(*found)) == set(zip(*np.nonzero(np.triu(close, 1))))
 
 
 def test_splitting_crowded_buckets_loses_no_link(spark):
