@@ -9,23 +9,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pair_distances(words: Column, vocabulary: Column) -> Column:
+def pair_distances(words: Column, vocabulary: Column, longest: Column | int = 2**31) -> Column:
     """``array<struct<first, second, distance>>`` for the vocabulary words that occur in ``words``.
 
     ``vocabulary`` is a short array of distinct words, and ``first < second`` are indexes into it.
     One sweep over the hits per vocabulary word gives its distance to all the others, where the
     built-in expressions would take a sweep over all words per pair. Only the hits go to Python.
+    The bytes of the ``longest`` vocabulary word, if known, rule most other words out cheaply.
     """
 
-    def hit(word: Column, position: Column) -> Column:
-        """The position and the word's place in the vocabulary as one number; 0 is no place."""
-        return F.shiftleft(position.cast("bigint"), 32) + F.array_position(vocabulary, word)
+    def coded(word: Column, position: Column) -> Column:
+        """A hit's position and its word's place in the vocabulary, from 1, as one number."""
+        is_hit = (F.octet_length(word) <= longest) & F.array_contains(vocabulary, word)
+        code = F.shiftleft(position.cast("bigint"), 32) + F.array_position(vocabulary, word)
+        return F.when(is_hit, code).otherwise(0)
 
     # Defined here, these functions travel to the executors by value and need no installation there.
-    def unpack(hits: pa.Array) -> tuple[np.ndarray, ...]:
+    def unpack(codes: pa.Array) -> tuple[np.ndarray, ...]:
         """Row, position ascending over all rows, and vocabulary index of each hit."""
-        row = np.repeat(np.arange(len(hits)), pc.list_value_length(hits).fill_null(0).to_numpy())
-        position, place = np.divmod(hits.flatten().to_numpy(), 2**32)
+        row = np.repeat(np.arange(len(codes)), pc.list_value_length(codes).fill_null(0).to_numpy())
+        position, place = np.divmod(codes.flatten().to_numpy(), 2**32)
         return row, (row << 32) + position, place - 1
 
     def smallest_gaps(rows: int, row: np.ndarray, position: np.ndarray, index: np.ndarray):
@@ -49,4 +52,4 @@ def pair_distances(words: Column, vocabulary: Column) -> Column:
         offsets = np.searchsorted(row, np.arange(len(sequences) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, list(fields)))
 
-    return measure(F.filter(F.transform(words, hit), lambda found: found % 2**32 != 0))
+    return measure(F.array_remove(F.transform(words, coded), 0))

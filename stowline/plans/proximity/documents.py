@@ -70,7 +70,10 @@ def frequent_words(documents: DataFrame, count: int) -> DataFrame:
         .agg((-F.count("*")).alias("rarity"))
     )
     top = top_per_group(frequencies, ["lang"], ["rarity", "word"], count, "word_rank")
-    return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("vocabulary"))
+    return top.groupBy("lang").agg(
+        F.sort_array(F.collect_list("word")).alias("vocabulary"),
+        F.max(F.octet_length("word")).alias("longest"),
+    )
 
 
 def pair_distance_matrix(documents: DataFrame, vocabulary_size: int) -> DataFrame:
@@ -81,7 +84,7 @@ def pair_distance_matrix(documents: DataFrame, vocabulary_size: int) -> DataFram
     """
     vocabularies = materialize(frequent_words(documents, vocabulary_size), "vocabularies")
     vocabulary = F.col("vocabulary")
-    distances = pair_distances(split_words(F.col("text")), vocabulary)
+    distances = pair_distances(split_words(F.col("text")), vocabulary, F.col("longest"))
     statistics = (
         join_null_safe(documents, vocabularies, ["lang"], "inner")
         .select("lang", F.inline_outer(distances))
