@@ -15,11 +15,11 @@ ODD_TEXTS = [
     " \t\r\n\n\x0b\x0c ",
     "one",
     "Two  WORDS",
-    "\x00nul\x00 and ﻿mark",
+    "\x00nul\x00 and \ufeffmark",
     "It's 1234.50, isn't it?  They'll   see...\n\n  indented\r\n",
-    "a   b  　c\u0085 d \te   f\x1c g",
+    "a\u00a0  b\u2003 \u3000c\u0085 d\u1680\te\u205f  f\x1c g",
     "<|endoftext|> in<|endoftext|>side <s> </s> <unk> <0x41> a▁b ▁▁",
-    "Größe İstanbul ǅ ﬁ é 日本語のテキスト 🙂🙂 👩‍👩‍👧",
+    "Größe İstanbul ǅ ﬁ e\u0301 日本語のテキスト 🙂🙂 👩\u200d👩\u200d👧",
 ]
 
 # Names that the operators use for columns of their own.
