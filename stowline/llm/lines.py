@@ -82,9 +82,9 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
         F.min("place").alias("node"), F.count("*").alias("uses")
     )
     variants = store(variants, "line-variants")
-    grouped = variants.join(_similar_groups(texts, variants, matching), "node", "left")
-    repeated = grouped.where((F.col("uses") > 1) | F.col("keeper").isNotNull())
-    keepers = repeated.select(*DIGEST, F.coalesce("keeper", "node").alias("keeper"))
+    copied = variants.where(F.col("uses") > 1).select(*DIGEST, "node")
+    keepers = _similar_groups(texts, variants, matching).union(copied)
+    keepers = keepers.groupBy(*DIGEST).agg(F.min("keeper").alias("keeper"))
     surplus = lines.join(keepers, DIGEST).where(F.col("place") != F.col("keeper"))
     return _without_lines(documents, surplus.select(*KEY, "start"))
 
@@ -130,7 +130,7 @@ def _simhash_at_once(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(node, keeper)`` for each variant that verified links connect to an earlier one."""
+    """``DIGEST`` and ``keeper`` of each variant that verified links connect to an earlier one."""
     suspects, in_large_clusters = store_counting(
         _suspects(texts, variants, matching), "suspect-lines", F.col("tiles") > 1
     )
@@ -146,8 +146,8 @@ def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatchin
         visits = _stray_visits(members.where(F.col("tiles") > 1), matching.tile_rows)
         members = _renamed(members, connected_components(_verified_links(visits, matching)))
     keepers = members.groupBy("component").agg(F.min("node").alias("keeper"))
-    kept = join_summary(members, keepers, ["component"]).select("node", "keeper")
-    return kept.where(F.col("node") != F.col("keeper"))
+    kept = join_summary(members, keepers, ["component"])
+    return kept.where(F.col("node") != F.col("keeper")).select(*DIGEST, "keeper")
 
 
 def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
@@ -158,15 +158,19 @@ def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _suspects(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
     """The variants that share a cluster of fingerprints with another, and their texts."""
-    prints = store(variants.select("fingerprint").distinct(), "line-fingerprints")
-    clusters = hamming_clusters(prints, matching.max_distance)
-    clustered = variants.join(clusters, "fingerprint", "left")
-    clustered = clustered.withColumn("cluster", F.coalesce("cluster", "fingerprint"))
+    prints = store(variants.groupBy("fingerprint").count(), "line-fingerprints")
+    linked = hamming_clusters(prints, matching.max_distance)
+    shared = prints.where(F.col("count") > 1).select("fingerprint")
+    # Most variants are alone in their cluster, and go no further than this join.
+    own = shared.union(linked.select("cluster")).withColumn("cluster", F.col("fingerprint"))
+    clusters = linked.union(own).groupBy("fingerprint").agg(F.min("cluster").alias("cluster"))
+    clustered = join_summary(variants, clusters, ["fingerprint"])
     summaries = clustered.groupBy("cluster").agg(
         F.count("*").alias("size"), F.max(F.struct("uses", "node")).alias("leader")
     )
     wanted = join_summary(clustered, summaries.where(F.col("size") > 1), ["cluster"]).select(
         "node.*",
+        *DIGEST,
         "fingerprint",
         "cluster",
         F.ceil(F.col("size") / matching.tile_rows).alias("tiles"),
