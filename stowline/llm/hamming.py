@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.evaluation import once
 from stowline.llm.arrays import lowest_linked, offsets_of, owners, portions, ranges, run_offsets
 from stowline.llm.tasks import Columns, map_chunks, map_groups, store, store_counting
 from stowline.operators.graph import connected_components
@@ -36,7 +37,8 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 2*
     """
     if not 0 <= radius < 64 or bucket_rows < 2**radius:
         raise ValueError("radius must be from 0 to 63, and bucket_rows at least 2 ** radius")
-    members = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"))
+    # A plain literal would be folded out of the join with the masks.
+    members = fingerprints.select("fingerprint", once(F.lit(0).cast("bigint")).alias("mask"))
     masks, settled = [0], []
     while True:
         buckets = _into_blocks(members, masks, radius)
