@@ -58,7 +58,7 @@ def revisit(
 
     A text's notes are a sorted list of its distinct rows in ``notes``, or null if it has none.
     """
-    noted = _with_notes(texts, notes, "left")
+    noted = with_notes(texts.withColumn("text", packed("text")), notes, "left")
     result = _on_unpacked(function, result_type, batch_bytes)
     return noted.withColumn("result", result).drop("text", "notes")
 
@@ -70,10 +70,32 @@ def excerpts(
 
     ``convert`` may turn them into other bytes on the way.
     """
-    noted = _with_notes(texts.select(*KEY, "text"), wanted, "inner").dropDuplicates(KEY)
-    fetch = partial(_cut_excerpts, convert=convert)
-    cut = noted.withColumn("text", _on_unpacked(fetch, "array<binary>", BATCH_BYTES))
-    return cut.select(*KEY, F.inline(F.arrays_zip("notes", "text"))).select(*KEY, "notes.*", "text")
+    fetch = _on_unpacked(partial(_cut_excerpts, convert=convert), "array<binary>", BATCH_BYTES)
+    return _fetched(texts.withColumn("text", packed("text")), wanted, fetch)
+
+
+def plain_excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``excerpts`` that never leave the JVM: less processor time, for a larger shuffle."""
+    ends = F.transform("notes", lambda note: note["start"] + note["length"])
+    return _fetched(texts, wanted, byte_ranges(F.col("text"), F.col("notes.start"), ends))
+
+
+def with_notes(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """Join to each keyed row its distinct rows in ``notes``, as the sorted list ``notes``."""
+    note = F.struct(*(name for name in notes.columns if name not in KEY))
+    by_text = notes.groupBy(*KEY).agg(F.sort_array(F.collect_set(note)).alias("notes"))
+    # Notes grow with the corpus, and are far larger than their compressed tables let Spark expect.
+    return texts.join(by_text.hint("merge"), KEY, how)
+
+
+def byte_ranges(text: Column, starts: Column, ends: Column) -> Column:
+    """The parts of a binary value from each start to its end, which count from 0."""
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
+
+    # As a lambda's argument the value is copied out of its row once, instead of once per part.
+    return F.transform(F.array(text), cut)[0]
 
 
 def flat_notes(notes: pa.Array) -> tuple[pa.StructArray, np.ndarray]:
@@ -109,11 +131,10 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
-def _with_notes(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
-    note = F.struct(*(name for name in notes.columns if name not in KEY))
-    by_text = notes.groupBy(*KEY).agg(F.sort_array(F.collect_set(note)).alias("notes"))
-    # Notes grow with the corpus, and are far larger than their compressed tables let Spark expect.
-    return texts.withColumn("text", packed("text")).join(by_text.hint("merge"), KEY, how)
+def _fetched(texts: DataFrame, wanted: DataFrame, parts: Column) -> DataFrame:
+    noted = with_notes(texts.select(*KEY, "text"), wanted, "inner").dropDuplicates(KEY)
+    cut = noted.withColumn("text", parts)
+    return cut.select(*KEY, F.inline(F.arrays_zip("notes", "text"))).select(*KEY, "notes.*", "text")
 
 
 def _on_unpacked(function: Callable, result_type: str, batch_bytes: int) -> Column:

@@ -26,7 +26,6 @@ _LINK = "fingerprint bigint, linked bigint"
 _ALL_LANES = np.uint64(2**64 - 1)
 _COMPARISONS_AT_ONCE = 2**14
 _WORTH_CUTTING = 2**11
-_PLANES_BETWEEN_CHECKS = 8
 
 
 def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 2**16) -> DataFrame:
@@ -54,7 +53,8 @@ def hamming_clusters(fingerprints: DataFrame, radius: int, bucket_rows: int = 2*
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
     compare = partial(_spanning_links, radius=radius)
     bounded = reduce(DataFrame.unionByName, settled, buckets)
-    links = map_groups(bounded, _BUCKET, compare, _LINK, batch_rows=2**14)
+    # A single key is sorted by radix. Its group holds at most one bucket per mask.
+    links = map_groups(bounded, ["bits"], compare, _LINK, batch_rows=2**14)
     # Joining the links that meet at a fingerprint leaves fewer passes for the components.
     by_end = links.withColumn("end", F.explode(F.array(*links.columns))).hint("rebalance", "end")
     in_order = by_end.sortWithinPartitions("end", *links.columns).drop("end")
@@ -119,7 +119,7 @@ def _lanes_within(
     for plane in range(0, 64, 2):
         # The arithmetic shift spreads the probe's bit over the whole word.
         one, two = (
-            planes[bit][blocks] ^ (probes << (63 - bit) >> 63).view(np.uint64)
+            planes[bit].take(blocks) ^ (probes << (63 - bit) >> 63).view(np.uint64)
             for bit in (plane, plane + 1)
         )
         # A carry-save adder takes in both planes; only its carry ripples on.
@@ -128,13 +128,14 @@ def _lanes_within(
         for bit in range(1, width):
             counters[bit], carry = counters[bit] ^ carry, counters[bit] & carry
         lanes = lanes & ~carry
-        if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
-            alive = np.flatnonzero(lanes)
+        # Closing the gaps costs a pass of its own, so it waits until half the blocks are out.
+        if 2 * np.count_nonzero(lanes) <= len(lanes):
+            alive = np.flatnonzero(lanes != 0)
             state = (pending, probes, blocks, lanes, *counters)
             pending, probes, blocks, lanes, *counters = (array[alive] for array in state)
             if not len(alive):
                 break
-    return pending, lanes
+    return pending[lanes != 0], lanes[lanes != 0]
 
 
 def _bit_planes(fingerprints: np.ndarray) -> np.ndarray:
@@ -149,6 +150,7 @@ def _bits(words: np.ndarray) -> np.ndarray:
 
 def _spanning_links(batch: pa.RecordBatch, radius: int) -> Columns:
     """Fewer links than fingerprints, which connect all that the close pairs connect."""
+    batch = batch.take(np.argsort(batch["mask"].to_numpy(), kind="stable"))
     fingerprints = batch["fingerprint"].to_numpy()
     buckets = run_offsets(*(batch[name].to_numpy() for name in _BUCKET))
     groups = np.arange(len(fingerprints))

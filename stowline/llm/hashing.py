@@ -47,11 +47,12 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(hashes):
         # One addition counts eight bits at once, each in its own byte, which holds up to 255.
         row_starts = offsets[:-1][sizes > 0]
-        starts = np.union1d(row_starts, np.arange(0, len(hashes), 255))
-        counts = np.empty((len(starts), 8, 8), np.uint8)
+        starts = np.sort(np.append(row_starts[row_starts % 255 > 0], range(0, len(hashes), 255)))
+        counts, lanes = np.empty((len(starts), 8, 8), np.uint8), np.empty_like(hashes)
         for shift in range(8):
-            lanes = np.add.reduceat((hashes >> np.uint64(shift)) & _LOW_BIT_OF_EACH_BYTE, starts)
-            counts[:, :, shift] = lanes.view(np.uint8).reshape(-1, 8)
+            np.right_shift(hashes, np.uint64(shift), out=lanes)
+            lanes &= _LOW_BIT_OF_EACH_BYTE
+            counts[:, :, shift] = np.add.reduceat(lanes, starts).view(np.uint8).reshape(-1, 8)
         firsts = np.searchsorted(starts, row_starts)
         votes[sizes > 0] = np.add.reduceat(counts.reshape(-1, 64), firsts, dtype=np.int64)
     return np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()

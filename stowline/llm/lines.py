@@ -1,14 +1,14 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Equal lines collapse into one variant first. The variants' SimHash fingerprints are joined on
-pigeonhole blocks into clusters, and only the clusters' texts are fetched to verify the links.
+The distinct SimHash fingerprints of the lines are joined on pigeonhole blocks into clusters. Within
+these, equal lines collapse into one variant, and only variants that share a cluster have their
+texts fetched to verify the links.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,16 @@ from stowline.llm.arrays import (
     run_offsets,
     words_at,
 )
-from stowline.llm.corpus import KEY, KEY_SCHEMA, excerpts, keyed_texts, keys_at, normalised, revisit
+from stowline.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    byte_ranges,
+    keyed_texts,
+    keys_at,
+    normalised,
+    plain_excerpts,
+    with_notes,
+)
 from stowline.llm.edit_distance import is_similar
 from stowline.llm.hamming import hamming_clusters
 from stowline.llm.hashing import DIGEST, DIGEST_SCHEMA, digests, majority_bits
@@ -39,6 +48,7 @@ _PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
 _COMPONENT_TYPE = f"struct<follows int, {_PLACE_SCHEMA}>"
 
 _TRIGRAM_BYTES = 512
+_GRAM_MASKS = np.array([2**24 - 1, 2**64 - 1], np.uint64)
 
 # The multipliers and shifts of the SplitMix64 generator.
 _MIXING = np.array(
@@ -77,16 +87,17 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
         partial(_fingerprint_lines, min_bytes=matching.min_bytes),
         f"{_PLACE_SCHEMA}, {DIGEST_SCHEMA}, fingerprint bigint",
     )
-    lines = store(lines, "lines").withColumn("place", F.struct(*_PLACE))
-    variants = lines.groupBy(*DIGEST, "fingerprint").agg(
+    lines = _in_clusters(store(lines, "lines"), matching.max_distance)
+    lines = store(lines, "clustered-lines").withColumn("place", F.struct(*_PLACE))
+    variants = lines.groupBy(*DIGEST, "fingerprint", "cluster").agg(
         F.min("place").alias("node"), F.count("*").alias("uses")
     )
     variants = store(variants, "line-variants")
     copied = variants.where(F.col("uses") > 1).select(*DIGEST, "node")
     keepers = _similar_groups(texts, variants, matching).union(copied)
     keepers = keepers.groupBy(*DIGEST).agg(F.min("keeper").alias("keeper"))
-    surplus = lines.join(keepers, DIGEST).where(F.col("place") != F.col("keeper"))
-    return _without_lines(documents, surplus.select(*KEY, "start"))
+    surplus = join_summary(lines, keepers, DIGEST).where(F.col("place") != F.col("keeper"))
+    return _without_lines(documents, surplus.select(*_PLACE))
 
 
 def _fingerprint_lines(batch: pa.RecordBatch, min_bytes: int) -> Columns:
@@ -115,18 +126,39 @@ def line_simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _simhash_at_once(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    rows, places = owners(offsets), np.arange(len(data))
-    is_early = places - offsets[rows] < _TRIGRAM_BYTES
-    grams = words_at(np.pad(data, (0, 7)), "<u8")
-    grams = np.where(is_early, grams & np.uint64(0xFFFFFF), grams) * _MIXING[0][0] >> np.uint64(32)
-    features = rows << 32 | grams.view(np.int64)
-    features = np.sort(features[places + np.where(is_early, 3, 8) <= offsets[1:][rows]])
-    features = features[changes(features)]
-    hashes = (features & 0xFFFFFFFF).view(np.uint64)
+    lengths = np.diff(offsets)
+    grams = _heads_and_tails(_GRAM_MASKS, np.minimum(lengths, _TRIGRAM_BYTES), lengths)
+    grams &= words_at(np.append(data, np.zeros(7, np.uint8)), "<u8")
+    grams *= _MIXING[0][0]
+    grams = grams.view("<u4")[1::2].copy()
+    # The n-grams that fit into a row are its first ones. Sorting row by row stays in the cache.
+    fitting = np.maximum(np.clip(lengths - 2, 0, _TRIGRAM_BYTES), lengths - 7)
+    starts = offsets[:-1][fitting > 0]
+    for start, end in zip(starts.tolist(), (starts + fitting[fitting > 0]).tolist()):
+        grams[start:end].sort()
+    is_new = changes(grams)
+    is_new[starts] = True
+    features = np.flatnonzero(is_new & _heads_and_tails(np.array([True, False]), fitting, lengths))
+    hashes = grams.take(features).astype(np.uint64)
     for multiplier, shift in _MIXING:
         hashes *= multiplier
         hashes ^= hashes >> shift
-    return majority_bits(hashes, np.searchsorted(features, np.arange(len(offsets)) << 32))
+    return majority_bits(hashes, np.searchsorted(features, offsets))
+
+
+def _heads_and_tails(values: np.ndarray, heads: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Rows of these lengths, with the first value for their head and the second for the rest."""
+    return np.tile(values, len(lengths)).repeat(np.column_stack([heads, lengths - heads]).ravel())
+
+
+def _in_clusters(lines: DataFrame, max_distance: int) -> DataFrame:
+    """The lines that share a ``cluster`` of fingerprints with another. Most lines do not."""
+    prints = store(lines.groupBy("fingerprint").count(), "line-fingerprints")
+    linked = hamming_clusters(prints, max_distance)
+    shared = prints.where(F.col("count") > 1).select("fingerprint")
+    own = shared.union(linked.select("cluster")).withColumn("cluster", F.col("fingerprint"))
+    clusters = linked.union(own).groupBy("fingerprint").agg(F.min("cluster").alias("cluster"))
+    return join_summary(lines, clusters, ["fingerprint"])
 
 
 def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
@@ -158,17 +190,10 @@ def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _suspects(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
     """The variants that share a cluster of fingerprints with another, and their texts."""
-    prints = store(variants.groupBy("fingerprint").count(), "line-fingerprints")
-    linked = hamming_clusters(prints, matching.max_distance)
-    shared = prints.where(F.col("count") > 1).select("fingerprint")
-    # Most variants are alone in their cluster, and go no further than this join.
-    own = shared.union(linked.select("cluster")).withColumn("cluster", F.col("fingerprint"))
-    clusters = linked.union(own).groupBy("fingerprint").agg(F.min("cluster").alias("cluster"))
-    clustered = join_summary(variants, clusters, ["fingerprint"])
-    summaries = clustered.groupBy("cluster").agg(
+    summaries = variants.groupBy("cluster").agg(
         F.count("*").alias("size"), F.max(F.struct("uses", "node")).alias("leader")
     )
-    wanted = join_summary(clustered, summaries.where(F.col("size") > 1), ["cluster"]).select(
+    wanted = join_summary(variants, summaries.where(F.col("size") > 1), ["cluster"]).select(
         "node.*",
         *DIGEST,
         "fingerprint",
@@ -176,7 +201,7 @@ def _suspects(texts: DataFrame, variants: DataFrame, matching: LineMatching) ->
         F.ceil(F.col("size") / matching.tile_rows).alias("tiles"),
         (F.col("node") == F.col("leader.node")).alias("leads"),
     )
-    return excerpts(texts, wanted).withColumn("node", F.struct(*_PLACE)).drop(*_PLACE)
+    return plain_excerpts(texts, wanted).withColumn("node", F.struct(*_PLACE)).drop(*_PLACE)
 
 
 def _stray_visits(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -241,20 +266,15 @@ def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _without_lines(documents: DataFrame, surplus: DataFrame) -> DataFrame:
-    blanked = F.struct("*").withField("text", F.substring("text", 1, 0))
-    texts = keyed_texts(documents.select("doc_id", "text", blanked.alias("row")))
-    edited = revisit(texts, surplus, _remove_lines, "struct<text string, removed bigint>")
-    text = F.concat("rest.row.text", "result.text")
-    row = F.col("rest.row").withField("text", text)
-    row = row.withField("lines_removed", F.col("result.removed"))
-    return edited.select(row.alias("row")).select("row.*")
-
-
-def _remove_lines(texts: pa.Array, notes: pa.Array) -> list[tuple[bytes, int]]:
-    results = []
-    for text, own_notes in zip(texts.to_pylist(), notes.to_pylist()):
-        surplus, lines = {note["start"] for note in own_notes or ()}, text.split(b"\n")
-        starts = accumulate((len(line) + 1 for line in lines), initial=0)
-        kept = [line for line, start in zip(lines, starts) if start not in surplus]
-        results.append((b"\n".join(kept), len(surplus)))
-    return results
+    texts = keyed_texts(documents.select("doc_id", "text", F.struct("*").alias("row")))
+    noted, text = with_notes(texts.select(*KEY, "rest.row"), surplus, "left"), F.col("row.text")
+    # With one more line feed in front, each line leaves together with the line feed before it.
+    stretches = byte_ranges(
+        F.concat(F.lit("\n"), text).cast("binary"),
+        F.array_prepend(F.transform("notes", lambda line: line["start"] + line["length"] + 1), 0),
+        F.array_append("notes.start", F.octet_length(text) + 1),
+    )
+    shortened = F.substr(F.array_join(stretches.cast("array<string>"), ""), F.lit(2))
+    row = F.col("row").withField("text", F.when(F.isnull("notes"), text).otherwise(shortened))
+    row = row.withField("lines_removed", F.zeroifnull(F.array_size("notes")).cast("bigint"))
+    return noted.select(row.alias("row")).select("row.*")

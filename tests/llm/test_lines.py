@@ -59,6 +59,15 @@ def test_near_lines_go_and_odd_rows_stay(spark):
     assert_rows(result, [(*row[:2], *["extra"] * len(CLASHING), row[2]) for row in expected])
 
 
+def test_lines_go_from_any_place_and_leave_the_other_bytes_alone(spark):
+    line = "Größe 日本語のテキスト 🙂"
+    layouts = ["{0}", "{0}\n", "\n{0}", "é\n{0}\n{0}\nü\r\n", "{0}\n🙂\n{0}", "{0}\n{0}"]
+    rows = [(number, layout.format(line)) for number, layout in enumerate(layouts)]
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text", "lines_removed")
+    expected = [(line, 0), ("", 1), ("", 1), ("é\nü\r\n", 2), ("🙂", 2), ("", 2)]
+    assert_rows(result, [(number, *row) for number, row in enumerate(expected)])
+
+
 @pytest.mark.parametrize("tile_rows", [4, 256])
 def test_groups_match_all_pairs(spark, tile_rows):
     chance, lines = random.Random(1), [prose(seed, 50) for seed in range(3)]
