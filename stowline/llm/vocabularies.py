@@ -1,7 +1,7 @@
 """Public tokenizers, applied to whole batches of text.
 
 Both kinds never merge across certain places, whatever surrounds them. Texts are cut there into
-pre-tokens, and the tokenizer's own library sees each distinct pre-token instead of each text.
+pre-tokens, and each distinct pre-token is encoded instead of each text.
 A tokenizer's file is read where the job is submitted, and travels with the tasks.
 """
 
@@ -27,11 +27,16 @@ from stowline.llm.arrays import (
     portions,
     words_at,
 )
+from stowline.llm.merges import MergeRules
 from stowline.llm.tasks import Memo
 
 # Every white space character beyond ASCII has one of these as its last byte but one, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
+# Latin, Greek and Cyrillic words, which the byte-level pattern keeps whole in any Unicode version.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȳΑ-ΡΣ-ώЀ-ҁ]+$"
+_LONGEST_PLAIN_WORD = 40
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -52,7 +57,8 @@ class ByteLevelBpe:
 
     def __init__(self, definition: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        added = _plain_added_tokens(json.loads(definition))
+        parsed = json.loads(definition)
+        added, model = _plain_added_tokens(parsed), parsed["model"]
         self._definition = definition
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
@@ -60,6 +66,9 @@ class ByteLevelBpe:
         self._token_bytes = _token_bytes(self._library.get_vocab())
         self.token_lengths = pc.binary_length(self._token_bytes).to_numpy()
         self._ids_of = Memo(self._encode_pre_tokens)
+        byte_ids = pc.index_in(cut_bytes(np.uint8(range(256)), np.arange(257)), self._token_bytes)
+        self._rules = MergeRules(model["vocab"], model["merges"], byte_ids.fill_null(-1).to_numpy())
+        self._merges_suffice = not (model.get("ignore_merges") or any(map(bytes.isalpha, added)))
 
         # A cut is safe before white space, and between a letter or digit and punctuation.
         self._cuts = np.zeros((256, 256), bool)
@@ -106,6 +115,19 @@ class ByteLevelBpe:
         return [text.decode(errors="replace") for text in texts]
 
     def _encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """Short plain words need only the merges. The library splits and encodes all others."""
+        texts = pa.array(pre_tokens, pa.large_string())
+        is_short = pc.less_equal(pc.binary_length(texts), _LONGEST_PLAIN_WORD)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(texts, _PLAIN_WORD))
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._merges_suffice
+        merged = cut_bytes(*self._rules.encode(*flat_bytes(texts.filter(is_plain))))
+        others = self._encode_by_library([pre_tokens[at] for at in np.flatnonzero(~is_plain)])
+        encodings = np.empty(len(pre_tokens), object)
+        encodings[is_plain] = merged.to_numpy(zero_copy_only=False)
+        encodings[~is_plain] = np.array(others, object)
+        return encodings.tolist()
+
+    def _encode_by_library(self, pre_tokens: list[bytes]) -> list[bytes]:
         """Many go through the library as one sequence; token lengths tell where each one ends."""
         lengths, encodings = np.fromiter(map(len, pre_tokens), int), []
         for part in portions(lengths, 2**14):

@@ -51,6 +51,18 @@ def test_pre_tokens_are_independent_of_their_surroundings(texts):
     assert list(map(sum, counts)) == [len(PIECE_LIBRARY.encode(text or "")) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aaabehilnorstéßЖλ", max_size=45)))
+def test_words_are_merged_in_the_library_order(words):
+    text = " ".join(words)
+    assert BYTES.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
+def test_every_alphabetic_script_splits_as_in_the_library():
+    text = "".join(f" th{chr(point)}e{chr(point) * 3}" for point in range(0x600))
+    assert BYTES.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 @pytest.mark.parametrize("chunk_bytes", [64, 512])
 def test_reused_chunks_give_the_library_ids_and_decode_back(spark, rows, chunk_bytes):
     encoded = encode_documents(documents(spark, rows, "ids"), BYTES, chunk_bytes, round_trip=True)
