@@ -8,7 +8,6 @@ texts fetched to verify the links.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +61,12 @@ class LineMatching:
 
     Their fingerprints, made of their distinct byte n-grams, must differ in at most
     ``max_distance`` of 64 bits, and their edit similarity must reach ``min_similarity``. Lines of
-    under ``min_bytes`` match nothing. ``tile_rows`` bounds how many lines are verified together
-    and does not affect the result.
+    only spacing and punctuation match nothing. ``tile_rows`` bounds how many lines are verified
+    together and does not affect the result.
     """
 
     max_distance: int = 4
     min_similarity: float = 0.8
-    min_bytes: int = 10
     tile_rows: int = 256
 
 
@@ -84,7 +82,7 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     texts = keyed_texts(documents.select("doc_id", "text"))
     lines = map_texts(
         texts.drop("rest"),
-        partial(_fingerprint_lines, min_bytes=matching.min_bytes),
+        _fingerprint_lines,
         f"{_PLACE_SCHEMA}, {DIGEST_SCHEMA}, fingerprint bigint",
     )
     lines = _in_clusters(store(lines, "lines"), matching.max_distance)
@@ -100,13 +98,13 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
     return _without_lines(documents, surplus.select(*_PLACE))
 
 
-def _fingerprint_lines(batch: pa.RecordBatch, min_bytes: int) -> Columns:
+def _fingerprint_lines(batch: pa.RecordBatch) -> Columns:
     split = pc.split_pattern(batch["text"], b"\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
     rows, lengths = owners(first_lines), pc.binary_length(lines).to_numpy()
     positions = offsets_of(lengths + 1)
     data, offsets = normalised(lines)
-    chosen = np.flatnonzero(np.diff(offsets) > min_bytes)
+    chosen = np.flatnonzero(np.diff(offsets))
     return {
         **keys_at(batch, rows[chosen]),
         **digests(data, offsets[chosen], offsets[chosen + 1]),

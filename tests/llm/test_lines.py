@@ -49,7 +49,7 @@ def test_near_lines_go_and_odd_rows_stay(spark):
         (2, f"x{long_line}x"),
     ]
     expected = [
-        (3, f"{prose(3, 9)}\n\nok", 1),
+        (3, f"{prose(3, 9)}\n", 2),
         (1, f"{line}\n\nok\n{long_line}", 1),
         (None, "", 1),
         (2, "", 1),
@@ -68,6 +68,12 @@ def test_lines_go_from_any_place_and_leave_the_other_bytes_alone(spark):
     assert_rows(result, [(number, *row) for number, row in enumerate(expected)])
 
 
+def test_short_lines_go_and_only_wordless_ones_are_exempt(spark):
+    rows = [(1, "Menu.\na\n\n--\nMENU\né"), (2, "A!\n\n--\nb\nmenu\nÉ"), (3, "b")]
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text", "lines_removed")
+    assert_rows(result, [(1, "Menu.\na\n\n--\né", 1), (2, "\n--\nb", 3), (3, "", 1)])
+
+
 @pytest.mark.parametrize("tile_rows", [4, 256])
 def test_groups_match_all_pairs(spark, tile_rows):
     chance, lines = random.Random(1), [prose(seed, 50) for seed in range(3)]
