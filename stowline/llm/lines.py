@@ -1,8 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-The distinct SimHash fingerprints of the lines are joined on pigeonhole blocks into clusters. Within
-these, equal lines collapse into one variant, and only variants that share a cluster have their
-texts fetched to verify the links.
+Equal lines collapse into one variant. The variants' SimHash fingerprints are joined on pigeonhole
+blocks into clusters, within which the closest links are verified. ``line_search`` adds the links
+between variants whose fingerprints lie further apart.
 """
 
 from __future__ import annotations
@@ -28,15 +28,16 @@ from stowline.llm.corpus import (
     KEY,
     KEY_SCHEMA,
     byte_ranges,
+    excerpts,
     keyed_texts,
     keys_at,
     normalised,
-    plain_excerpts,
     with_notes,
 )
 from stowline.llm.edit_distance import is_similar
 from stowline.llm.hamming import hamming_clusters
 from stowline.llm.hashing import DIGEST, DIGEST_SCHEMA, digests, majority_bits
+from stowline.llm.line_search import similar_lines
 from stowline.llm.tasks import Columns, map_groups, map_texts, store, store_counting
 from stowline.operators.graph import connected_components
 from stowline.operators.joins import join_summary
@@ -59,9 +60,10 @@ _MIXING = np.array(
 class LineMatching:
     """When two lines count as the same, once case, punctuation and spacing are set aside.
 
-    Their fingerprints, made of their distinct byte n-grams, must differ in at most
-    ``max_distance`` of 64 bits, and their edit similarity must reach ``min_similarity``. Lines of
-    only spacing and punctuation match nothing. ``tile_rows`` bounds how many lines are verified
+    Their edit similarity must reach ``min_similarity``. Lines are compared if their fingerprints
+    differ in at most ``max_distance`` of 64 bits, or if they share a key of ``line_search``. Edits
+    strewn so densely that they break most of a line's n-grams can escape both. Lines of only
+    spacing and punctuation match nothing. ``tile_rows`` bounds how many lines are verified
     together and does not affect the result.
     """
 
@@ -85,15 +87,16 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
         _fingerprint_lines,
         f"{_PLACE_SCHEMA}, {DIGEST_SCHEMA}, fingerprint bigint",
     )
-    lines = _in_clusters(store(lines, "lines"), matching.max_distance)
-    lines = store(lines, "clustered-lines").withColumn("place", F.struct(*_PLACE))
-    variants = lines.groupBy(*DIGEST, "fingerprint", "cluster").agg(
+    lines = store(lines, "lines").withColumn("place", F.struct(*_PLACE))
+    variants = lines.groupBy(*DIGEST, "fingerprint").agg(
         F.min("place").alias("node"), F.count("*").alias("uses")
     )
-    variants = store(variants, "line-variants")
-    copied = variants.where(F.col("uses") > 1).select(*DIGEST, "node")
-    keepers = _similar_groups(texts, variants, matching).union(copied)
-    keepers = keepers.groupBy(*DIGEST).agg(F.min("keeper").alias("keeper"))
+    variants = store(variants.withColumn("line", F.monotonically_increasing_id()), "line-variants")
+    wordings = excerpts(texts, variants.select("node.*", "line"), _wordings)
+    wordings = store(wordings.select("line", F.col("text").cast("string")), "line-wordings")
+    clustered = store(_in_clusters(variants, matching.max_distance), "clustered-lines")
+    close = _close_links(wordings, clustered, matching)
+    keepers = _keepers(variants, similar_lines(wordings, close, matching.min_similarity))
     surplus = join_summary(lines, keepers, DIGEST).where(F.col("place") != F.col("keeper"))
     return _without_lines(documents, surplus.select(*_PLACE))
 
@@ -114,6 +117,20 @@ def _fingerprint_lines(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _wordings(lines: pa.Array) -> pa.Array:
+    return pc.binary_slice(cut_bytes(*normalised(lines)), 0, -1).cast(pa.binary())
+
+
+def _keepers(variants: DataFrame, groups: DataFrame) -> DataFrame:
+    """``DIGEST`` and ``keeper``, the place that stays, of each variant that is copied or linked."""
+    roots = groups.select(F.col("component").alias("line"), "component").distinct()
+    members = variants.join(groups.union(roots), "line", "left")
+    members = members.where(F.isnotnull("component") | (F.col("uses") > 1))
+    members = members.withColumn("component", F.coalesce("component", "line"))
+    firsts = members.groupBy("component").agg(F.min("node").alias("keeper"))
+    return join_summary(members, firsts, ["component"]).select(*DIGEST, "keeper")
+
+
 def line_simhash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each row's SimHash over its distinct byte n-grams, of three bytes at first and then of eight.
 
@@ -159,8 +176,8 @@ def _in_clusters(lines: DataFrame, max_distance: int) -> DataFrame:
     return join_summary(lines, clusters, ["fingerprint"])
 
 
-def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """``DIGEST`` and ``keeper`` of each variant that verified links connect to an earlier one."""
+def _close_links(texts: DataFrame, variants: DataFrame, matching: LineMatching) -> DataFrame:
+    """Links from each ``line`` to the lowest that verified links connect it to in its cluster."""
     suspects, in_large_clusters = store_counting(
         _suspects(texts, variants, matching), "suspect-lines", F.col("tiles") > 1
     )
@@ -175,9 +192,9 @@ def _similar_groups(texts: DataFrame, variants: DataFrame, matching: LineMatchin
     if in_large_clusters:
         visits = _stray_visits(members.where(F.col("tiles") > 1), matching.tile_rows)
         members = _renamed(members, connected_components(_verified_links(visits, matching)))
-    keepers = members.groupBy("component").agg(F.min("node").alias("keeper"))
-    kept = join_summary(members, keepers, ["component"])
-    return kept.where(F.col("node") != F.col("keeper")).select(*DIGEST, "keeper")
+    lowest = members.groupBy("component").agg(F.min("line").alias("linked"))
+    links = join_summary(members, lowest, ["component"]).select("line", "linked")
+    return links.where(F.col("line") != F.col("linked"))
 
 
 def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
@@ -192,14 +209,14 @@ def _suspects(texts: DataFrame, variants: DataFrame, matching: LineMatching) ->
         F.count("*").alias("size"), F.max(F.struct("uses", "node")).alias("leader")
     )
     wanted = join_summary(variants, summaries.where(F.col("size") > 1), ["cluster"]).select(
-        "node.*",
-        *DIGEST,
+        "line",
+        "node",
         "fingerprint",
         "cluster",
         F.ceil(F.col("size") / matching.tile_rows).alias("tiles"),
         (F.col("node") == F.col("leader.node")).alias("leads"),
     )
-    return plain_excerpts(texts, wanted).withColumn("node", F.struct(*_PLACE)).drop(*_PLACE)
+    return wanted.join(texts.hint("merge"), "line")
 
 
 def _stray_visits(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -234,7 +251,7 @@ def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
     tile = ["cluster", "tile", "visit"]
 
     def verify(batch: pa.RecordBatch) -> Columns:
-        lines = [line[:-1].decode() for line in cut_bytes(*normalised(batch["text"])).to_pylist()]
+        lines = batch["text"].to_pylist()
         prints = batch["fingerprint"].to_numpy().view(np.uint64)
         tiles = run_offsets(*(batch[name].to_numpy() for name in tile))
         tile_of = owners(tiles)

@@ -81,13 +81,9 @@ def test_groups_match_all_pairs(spark, tile_rows):
         line, place = chance.choice(lines), chance.randrange(200)
         lines.append(re.sub(" +", " ", line[:place] + chance.choice("xyq") + line[place + 1 :]))
     chance.shuffle(lines)
-    items = list(zip(lines, line_simhash(*normalised(pa.array(lines)))))
 
     def grouped(similarity):
-        return groups_of(
-            items,
-            lambda a, b: differing_bits(a[1], b[1]) <= 4 and is_similar(a[0], b[0], similarity),
-        )
+        return groups_of(lines, lambda one, other: is_similar(one, other, similarity))
 
     groups = grouped(0.995)
     assert len(set(grouped(0))) < len(set(groups)) < len(set(lines))
@@ -98,5 +94,33 @@ def test_groups_match_all_pairs(spark, tile_rows):
     assert_rows(result, [(row[0], "\n".join(own)) for row, own in zip(rows, kept)])
 
 
+def edited_copies(sizes):
+    """Made-up lines of these numbers of words, and copies of copies with some words replaced."""
+    chance, lines = random.Random(2), []
+    for seed, size in enumerate(sizes):
+        family = [prose(seed, size).split()]
+        for _ in range(4):
+            words = list(chance.choice(family))
+            for place in chance.sample(range(size), max(size // 7, 1)):
+                words[place] = prose(chance.random(), 1)
+            family.append(words)
+        lines += map(" ".join, family)
+    chance.shuffle(lines)
+    return lines
+
+
+def assert_groups_follow_similarity_alone(spark, lines):
+    groups = groups_of(lines, lambda one, other: is_similar(one, other, 0.8))
+    assert len(set(groups)) < len(set(lines)) / 2
+    result = drop_repeated_lines(documents(spark, list(enumerate(lines))))
+    expected = [(at, line if groups[at] == at else "") for at, line in enumerate(lines)]
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
+def test_edited_lines_go_however_far_their_fingerprints_move(spark):
+    short = ["hello", "hallo", "sign in now", "sign up now", "日本語の本", "日本人の本", "ab", "ac"]
+    assert_groups_follow_similarity_alone(spark, short + edited_copies(range(3, 60, 2)))
+
+
 def test_no_documents(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
