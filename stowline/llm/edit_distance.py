@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
 
 _LANDMARK = 24
+_SYMBOLS = 61
+# A word's top bit is left for the carry.
+_WORD_BITS = 63
+_WORTH_BATCHING = 8
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -15,6 +22,25 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     return _upper_bound(one, other) <= allowed or edit_distance(one, other) <= allowed
 
 
+def are_similar(ones: Sequence[str], others: Sequence[str], min_similarity: float) -> np.ndarray:
+    """``is_similar`` for many pairs. Unrelated texts are ruled out without their edit distance.
+
+    The characters that no edit touches are a common subsequence, so similar texts have a long one.
+    """
+    lengths = np.maximum(list(map(len, ones)), list(map(len, others)))
+    allowed = ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
+    similar, classes = np.ones(len(lengths), bool), np.ceil(2 * np.log2(lengths + 1))
+    for length_class in np.unique(classes):
+        rows = np.flatnonzero(classes == length_class)
+        if len(rows) >= max(_WORTH_BATCHING, lengths[rows].max() / _WORD_BITS):
+            sides = ([side[row] for row in rows.tolist()] for side in (ones, others))
+            shared = _common_subsequences(*sides, int(allowed[rows].max()))
+            similar[rows] = shared >= lengths[rows] - allowed[rows]
+    for row in np.flatnonzero(similar):
+        similar[row] = is_similar(ones[row], others[row], min_similarity)
+    return similar
+
+
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and substitutions, by Myers' bit vectors (1999)."""
     text, pattern = sorted(_without_common_ends(one, other), key=len)
@@ -33,6 +59,35 @@ def edit_distance(one: str, other: str) -> int:
     return len(text) + rising.bit_count() - falling.bit_count()
 
 
+def _common_subsequences(ones: list[str], others: list[str], reach: int) -> np.ndarray:
+    """At least each pair's longest common subsequence that shifts no character beyond ``reach``.
+
+    The bit vectors of Crochemore et al. (2001) advance for all pairs at once, a word at a time.
+    """
+    patterns, texts = _symbols(ones, padding=_SYMBOLS), _symbols(others, padding=_SYMBOLS + 1)
+    carries, everything = np.zeros(texts.shape, np.uint64), np.uint64(2**_WORD_BITS - 1)
+    for top in range(0, len(patterns), _WORD_BITS):
+        places = np.zeros((_SYMBOLS + 2) * len(ones), np.uint64)
+        for bit, row in enumerate(patterns[top : top + _WORD_BITS]):
+            places[row] |= 1 << bit
+        level = np.full(len(ones), everything)
+        band = slice(max(top - reach, 0), top + _WORD_BITS + reach)
+        for column, carry in zip(texts[band], carries[band]):
+            matched = places.take(column) & level
+            total = level + matched + carry
+            np.right_shift(total, _WORD_BITS, out=carry)
+            level = (total | level ^ matched) & everything
+    return carries.sum(axis=0).astype(np.int64)
+
+
+def _symbols(texts: list[str], padding: int) -> np.ndarray:
+    """A column per text, with symbols of its own. Characters that share one only match more."""
+    characters = np.array(texts).view(np.int32).reshape(len(texts), -1).T
+    inside = np.arange(len(characters))[:, None] < list(map(len, texts))
+    symbols = np.where(inside, np.ascontiguousarray(characters) % _SYMBOLS, padding)
+    return symbols + (_SYMBOLS + 2) * np.arange(len(texts), dtype=np.int32)
+
+
 def _upper_bound(one: str, other: str) -> int:
     """The cost of aligning the texts at shared landmarks, and rewriting all that lies between."""
     one, other = _without_common_ends(one, other)

@@ -1,8 +1,8 @@
 """The search for similar lines whose SimHash fingerprints lie far apart.
 
 A key joins a few of a line's n-grams, each the lowest under a hash of its own (MinHash). Lines that
-share a key form a bucket, and no link within a bucket is lost. An edited line keeps some of its many
-keys unless the edits break most of its n-grams.
+share a key form a bucket, and no link within a bucket is lost. An edited line keeps some of its
+many keys unless the edits break most of its n-grams.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from stowline.llm.arrays import (
     ranges,
     run_offsets,
 )
-from stowline.llm.edit_distance import is_similar
+from stowline.llm.edit_distance import are_similar
 from stowline.llm.hashing import rolling_hashes
 from stowline.llm.tasks import Columns, map_chunks, map_groups, map_texts, store, store_counting
 from stowline.operators.graph import connected_components
@@ -195,13 +195,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, count: int, min_similarity: fl
         own = own.join(texts.hint("merge"), "line")
         own = own.join(texts.toDF("linked", "other").hint("merge"), "linked")
         verify = partial(_similar_pairs, min_similarity=min_similarity)
-        links.append(store(map_texts(own, verify, _LINK), "similar-pairs"))
+        links.append(store(map_texts(own, verify, _LINK, batch_bytes=2**22), "similar-pairs"))
     return reduce(DataFrame.union, links)
 
 
 def _similar_pairs(batch: pa.RecordBatch, min_similarity: float) -> Columns:
-    pairs = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
-    similar = [is_similar(*pair, min_similarity) for pair in pairs]
+    similar = are_similar(batch["text"].to_pylist(), batch["other"].to_pylist(), min_similarity)
     return {name: batch[name].filter(similar) for name in ("line", "linked")}
 
 

@@ -28,10 +28,10 @@ from stowline.llm.corpus import (
     KEY,
     KEY_SCHEMA,
     byte_ranges,
-    excerpts,
     keyed_texts,
     keys_at,
     normalised,
+    plain_excerpts,
     with_notes,
 )
 from stowline.llm.edit_distance import is_similar
@@ -92,8 +92,8 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
         F.min("place").alias("node"), F.count("*").alias("uses")
     )
     variants = store(variants.withColumn("line", F.monotonically_increasing_id()), "line-variants")
-    wordings = excerpts(texts, variants.select("node.*", "line"), _wordings)
-    wordings = store(wordings.select("line", F.col("text").cast("string")), "line-wordings")
+    firsts = plain_excerpts(texts, variants.select("node.*", "line")).select("line", "text")
+    wordings = store(map_texts(firsts, _wordings, "line bigint, text string"), "line-wordings")
     clustered = store(_in_clusters(variants, matching.max_distance), "clustered-lines")
     close = _close_links(wordings, clustered, matching)
     keepers = _keepers(variants, similar_lines(wordings, close, matching.min_similarity))
@@ -117,8 +117,9 @@ def _fingerprint_lines(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _wordings(lines: pa.Array) -> pa.Array:
-    return pc.binary_slice(cut_bytes(*normalised(lines)), 0, -1).cast(pa.binary())
+def _wordings(batch: pa.RecordBatch) -> Columns:
+    words = cut_bytes(*normalised(batch["text"]))
+    return {"line": batch["line"], "text": pc.binary_slice(words, 0, -1)}
 
 
 def _keepers(variants: DataFrame, groups: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stowline.llm.corpus import normalised
-from stowline.llm.edit_distance import edit_distance, is_similar
+from stowline.llm.edit_distance import are_similar, edit_distance, is_similar
 from stowline.llm.lines import LineMatching, drop_repeated_lines, line_simhash
 from tests.llm.samples import CLASHING, differing_bits, documents, groups_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
@@ -35,6 +35,27 @@ def test_edit_distance_and_similarity_are_exact(one, other, shared):
     assert is_similar(one, other, 0.75) == (4 * distance <= max(len(one), len(other)))
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1])
+def test_the_bound_on_many_pairs_loses_none(similarity):
+    # The garbled texts are made up for the test.
+    chance, pairs = random.Random(3), []
+    for size in [0, 1, 5, 10, 62, 63, 64, 127, 400] * 60:
+        one = other = "".join(chance.choices("abcdefg é日🙂\0", k=size))
+        for _ in range(chance.randrange(4)):
+            place, run = chance.randint(0, len(other)), chance.choice([1, size // 10, size // 5])
+            added, cut = chance.choice([(run, 0), (0, run), (run, run)])
+            other = other[:place] + "x" * added + other[place + cut :]
+        pairs += [(one, other), (other, one)]
+    expected = [is_similar(*pair, similarity) for pair in pairs]
+    assert are_similar(*zip(*pairs), similarity).tolist() == expected
+
+
+def test_unrelated_long_lines_need_no_edit_distance(monkeypatch):
+    monkeypatch.delattr("stowline.llm.edit_distance.edit_distance")
+    lines = [prose(seed, 300)[:1200] for seed in range(41)]
+    assert not are_similar(lines[1:], lines[:-1], 0.8).any()
+
+
 def test_unrelated_long_lines_have_distant_fingerprints():
     one, other = line_simhash(*normalised(pa.array([prose(seed, 20_000) for seed in (1, 2)])))
     assert differing_bits(one, other) > 16
@@ -122,5 +143,9 @@ def test_edited_lines_go_however_far_their_fingerprints_move(spark):
     assert_groups_follow_similarity_alone(spark, short + edited_copies(range(3, 60, 2)))
 
 
+def test_edited_long_lines_go(spark):
+    assert_groups_follow_similarity_alone(spark, edited_copies([110, 150, 200, 400, 800, 2000]))
+
+
 def test_no_documents(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
