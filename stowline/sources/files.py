@@ -10,7 +10,6 @@ from contextlib import closing, contextmanager
 from itertools import accumulate
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 # The writer option that decides whether a finished folder gets its _SUCCESS marker.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -113,18 +112,19 @@ class Files:
         self._spark.sparkContext.parallelize(places, len(places)).foreach(copy)
 
     def _join_in_one_task(self, parts: Sequence[str], target: str) -> None:
-        names = [(self._path(part).getName(), number) for number, part in enumerate(parts)]
-        lines = self._spark.read.text(list(parts), lineSep="\n").select(
-            "value",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("place"),
-        )
-        numbers = self._spark.createDataFrame(names, "file_name string, part int")
-        gathered = lines.join(F.broadcast(numbers), "file_name").coalesce(1)
-        ordered = gathered.sortWithinPartitions("part", "file_block_start", "place")
+        """One task reads the parts one after the other and writes each line as it arrives."""
+        mapred, io = self._hadoop.mapred, self._hadoop.io
+        job = mapred.JobConf(self._conf)
+        job.set("textinputformat.record.delimiter", "\n")
+        # Several threads would list the parts in any order.
+        job.setInt("mapreduce.input.fileinputformat.list-status.num-threads", 1)
+        paths = self._array(self._path, [self._path(part) for part in parts])
+        mapred.FileInputFormat.setInputPaths(job, paths)
+        kinds = (mapred.TextInputFormat, io.LongWritable, io.Text)
+        classes = (kind._java_lang_class for kind in kinds)
+        lines = self._spark.sparkContext._jsc.hadoopRDD(job, *classes, 1).values()
         with self.staging_folder(beside=target) as staging:
-            ordered.select("value").write.text(f"{staging}/whole", lineSep="\n")
+            lines.coalesce(1).saveAsTextFile(f"{staging}/whole")
             (whole,) = self.glob(f"{staging}/whole/part-*")
             self.move(whole, target)
 
