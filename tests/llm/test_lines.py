@@ -5,15 +5,18 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stowline.llm import line_search
 from stowline.llm.corpus import normalised
 from stowline.llm.edit_distance import are_similar, edit_distance, is_similar
 from stowline.llm.lines import LineMatching, drop_repeated_lines, line_simhash
-from tests.llm.samples import CLASHING, differing_bits, documents, groups_of, odd_rows, prose
+from stowline.llm.outlines import Outlines, outlines_of
+from tests.llm.samples import CLASHING, differing_bits, documents, frame, groups_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
 
@@ -147,5 +150,56 @@ def test_edited_long_lines_go(spark):
     assert_groups_follow_similarity_alone(spark, edited_copies([110, 150, 200, 400, 800, 2000]))
 
 
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.8, 0.95, 1])
+def test_outlines_rule_out_no_similar_pair(similarity):
+    # The garbled texts are made up for the test. Each copy has just the edits that are allowed.
+    chance, texts = random.Random(4), []
+    for size in [0, 1, 5, 10, 55, 56, 57, 112, 113, 400, 900] * 40 + [8192, 8193]:
+        one = other = "".join(chance.choices("abcdefg é日🙂\0", k=size))
+        left = int((1 - similarity) * size + 1e-9)
+        while left:
+            run = chance.choice([1, 1, 1, chance.randint(1, left)])
+            place = chance.choice([0, len(other), *[chance.randint(0, len(other))] * 3])
+            added, cut = chance.choice([(run, 0), (0, run), (run, run)])
+            other, left = other[:place] + "x" * added + other[place + cut :], left - run
+        texts += [one, other]
+    rows = np.arange(len(texts))
+    assert Outlines(outlines_of(pa.array(texts))).may_match(rows, rows ^ 1, similarity).all()
+
+
+@pytest.fixture
+def fetched_pairs(monkeypatch):
+    """How many pairs of lines had their texts fetched, in each step of the search."""
+    counts, store_counting = [], line_search.store_counting
+
+    def noted(rows, purpose, condition):
+        stored, count = store_counting(rows, purpose, condition)
+        if purpose == "line-pairs":
+            counts.append(count)
+        return stored, count
+
+    monkeypatch.setattr(line_search, "store_counting", noted)
+    return counts
+
+
+def test_lines_that_only_share_a_phrase_are_not_paired(spark, fetched_pairs):
+    lines = [f"{prose('phrase', 12)} {prose(seed, 30)}" for seed in range(300)]
+    rows = list(enumerate([*lines, lines[7] + "x"]))
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(result, list(enumerate([*lines, ""])))
+    assert 0 < sum(fetched_pairs) < len(lines)
+
+
+def test_equal_and_close_fingerprints_link_lines_that_share_no_key(spark):
+    # The garbled texts and their fingerprints are made up for the test.
+    lines = [prose(seed, 60)[:240] for seed in range(3)]
+    lines += [re.sub("(.....).", r"\1x", line) for line in lines]
+    prints = [0, 0xFFFF << 16, 0xFFFF << 32, 0, 0xFFFF << 16 | 0b1111, 0xFFFF << 32 | 0b11111]
+    texts = frame(spark, enumerate(lines), line=pa.int64(), text=pa.string())
+    prints = frame(spark, enumerate(prints), line=pa.int64(), fingerprint=pa.int64())
+    groups = line_search.similar_lines(texts, prints, 0.8, max_distance=4, tile_rows=1)
+    assert_rows(groups, [(3, 0), (4, 1)])
+
+
 def test_no_documents(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
