@@ -16,6 +16,7 @@ from stowline.llm.corpus import normalised
 from stowline.llm.edit_distance import are_similar, edit_distance, is_similar
 from stowline.llm.lines import LineMatching, drop_repeated_lines, line_simhash
 from stowline.llm.outlines import Outlines, outlines_of
+from stowline.workspace import materialize
 from tests.llm.samples import CLASHING, differing_bits, documents, frame, groups_of, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -201,5 +202,14 @@ def test_equal_and_close_fingerprints_link_lines_that_share_no_key(spark):
     assert_rows(groups, [(3, 0), (4, 1)])
 
 
+def test_the_search_removes_its_own_tables_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stowline.workspace.shared_folder", lambda _: str(tmp_path))
+    given = materialize(documents(spark, [(1, "sign in now"), (2, "sign up now")]), "given")
+    result = drop_repeated_lines(given).select("doc_id", "text")
+    left = sorted(path.name.rpartition("-")[0] for path in tmp_path.glob("*/*"))
+    assert left == ["given", "surplus-lines"]
+    assert_rows(result, [(1, "sign in now"), (2, "")])
+
+
 def test_no_documents(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
