@@ -60,6 +60,23 @@ def test_unrelated_long_lines_need_no_edit_distance(monkeypatch):
     assert not are_similar(lines[1:], lines[:-1], 0.8).any()
 
 
+@pytest.mark.parametrize("letters", [2, 63, 64, 5000])
+def test_pairs_at_the_threshold_are_decided_together_and_exactly(monkeypatch, letters):
+    # The garbled texts are made up for the test.
+    chance, pairs = random.Random(5), []
+    alphabet = [chr(0x4E00 + number) for number in range(letters)]
+    for size in [20, 56, 110, 300] * 60:
+        one = other = "".join(chance.choices(alphabet, k=size))
+        for _ in range(chance.randint(size // 6, size // 2)):
+            place, (added, cut) = chance.randrange(size), chance.choice([(1, 0), (0, 1), (1, 1)])
+            other = other[:place] + chance.choice(alphabet) * added + other[place + cut :]
+        pairs += [(one, other[:size]), (other[:size], one)]
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert 0 < sum(expected) < len(pairs)
+    monkeypatch.delattr("stowline.llm.edit_distance.edit_distance")
+    assert are_similar(*zip(*pairs), 0.8).tolist() == expected
+
+
 def test_unrelated_long_lines_have_distant_fingerprints():
     one, other = line_simhash(*normalised(pa.array([prose(seed, 20_000) for seed in (1, 2)])))
     assert differing_bits(one, other) > 16
