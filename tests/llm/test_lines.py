@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,59 @@ def test_lines_that_only_share_a_phrase_are_not_paired(spark, fetched_pairs):
     assert 0 < sum(fetched_pairs) < len(lines)
 
 
+def near_copies_and_near_misses(copies, misses):
+    """Made-up near copies of a line, and lines that differ from them all by a little too much."""
+    chance, line = random.Random(6), prose("family", 60).replace(" ", "")[:200]
+
+    def with_ending(size, letters):
+        return line[:-size] + "".join(chance.choices(letters, k=size))
+
+    endings = [chr(0x4E00 + number) for number in range(2000)]
+    near = [with_ending(8, "0123456789") for _ in range(copies)]
+    return near, [with_ending(46, endings) for _ in range(misses)]
+
+
+def test_near_misses_of_a_large_group_do_not_become_a_row_per_pair(spark, monkeypatch):
+    counts, store_counting = [], line_search.store_counting
+
+    def noted(*arguments):
+        stored, count = store_counting(*arguments)
+        counts.append(count)
+        return stored, count
+
+    monkeypatch.setattr(line_search, "store_counting", noted)
+    copies, misses = near_copies_and_near_misses(400, 100)
+    # This line is similar to the last copy alone.
+    lone = copies[-1][:152] + "q" * 40 + copies[-1][192:]
+    lines = [*copies, *misses, lone]
+    result = drop_repeated_lines(documents(spark, list(enumerate(lines)))).select("doc_id", "text")
+    assert_rows(result, list(enumerate([copies[0], *[""] * 399, *misses, ""])))
+    assert max(counts) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("tile_rows", [3, 256])
+def test_tiles_hold_each_pair_that_shares_buckets_once(spark, tile_rows):
+    # Buckets 0 to 9 hold much the same lines. Buckets 10 to 19 have only a component in common.
+    buckets = [[line for line in range(20) if line != left_out] for left_out in range(8, 18)]
+    buckets += [[100, 101, 200 + 2 * number, 201 + 2 * number] for number in range(10)]
+    component = {**dict.fromkeys(range(1, 12), 0), 101: 100}
+    members = [(bucket, line) for bucket, lines in enumerate(buckets) for line in lines]
+    members = frame(spark, members, bucket=pa.int64(), line=pa.int64())
+    groups = frame(spark, component.items(), line=pa.int64(), component=pa.int64())
+    pooled = line_search._pooled(members, groups, tile_rows)
+    tiled = line_search._tiled(pooled.withColumn("outline", pooled.line), tile_rows)
+    (batch,) = tiled.orderBy("pool", "low", "high").toArrow().combine_chunks().to_batches()
+    found = batch["line"].to_numpy()[np.hstack(list(line_search._candidates(batch)))]
+    expected = {
+        (one, other)
+        for lines in buckets
+        for one, other in combinations(lines, 2)
+        if component.get(one, one) != component.get(other, other)
+    }
+    assert sorted(map(tuple, np.sort(found.T).tolist())) == sorted(expected)
+    assert len(batch["pool"].unique()) == (11 if tile_rows == 3 else 2)
+
+
 def test_equal_and_close_fingerprints_link_lines_that_share_no_key(spark):
     # The garbled texts and their fingerprints are made up for the test.
     lines = [prose(seed, 60)[:240] for seed in range(3)]
