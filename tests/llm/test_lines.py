@@ -273,6 +273,16 @@ def test_equal_and_close_fingerprints_link_lines_that_share_no_key(spark):
     assert_rows(groups, [(3, 0), (4, 1)])
 
 
+def test_shuffled_keys_take_ten_bytes_and_keep_their_lines():
+    texts = [prose(seed, 60) for seed in range(100)]
+    numbers = [*range(2**16 - 50, 2**16 + 50), 2**40 + 7]
+    batch = pa.record_batch({"line": numbers, "text": [*texts, texts[49] + "x"]})
+    dealt = pa.record_batch(line_search._deal_keys(batch, part=0, shards=3, min_similarity=0.8))
+    assert dealt.nbytes < 10.2 * 32 * len(numbers)
+    members = line_search._shared_keys(dealt, min_similarity=0.8)
+    assert set(zip(members["line"], members["hub"])) == {(numbers[-1], numbers[49])}
+
+
 def test_the_search_removes_its_own_tables_and_no_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("stowline.workspace.shared_folder", lambda _: str(tmp_path))
     given = materialize(documents(spark, [(1, "sign in now"), (2, "sign up now")]), "given")
