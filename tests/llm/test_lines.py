@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -209,6 +210,61 @@ def test_lines_that_only_share_a_phrase_are_not_paired(spark, fetched_pairs):
     assert 0 < sum(fetched_pairs) < len(lines)
 
 
+def test_lines_that_meet_by_chance_are_neither_joined_nor_pooled(spark, monkeypatch):
+    counts, store, plausible = [], line_search.store, line_search._plausible
+
+    def noted_store(rows, purpose):
+        stored = store(rows, purpose)
+        if purpose == "pooled-lines":
+            counts.append(stored.count())
+        return stored
+
+    def noted_pairs(pairs, **arguments):
+        counts.append(pairs.distinct().count())
+        return plausible(pairs, **arguments)
+
+    monkeypatch.setattr(line_search, "store", noted_store)
+    monkeypatch.setattr(line_search, "_plausible", noted_pairs)
+    lines = [f"{prose('phrase', 12)} {prose(seed, 30)}" for seed in range(600)]
+    rows = list(enumerate([*lines, lines[7] + "x"]))
+    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(result, list(enumerate([*lines, ""])))
+    joined, pooled = counts
+    assert joined < len(lines)
+    assert pooled < len(lines) / 10
+
+
+@pytest.mark.parametrize("tile_rows", [2, 256])
+def test_a_single_shared_key_links_similar_lines_of_any_sections(spark, tile_rows):
+    # The garbled texts and their fingerprints are made up for the test.
+    chance, lines = random.Random(7), []
+    for seed in range(150):
+        line = f"{prose('phrase', 4)} {prose(seed, 60)}"[: chance.choice([20, 40, 100, 240])]
+        lines.append(line)
+        for _ in range(seed % 4):
+            places = chance.sample(range(len(line)), len(line) // chance.choice([4, 5, 6, 7]))
+            new = chance.choice(["", "#"])
+            lines.append("".join(new if at in places else old for at, old in enumerate(line)))
+    lines = {1000 * at: line for at, line in enumerate(dict.fromkeys(lines))}
+    batch, shared = pa.record_batch({"line": [*lines], "text": [*lines.values()]}), Counter()
+    for part in range(4):
+        buckets = defaultdict(set)
+        for row in pa.record_batch(line_search._deal_keys(batch, part, 1, 0.8)).to_pylist():
+            keys, lows = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["lines"], "<u2")
+            for key, low in zip(keys.tolist(), lows.tolist()):
+                buckets[key >> 16].add(row["page"] << 16 | low)
+        shared.update(pair for own in buckets.values() for pair in combinations(sorted(own), 2))
+    links = {pair for pair in shared if is_similar(*map(lines.get, pair), 0.8)}
+    assert sum(shared[pair] == 1 for pair in links) > 10
+    numbers = list(lines)
+    groups = groups_of(numbers, lambda *pair: tuple(sorted(pair)) in links)
+    texts = frame(spark, lines.items(), line=pa.int64(), text=pa.string())
+    prints = [(number, chance.getrandbits(63)) for number in numbers]
+    prints = frame(spark, prints, line=pa.int64(), fingerprint=pa.int64())
+    found = line_search.similar_lines(texts, prints, 0.8, max_distance=4, tile_rows=tile_rows)
+    assert_rows(found, [(numbers[at], numbers[low]) for at, low in enumerate(groups) if low != at])
+
+
 def near_copies_and_near_misses(copies, misses):
     """Made-up near copies of a line, and lines that differ from them all by a little too much."""
     chance, line = random.Random(6), prose("family", 60).replace(" ", "")[:200]
