@@ -295,6 +295,51 @@ def test_near_misses_of_a_large_group_do_not_become_a_row_per_pair(spark, monkey
     assert max(counts) < 10 * len(lines)
 
 
+@pytest.mark.parametrize("tile_rows", [16, 256])
+def test_near_copies_do_not_become_a_row_per_shared_key(spark, monkeypatch, tile_rows):
+    counts, store, plausible = Counter(), line_search.store, line_search._plausible
+
+    def noted_store(rows, purpose):
+        stored = store(rows, purpose)
+        counts[purpose] += stored.count()
+        return stored
+
+    def noted_pairs(pairs, **arguments):
+        counts["pairs"] += pairs.count()
+        return plausible(pairs, **arguments)
+
+    monkeypatch.setattr(line_search, "store", noted_store)
+    monkeypatch.setattr(line_search, "_plausible", noted_pairs)
+    copies, misses = near_copies_and_near_misses(600, 10)
+    # This line is similar to the last copy alone.
+    lines = [*copies, *misses, copies[-1][:152] + "q" * 40 + copies[-1][192:]]
+    rows, matching = documents(spark, list(enumerate(lines))), LineMatching(tile_rows=tile_rows)
+    result = drop_repeated_lines(rows, matching).select("doc_id", "text")
+    assert_rows(result, list(enumerate([copies[0], *[""] * 599, *misses, ""])))
+    assert {step: count for step, count in counts.items() if count > 10 * len(lines)} == {}
+
+
+@pytest.mark.parametrize("tile_rows", [2, 256])
+def test_pools_lose_no_pair_where_sections_are_led_by_different_components(spark, tile_rows):
+    chance, numbers = random.Random(8), range(0, 120_000, 2000)
+    buckets = [sorted(chance.sample(numbers, size)) for size in [2, 3, 10, 40] * 5]
+    component = {line: chance.choice(numbers[:3]) for line in chance.sample(numbers[3:], 45)}
+    members = [(bucket, line) for bucket, lines in enumerate(buckets) for line in lines]
+    members = frame(spark, members + members[::3], bucket=pa.int64(), line=pa.int64())
+    groups = frame(spark, component.items(), line=pa.int64(), component=pa.int64())
+    pooled = line_search._pooled(members, groups, tile_rows)
+    tiled = line_search._tiled(pooled.withColumn("outline", pooled.line), tile_rows)
+    (batch,) = tiled.orderBy("pool", "low", "high").toArrow().combine_chunks().to_batches()
+    found = batch["line"].to_numpy()[np.hstack(list(line_search._candidates(batch)))]
+    expected = {
+        (one, other)
+        for lines in buckets
+        for one, other in combinations(lines, 2)
+        if component.get(one, one) != component.get(other, other)
+    }
+    assert set(map(tuple, np.sort(found.T).tolist())) == expected
+
+
 @pytest.mark.parametrize("tile_rows", [3, 256])
 def test_tiles_hold_each_pair_that_shares_buckets_once(spark, tile_rows):
     # Buckets 0 to 9 hold much the same lines. Buckets 10 to 19 have only a component in common.
