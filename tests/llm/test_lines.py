@@ -187,6 +187,27 @@ def test_outlines_rule_out_no_similar_pair(similarity):
     assert Outlines(outlines_of(pa.array(texts))).may_match(rows, rows ^ 1, similarity).all()
 
 
+def test_a_piece_of_any_size_costs_the_edits_of_its_best_match():
+    # The garbled texts are made up for the test. Each of these letters has its own symbol.
+    chance = random.Random(9)
+    for size in range(1, 57):
+        piece, text = ("".join(chance.choices("leta", k=size)) for _ in range(2))
+        row = [0] * (size + 1)
+        for letter in piece:
+            above, row = row, [row[0] + 1]
+            for place, rival in enumerate(text):
+                row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != rival)))
+        outlines = Outlines(outlines_of(pa.array([piece, text])))
+        assert outlines._least_edits(*np.array([[0], [1], [0], [size]])).tolist() == [min(row)]
+
+
+def test_keys_do_not_depend_on_neighbouring_lines():
+    texts = ["a", prose(1, 40), "é🙂", "", prose(2, 3), "日本語の本", "b"]
+    for sampling in line_search._SAMPLINGS:
+        alone = [line_search._keys(pa.array([text]), sampling, 1) for text in texts]
+        assert np.array_equal(line_search._keys(pa.array(texts), sampling, 1), np.hstack(alone))
+
+
 @pytest.fixture
 def fetched_pairs(monkeypatch):
     """How many pairs of lines had their texts fetched, in each step of the search."""
