op5_toxicity: join labels to profiles instead of texts

Symptom: Fitting the toxicity model shuffled 311 MB for 0.51 GB of documents.
Evidence: One exchange carried 305 MB, the compressed texts of 205,175 documents, of which 81,955 had a label.
Fix: Hash and measure texts at the scan and join only those results to the labels. Fetch the bounded training sample by hash, and skip unlabelled documents with Spark's Bloom filter, fixed at 4 MiB.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 389 -> 376 s, shuffle 0.39 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 103 -> 75 MB; at 6 GB of input CPU 2247 -> 2076 s, shuffle 3.85 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 16.70 -> 24.24 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 138 -> 75 MB; with hot keys, at 0.6 GB of input CPU 225 -> 254 s, shuffle 0.14 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.72 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -32,6 +32,16 @@ _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# By default Spark builds a Bloom filter only for a very large scan, and from a table that is small
+# yet too large to broadcast. This one takes 4 MiB, whatever the sizes of the tables.
+_WHILE_MATCHING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": str(2**62),
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**25),
+}
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by a table in the shared folder, and release the shuffles that led to it."""
@@ -52,6 +62,16 @@ def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], purpose
         return materialize_outcome(spark, compute, purpose)
 
 
+def store_matches(joined: DataFrame, purpose: str) -> DataFrame:
+    """``store`` a join to a filtered table, computing few columns for rows without a partner.
+
+    Spark's Bloom filter drops those rows at their scan. It lets 2% of them through at four million
+    keys and more beyond that, which costs time but never changes the result.
+    """
+    with _settings(joined.sparkSession, _WHILE_MATCHING):
+        return store(joined, purpose)
+
+
 def map_values(
     function: Callable[..., np.ndarray | pa.Array | list],
     result_type: str,

@@ -21,13 +21,13 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowline.functions.evaluation import once
 from stowline.llm.arrays import cut_bytes, offsets_of, owners, ranges
 from stowline.llm.corpus import normalised, packed, unpack
-from stowline.llm.tasks import Memo, map_values, store
+from stowline.llm.tasks import Memo, map_values, store, store_matches
 
 GAIN_THRESHOLDS = (1, 2, 3, 4)
 
@@ -88,33 +88,40 @@ def fit_toxicity(
     hash. The calibration covers all labelled documents, each measured with dictionaries that were
     trained without it. Null ids and labels are ignored, and of conflicting labels toxic wins.
     Without toxic examples, every text scores 0.
+
+    Only the sampled texts are shuffled. In return the documents are read three times: to choose
+    the samples, to fetch them and to calibrate. Store them first if they are costly to compute.
     """
-    valid = labels.where(F.col("toxic").isin(0, 1))
-    marks = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
+    is_valid = F.col("toxic").isin(0, 1)
+    marks = labels.where(is_valid).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Spark builds a Bloom filter from a filtered scan only.
+    marks = store(marks, "marks").where(is_valid)
+    text = F.coalesce("text", F.lit(""))
     texts = documents.select(
         "doc_id",
-        F.xxhash64(text).alias("order"),
-        F.greatest(F.length(text), F.lit(_SHORTEST_SAMPLE)).alias("size"),
-        packed(text).alias("text"),
-    )
-    # Labels may grow with the corpus, so they are never broadcast.
-    labelled = texts.join(marks.hint("merge"), "doc_id").withColumn("fold", F.pmod("order", _FOLDS))
-    labelled = store(labelled, "labelled-texts")
-    ordinary, toxic = (
-        _Sample.of(labelled.where(F.col("toxic") == label), sample_bytes) for label in (0, 1)
-    )
+        F.xxhash64(text.cast("binary")).alias("order"),
+        F.greatest(F.octet_length(text), F.lit(_SHORTEST_SAMPLE)).alias("size"),
+        text.alias("text"),
+    ).withColumn("fold", F.pmod("order", _FOLDS))
+
+    def labelled(purpose: str, *columns: Column | str) -> DataFrame:
+        # Labels may grow with the corpus, so they are never broadcast.
+        joined = texts.select("doc_id", *columns).join(marks.hint("merge"), "doc_id")
+        return store_matches(joined.drop("doc_id"), purpose)
+
+    sampled = _sampled_texts(texts, labelled("labelled-sizes", "order", "size"), sample_bytes)
+    ordinary, toxic = (_Sample.of(sampled, label) for label in (0, 1))
     without_fold = [_train(toxic, ordinary, fold) for fold in range(_FOLDS)]
 
-    def measure(frames: pa.Array, folds: pa.Array) -> list:
-        texts, fold_of = unpack(frames), folds.to_numpy()
+    def measure(texts: pa.Array, folds: pa.Array) -> list:
+        fold_of = folds.to_numpy()
         profiles = np.zeros((len(texts), 1 + len(GAIN_THRESHOLDS)), np.int32)
         for fold, dictionaries in enumerate(without_fold):
             profiles[fold_of == fold] = _profiles(texts.filter(fold_of == fold), dictionaries)
         return profiles.tolist()
 
-    profile = map_values(measure, "array<int>", "text", "fold").alias("profile")
-    cells = labelled.select(profile, "toxic").groupBy("profile", "toxic").count().collect()
+    profile = map_values(measure, "array<int>", "text", "fold", batch_bytes=2**21).alias("profile")
+    cells = labelled("labelled-profiles", profile).groupBy("profile", "toxic").count().collect()
     return ToxicityModel(_train(toxic, ordinary, None), _calibrate(sorted(cells)))
 
 
@@ -159,6 +166,26 @@ def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return windows, np.searchsorted(starts, offsets)
 
 
+def _sampled_texts(texts: DataFrame, labelled: DataFrame, sample_bytes: int) -> list[Row]:
+    """The distinct packed texts that the dictionaries learn from, sorted by their hashes."""
+    ordinary, toxic = (
+        _lowest_hashes(labelled.where(F.col("toxic") == label), sample_bytes) for label in (0, 1)
+    )
+    chosen = texts.join(F.broadcast(ordinary.union(toxic)), "order")
+    frame = packed(F.col("text").cast("binary")).alias("frame")
+    return sorted(chosen.select("order", "fold", frame, "toxic").distinct().collect())
+
+
+def _lowest_hashes(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """The hashes of the texts that fill a sample. Their number does not grow with the corpus."""
+    candidates = labelled.where(F.col("size") <= sample_bytes // 8)
+    sizes = candidates.select("order", "size").distinct().orderBy("order")
+    sizes = sizes.limit(sample_bytes // _SHORTEST_SAMPLE).collect()
+    fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), sample_bytes, "right")
+    last = sizes[fitting - 1].order if fitting else None
+    return candidates.where(F.col("order") <= F.lit(last)).select("order", "toxic").distinct()
+
+
 @dataclass(frozen=True)
 class _Sample:
     """For each fold of a class: the distinct windows of its texts, and how many hold each stem."""
@@ -167,15 +194,9 @@ class _Sample:
     stems: list[Counter]
 
     @classmethod
-    def of(cls, labelled: DataFrame, sample_bytes: int) -> _Sample:
-        candidates = labelled.where(F.col("size") <= sample_bytes // 8)
-        sizes = candidates.select("order", "size").distinct().orderBy("order")
-        sizes = sizes.limit(sample_bytes // _SHORTEST_SAMPLE).collect()
-        fitting = np.searchsorted(np.cumsum([row.size for row in sizes]), sample_bytes, "right")
-        last = sizes[fitting - 1].order if fitting else None
-        chosen = candidates.where(F.col("order") <= F.lit(last))
+    def of(cls, sampled: Sequence[Row], label: int) -> _Sample:
         sample = cls([[] for _ in range(_FOLDS)], [Counter() for _ in range(_FOLDS)])
-        for _, fold, frame in sorted(chosen.select("order", "fold", "text").distinct().collect()):
+        for fold, frame in ((row.fold, row.frame) for row in sampled if row.toxic == label):
             windows = _windows(unpack(pa.array([frame])))[0].unique().to_pylist()
             sample.texts[fold].append(windows)
             sample.stems[fold].update({window[:size] for window in windows for size in _STEM_BYTES})

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from stowline.llm import tasks, toxicity
 from stowline.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.samples import documents, frame, odd_rows, prose
 from tests.support import rows_of
@@ -59,3 +62,58 @@ def test_too_few_labels_reject_nothing(spark, marks):
 
 def test_no_documents(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
+    assert not any(fit_toxicity(documents(spark, []), labels(spark, [(0, 1)])).weights)
+
+
+@pytest.fixture(scope="module")
+def stored_tables(spark):
+    """Documents, odd ones included, and labels for a third of them, both read from files."""
+    rows = [(number, labelled_text(number)[0]) for number in range(300)] + odd_rows(9000)
+    # A toxic text has a copy that is labelled ordinary, and one without a label.
+    rows += [(500, labelled_text(0)[0]), (501, labelled_text(0)[0])]
+    marks = [(number, labelled_text(number)[1]) for number in range(100)] * 2
+    marks += [(None, 1), (100, None), (101, 7), (5, 0), (99_999, 1)]
+    marks += [(500, 0), (9000, 0), (9001, 0), (-1, 1), (-2, 0)]
+    tables = documents(spark, rows), labels(spark, marks)
+    return [tasks.store(each, "input") for each in tables]
+
+
+def test_texts_are_screened_and_measured_before_the_shuffle(stored_tables, monkeypatch):
+    types, plans, materialize = set(), [], tasks.materialize
+
+    def noted(rows, purpose):
+        types.update(kind for _, kind in rows.dtypes)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(tasks, "materialize", noted)
+    fit_toxicity(*stored_tables)
+    assert not types & {"binary", "string"}
+    assert not any("Broadcast" in plan for plan in plans)
+    assert re.search("(?s)SortMergeJoin.*Exchange.*ArrowEvalPython.*might_contain", plans[-1])
+
+
+def test_each_labelled_row_counts_once_and_each_text_is_sampled_once(stored_tables, monkeypatch):
+    calibrated, sampled, train = Counter(), [], toxicity._train
+
+    def count_cells(cells):
+        for _, label, count in cells:
+            calibrated[label] += count
+
+    def count_texts(toxic, ordinary, left_out):
+        sampled[:] = [len(sample.without(None)[0]) for sample in (ordinary, toxic)]
+        return train(toxic, ordinary, left_out)
+
+    monkeypatch.setattr(toxicity, "_calibrate", count_cells)
+    monkeypatch.setattr(toxicity, "_train", count_texts)
+    fit_toxicity(*stored_tables)
+    assert calibrated == {0: 85, 1: 22}
+    # The null and the empty text are one, as are the repeated rows.
+    assert sampled == [83, 22]
+
+
+def test_an_overfull_bloom_filter_gives_the_same_model(stored_tables, monkeypatch):
+    expected = fit_toxicity(*stored_tables, 2**14)
+    setting = "spark.sql.optimizer.runtime.bloomFilter.numBits"
+    monkeypatch.setitem(tasks._WHILE_MATCHING, setting, "1")
+    assert fit_toxicity(*stored_tables, 2**14) == expected
