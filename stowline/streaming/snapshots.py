@@ -63,15 +63,20 @@ class HourlyCounts(MergeJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         created_at, shown = F.col("created_at"), (F.lit(True), is_ready(), is_failed())
+        # Spark's hash skips nulls. With one true flag and two null ones each, a sighting's events
+        # reach the same partition side by side, so their shared id and hour compress to one copy.
+        # For that the flags must be neighbours in the state's key, whose order their names decide.
+        flags = {f"{name}_flag": F.when(F.col("event") == name, True) for name in self._COUNTS}
         events = (
             stream.where(created_at.isNotNull())
             .withColumn("hour_start", hour_start(created_at))
             .withColumn("event", F.explode(F.array(*map(F.when, shown, self._COUNTS))))
             .where(F.col("event").isNotNull())
-            .select(*self._HOUR, "snapshot_id", "event")
+            .withColumns(flags)
+            .select(*flags, "snapshot_id", *self._HOUR)
             .dropDuplicates()
         )
-        return events.withColumns({name: F.col("event") == name for name in self._COUNTS})
+        return events.withColumns({name: F.isnotnull(f"{name}_flag") for name in self._COUNTS})
 
     def combine(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in self._COUNTS)

@@ -12,6 +12,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stowline.sources.stored import Batches
 from stowline.sources.tables import stream_table
@@ -21,7 +22,7 @@ from stowline.streaming.power import PowerState
 from stowline.streaming.runs import RunProgress
 from stowline.streaming.snapshots import CopyLag, CopyOrders, HourlyCounts, StalledSnapshots
 from stowline.streaming.words import DistanceCounts
-from tests.support import assert_matches_sql, rows_of, session_settings, table
+from tests.support import assert_matches_sql, assert_rows, rows_of, session_settings, table
 
 JOBS = {
     CopyOrders: sql.STREAM_SNAPSHOT_COPY_ORDERS,
@@ -112,6 +113,50 @@ def test_counts_hold_when_the_clock_stands_still_or_falls(
     assert rows_of(run_after(1), "started_count", "ready_count", "failed_count") == [(1, 1, 0)]
 
 
+def test_the_events_of_a_snapshot_travel_together_and_a_busy_hour_is_spread(spark, tmp_path):
+    states = ("creating", "available", "failed")
+    sightings = [{"snapshot_id": f"s{n}", "state": state} for n in range(40) for state in states]
+    arrival = table(spark, "snapshots", *sightings, kind="db", created_at=datetime(2024, 3, 9))
+    pq.write_table(arrival.toArrow(), tmp_path / "snapshots.parquet")
+    places = []
+
+    class Watched(HourlyCounts):
+        def store(self, batch, number):
+            places.extend(rows_of(batch, "snapshot_id", F.spark_partition_id()))
+
+    Watched.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
+    assert (len(places), len(set(places))) == (3 * 40, 40)
+    assert {partition for _, partition in places} == {0, 1}
+
+
+def test_hourly_counts_of_null_repeated_and_late_sightings(spark, tmp_path):
+    hour, next_hour = datetime(2024, 3, 9, 1), datetime(2024, 3, 9, 2)
+    early = [
+        {"snapshot_id": "both", "state": "available"},
+        {"snapshot_id": None, "state": "available"},
+        {"snapshot_id": "", "state": None},
+        {"snapshot_id": "undated", "state": "failed", "created_at": None},
+        {"snapshot_id": "unplaced", "state": "error", "region": None, "kind": None},
+    ]
+    late = [
+        {"snapshot_id": "both", "state": "failed"},
+        {"snapshot_id": "both", "state": "creating", "created_at": next_hour},
+    ]
+    (tmp_path / "snapshots.parquet").mkdir()
+    for number, sightings in enumerate([early * 2, late + early]):
+        arrival = table(spark, "snapshots", *sightings, region="east", kind="db", created_at=hour)
+        pq.write_table(arrival.toArrow(), tmp_path / "snapshots.parquet" / f"part-{number}.parquet")
+        counts = HourlyCounts.on_tables(spark, str(tmp_path), str(tmp_path / "job")).catch_up()
+    assert_rows(
+        counts,
+        [
+            (hour, "east", "db", 3, 2, 1),
+            (hour, None, None, 1, 0, 1),
+            (next_hour, "east", "db", 1, 0, 0),
+        ],
+    )
+
+
 def test_copies_find_their_sources_without_earlier_micro_batches(spark, tmp_path):
     (tmp_path / "snapshots.parquet").mkdir()
     arrivals = [[("s1", None, 10), ("c2", "s2", 30)], [("c1", "s1", 20), ("s2", None, 25)]]
