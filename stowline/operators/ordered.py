power_stopped_periods: slice only the busiest names

Symptom: Finding stopped periods wrote 71 MB of shuffle and read 86 MB for 4 MB of requests.
Evidence: The data moved three times: 15 MB to drop repeats, read twice, 22 MB to cut slices and 28 MB for the windows, although each name fitted into one task.
Fix: Deduplicate and slice only names with more rows than an average partition. The others go through one shuffle and one sort, where a repeated request changes nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 278 -> 168 s, shuffle 0.76 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 740 -> 411 s, shuffle 4.64 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.74 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 251 -> 179 s, shuffle 0.76 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -3,12 +3,14 @@
 ``Window.partitionBy(key)`` sorts a whole group in one task. Here the rows are range-partitioned by
 key and order together, which cuts a large group into as many slices as its size calls for. Windows
 run within slices, and only one summary row per slice crosses a slice border.
+
+That shuffles every row twice, so groups that fit into one task may be left whole instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ ROW = "slice_row"
 
 _TOP_FAN_IN = 64
 
+# The smallest share of all rows that ``freqItems`` accepts.
+_LEAST_SHARE = 1e-4
+
 
 def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by a unique order and add ``SLICE`` and ``ROW``, which steps by one within a slice.
@@ -41,9 +46,9 @@ class SumBefore:
 
     value: Column
 
-    def over(self, value: Column, partition: Sequence[str], position: str) -> Column:
+    def over(self, value: Column, partition: Sequence[str], *order: str) -> Column:
         """The result within one partition."""
-        window = Window.partitionBy(*partition).orderBy(position)
+        window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def summary(self) -> Column:
@@ -62,11 +67,13 @@ class Nearest:
     value: Column
     later: bool = False
 
-    def over(self, value: Column, partition: Sequence[str], position: str) -> Column:
+    def over(self, value: Column, partition: Sequence[str], *order: str) -> Column:
         """The result within one partition."""
-        # Reversing the order keeps this linear: Spark rescans an unbounded following frame per row.
-        window = Window.partitionBy(*partition).orderBy(self._directed(position))
-        return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        # Both directions share one sort. ``F.lead`` and ``F.lag`` lack the argument for nulls.
+        offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+        function = "lead" if self.later else "lag"
+        nearest = F.call_function(function, value, offset, default, ignore_nulls)
+        return nearest.over(Window.partitionBy(*partition).orderBy(*order))
 
     def summary(self) -> Column:
         """What a slice hands on."""
@@ -82,20 +89,38 @@ class Nearest:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows, sorted and sliced once for any number of scans."""
+    """Groups of rows, sorted and sliced once for any number of scans.
+
+    The rows of groups that need no slicing may be kept apart in ``whole``, to be read in ``order``.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
+    whole: DataFrame | None = None
+    order: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group by ``keys``, which may be none. ``order`` must be unique within a group."""
-        return cls(materialize(sort_into_slices(rows, [*keys, *order]), "slices"), keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_all: bool = True
+    ) -> OrderedGroups:
+        """Group by ``keys``, which may be none. ``order`` must be unique within a group.
+
+        Without ``slice_all`` only large groups are sliced, and the others are shuffled just once.
+        The rows are then computed several times, so they should come straight from a table. They
+        may have copies that make no difference to the caller: these are dropped in large groups.
+        """
+        if slice_all or not keys:
+            return cls(materialize(sort_into_slices(rows, [*keys, *order]), "slices"), keys)
+        is_large = _in_large_group(rows, keys)
+        # No border can fall between the copies of a row, however many there are.
+        sliced = cls.of(rows.where(is_large).distinct(), keys, order).sliced
+        return cls(sliced, keys, rows.where(~is_large).repartition(*keys), order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE, ROW)
+        rows = self.sliced.drop(SLICE, ROW)
+        return rows if self.whole is None else rows.unionByName(self.whole)
 
     def scan(self, **scans: SumBefore | Nearest) -> OrderedGroups:
         """Add one column per scan."""
@@ -120,7 +145,28 @@ class OrderedGroups:
                 for name, scan in scans.items()
             }
         )
-        return OrderedGroups(scanned.drop(*carried.values()), self.keys)
+        return replace(self, sliced=scanned.drop(*carried.values()), whole=self._scan_whole(scans))
+
+    def _scan_whole(self, scans: dict[str, SumBefore | Nearest]) -> DataFrame | None:
+        if self.whole is None:
+            return None
+        return self.whole.withColumns(
+            {
+                name: scan.combine(scan.over(scan.value, self.keys, *self.order), F.lit(None))
+                for name, scan in scans.items()
+            }
+        )
+
+
+def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True in the groups with more rows than an average shuffle partition, so in few of them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group, share = F.xxhash64(*keys), max(1 / partitions, _LEAST_SHARE)
+    # Counting all groups would be a large shuffle. Candidates never outnumber the partitions.
+    (candidates,) = rows.select(group.alias("group")).freqItems(["group"], share).first()
+    sizes = dict(rows.groupBy(F.when(group.isin(candidates), group)).count().collect())
+    limit = share * sum(sizes.values())
+    return group.isin([candidate for candidate in candidates if sizes[candidate] > limit])
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

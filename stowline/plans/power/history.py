@@ -14,13 +14,16 @@ from stowline.plans.runlog.runs import summarise_runs
 
 def _switches(requests: DataFrame) -> DataFrame:
     stops = (F.col("power_action") == STOP).alias("stops")
-    return listed_names(requests.distinct()).select(*DB_ADDRESS, *REQUEST_ORDER, stops)
+    return listed_names(requests).select(*DB_ADDRESS, *REQUEST_ORDER, stops)
 
 
 def stopped_periods(requests: DataFrame) -> DataFrame:
-    """Each period from a stop of a running stack to its next start, which may not have come yet."""
-    stops = F.col("stops")
-    switches = OrderedGroups.of(_switches(requests), DB_ADDRESS, REQUEST_ORDER).scan(
+    """Each period from a stop of a running stack to its next start, which may not have come yet.
+
+    Repeated requests need not be removed, since a second stop or start in a row changes nothing.
+    """
+    stops, order = F.col("stops"), [*REQUEST_ORDER, "stops"]
+    switches = OrderedGroups.of(_switches(requests), DB_ADDRESS, order, slice_all=False).scan(
         was_off=Nearest(stops),
         started_at=Nearest(F.when(~stops, F.col("requested_at")), later=True),
     )
@@ -51,7 +54,7 @@ def runs_while_stopped(run_log: DataFrame, stacks: DataFrame, requests: DataFram
             F.col("run_id").alias("id"),
         )
     )
-    switches = _switches(requests).select(
+    switches = _switches(requests.distinct()).select(
         F.col("listed_name").alias("instance_nm"),
         "region",
         F.col("requested_at").alias("at"),

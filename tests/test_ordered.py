@@ -29,10 +29,11 @@ def skewed(spark):
     )
 
 
+@pytest.mark.parametrize("slice_all", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_scans_match_plain_windows(skewed, keys):
+def test_scans_match_plain_windows(skewed, keys, slice_all):
     value = F.col("value")
-    scanned = OrderedGroups.of(skewed, keys, ["at"]).scan(
+    scanned = OrderedGroups.of(skewed, keys, ["at"], slice_all).scan(
         total=SumBefore(value), before=Nearest(value), after=Nearest(value, later=True)
     )
     window = Window.partitionBy(*keys).orderBy("at")
@@ -56,6 +57,14 @@ def test_a_hot_group_is_spread_over_slices(skewed):
     assert max(count for _, count in rows_of(sizes)) < 4000 / 5
 
 
+def test_only_large_groups_need_slices_and_copies_do_not_swell_them(skewed):
+    copies = skewed.where("at = 0").withColumn("at", F.explode(F.array_repeat("at", 2000)))
+    groups = OrderedGroups.of(skewed.union(copies), ["key"], ["at"], slice_all=False)
+    assert rows_of(groups.sliced.groupBy("key").count()) == [("hot", 2000), (None, 1000)]
+    assert max(count for _, count in rows_of(groups.sliced.groupBy(SLICE).count())) < 4000 / 5
+    assert groups.whole.count() == 1000
+
+
 def test_top_rows_match_a_plain_window(skewed):
     ranked = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
     top = top_per_group(skewed, ["key"], ["at"], 3, "n")

@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from stowline.operators import ordered
 from stowline.plans.power.actions import merge_power_state, run_power_requests
-from tests.support import rows_of, table
+from stowline.plans.power.history import stopped_periods
+from tests.support import assert_rows, final_plan, rows_of, table
 
 REGION = "us-east-1"
 
@@ -84,3 +86,55 @@ def test_the_stored_state_follows_a_newer_listing(spark, tables, tmp_path):
     relisted = table(spark, "db_instances", busy, region=REGION)
     state = merge_power_state(no_requests, groups.where("false"), relisted, str(tmp_path))
     assert rows_of(state) == [("db", REGION, "busy", 1, None, "stopped")]
+
+
+def test_periods_of_ordinary_stacks_take_one_shuffle_and_one_sort(tables, monkeypatch):
+    stored, materialize = [], ordered.materialize
+
+    def noted(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(ordered, "materialize", noted)
+    requests, _, _ = tables(*(request(n, "stop", f"app-{n % 40}") for n in range(120)))
+    plan = final_plan(stopped_periods(requests))
+    assert all(slices.isEmpty() for slices in stored)
+    assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+@pytest.mark.parametrize("other_names", [0, 500])
+def test_periods_of_repeated_tied_and_null_requests(spark, many_partitions, copies, other_names):
+    records = [
+        request(1, "start", hour=0),
+        request(2, "stop", "app,,app, app", hour=1),
+        request(3, "stop", hour=2),
+        request(4, "start", hour=3),
+        request(5, "stop", hour=3),
+        request(6, "start", hour=3),
+        request(7, "stop", hour=4),
+        *(request(8, action, hour=5) for action in ("START", None)),
+        *(request(9, "start", names, hour=5) for names in ("", None)),
+        {**request(10, "stop"), "region": None},
+        {**request(11, "start", hour=1), "region": None},
+        {**request(None, "stop", "undated"), "requested_at": None},
+        request(12, "start", "undated", hour=1),
+        # Among many others, no name has enough of the requests to be sliced.
+        request(13, "start", ",".join(f"other-{n}" for n in range(other_names))),
+    ]
+    periods = stopped_periods(table(spark, "power_requests", *records * copies, region=REGION))
+    assert_rows(
+        periods.drop("stopped_at"),
+        [
+            (REGION, "app", 2, datetime(2024, 3, 1, 3), 7200),
+            (REGION, "app", 5, datetime(2024, 3, 1, 3), 0),
+            (REGION, "app", 7, None, None),
+            (REGION, " app", 2, None, None),
+            (None, "app", 10, datetime(2024, 3, 1, 1), 3600),
+            (REGION, "undated", None, datetime(2024, 3, 1, 1), None),
+        ],
+    )
+
+
+def test_no_requests_give_no_periods(spark):
+    assert_rows(stopped_periods(table(spark, "power_requests")), [])
